@@ -41,3 +41,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, run_sql(sql, data_dir))
+
+
+def frame_of(subquery: str, data_dir: str) -> pd.DataFrame:
+    """Rows for a brute-force check, worked out without Spark."""
+    return run_sql(f"FROM {subquery}", data_dir).to_pandas()

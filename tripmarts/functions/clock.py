@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import ColumnOrName, as_column
 
+MINUTES_PER_DAY = 1440
+
 
 def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
@@ -35,7 +37,7 @@ def hour_start(time: ColumnOrName) -> Column:
 def minute_number(time: ColumnOrName) -> Column:
     """Number the clock minutes consecutively, from 0 at the start of 1970."""
     since_midnight = (as_column(time) - midnight_of(time)).cast("interval minute").cast("bigint")
-    return F.unix_date(date_of(time)).cast("bigint") * 1440 + since_midnight
+    return F.unix_date(date_of(time)).cast("bigint") * MINUTES_PER_DAY + since_midnight
 
 
 def weekday_of(time: ColumnOrName) -> Column:

@@ -15,28 +15,29 @@ FINAL_FIELD = "1"
 _DECIMAL_FIELDS = ("passenger_count", "fare_amount", "trip_distance")
 
 
-def plain_decimal(value: ColumnOrName) -> Column:
-    """A number as its shortest decimal without an exponent: 10, 2.5, 0.0005."""
-    value = as_column(value).cast("double")
-    text = value.cast("string")
-    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
-    leading_zeros = F.repeat(F.lit("0"), -F.substring_index(text, "E", -1).try_cast("int") - 1)
-    # Spark writes doubles with an exponent below 1e-3 and from 1e7 on.
-    return (
-        F.when(value == F.rint(value), F.coalesce(value.try_cast("bigint").cast("string"), text))
-        .when(F.abs(value) >= 1e7, F.rtrim(value.try_cast("decimal(38,18)").cast("string"), F.lit("0")))
-        .when(F.abs(value) >= 1e-3, text)
-        .otherwise(F.concat(F.when(value < 0, "-0.").otherwise("0."), leading_zeros, digits))
-    )
+def plain_decimal(name: str) -> Column:
+    """A column of doubles as shortest decimals without an exponent: 10, 2.5, 0.0005.
+
+    Spark itself would write 10.0, and uses an exponent below 1e-3 and from 1e7 on.
+    """
+    return F.expr(f"""
+        CASE WHEN {name} = rint({name}) THEN coalesce(string(try_cast({name} AS bigint)), string({name}))
+             WHEN abs({name}) >= 1e7 THEN trim(TRAILING '0' FROM string(try_cast({name} AS decimal(38, 18))))
+             WHEN abs({name}) >= 1e-3 THEN string({name})
+             ELSE concat(if({name} < 0, '-0.', '0.'),
+                         repeat('0', -try_cast(substring_index(string({name}), 'E', -1) AS int) - 1),
+                         trim(TRAILING '0' FROM translate(substring_index(string({name}), 'E', 1), '-.', '')))
+        END""")
 
 
 def surrogate_key(*fields: ColumnOrName) -> Column:
     """The hex MD5 of the fields as text. A null hashes differently in each position."""
-    texts = [F.coalesce(as_column(field).cast("string"), F.lit(NULL_TEXT)) for field in fields]
+    null_text = F.lit(NULL_TEXT)
+    texts = [F.coalesce(as_column(field).cast("string"), null_text) for field in fields]
     return F.md5(F.concat_ws(SEPARATOR, *texts))
 
 
 def trip_id() -> Column:
-    """The id of the trip that a row with staged column names reports."""
+    """The id of the trip that a row with staged column names and types reports."""
     fields = [plain_decimal(name) if name in _DECIMAL_FIELDS else name for name in TRIP_KEY]
     return surrogate_key(*fields, F.lit(FINAL_FIELD))

@@ -8,6 +8,7 @@ the same length, the fare with the tariff of its rate code, the tip with trips p
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tripmarts.functions.columns import holds, named, or_zero
 from tripmarts.models.fares import MAX_METERED_MINUTES, fit_tariffs
 from tripmarts.models.features import distance_band
+from tripmarts.operators.joins import broadcast_if_small
 from tripmarts.schema import CARD_PAYMENT
-from tripmarts.session import broadcast_if_small, checkpoint
 
-# The quantiles that are learned, and the standard deviations at which a normal curve has the outer four.
-_QUANTILES = (0.025, 0.1, 0.5, 0.9, 0.975)
-_INNER, _OUTER = 1.2816, 1.96
+_SHOWN = ("trip_id", "pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount")
+
+# The usual range of a value leaves out this share of its peers on either side.
+_TAIL = 0.025
+_BIN = 0.005
 
 # A peer group with fewer trips is too small to learn from; its trips are compared with all others.
 _MIN_PEERS = 30
@@ -31,25 +34,60 @@ _PLAUSIBLE_MPH = (1, 80)
 class _Signal:
     """``least_spread`` keeps a flat fare or a tip that is always zero from making every cent an alarm."""
 
+    name: str
     value: Column
     peers: Column
     least_spread: float
 
 
-def _signals() -> dict[str, _Signal]:
-    miles, minutes, fare = F.col("trip_distance"), F.col("trip_duration_minutes"), F.col("fare_amount")
-    by_card = holds(F.col("payment_type") == CARD_PAYMENT)
-    return {
-        "distance": _Signal(F.log(miles), F.lit(0), 0.5),
-        "duration": _Signal(F.log(minutes / miles), distance_band(), 0.1),
-        "fare": _Signal(F.log(fare / F.col("expected_fare")), F.col("rate_code_id"), 0.1),
-        "tip": _Signal(F.asinh(F.col("tip_amount") / fare), by_card | (F.col("tip_amount") != 0), 0.02),
-    }
+def _signals() -> list[_Signal]:
+    miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    tip_expected = holds(F.col("payment_type") == CARD_PAYMENT) | (tip > 0)
+    # No tip is ordinary, but any tip below zero is a fault, so it is set well apart.
+    tip_share = F.when(tip < 0, -1 - F.log1p(-tip / fare)).otherwise(F.log1p(tip / fare))
+    return [
+        _Signal("distance", F.log(miles), F.lit(0), 0.5),
+        _Signal("duration", F.log(minutes / miles), distance_band(), 0.1),
+        _Signal("fare", F.log(fare / F.col("expected_fare")), F.col("rate_code_id"), 0.1),
+        _Signal("tip", tip_share, tip_expected, 0.05),
+    ]
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    rows = checkpoint(rows)
-    return broadcast_if_small(rows, rows.count())
+def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """Score every trip. Reads ``trips`` three times.
+
+    The four ``_deviation`` columns are signed standard deviations from the usual, 0 where a value is
+    unknown. ``anomaly_score`` is their Euclidean length and ``main_reason`` names the largest.
+    """
+    signals = _signals()
+    observed = _with_expected_fares(trips).select(
+        *_SHOWN,
+        "expected_fare",
+        *[signal.value.alias(signal.name) for signal in signals],
+        *[signal.peers.cast("double").alias(f"{signal.name}_peers") for signal in signals],
+    )
+    learned = broadcast_if_small(_learn_usual(observed, signals))
+    overall = {row.signal: row for row in learned.where("overall").collect()}
+
+    for position, signal in enumerate(signals):
+        of_peers = learned.where(F.col("signal") == position).withColumnRenamed("peers", f"{signal.name}_peers")
+        middle, spread_below, spread_above = (
+            F.coalesce(name, F.lit(overall[position][name] if position in overall else None))
+            for name in ("middle", "spread_below", "spread_above")
+        )
+        gap = F.col(signal.name) - middle
+        spread = F.greatest(F.when(gap < 0, spread_below).otherwise(spread_above), F.lit(signal.least_spread))
+        observed = observed.join(of_peers, f"{signal.name}_peers", "left").select(
+            *observed.columns, or_zero(gap / spread).alias(f"{signal.name}_deviation")
+        )
+
+    deviations = {signal.name: F.col(f"{signal.name}_deviation") for signal in signals}
+    score = F.sqrt(reduce(add, [deviation * deviation for deviation in deviations.values()]))
+    largest = F.greatest(*map(F.abs, deviations.values()))
+    reason = F.coalesce(*[F.when(F.abs(deviation) == largest, name) for name, deviation in deviations.items()])
+    verdict = {"anomaly_score": score, "main_reason": reason, "is_anomaly": score > threshold}
+    return observed.select(*_SHOWN, "expected_fare", *deviations.values(), *named(verdict))
 
 
 def _with_expected_fares(trips: DataFrame) -> DataFrame:
@@ -57,68 +95,44 @@ def _with_expected_fares(trips: DataFrame) -> DataFrame:
     miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
     plausible = (60 * miles / minutes).between(*_PLAUSIBLE_MPH) & (minutes <= MAX_METERED_MINUTES)
     tariffs = fit_tariffs(trips.where(plausible), "rate_code_id")
-    tariffs = _small(tariffs.where(F.col("trip_count") >= _MIN_PEERS).dropna(subset="base_fare"))
+    tariffs = broadcast_if_small(tariffs.where(F.col("trip_count") >= _MIN_PEERS).dropna(subset="base_fare"))
     commonest = tariffs.orderBy(F.desc("trip_count"), "rate_code_id").first()
 
     def price(name: str) -> Column:
         return F.coalesce(name, F.lit(commonest[name] if commonest else None))
 
     expected = price("base_fare") + price("per_mile") * miles + price("per_minute") * minutes
-    expected = F.when(expected < 1, 1.0).otherwise(expected)
-    return trips.join(tariffs, "rate_code_id", "left").select(*trips.columns, expected.alias("expected_fare"))
-
-
-def _learn_quantiles(trips: DataFrame, signals: dict[str, _Signal]) -> DataFrame:
-    """Quantiles per ``signal`` and ``peers``; null peers stand for all trips."""
-    observations = [
-        F.struct(F.lit(name).alias("signal"), peers.cast("double").alias("peers"), signal.value.alias("value"))
-        for name, signal in signals.items()
-        for peers in (F.coalesce(signal.peers.cast("double"), F.lit(float("nan"))), F.lit(None))
-    ]
+    at_least_a_dollar = F.when(F.col("expected_fare") < 1, 1.0).otherwise(F.col("expected_fare"))
     return (
-        trips.select(F.inline(F.array(*observations)))
-        .groupBy("signal", "peers")
-        .agg(F.count("value").alias("trips"), F.percentile_approx("value", _QUANTILES, 1000).alias("usual"))
-        .where((F.col("trips") >= _MIN_PEERS) | F.col("peers").isNull())
+        trips.join(tariffs, "rate_code_id", "left")
+        .select(*trips.columns, expected.alias("expected_fare"))
+        .withColumn("expected_fare", at_least_a_dollar)
     )
 
 
-def _deviation(signal: _Signal, usual: Column) -> Column:
-    """The value in standard deviations, as if the learned quantiles were those of a normal curve."""
-    lowest, low, middle, high, highest = (usual[place] for place in range(len(_QUANTILES)))
-    is_above = signal.value > middle
-    gap = F.abs(signal.value - middle)
-    inner = F.when(is_above, high - middle).otherwise(middle - low)
-    outer = F.when(is_above, highest - high).otherwise(low - lowest)
-    inner_spread = F.greatest(inner / _INNER, F.lit(signal.least_spread))
-    outer_spread = F.greatest(outer / (_OUTER - _INNER), F.lit(signal.least_spread))
-    size = F.when(gap <= inner, gap / inner_spread).otherwise(inner / inner_spread + (gap - inner) / outer_spread)
-    return or_zero(F.when(is_above, size).otherwise(-size))
+def _learn_usual(observed: DataFrame, signals: list[_Signal]) -> DataFrame:
+    """The ``middle`` and the spreads of each ``signal``, by position, for its ``peers`` and ``overall``.
 
-
-def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score every trip. Reads ``trips`` three times.
-
-    The four ``_deviation`` columns are signed standard deviations from the usual, 0 where a value is
-    unknown. ``anomaly_score`` is their Euclidean length and ``main_reason`` names the largest.
+    They are read off histograms. The values are logarithms, so even wild ones fill few bins.
     """
-    priced = _with_expected_fares(trips)
-    signals = _signals()
-    learned = _small(_learn_quantiles(priced, signals))
-    overall = dict(learned.where(F.col("peers").isNull()).select("signal", "usual").collect())
-
-    deviations = {}
-    for name, signal in signals.items():
-        of_peers = learned.where(F.col("signal") == name).select("peers", F.col("usual").alias(f"usual_{name}"))
-        priced = priced.withColumn("peers", signal.peers.cast("double")).join(of_peers, "peers", "left")
-        usual = F.coalesce(f"usual_{name}", F.lit(overall.get(name)))
-        deviations[f"{name}_deviation"] = _deviation(signal, usual)
-
-    shown = ["trip_id", "pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount"]
-    score = F.sqrt(reduce(add, [F.col(column) ** 2 for column in deviations]))
-    largest = F.greatest(
-        *[F.struct(F.abs(f"{name}_deviation").alias("size"), F.lit(name).alias("name")) for name in signals]
-    )
-    return priced.select(*shown, "expected_fare", *named(deviations)).withColumns(
-        {"anomaly_score": score, "main_reason": largest["name"], "is_anomaly": score > threshold}
+    observations = [
+        F.struct(F.col(f"{signal.name}_peers").alias("peers"), (F.rint(F.col(signal.name) / _BIN) * _BIN).alias("bin"))
+        for signal in signals
+    ]
+    usual = F.percentile("bin", [_TAIL, 0.5, 1 - _TAIL], F.col("count"))
+    deviations_to_tail = NormalDist().inv_cdf(1 - _TAIL)
+    return (
+        observed.select(F.posexplode(F.array(*observations)).alias("signal", "seen"))
+        .groupBy("signal", "seen.peers", "seen.bin")
+        .count()
+        .where(F.col("bin").isNotNull())
+        .groupingSets([["signal", "peers"], ["signal"]], "signal", "peers")
+        .agg(
+            (F.grouping("peers") == 1).alias("overall"),
+            F.sum("count").alias("trips"),
+            usual[1].alias("middle"),
+            ((usual[1] - usual[0]) / deviations_to_tail).alias("spread_below"),
+            ((usual[2] - usual[1]) / deviations_to_tail).alias("spread_above"),
+        )
+        .where((F.col("trips") >= _MIN_PEERS) | F.col("overall"))
     )

@@ -27,8 +27,6 @@ def fit_tip_model(trips: DataFrame, prior_trips: float = 5.0) -> LogisticRegress
     cells, size = checkpoint_and_measure(cells.select("features", "label", "trips"), trips=F.sum("trips"))
     if not size.trips:
         return None
-    # Declaring both outcomes keeps the model two-sided when only one of them has been seen.
-    cells = cells.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     return LogisticRegression(
         weightCol="trips", regParam=prior_trips / size.trips, standardization=False, tol=1e-4
     ).fit(cells)

@@ -10,8 +10,8 @@ from tripmarts.functions.columns import all_of, holds, or_zero
 from tripmarts.functions.keys import trip_id
 from tripmarts.operators.conform import union_by_name
 from tripmarts.operators.marts import TOP_ROUTES, busiest_first, trip_date
-from tripmarts.operators.ordered import value_slice, with_running_totals
-from tripmarts.operators.staging import standardize, valid_rows
+from tripmarts.operators.ordered import value_slice, with_row_numbers
+from tripmarts.operators.staging import valid_reports
 from tripmarts.schema import ROUTE, SURVIVOR_ORDER, TRIP_KEY
 
 HALF_A_CENT = 0.005
@@ -37,7 +37,7 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     values = F.struct(*[part for name in SURVIVOR_ORDER for part in (F.isnull(name), F.col(name))])
     survivors = (
         union_by_name(
-            standardize(valid_rows(raw)).select(*TRIP_KEY, values.alias(edition))
+            valid_reports(raw).select(*TRIP_KEY, values.alias(edition))
             for edition, raw in editions.items()
         )
         .groupBy(*TRIP_KEY)
@@ -84,11 +84,10 @@ def route_movements(before: DataFrame, after: DataFrame, top: int = TOP_ROUTES)
     counts = (
         union_by_name(totals.withColumn("state", F.lit(state)) for state, totals in states.items())
         .groupBy("state", *ROUTE)
-        .agg(F.sum("trips").alias("trip_count"), F.lit(1).alias("routes"))
-    )
-    ranked = with_running_totals(
-        counts, ["routes"], by=["state"], order=busiest_first(), slice_number=-value_slice("trip_count")
+        .agg(F.sum("trips").alias("trip_count"))
+        .withColumn("slice", -value_slice("trip_count"))
     )
+    ranked = with_row_numbers(counts, "rank", busiest_first(), by=["state"])
 
     def in_state(state: str, column: str) -> Column:
         return F.max(F.when(F.col("state") == state, F.col(column)))
@@ -98,7 +97,7 @@ def route_movements(before: DataFrame, after: DataFrame, top: int = TOP_ROUTES)
         ranked.groupBy(*ROUTE)
         .agg(
             *[or_zero(in_state(state, "trip_count")).alias(f"trips_{state}") for state in states],
-            *[in_state(state, "routes_so_far").alias(f"rank_{state}") for state in states],
+            *[in_state(state, "rank").alias(f"rank_{state}") for state in states],
         )
         .where(was_in | is_in)
         .withColumn("movement", F.when(~was_in, "entered").when(~is_in, "left").otherwise("stayed"))

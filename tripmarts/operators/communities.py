@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import or_zero
+from tripmarts.operators.joins import broadcast_if_small
 from tripmarts.operators.network import route_edges
-from tripmarts.session import broadcast_if_small, checkpoint, checkpoint_and_measure
+from tripmarts.session import checkpoint, checkpoint_and_measure
 
 
 @dataclass(frozen=True)

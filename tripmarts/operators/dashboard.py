@@ -14,6 +14,7 @@ from tripmarts.functions.labels import WEEKDAYS, figure_label, route_label
 from tripmarts.operators.marts import busiest_first
 from tripmarts.operators.ordered import with_row_numbers
 from tripmarts.schema import ROUTE
+from tripmarts.session import checkpoint
 
 # How many rows the dashboard reads, previews, lists and charts.
 RECENT_ROWS = 1000
@@ -31,8 +32,8 @@ def _newest_first(mart: DataFrame, within_date: list[Column], limit: int | None
     order = [F.desc("trip_date"), *within_date]
     if limit is not None:
         return _first_rows(mart, order, limit)
-    numbered = with_row_numbers(mart, "row_position", order=order, slice_number=-F.unix_date("trip_date"))
-    return numbered.orderBy("row_position")
+    by_date = mart.withColumn("slice", -F.unix_date("trip_date"))
+    return with_row_numbers(checkpoint(by_date), "row_position", order).orderBy("row_position")
 
 
 def _mark_preview(numbered: DataFrame) -> DataFrame:

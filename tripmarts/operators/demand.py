@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.clock import date_of, hour_start, midnight_of, minute_number, weekday_of
+from tripmarts.functions.clock import MINUTES_PER_DAY, date_of, hour_start, midnight_of, minute_number, weekday_of
 from tripmarts.functions.columns import or_zero
 from tripmarts.functions.labels import revenue_trend
 from tripmarts.operators.marts import zone_day_metrics
-from tripmarts.operators.ordered import value_slice, with_running_totals
+from tripmarts.operators.ordered import value_slice, with_dense_ranks, with_running_totals
 from tripmarts.session import checkpoint
 
 
@@ -34,21 +34,15 @@ def distance_ranks(trips: DataFrame) -> DataFrame:
 
     Means are compared at nine decimals. The ranking is done in slices, not in a single task.
     """
-    zone_days = zone_day_metrics(trips).withColumn("mean", F.round("avg_distance", 9))
-    zone_days = zone_days.withColumn("slice", or_zero(value_slice("mean")))
-    in_slice = F.dense_rank().over(Window.partitionBy("slice").orderBy(F.desc("mean")))
-    ranked = checkpoint(zone_days.withColumn("rank_in_slice", in_slice))
-
-    longer = Window.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    slices = ranked.groupBy("slice").agg(F.max("rank_in_slice").alias("means"))
-    slices = slices.select("slice", or_zero(F.sum("means").over(longer)).alias("longer_means"))
-    return ranked.join(slices, "slice").select(
+    mean = F.round("avg_distance", 9)
+    zone_days = zone_day_metrics(trips).withColumn("slice", -value_slice(mean))
+    return with_dense_ranks(zone_days, "distance_rank", [mean.desc()]).select(
         midnight_of("trip_date").alias("trip_date"),
         "pickup_location_id",
         "daily_trips",
         F.col("daily_revenue").cast("double"),
         F.col("avg_distance").cast("double"),
-        (F.col("longer_means") + F.col("rank_in_slice")).alias("distance_rank"),
+        "distance_rank",
     )
 
 
@@ -115,10 +109,9 @@ def peak_in_progress(trips: DataFrame) -> DataFrame:
             F.sum("change").alias("change"),
             F.min(F.when(F.col("pickups") > 0, peak)).alias("peak"),
         )
+        .withColumn("slice", F.floor(F.col("minute") / MINUTES_PER_DAY))
     )
-    minutes = with_running_totals(
-        checkpoint(minutes), ["change"], order=["minute"], slice_number=F.floor(F.col("minute") / 1440)
-    )
+    minutes = with_running_totals(checkpoint(minutes), ["change"], order=["minute"])
     level = F.col("change_so_far") - F.col("change") - F.col("peak.negated")
     return (
         minutes.where(F.col("pickups") > 0)

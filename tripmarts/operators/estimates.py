@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import month_text
 from tripmarts.functions.columns import or_zero
+from tripmarts.operators.joins import broadcast_if_small
 from tripmarts.operators.marts import inter_zone_trips, trip_date
-from tripmarts.operators.ordered import nearest_rank, with_running_totals
-from tripmarts.operators.staging import standardize, valid_rows
+from tripmarts.operators.ordered import nearest_rank, slice_totals, with_running_totals
+from tripmarts.operators.staging import valid_reports
 from tripmarts.schema import ROUTE, TRIP_KEY
 
 QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
@@ -52,7 +53,7 @@ def daily_sketches(raw: DataFrame) -> DataFrame:
     trip = F.xxhash64(*TRIP_KEY, pickup.isNull())
     route = F.when(pickup != dropoff, F.xxhash64(pickup, dropoff))
     return (
-        standardize(valid_rows(raw), needs=())
+        valid_reports(raw, needs=())
         .groupBy(trip_date())
         .agg(
             F.count("*").alias("valid_rows"),
@@ -85,7 +86,7 @@ def frequent_routes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     most 3.5 / 16 of the share, which leaves room on both sides of a cut at three quarters of it.
     """
     counters, places = math.ceil(16 / share), math.ceil(2 / share)
-    routes = inter_zone_trips(standardize(valid_rows(raw), needs=())).select(
+    routes = inter_zone_trips(valid_reports(raw, needs=())).select(
         (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), F.concat_ws(" ", *ROUTE).alias("route")
     )
     sketch = (
@@ -113,18 +114,15 @@ def stratified_sample(trips: DataFrame, percent: int = 1) -> DataFrame:
     """From each pickup zone, the given percent of its trips, rounded up, weighted to stand for all.
 
     The trips with the smallest ids are taken. Ids are hashes, so the choice is unrelated to anything
-    else about a trip and the same on every run.
+    else about a trip and the same on every run. A first pass counts trips per range of ids, so that
+    the second shuffles hardly more than the sample.
     """
     size = F.col("trips_overall")
     (quota,) = nearest_rank(percent)(size)
-    numbered = with_running_totals(
-        trips.withColumn("trips", F.lit(1)),
-        ["trips"],
-        by=["pickup_location_id"],
-        order=["trip_id"],
-        slice_number=F.conv(F.substring("trip_id", 1, 3), 16, 10).cast("int"),
-        keep_slices=F.col("trips_before") < quota,
-    )
-    return numbered.where(F.col("trips_so_far") <= quota).select(
-        *trips.columns, (size / quota).alias("sample_weight")
-    )
+    zone = ["pickup_location_id"]
+    id_range = F.conv(F.substring("trip_id", 1, 3), 16, 10).cast("int")
+    sliced = trips.withColumns({"trips": F.lit(1), "slice": id_range})
+    lowest_ranges = slice_totals(sliced, ["trips"], zone).where(F.col("trips_before") < quota)
+    numbered = with_running_totals(sliced, ["trips"], ["trip_id"], zone, only=broadcast_if_small(lowest_ranges))
+    chosen = numbered.where(F.col("trips_so_far") <= quota)
+    return chosen.select(*trips.columns, (size / quota).alias("sample_weight"))

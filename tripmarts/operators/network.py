@@ -1,18 +1,25 @@
 """The zones as a network whose edges are routes: importance of zones and fastest paths.
 
-Trips are read once, to make one row per route. The iterations are joins on those rows, and their
-state is checkpointed to shared storage; only single numbers are collected, to tell when to stop.
+Trips are first reduced to one row per route. The iterations are joins on those rows, and their state
+is checkpointed to shared storage; only a few sums are collected, to steer them and tell when to stop.
 """
 
-from pyspark.sql import DataFrame
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmarts.operators.joins import broadcast_if_small
 from tripmarts.operators.marts import inter_zone_trips
 from tripmarts.operators.ordered import exact_quantiles, median
 from tripmarts.schema import ROUTE
-from tripmarts.session import broadcast_if_small, checkpoint, checkpoint_and_measure
+from tripmarts.session import checkpoint, checkpoint_and_measure
 
-_STEPS_PER_CHECKPOINT = 10
+# Steps of the walk between two checkpoints. Column visits_k holds the visits after k of them.
+_STEPS = 6
+_CHANGES = [f"(visits_{step + 1} - visits_{step})" for step in range(_STEPS)]
 
 
 def route_edges(trips: DataFrame) -> DataFrame:
@@ -25,61 +32,82 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     With probability ``damping`` the cab follows one of its zone's outgoing trips; otherwise, or if
     there is none, it jumps to any zone. The scores' errors add up to at most ``tolerance``.
+
+    Jumps land everywhere alike, so it is enough to count the visits of one cab per zone until its
+    first jump, and to scale them to a sum of 1.
     """
     edges = route_edges(trips)
     zones, size = checkpoint_and_measure(
-        edges.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (zone, trips_out, trips_in)")
-        .groupBy("zone")
+        edges.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (source, trips_out, trips_in)")
+        .groupBy("source")
         .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in")),
         zones=F.count("*"),
     )
-    fares = edges.join(zones.withColumnRenamed("zone", "source"), "source").select(
-        "source", "target", (damping * F.col("trips") / F.col("trips_out")).alias("share")
-    )
-    moves = checkpoint(fares.union(zones.select("zone", "zone", F.lit(0.0))).hint("rebalance", "target"))
+    fares = edges.join(zones, "source").select("source", "target", damping * F.col("trips") / F.col("trips_out"))
+    # A move from each zone to itself, never taken, carries the zone and its history through the steps.
+    stays = zones.select("source", "source", F.lit(0.0))
+    moves = checkpoint(fares.union(stays).toDF("source", "target", "chance").hint("rebalance"))
 
-    def step(visits: DataFrame) -> DataFrame:
-        return (
-            moves.join(broadcast_if_small(visits.toDF("source", "visits"), size["zones"]), "source")
-            .groupBy(F.col("target").alias("zone"))
-            .agg((1 - damping + F.sum(F.col("share") * F.col("visits"))).alias("visits"))
-        )
-
-    visits = zones.select("zone", F.lit(1.0).alias("visits"))
-    shrink = damping**_STEPS_PER_CHECKPOINT
+    visits, last_change = zones.select("source", F.lit(1 / (1 - damping)).alias("visits_0")), math.inf
     while True:
-        earlier = visits.toDF("zone", "earlier")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            visits = step(visits)
-        state, sums = checkpoint_and_measure(
-            visits.join(earlier, "zone"),
-            change=F.sum(F.abs(F.col("visits") - F.col("earlier"))),
-            visits=F.sum("visits"),
+        walked, sums = checkpoint_and_measure(
+            _walk(moves, visits, size.zones),
+            visits=F.sum(f"visits_{_STEPS}"),
+            change=F.expr(f"sum(abs({_CHANGES[-1]}))"),
+            products=F.array(*[F.expr(f"sum({a} * {b})") for a, b in combinations_with_replacement(_CHANGES, 2)]),
         )
-        visits = state.drop("earlier")
-        if not size["zones"] or 2 * sums["change"] * shrink / (1 - shrink) <= tolerance * sums["visits"]:
+        if not size.zones or 2 * sums.change * damping / (1 - damping) <= tolerance * sums.visits:
             break
-    return zones.join(visits, "zone").select(
-        F.col("zone").alias("location_id"),
-        "trips_out",
-        "trips_in",
-        (F.col("visits") / F.lit(sums["visits"])).alias("flow_score"),
+        # Plain steps always converge. Extrapolating is given up for good once it falls behind them.
+        keeps_up = sums.change <= last_change * damping**_STEPS
+        last_change = sums.change if keeps_up else 0
+        start = _extrapolate(sums.products) if keeps_up else F.col(f"visits_{_STEPS}")
+        visits = walked.select("source", start.alias("visits_0"))
+
+    score = F.col(f"visits_{_STEPS}") / F.lit(sums.visits)
+    return zones.join(walked, "source").select(
+        F.col("source").alias("location_id"), "trips_out", "trips_in", score.alias("flow_score")
     )
 
 
+def _walk(moves: DataFrame, visits: DataFrame, zone_count: int) -> DataFrame:
+    """From ``visits_0`` per zone, add the visits after each further step."""
+    for step in range(_STEPS):
+        history = [F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in visits.columns[1:]]
+        visits = (
+            moves.join(broadcast_if_small(visits, zone_count), "source")
+            .groupBy("target")
+            .agg(*history, F.expr(f"1 + sum(chance * visits_{step}) AS visits_{step + 1}"))
+            .withColumnRenamed("target", "source")
+        )
+    return visits
+
+
+def _extrapolate(products: list[float]) -> Column:
+    """The blend of the last steps that would change least: reduced rank extrapolation (Sidi, 2008).
+
+    Zones that trade almost only among themselves make plain steps crawl; this saves most of them.
+    """
+    gram = np.zeros((_STEPS, _STEPS))
+    gram[np.triu_indices(_STEPS)] = products
+    gram = gram + np.triu(gram, 1).T
+    weights = np.linalg.solve(gram / gram.trace() + 1e-15 * np.eye(_STEPS), np.ones(_STEPS))
+    return sum(float(weight) * F.col(f"visits_{step + 1}") for step, weight in enumerate(weights / weights.sum()))
+
+
 def fastest_paths(trips: DataFrame) -> DataFrame:
     """The least travel time between zones along any chain of routes, each taking its median duration.
 
     Every pass extends by one route only those paths that the pass before it has shortened.
     """
-    medians = exact_quantiles(inter_zone_trips(trips), ROUTE, "trip_duration_minutes", {"leg": median})
+    medians = exact_quantiles(inter_zone_trips(trips), ROUTE, {"trip_duration_minutes": {"leg": median}})
     routes, size = checkpoint_and_measure(
         medians.select(*ROUTE, "leg").toDF("via", "target", "leg"), routes=F.count("*")
     )
-    legs = broadcast_if_small(routes, size["routes"])
+    legs = broadcast_if_small(routes, size.routes)
 
     paths = routes.selectExpr("via AS source", "target", "leg AS minutes", "leg AS direct", "true AS shortened")
-    shortened = size["routes"]
+    shortened = size.routes
     while shortened:
         extended = (
             paths.where("shortened")
@@ -99,7 +127,7 @@ def fastest_paths(trips: DataFrame) -> DataFrame:
             ),
             shortened=F.count_if("shortened"),
         )
-        shortened = progress["shortened"]
+        shortened = progress.shortened
     return paths.drop("shortened").toDF(
         "from_location_id", "to_location_id", "fastest_minutes", "direct_minutes"
     )

@@ -1,9 +1,9 @@
-"""Running totals, row numbers and exact quantiles for groups of any size.
+"""Running totals, ranks and exact quantiles for groups of any size.
 
 A window sorts each of its groups in a single task, and Spark's exact percentiles hold each group in
-one task's memory. Neither survives a group with a third of all rows. Here a group is cut into
-slices of neighbouring values instead. Slices are sorted apart from each other, and only one row of
-totals per slice is needed to tell where in its group a slice begins.
+one task's memory. Neither survives a group with a third of all rows. Here a group is cut into slices
+of neighbouring values instead, numbered by a column ``slice`` that never falls along the order.
+Slices are sorted apart from each other, and one row of totals per slice tells where each begins.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,10 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import ColumnOrName, as_column, named, or_zero
+from tripmarts.operators.conform import union_by_name
+from tripmarts.operators.joins import broadcast_if_small, null_safe_join
+from tripmarts.session import checkpoint, checkpoint_and_measure
 
 # Maps the size of a group to the positions, counted from 1, whose values are averaged.
 Quantile = Callable[[Column], list[Column]]
 
+# A group of this size is never worth slicing.
+_SMALL_GROUP = 1000
+
 
 def value_slice(value: ColumnOrName, fineness: int = 1000) -> Column:
     """A slice number that never falls as the value rises. Slices are about 1/fineness of it wide."""
@@ -25,31 +31,13 @@ def value_slice(value: ColumnOrName, fineness: int = 1000) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * fineness)
 
 
-def with_running_totals(
-    rows: DataFrame,
-    weights: Sequence[str],
-    *,
-    order: Sequence[ColumnOrName],
-    slice_number: Column,
-    by: Sequence[str] = (),
-    keep_slices: Column | None = None,
-) -> DataFrame:
-    """Add ``<weight>_so_far``, this row included, and ``<weight>_overall`` within each group.
-
-    ``slice_number`` must never fall along ``order``. ``keep_slices`` spares the work on slices that
-    the caller would discard; it can use ``<weight>_before``, ``_within`` and ``_overall``.
-    """
-    # As a struct, a group with null keys equals itself in the join.
-    keys = ["slice", "group"] if by else ["slice"]
-    sliced = rows.withColumn("slice", or_zero(slice_number))
-    if by:
-        sliced = sliced.withColumn("group", F.struct(*by)).drop(*by)
-
-    group = Window.partitionBy(*keys[1:]).orderBy("slice")
+def slice_totals(sliced: DataFrame, weights: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and slice: ``<weight>_before`` it, ``<weight>_within`` it and ``<weight>_overall``."""
+    group = Window.partitionBy(*by).orderBy("slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slices = (
-        sliced.groupBy(*keys)
+    return (
+        sliced.groupBy(*by, "slice")
         .agg(*[F.sum(name).alias(f"{name}_within") for name in weights])
         .select(
             "*",
@@ -57,25 +45,45 @@ def with_running_totals(
             *[F.sum(f"{name}_within").over(whole).alias(f"{name}_overall") for name in weights],
         )
     )
-    if keep_slices is not None:
-        slices = slices.where(keep_slices)
 
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(slices, keys).select(
-        *[F.col("group")[name].alias(name) if name in by else name for name in rows.columns],
+
+def with_running_totals(
+    sliced: DataFrame,
+    weights: Sequence[str],
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``<weight>_so_far``, this row included, and ``<weight>_overall`` within each group.
+
+    To spare the work on slices that are of no interest, pass the others' ``slice_totals`` as ``only``.
+    """
+    slices = slice_totals(sliced, weights, by) if only is None else only
+    so_far = Window.partitionBy("slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return null_safe_join(sliced, slices, ["slice", *by]).select(
+        *sliced.drop("slice").columns,
         *[(F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_so_far") for name in weights],
         *[f"{name}_overall" for name in weights],
     )
 
 
 def with_row_numbers(
-    rows: DataFrame, name: str, *, order: Sequence[ColumnOrName], slice_number: Column
+    sliced: DataFrame, name: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number all rows from 1 along ``order``, in a new first column."""
-    counted = with_running_totals(
-        rows.withColumn("rows", F.lit(1)), ["rows"], order=order, slice_number=slice_number
+    """Number each group's rows from 1 along ``order``, in a new first column."""
+    counted = with_running_totals(sliced.withColumn("rows", F.lit(1)), ["rows"], order, by)
+    return counted.select(F.col("rows_so_far").alias(name), *sliced.drop("slice").columns)
+
+
+def with_dense_ranks(sliced: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Rank all rows from 1 along ``order``, in a new last column. Ties share a rank and leave no gap."""
+    ranked = checkpoint(sliced.withColumn(name, F.dense_rank().over(Window.partitionBy("slice").orderBy(*order))))
+    slices = slice_totals(ranked.groupBy("slice").agg(F.max(name).alias("ranks")), ["ranks"])
+    return (
+        ranked.join(slices, "slice")
+        .withColumn(name, F.col("ranks_before") + F.col(name))
+        .select(*ranked.drop("slice").columns)
     )
-    return counted.select(F.col("rows_so_far").alias(name), *rows.columns)
 
 
 def nearest_rank(percent: int) -> Quantile:
@@ -88,33 +96,77 @@ def median(size: Column) -> list[Column]:
     return [F.shiftright(size + 1, 1), F.shiftright(size + 2, 1)]
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, Quantile]
-) -> DataFrame:
-    """Per group: ``value_count`` and each named quantile of its non-null values."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows"))
-    return quantiles_of_counts(counts, by, value, quantiles)
+def _pick(quantile: Quantile, value: str, so_far: str) -> Column:
+    """Aggregate: a quantile of rows that know how many of their group come up to and with them."""
+    positions = quantile(F.col("rows_overall"))
+    return reduce(add, [F.min(F.when(F.col(so_far) >= at, F.col(value))) for at in positions]) / len(positions)
+
+
+def count_values(rows: DataFrame, by: Sequence[ColumnOrName], value: str) -> DataFrame:
+    """How many ``rows`` of each group have each non-null value."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows"))
 
 
 def quantiles_of_counts(
     counts: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
-    """``exact_quantiles`` for values that are already counted, in a column ``rows``.
+    """Per group: ``value_count`` and each named quantile, from the result of ``count_values``.
 
-    Only the slices that hold a wanted position are sorted.
+    Only the slices that hold a wanted position are sorted. Best where values repeat a lot.
     """
-    positions = {name: quantile(F.col("rows_overall")) for name, quantile in quantiles.items()}
+    sliced = counts.withColumn("slice", value_slice(value))
     first, last = F.col("rows_before") + 1, F.col("rows_before") + F.col("rows_within")
-    hits = [position.between(first, last) for wanted in positions.values() for position in wanted]
-    ranked = with_running_totals(
-        counts, ["rows"], by=by, order=[value], slice_number=value_slice(value), keep_slices=reduce(or_, hits)
+    hits = [at.between(first, last) for quantile in quantiles.values() for at in quantile(F.col("rows_overall"))]
+    wanted = slice_totals(sliced, ["rows"], by).where(reduce(or_, hits))
+    return (
+        with_running_totals(sliced, ["rows"], [value], by, only=wanted)
+        .groupBy(*by)
+        .agg(
+            F.max("rows_overall").alias("value_count"),
+            *named({name: _pick(quantile, value, "rows_so_far") for name, quantile in quantiles.items()}),
+        )
     )
 
-    def mean_at(wanted: list[Column]) -> Column:
-        values = [F.min(F.when(F.col("rows_so_far") >= position, F.col(value))) for position in wanted]
-        return reduce(add, values) / len(values)
 
-    return ranked.groupBy(*by).agg(
-        F.max("rows_overall").alias("value_count"),
-        *named({name: mean_at(wanted) for name, wanted in positions.items()}),
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Mapping[str, Quantile]]
+) -> DataFrame:
+    """Per group: ``value_count`` and, for each column without nulls, its named quantiles.
+
+    Best for many groups whose values seldom repeat. A first pass finds the groups that would overfill
+    a shuffle partition; there are fewer of them than partitions. Only these are sliced.
+    """
+    sizes, total = checkpoint_and_measure(rows.groupBy(*by).count(), rows=F.sum("count"), most=F.max("count"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max((total.rows or 0) // partitions, _SMALL_GROUP)
+    if (total.most or 0) <= fair_share:
+        return _quantiles_of_small_groups(rows, by, quantiles)
+
+    large = broadcast_if_small(sizes.where(F.col("count") > fair_share), partitions)
+    large_rows = null_safe_join(rows, large, by, "left_semi")
+    sliced = union_by_name(
+        quantiles_of_counts(count_values(large_rows, by, value), by, value, wanted)
+        for value, wanted in quantiles.items()
+    )
+    sliced = sliced.groupBy(*by).agg(*[F.max(name).alias(name) for name in sliced.drop(*by).columns])
+    return _quantiles_of_small_groups(null_safe_join(rows, large, by, "left_anti"), by, quantiles).unionByName(sliced)
+
+
+def _quantiles_of_small_groups(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, Mapping[str, Quantile]]
+) -> DataFrame:
+    # Spark sorts fastest when the first column alone tells most rows apart.
+    keys = ["group_hash", *by]
+    group = Window.partitionBy(*keys)
+    numbered = rows.withColumn("group_hash", F.hash(*by)).select(
+        *keys,
+        *quantiles,
+        *[F.row_number().over(group.orderBy(value)).alias(f"{value}_so_far") for value in quantiles],
+        F.count("*").over(group).alias("rows_overall"),
     )
+    picks = {
+        name: _pick(quantile, value, f"{value}_so_far")
+        for value, wanted in quantiles.items()
+        for name, quantile in wanted.items()
+    }
+    return numbered.groupBy(*keys).agg(F.count("*").alias("value_count"), *named(picks)).drop("group_hash")

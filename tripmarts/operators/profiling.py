@@ -1,11 +1,13 @@
 """What a raw table holds: size, gaps, ranges, layout and drift. NaN counts as null throughout."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import named, or_zero
+from tripmarts.functions.clock import date_of
+from tripmarts.functions.columns import named
 from tripmarts.operators.conform import nan_to_null
 from tripmarts.operators.ordered import value_slice, with_running_totals
 
@@ -61,6 +63,11 @@ def load_summary(raw: DataFrame) -> DataFrame:
     return nan_to_null(raw).agg(F.count("*").alias("total_rows"), *named(_null_counts() | _ranges()))
 
 
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    """The distinct dates in a column. The calendar bounds their number, however many rows there are."""
+    return {row[0] for row in rows.select(date_of(column).alias("day")).dropna().distinct().collect()}
+
+
 def sample_rows(raw: DataFrame, count: int = 5) -> DataFrame:
     """The first rows that come to hand; not a random sample."""
     return nan_to_null(raw).limit(count)
@@ -141,10 +148,9 @@ def distribution_drift(
         values.where(F.col("value").isNotNull())
         .groupBy("position", "value")
         .agg(F.count_if(~F.col("is_new")).alias("history"), F.count_if("is_new").alias("new"))
+        .withColumn("slice", value_slice("value"))
     )
-    cumulative = with_running_totals(
-        counts, ["history", "new"], by=["position"], order=["value"], slice_number=value_slice("value")
-    )
+    cumulative = with_running_totals(counts, ["history", "new"], order=["value"], by=["position"])
     gap = F.try_divide("history_so_far", "history_overall") - F.try_divide("new_so_far", "new_overall")
     drift = cumulative.groupBy("position").agg(
         F.sum("history").alias("history_count"),

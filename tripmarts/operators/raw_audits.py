@@ -3,15 +3,17 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.amounts import exact_sum
 from tripmarts.functions.clock import month_of
 from tripmarts.functions.columns import holds, named, or_zero, percent
 from tripmarts.operators.conform import conform
+from tripmarts.operators.profiling import dates_in
 from tripmarts.operators.staging import RULES, Rules, valid_rows
 from tripmarts.schema import RAW_TRIP_KEY
+from tripmarts.session import checkpoint
 
 
 def rejected_rows(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -43,36 +45,66 @@ def rule_impact(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     return patterns.agg(F.array(*impacts).alias("impacts")).select(F.inline("impacts"))
 
 
+class _FileSets:
+    """Sets of files as bits, one for each ``file_month`` of some rows, in as many 64-bit words as it takes.
+
+    Unlike ``collect_set``, bits keep an aggregation by trip in Spark's fast hash table.
+    """
+
+    def __init__(self, rows: DataFrame):
+        months = sorted(dates_in(rows, "file_month"))
+        self.months = F.lit(months).cast("array<date>")
+        self.words = [f"files_{word}" for word in range(len(months) // 64 + 1)]
+
+    def of_group(self) -> list[Column]:
+        """Aggregates: the set of a group's files."""
+        place = (F.array_position(self.months, F.col("file_month")) - 1).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+        return [
+            F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)).alias(name)
+            for word, name in enumerate(self.words)
+        ]
+
+    def size(self) -> Column:
+        return reduce(add, map(F.bit_count, self.words)).cast("bigint")
+
+    def members(self) -> Column:
+        """The set as an array of months, oldest first."""
+        words = F.array(*self.words)
+        return F.filter(self.months, lambda _, place: F.getbit(words[F.shiftright(place, 6)], place % 64) == 1)
+
+
 def duplicate_keys(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Trips with more than one valid report: how many, in how many files, and their extreme totals."""
+    files = _FileSets(raw)
+    extremes = {"min_total_amount": F.min("total_amount"), "max_total_amount": F.max("total_amount")}
     return (
         valid_rows(raw, rules)
         .groupBy(*RAW_TRIP_KEY)
-        .agg(
-            F.count("*").alias("n_records"),
-            F.size(F.collect_set("file_month")).cast("bigint").alias("n_files"),
-            F.min("total_amount").alias("min_total_amount"),
-            F.max("total_amount").alias("max_total_amount"),
-        )
+        .agg(F.count("*").alias("n_records"), *files.of_group(), *named(extremes))
         .where(F.col("n_records") > 1)
+        .select(*RAW_TRIP_KEY, "n_records", files.size().alias("n_files"), *extremes)
     )
 
 
 def staging_funnel(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Account for each row of each file: invalid, repeated in the file, sent before, or a new trip."""
-    rows = (
-        conform(raw)
-        .groupBy("file_month")
-        .agg(F.count("*").alias("rows"), F.count_if(rules.accept()).alias("valid"))
+    rows = checkpoint(
+        conform(raw).groupBy("file_month").agg(F.count("*").alias("rows"), F.count_if(rules.accept()).alias("valid"))
     )
-    # A trip's set of files is as small as the calendar, however often the trip is repeated.
+    files = _FileSets(rows)
     trips = (
         valid_rows(raw, rules)
         .groupBy(*RAW_TRIP_KEY)
-        .agg(F.sort_array(F.collect_set("file_month")).alias("files"))
-        .select(F.posexplode("files").alias("earlier_files", "file_month"))
+        .agg(*files.of_group())
+        .groupBy(*files.words)
+        .count()
+        .select("count", F.posexplode(files.members()).alias("earlier_files", "file_month"))
         .groupBy("file_month")
-        .agg(F.count("*").alias("trips"), F.count_if(F.col("earlier_files") == 0).alias("new"))
+        .agg(
+            F.sum("count").alias("trips"),
+            F.sum(F.when(F.col("earlier_files") == 0, F.col("count")).otherwise(0)).alias("new"),
+        )
     )
     return rows.join(trips, "file_month", "left").select(
         "file_month",

@@ -7,8 +7,9 @@ from tripmarts.functions.amounts import amount_sum, exact_sum
 from tripmarts.functions.clock import month_of, month_text
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators.conform import align_columns
+from tripmarts.operators.joins import null_safe_join
 from tripmarts.operators.marts import trip_date
-from tripmarts.operators.ordered import median, quantiles_of_counts
+from tripmarts.operators.ordered import count_values, median, quantiles_of_counts
 from tripmarts.operators.staging import RULES, Rules, standardize
 from tripmarts.schema import CARD_PAYMENT, TRIP_KEY
 
@@ -53,21 +54,14 @@ def card_trips(trips: DataFrame) -> DataFrame:
 def card_tips_by_hour(trips: DataFrame) -> DataFrame:
     """How often and how much card trips are tipped, per hour of day, with the exact median."""
     tip, rows = F.col("tip_percentage"), F.col("rows")
-    counts = (
-        card_trips(trips)
-        .groupBy(F.hour("pickup_datetime").alias("hour_of_day"), tip)
-        .agg(F.count("*").alias("rows"))
-    )
+    counts = count_values(card_trips(trips), [F.hour("pickup_datetime").alias("hour_of_day")], "tip_percentage")
     means = counts.groupBy("hour_of_day").agg(
         F.sum(rows).alias("trip_count"),
         F.sum(F.when(tip > 0, rows).otherwise(0)).alias("tipped_trips"),
         (F.sum(tip * rows) / F.sum(rows)).alias("avg_tip_percentage"),
     )
-    medians = quantiles_of_counts(counts, ["hour_of_day"], "tip_percentage", {"median": median}).select(
-        F.col("hour_of_day").alias("hour"), F.col("median").alias("median_tip_percentage")
-    )
-    # A plain equality would add a not-null filter to one side only, and Spark would count twice.
-    return means.join(medians, F.col("hour_of_day").eqNullSafe(F.col("hour"))).drop("hour")
+    medians = quantiles_of_counts(counts, ["hour_of_day"], "tip_percentage", {"median_tip_percentage": median})
+    return null_safe_join(means, medians.drop("value_count"), ["hour_of_day"])
 
 
 def trips_and_reversals(raw: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -58,22 +58,14 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def travel_times(trips: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of duration, and median speed, per route and hour of day."""
-    minutes = F.col("trip_duration_minutes")
-    slot = [*ROUTE, "hour_of_day"]
-    values = inter_zone_trips(trips).select(
+    timed = inter_zone_trips(trips).select(
         *ROUTE,
         F.hour("pickup_datetime").alias("hour_of_day"),
-        F.posexplode(F.array(minutes, 60 * F.col("trip_distance") / minutes)).alias("is_speed", "value"),
-    )
-    wanted = {"p50": nearest_rank(50), "p90": nearest_rank(90)}
-    is_speed = F.col("is_speed") == 1
-    return (
-        exact_quantiles(values, [*slot, "is_speed"], "value", wanted)
-        .groupBy(*slot)
-        .agg(
-            F.max("value_count").alias("trip_count"),
-            F.max(F.when(~is_speed, F.col("p50"))).alias("median_minutes"),
-            F.max(F.when(~is_speed, F.col("p90"))).alias("p90_minutes"),
-            F.max(F.when(is_speed, F.col("p50"))).alias("median_mph"),
-        )
+        "trip_duration_minutes",
+        (60 * F.col("trip_distance") / F.col("trip_duration_minutes")).alias("mph"),
     )
+    wanted = {
+        "trip_duration_minutes": {"median_minutes": nearest_rank(50), "p90_minutes": nearest_rank(90)},
+        "mph": {"median_mph": nearest_rank(50)},
+    }
+    return exact_quantiles(timed, [*ROUTE, "hour_of_day"], wanted).withColumnRenamed("value_count", "trip_count")

@@ -66,15 +66,22 @@ def standardize(raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER) -> Data
     return nan_to_null(raw.select(*[RAW_NAMES.get(name, name) for name in names]).toDF(*names))
 
 
+def valid_reports(raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER, rules: Rules = RULES) -> DataFrame:
+    """The valid rows under their staged names: everything that is said about the trips, repeats included."""
+    return standardize(valid_rows(raw, rules), needs)
+
+
 def keep_survivors(reports: DataFrame) -> DataFrame:
     """One row per trip key: the first in the survivor order and, of equals, the one loaded first.
 
     Each task drops its own losers before the shuffle, so a trip that was reported a billion times
-    costs one shuffled row per task.
+    costs one shuffled row per task. Where no more than the total is at stake, nothing is even sorted.
     """
     order = [name for name in (*SURVIVOR_ORDER, "loaded_at") if name in reports.columns]
     if not order:
         return reports.distinct()
+    if order == ["total_amount"]:
+        return reports.groupBy(*TRIP_KEY).agg(F.min("total_amount").alias("total_amount"))
     same_trip = Window.partitionBy(*TRIP_KEY).orderBy(*[F.asc_nulls_last(name) for name in order])
     return reports.withColumn("place", F.row_number().over(same_trip)).where("place = 1").drop("place")
 
@@ -83,7 +90,7 @@ def distinct_trips(
     raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER, rules: Rules = RULES
 ) -> DataFrame:
     """The surviving valid report of each trip. Validating first keeps invalid twins from winning."""
-    return keep_survivors(standardize(valid_rows(raw, rules), needs))
+    return keep_survivors(valid_reports(raw, needs, rules))
 
 
 def stamp(reports: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -92,9 +99,12 @@ def stamp(reports: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
 
 
 def add_derived_columns(survivors: DataFrame) -> DataFrame:
-    """Add the id, the duration and, given a tip, its percentage; put the columns in staged order."""
+    """Add the id, the duration and, given a tip, its percentage; put the columns in staged order.
+
+    The id is by far the dearest of them, so one that a row already has is kept.
+    """
     derived = {
-        "trip_id": trip_id(),
+        "trip_id": F.coalesce("trip_id", trip_id()) if "trip_id" in survivors.columns else trip_id(),
         "trip_duration_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
     }
     if "tip_amount" in survivors.columns:

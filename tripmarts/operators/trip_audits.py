@@ -10,10 +10,14 @@ from tripmarts.functions.amounts import amount_sum, millionths
 from tripmarts.functions.clock import date_of, minute_number
 from tripmarts.functions.columns import holds, or_zero, percent
 from tripmarts.functions.keys import trip_id
+from tripmarts.operators.joins import broadcast_if_small, null_safe_join
 from tripmarts.operators.marts import inter_zone_trips
-from tripmarts.operators.ordered import exact_quantiles, nearest_rank
-from tripmarts.schema import CHARGES, ROUTE
-from tripmarts.session import broadcast_if_small, checkpoint
+from tripmarts.operators.ordered import count_values, nearest_rank, quantiles_of_counts
+from tripmarts.schema import CHARGES, ROUTE, TRIP_KEY
+from tripmarts.session import checkpoint
+
+# What two reports must have in common to be taken for the same trip at slightly different times.
+_LOOKS = (*ROUTE, "passenger_count", "fare_amount", "trip_distance")
 
 
 def charge_mismatches(trips: DataFrame) -> DataFrame:
@@ -46,46 +50,53 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return used.join(zones, used.location_id == zones.locationid, "left_anti")
 
 
-def near_duplicates(trips: DataFrame) -> DataFrame:
+def near_duplicates(reports: DataFrame) -> DataFrame:
     """Trips that were probably reported again with shifted times, each with its group's first trip.
 
     Trips are linked if they agree in zones, passengers, fare and distance and are picked up at most a
-    minute apart; a group is everything connected by links. Lookalikes within one clock minute are
-    always linked, so chains are followed over one row per minute and no two trips are ever compared.
+    minute apart; a group is everything connected by links. ``reports`` are staged trips or just valid
+    rows under their staged names: they are read twice, and only the few in a group are deduplicated.
     """
-    looks = F.struct(*ROUTE, "passenger_count", "fare_amount", "trip_distance")
-    placed = trips.select(
-        or_zero(minute_number("pickup_datetime")).alias("minute"),
-        looks.alias("looks"),
-        "pickup_datetime",
-        "dropoff_datetime",
+    placed = reports.select(*TRIP_KEY, minute_number("pickup_datetime").alias("minute"))
+    minutes = broadcast_if_small(_minutes_in_groups(placed))
+    members = checkpoint(null_safe_join(placed, minutes, ["minute", *_LOOKS]).distinct())
+
+    groups = (
+        members.groupBy("group", *_LOOKS)
+        .agg(F.min(F.struct("pickup_datetime", "dropoff_datetime")).alias("first"), F.count("*").alias("group_size"))
+        .select("*", "first.*")
+        .select("group", *_LOOKS, trip_id().alias("first_trip_id"), "group_size")
     )
-    minutes = placed.groupBy("minute", "looks").agg(
-        F.min(F.struct("pickup_datetime", "dropoff_datetime")).alias("first"),
-        F.max("pickup_datetime").alias("last_pickup"),
-        F.count("*").alias("trips"),
+    return null_safe_join(members, broadcast_if_small(groups), ["group", *_LOOKS]).select(
+        trip_id().alias("trip_id"), "pickup_datetime", "first_trip_id", "group_size"
     )
 
-    in_time = Window.partitionBy("looks").orderBy("minute")
-    reach = F.lag("last_pickup").over(in_time) + F.expr("INTERVAL 1 MINUTE")
-    starts_group = ~holds(F.col("first.pickup_datetime") <= reach)
-    group = Window.partitionBy("looks", "group")
-    grouped = (
-        minutes.withColumn("group", F.count_if(starts_group).over(in_time))
-        .select(
-            "minute",
-            "looks",
-            F.min("first").over(group).alias("first"),
-            F.sum("trips").over(group).alias("group_size"),
-        )
-        .where(F.col("group_size") > 1)
-        .select("minute", "looks", "group_size", "looks.*", "first.*")
-        .select("minute", "looks", trip_id().alias("first_trip_id"), "group_size")
+
+def _minutes_in_groups(placed: DataFrame) -> DataFrame:
+    """The clock minutes in which lookalikes belong to a ``group``, which is named after its first minute.
+
+    Lookalikes within one minute are always linked. So chains are followed over one row per minute, no
+    two trips are ever compared, and the calendar bounds a window however many trips look alike.
+    """
+    first, last = F.min("pickup_datetime"), F.max("pickup_datetime")
+    minutes = placed.groupBy("minute", *_LOOKS).agg(
+        first.alias("first"),
+        last.alias("last"),
+        ((first < last) | (F.min("dropoff_datetime") < F.max("dropoff_datetime"))).alias("several_trips"),
     )
+    # Spark sorts fastest when the first column alone tells most rows apart.
+    in_time = Window.partitionBy("looks_hash", *_LOOKS).orderBy("minute")
+    reach = F.expr("INTERVAL 1 MINUTE")
+    links = {
+        "linked_back": holds(F.col("first") - F.lag("last").over(in_time) <= reach),
+        "linked_on": holds(F.lead("first").over(in_time) - F.col("last") <= reach),
+    }
+    group = F.max(F.when(~F.col("linked_back"), F.col("minute"))).over(in_time)
     return (
-        placed.join(grouped, ["minute", "looks"])
-        .select("*", "looks.*")
-        .select(trip_id().alias("trip_id"), "pickup_datetime", "first_trip_id", "group_size")
+        minutes.withColumn("looks_hash", F.hash(*_LOOKS))
+        .withColumns(links)
+        .where("several_trips OR linked_back OR linked_on")
+        .select("minute", *_LOOKS, group.alias("group"))
     )
 
 
@@ -96,8 +107,8 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, margin: float = 1.5) ->
     """
     routed = inter_zone_trips(trips)
     wanted = {"q1_fare": nearest_rank(25), "q3_fare": nearest_rank(75)}
-    quartiles = exact_quantiles(routed, ROUTE, "fare_amount", wanted)
-    quartiles = checkpoint(quartiles.where(F.col("value_count") >= min_trips))
+    quartiles = quantiles_of_counts(count_values(routed, ROUTE, "fare_amount"), ROUTE, "fare_amount", wanted)
+    quartiles = broadcast_if_small(quartiles.where(F.col("value_count") >= min_trips))
 
     def exceeds_margin(upper: str, lower: str) -> Column:
         spread = millionths("q3_fare") - millionths("q1_fare")
@@ -105,7 +116,7 @@ def fare_outliers(trips: DataFrame, min_trips: int = 10, margin: float = 1.5) ->
 
     is_high, is_low = exceeds_margin("fare_amount", "q3_fare"), exceeds_margin("q1_fare", "fare_amount")
     return (
-        routed.join(broadcast_if_small(quartiles, quartiles.count()), list(ROUTE))
+        routed.join(quartiles, list(ROUTE))
         .where(is_high | is_low)
         .withColumn("direction", F.when(is_high, "high").otherwise("low"))
         .select("trip_id", *ROUTE, "fare_amount", *wanted, "direction")

@@ -46,9 +46,13 @@ def is_current(table: Table, source: Version) -> bool:
     return built_from(table) == source.number
 
 
-def build_staging(source: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the staged trips by those of raw rows from outside the warehouse."""
-    warehouse[STAGED].replace(stage_trips(source), built_from=None)
+def build_staging(warehouse: Warehouse, source: DataFrame | None = None) -> None:
+    """Replace the staged trips by those of some raw rows, by default the warehouse's raw table."""
+    if source is None:
+        version = warehouse[RAW].version()
+        warehouse[STAGED].replace(stage_trips(warehouse[RAW].read(version=version)), built_from=version.number)
+    else:
+        warehouse[STAGED].replace(stage_trips(source), built_from=None)
 
 
 def store_marts(
@@ -62,19 +66,22 @@ def store_marts(
     run_together(warehouse.spark, [partial(store, name) for name in names])
 
 
-def build_marts(source: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Stage raw rows once, replace all five marts from the stored trips and report what was stored.
-
-    Afterwards the six tables can be read by name, also from SQL.
-    """
-    build_staging(source, warehouse)
+def build_marts(warehouse: Warehouse) -> None:
+    """Replace all five marts from one version of the stored staged trips."""
     version = warehouse[STAGED].version()
-    trips = warehouse[STAGED].read(version=version)
-    store_marts(trips, warehouse, staged_version=version.number)
-    tables = {STAGED: trips} | {name: warehouse[name].read() for name in MARTS}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return union_by_name(_contents(name, rows) for name, rows in tables.items())
+    store_marts(warehouse[STAGED].read(version=version), warehouse, staged_version=version.number)
+
+
+def build_all(warehouse: Warehouse, source: DataFrame | None = None) -> None:
+    """Stage once, replace all marts, and make the six tables readable by name, also from SQL."""
+    build_staging(warehouse, source)
+    build_marts(warehouse)
+    warehouse.register_views(STAGED, *MARTS)
+
+
+def stored_contents(warehouse: Warehouse) -> DataFrame:
+    """For staging and each mart as stored: its rows, the trips it covers and their dollars."""
+    return union_by_name(_contents(name, warehouse[name].read()) for name in _TRIPS_AND_AMOUNT)
 
 
 def _contents(name: str, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmarts.operators.conform import union_by_name
-from tripmarts.plans.build import store_marts
+from tripmarts.plans.build import build_marts
 from tripmarts.plans.ingest import load_new_deliveries, verify_load
 from tripmarts.plans.refresh import refresh_staging
 from tripmarts.plans.serve import KPI_NAMES, check_tables, read_dashboard
@@ -32,8 +32,7 @@ def files_to_dashboard(folder: str, warehouse: Warehouse) -> DataFrame:
     warehouse["load_summary"].replace(verify_load(warehouse[RAW].read()).summary)
 
     refresh_staging(warehouse)
-    staged = warehouse[STAGED].version()
-    store_marts(warehouse[STAGED].read(version=staged), warehouse, staged_version=staged.number)
+    build_marts(warehouse)
 
     dashboard = read_dashboard(warehouse)
     dashboard.register_views()

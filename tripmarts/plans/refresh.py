@@ -9,11 +9,13 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import date_of
 from tripmarts.operators import marts, staging
 from tripmarts.operators.conform import conform, union_by_name
-from tripmarts.plans.build import MARTS, built_from, is_current
+from tripmarts.operators.profiling import dates_in
+from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.session import run_together
 from tripmarts.sources.tables import Table
@@ -28,11 +30,6 @@ _ACROSS_DATES: dict[str, tuple[str, Transform, Transform]] = {
 }
 
 
-def dates_in(rows: DataFrame, column: str) -> set[date]:
-    """The distinct dates in a column. The calendar bounds their number, however many rows there are."""
-    return {row[0] for row in rows.select(date_of(column)).dropna().distinct().collect()}
-
-
 def upsert(table: Table, rows: DataFrame, combine: Transform, **notes) -> set[date]:
     """Combine ``rows`` with the stored rows of the dates they touch, and return these dates."""
     dates = dates_in(rows, table.layout.date_column)
@@ -48,7 +45,7 @@ def merge_trips(warehouse: Warehouse, raw: DataFrame, **notes) -> set[date]:
     The outcome equals staging all rows ever merged together: no row is too late, and a stored trip
     gives way only to a report that comes strictly before it in the survivor order.
     """
-    reports = staging.stamp(staging.standardize(staging.valid_rows(raw)))
+    reports = staging.stamp(staging.valid_reports(raw)).withColumn("trip_id", F.lit(None).cast("string"))
 
     def combine(rows: DataFrame) -> DataFrame:
         return staging.add_derived_columns(staging.keep_survivors(rows))
@@ -63,7 +60,7 @@ def refresh_staging(warehouse: Warehouse) -> None:
     if since == now.number:
         return
     if since is None:
-        staged.replace(staging.stage_trips(raw.read(version=now)), built_from=now.number)
+        build_staging(warehouse)
         return
     before = raw.version(since)
     added = raw.read_folders(now, now.folders - before.folders)

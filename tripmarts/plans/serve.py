@@ -10,6 +10,7 @@ from tripmarts.operators import dashboard
 from tripmarts.operators.conform import union_by_name
 from tripmarts.operators.demand import picked_up_between
 from tripmarts.operators.quality import DECLARED_CHECKS, check_report
+from tripmarts.plans.build import MARTS
 from tripmarts.plans.warehouse import STAGED, Warehouse
 from tripmarts.sources.database import Database
 from tripmarts.sources.tables import MissingTableError
@@ -88,6 +89,12 @@ def read_dashboard(warehouse: Warehouse) -> Dashboard:
     )
 
 
+def export_marts(warehouse: Warehouse, database: Database) -> None:
+    """Replace the five marts in a database by the stored ones."""
+    for name in MARTS:
+        database.replace(warehouse[name].read(), name)
+
+
 def read_hourly_feed(database: Database, query: str = "SELECT * FROM hourly_demand") -> DataFrame:
     """The hourly mart as a database query returns it, numbered in the dashboard's order."""
     return dashboard.hourly_feed(database.query(query))

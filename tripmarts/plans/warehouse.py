@@ -56,9 +56,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._tables = {name: Table(spark, f"{self.root}/{name}", layout) for name, layout in LAYOUTS.items()}
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", LAYOUTS[name])
+        return self._tables[name]
 
     def register_views(self, *names: str) -> None:
         """Make the named tables, by default all that exist, readable by ``spark.table`` and from SQL.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.operators import communities, demand, network, revenue, routes
-from tripmarts.queries.inputs import KEY_ONLY, PAYMENT, TOTAL, ZONES, read_table, read_trips
+from tripmarts.queries.inputs import KEY_ONLY, PAYMENT, TOTAL, ZONES, read_table, read_trips, store_trips
 from tripmarts.queries.sql_parts import RAW_SQL, ROUTED_TRIPS_SQL, TRIPS_SQL, exact
 
 TRIPS_WITH_REVERSAL_MARK_SQL = f"""(
@@ -169,7 +169,7 @@ DISTRICT_FLOWS_SQL = f"""
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and slow travel times, and typical speed, per route and hour of day."""
-    return routes.travel_times(read_trips(spark, data_dir, KEY_ONLY))
+    return routes.travel_times(store_trips(spark, data_dir, KEY_ONLY))
 
 
 ROUTE_TRAVEL_TIMES_SQL = f"""
@@ -188,7 +188,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least travel time between zones, also where no trip connects them directly."""
-    return network.fastest_paths(read_trips(spark, data_dir, KEY_ONLY))
+    return network.fastest_paths(store_trips(spark, data_dir, KEY_ONLY))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from tripmarts.operators import estimates
 from tripmarts.queries.inputs import KEY_ONLY, TOTAL, read_table, read_trips, scratch_warehouse
 from tripmarts.queries.sql_parts import TRIPS_SQL
 from tripmarts.schema import ROUTE
+from tripmarts.session import materialize
 
 _SAMPLE_COLUMNS = ("trip_id", "pickup_datetime", *ROUTE, "trip_distance", "fare_amount", "total_amount")
 
@@ -29,7 +30,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted one-percent sample of trips that covers every pickup zone."""
-    return estimates.stratified_sample(read_trips(spark, data_dir, TOTAL).select(*_SAMPLE_COLUMNS))
+    return estimates.stratified_sample(materialize(read_trips(spark, data_dir, TOTAL).select(*_SAMPLE_COLUMNS)))
 
 
 STRATIFIED_TRIP_SAMPLE_SQL = f"""

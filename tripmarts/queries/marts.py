@@ -147,7 +147,9 @@ LOCATION_RANKINGS_SQL = rankings_sql(TRIPS_SQL)
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the history, store all five marts and report each table's rows, trips and dollars."""
-    return build.build_marts(read_table(spark, data_dir), scratch_warehouse(spark))
+    warehouse = scratch_warehouse(spark)
+    build.build_all(warehouse, source=read_table(spark, data_dir))
+    return build.stored_contents(warehouse)
 
 
 BUILD_MARTS_SQL = f"WITH trips AS {TRIPS_SQL} " + " UNION ALL ".join(
@@ -173,7 +175,7 @@ def clustered_trip_lookup(
 ) -> DataFrame:
     """Store all trips by date and zone, then look up some dates of one zone, by default the busiest."""
     warehouse = scratch_warehouse(spark)
-    build.build_staging(read_table(spark, data_dir), warehouse)
+    build.build_staging(warehouse, source=read_table(spark, data_dir))
     if zone is None:
         counts = warehouse[STAGED].read().groupBy("pickup_location_id").count().dropna()
         busiest = counts.orderBy(F.desc("count"), "pickup_location_id").first()

@@ -112,7 +112,7 @@ CHECK_ACCEPTED_RANGE_SQL = f"FROM ({RAW_CHECK_FAILURES_SQL}) WHERE check_name =
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that would fail the uniqueness assertion if staging kept repeats."""
-    reports = staging.standardize(staging.valid_rows(read_table(spark, data_dir)), KEY_ONLY)
+    reports = staging.valid_reports(read_table(spark, data_dir), KEY_ONLY)
     return quality.repeated_values(reports.select(trip_id().alias("trip_id")), "trip_id")
 
 
@@ -202,7 +202,7 @@ CHARGE_MISMATCH_AUDIT_SQL = f"""
 
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that escape deduplication because they were reported again with slightly shifted times."""
-    return trip_audits.near_duplicates(read_trips(spark, data_dir, KEY_ONLY))
+    return trip_audits.near_duplicates(staging.valid_reports(read_table(spark, data_dir), KEY_ONLY))
 
 
 NEAR_DUPLICATE_TRIPS_SQL = f"""

@@ -30,7 +30,8 @@ def rounded(value: str) -> str:
 
 def raw_rows(*tables: str) -> str:
     """A subquery: the rows of the tables, matched by name, with NaN as null."""
-    cleaned = ", ".join(f"if(isnan({name}), NULL, {name})::DOUBLE AS {name}" for name in _FLOATING)
+    # DuckDB may answer isnan() from Parquet statistics, which leave NaN out; the text is always read.
+    cleaned = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name})::DOUBLE AS {name}" for name in _FLOATING)
     stacked = " UNION ALL BY NAME ".join(f"FROM {table}" for table in tables)
     return f"(SELECT * REPLACE ({cleaned}) FROM ({stacked}))"
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmarts.functions.amounts import amount_sum
 from tripmarts.operators import changes, marts, staging
 from tripmarts.operators.conform import conform
+from tripmarts.operators.profiling import dates_in
 from tripmarts.plans import build, refresh
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.queries.inputs import (
@@ -44,7 +45,7 @@ _IS_REISSUED_SQL = "file_month IN (SELECT file_month FROM reissued_trips)"
 
 def _warehouse_of_history(spark: SparkSession, data_dir: str, *mart_names: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    build.build_staging(read_table(spark, data_dir), warehouse)
+    build.build_staging(warehouse, source=read_table(spark, data_dir))
     refresh.refresh_marts(warehouse, mart_names)
     return warehouse
 
@@ -158,7 +159,7 @@ REPLACE_REISSUED_MONTH_SQL = f"""
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the corrected edition of a file adds, withdraws or changes."""
     edition = read_table(spark, data_dir, REISSUE)
-    replaced = F.col("file_month").isin(sorted(refresh.dates_in(edition, "file_month")))
+    replaced = F.col("file_month").isin(sorted(dates_in(edition, "file_month")))
     return changes.edition_changes(read_table(spark, data_dir).where(replaced), edition)
 
 

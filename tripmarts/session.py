@@ -11,13 +11,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import named
 from tripmarts.sources.files import SharedPath
 
-MAX_BROADCAST_ROWS = 500_000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to spark-submit."""
@@ -57,7 +54,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
     """Checkpoint the state of an iteration and return it with some named aggregates over it."""
     rows = checkpoint(rows)
     return rows, rows.agg(*named(aggregates)).first()
@@ -71,11 +68,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast a narrow table of known size. Beyond the limit its joins shuffle as usual."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Submit independent jobs at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import lru_cache
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,6 +96,8 @@ class Table:
         self.path = SharedPath(spark, path)
         self.layout = layout
         self._versions = self.path / "_versions"
+        # Published folders never change, so their files need not be listed again for every read.
+        self._scan = lru_cache(maxsize=4)(self._scan)
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the current one."""
@@ -119,7 +122,7 @@ class Table:
         if not version.number:
             raise MissingTableError(f"Table {self.path.name} has not been built at {self.path}.")
         return union_by_name(
-            self._scan(schema, [folder for folder in stored if folder in folders])
+            self._scan(schema, tuple(folder for folder in stored if folder in folders))
             for schema, stored in version.folders_by_schema.items()
         )
 
@@ -174,7 +177,7 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in (self.path / write).names() if name.startswith(_PERIOD)]
 
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
+    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
         return self.spark.read.schema(schema).parquet(*[str(self.path / folder) for folder in folders])

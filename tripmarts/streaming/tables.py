@@ -41,7 +41,7 @@ def _stream_summary(
     seen = warehouse[f"seen_for_{name}"]
 
     def apply_batch(raw: DataFrame, _: int) -> None:
-        upsert(seen, staging.standardize(staging.valid_rows(raw), needs), staging.keep_survivors)
+        upsert(seen, staging.valid_reports(raw, needs), staging.keep_survivors)
         refresh_dates(warehouse[name], seen, lambda trips: summarize(staging.add_derived_columns(trips)))
 
     return landing.start(warehouse, name, apply_batch)
