@@ -52,8 +52,9 @@ def test_months_are_read_in_place_under_either_name(spark, tmp_path, caplog):
     deliver(tmp_path, "yellow_tripdata_2024_03.parquet", [trip(), trip()])
     assert deliveries.read_months(spark, str(tmp_path), deliveries.month_range(JANUARY, MARCH)).count() == 3
     assert "2024-02" in caplog.text
+    assert deliveries.read_months(spark, str(tmp_path), [APRIL]).isEmpty()
     with pytest.raises(FileNotFoundError):
-        deliveries.read_months(spark, str(tmp_path), [APRIL])
+        deliveries.read_folder(spark, str(tmp_path / "absent"))
 
 
 def test_a_folder_of_drifting_layouts_loads_whole(spark, tmp_path, warehouse):

@@ -53,7 +53,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.again:
         ingest.append_folder(warehouse, args.landing)
     else:
-        ingest.load_new_deliveries(warehouse, args.landing, run=spark.sparkContext.applicationId)
+        ingest.load_new_deliveries(warehouse, args.landing)
     _show(ingest.folder_report(warehouse, args.landing))
 
 
@@ -66,7 +66,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild staging and the marts in full from the raw table."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.resume:
-        build.rebuild_unfinished(warehouse, run=spark.sparkContext.applicationId)
+        build.rebuild_unfinished(warehouse)
     else:
         build.build_all(warehouse)
     _show(build.stored_contents(warehouse))

@@ -13,20 +13,20 @@ NULL_TEXT = "_dbt_utils_surrogate_key_null_"
 FINAL_FIELD = "1"
 
 _DECIMAL_FIELDS = ("passenger_count", "fare_amount", "trip_distance")
+# Enough for the smallest double, 4.9e-324.
+_MOST_DECIMALS = 325
 
 
 def plain_decimal(name: str) -> Column:
     """A column of doubles as shortest decimals without an exponent: 10, 2.5, 0.0005.
 
-    Spark itself would write 10.0, and uses an exponent below 1e-3 and from 1e7 on.
+    A cast would write 10.0, and uses an exponent below 1e-3 and from 1e7 on. The last branch is right
+    for every number; the others are faster.
     """
     return F.expr(f"""
-        CASE WHEN {name} = rint({name}) THEN coalesce(string(try_cast({name} AS bigint)), string({name}))
-             WHEN abs({name}) >= 1e7 THEN trim(TRAILING '0' FROM string(try_cast({name} AS decimal(38, 18))))
-             WHEN abs({name}) >= 1e-3 THEN string({name})
-             ELSE concat(if({name} < 0, '-0.', '0.'),
-                         repeat('0', -try_cast(substring_index(string({name}), 'E', -1) AS int) - 1),
-                         trim(TRAILING '0' FROM translate(substring_index(string({name}), 'E', 1), '-.', '')))
+        CASE WHEN abs({name}) < 1e7 AND {name} = rint({name}) THEN string(bigint({name}))
+             WHEN abs({name}) < 1e7 AND abs({name}) >= 1e-3 THEN string({name})
+             ELSE format_number({name}, '0.' || repeat('#', {_MOST_DECIMALS}))
         END""")
 
 

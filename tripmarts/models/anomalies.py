@@ -10,7 +10,7 @@ from functools import reduce
 from operator import add
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import holds, named, or_zero
@@ -36,7 +36,7 @@ class _Signal:
 
     name: str
     value: Column
-    peers: Column
+    peers: Column | None
     least_spread: float
 
 
@@ -47,7 +47,7 @@ def _signals() -> list[_Signal]:
     # No tip is ordinary, but any tip below zero is a fault, so it is set well apart.
     tip_share = F.when(tip < 0, -1 - F.log1p(-tip / fare)).otherwise(F.log1p(tip / fare))
     return [
-        _Signal("distance", F.log(miles), F.lit(0), 0.5),
+        _Signal("distance", F.log(miles), None, 0.5),
         _Signal("duration", F.log(minutes / miles), distance_band(), 0.1),
         _Signal("fare", F.log(fare / F.col("expected_fare")), F.col("rate_code_id"), 0.1),
         _Signal("tip", tip_share, tip_expected, 0.05),
@@ -65,22 +65,13 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
         *_SHOWN,
         "expected_fare",
         *[signal.value.alias(signal.name) for signal in signals],
-        *[signal.peers.cast("double").alias(f"{signal.name}_peers") for signal in signals],
+        *[F.lit(signal.peers).cast("double").alias(f"{signal.name}_peers") for signal in signals],
     )
     learned = broadcast_if_small(_learn_usual(observed, signals))
     overall = {row.signal: row for row in learned.where("overall").collect()}
 
     for position, signal in enumerate(signals):
-        of_peers = learned.where(F.col("signal") == position).withColumnRenamed("peers", f"{signal.name}_peers")
-        middle, spread_below, spread_above = (
-            F.coalesce(name, F.lit(overall[position][name] if position in overall else None))
-            for name in ("middle", "spread_below", "spread_above")
-        )
-        gap = F.col(signal.name) - middle
-        spread = F.greatest(F.when(gap < 0, spread_below).otherwise(spread_above), F.lit(signal.least_spread))
-        observed = observed.join(of_peers, f"{signal.name}_peers", "left").select(
-            *observed.columns, or_zero(gap / spread).alias(f"{signal.name}_deviation")
-        )
+        observed = _with_deviation(observed, signal, learned.where(F.col("signal") == position), overall.get(position))
 
     deviations = {signal.name: F.col(f"{signal.name}_deviation") for signal in signals}
     score = F.sqrt(reduce(add, [deviation * deviation for deviation in deviations.values()]))
@@ -90,6 +81,18 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     return observed.select(*_SHOWN, "expected_fare", *deviations.values(), *named(verdict))
 
 
+def _with_deviation(observed: DataFrame, signal: _Signal, of_peers: DataFrame, overall: Row | None) -> DataFrame:
+    usual = {name: F.lit(overall[name] if overall else None) for name in ("middle", "spread_below", "spread_above")}
+    compared = observed
+    if signal.peers is not None:
+        compared = observed.join(of_peers, F.col(f"{signal.name}_peers") == F.col("peers"), "left")
+        usual = {name: F.coalesce(name, fallback) for name, fallback in usual.items()}
+    gap = F.col(signal.name) - usual["middle"]
+    spread = F.when(gap < 0, usual["spread_below"]).otherwise(usual["spread_above"])
+    deviation = or_zero(gap / F.greatest(spread, F.lit(signal.least_spread)))
+    return compared.select(*observed.columns, deviation.alias(f"{signal.name}_deviation"))
+
+
 def _with_expected_fares(trips: DataFrame) -> DataFrame:
     """Price each trip by its rate code's tariff, or by the commonest tariff if the code is too rare."""
     miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")

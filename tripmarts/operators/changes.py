@@ -17,7 +17,7 @@ from tripmarts.schema import ROUTE, SURVIVOR_ORDER, TRIP_KEY
 HALF_A_CENT = 0.005
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def _old_and_new(old: DataFrame, new: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join two states on a key whose nulls match. Their columns are ``old.name`` and ``new.name``."""
     return old.alias("old").join(new.alias("new"), _agree_in(key), how)
 
@@ -64,7 +64,7 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(_agree_in(SURVIVOR_ORDER), "kept")
         .otherwise("updated")
     )
-    return _side_by_side(before, after, ["trip_id"], "right").select("new.*", action.alias("action"))
+    return _old_and_new(before, after, ["trip_id"], "right").select("new.*", action.alias("action"))
 
 
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(_agree_in(after.columns), "same")
         .otherwise("changed")
     )
-    joined = _side_by_side(before, after, ["trip_date", "pickup_location_id"], "right")
+    joined = _old_and_new(before, after, ["trip_date", "pickup_location_id"], "right")
     return joined.select("new.*", state.alias("row_state"))
 
 

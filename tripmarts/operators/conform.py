@@ -44,6 +44,12 @@ def conform(rows: DataFrame) -> DataFrame:
     return nan_to_null(align_columns(rows))
 
 
+def side_by_side(single_rows: Iterable[DataFrame]) -> DataFrame:
+    """Tables of one row each, with different columns, as one row."""
+    stacked = union_by_name(single_rows)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def union_by_name(batches: Iterable[DataFrame]) -> DataFrame:
     """All rows of all batches, repeats kept. A column that a batch lacks is null in its rows."""
     batches = list(batches)

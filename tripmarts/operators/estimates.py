@@ -92,6 +92,8 @@ def frequent_routes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     sketch = (
         routes.groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(route, {counters})").alias("sketch"))
+        # With a group, no rows give no sketch; without one, Spark fails on combining nothing.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("total_rows"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
@@ -99,8 +101,7 @@ def frequent_routes(raw: DataFrame, share: float = 0.002) -> DataFrame:
     )
     zones = F.split("item", " ").cast("array<bigint>")
     return (
-        sketch.where(F.col("total_rows") > 0)
-        .select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))
+        sketch.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {places})")))
         .where(F.col("count") > 0.75 * share * F.col("total_rows"))
         .select(
             *[zones[place].alias(name) for place, name in enumerate(ROUTE)],

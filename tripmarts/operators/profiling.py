@@ -73,7 +73,8 @@ def sample_rows(raw: DataFrame, count: int = 5) -> DataFrame:
     return nan_to_null(raw).limit(count)
 
 
-def _list_columns(table: DataFrame) -> list[tuple[str, int, str, str]]:
+def list_columns(table: DataFrame) -> list[tuple[str, int, str, str]]:
+    """Name, position, type and nullability of each column."""
     return [
         (field.name, position, field.dataType.simpleString(), "YES" if field.nullable else "NO")
         for position, field in enumerate(table.schema, start=1)
@@ -81,8 +82,8 @@ def _list_columns(table: DataFrame) -> list[tuple[str, int, str, str]]:
 
 
 def schema_profile(table: DataFrame) -> DataFrame:
-    """Name, position, type and nullability of each column."""
-    return table.sparkSession.createDataFrame(_list_columns(table), _COLUMN_LIST)
+    """``list_columns`` as a table."""
+    return table.sparkSession.createDataFrame(list_columns(table), _COLUMN_LIST)
 
 
 def schema_drift(tables: Mapping[str, DataFrame], standard: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def schema_drift(tables: Mapping[str, DataFrame], standard: DataFrame) -> DataFr
     expected = {name.lower(): data_type for name, data_type in standard.dtypes}
     rows = []
     for table_name, table in tables.items():
-        for name, position, data_type, nullable in _list_columns(table):
+        for name, position, data_type, nullable in list_columns(table):
             wanted = expected.get(name.lower())
             drift = "extra" if wanted is None else "same" if wanted == data_type else "retyped"
             rows.append((table_name, name, position, data_type, nullable, drift))

@@ -26,6 +26,9 @@ MARTS = {
     "location_rankings": marts.location_rankings,
 }
 
+# Each table with its source and the function between them, in the order in which they are built.
+_STEPS = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
+
 # For each table, the column that counts its trips (none: one per row) and the one with its dollars.
 _TRIPS_AND_AMOUNT = {
     STAGED: (None, "total_amount"),
@@ -94,15 +97,14 @@ def _contents(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_unfinished(warehouse: Warehouse, run: int | str | None = None) -> list[str]:
+def rebuild_unfinished(warehouse: Warehouse, run: int | None = None) -> list[str]:
     """Rebuild, in order and in full, each table that does not reflect its source; return their names.
 
     A table's own record says what it was built from and in which ``run``, so after a failure the
     same call picks up at the table that was not finished.
     """
-    steps = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
     rebuilt = []
-    for name, source_name, transform in steps:
+    for name, source_name, transform in _STEPS:
         table, source = warehouse[name], warehouse[source_name]
         version = source.version()
         if is_current(table, version):
@@ -111,3 +113,17 @@ def rebuild_unfinished(warehouse: Warehouse, run: int | str | None = None) -> li
         table.replace(transform(source.read(version=version)), built_from=version.number, run=run)
         rebuilt.append(name)
     return rebuilt
+
+
+def rebuild_status(warehouse: Warehouse) -> DataFrame:
+    """For staging and each mart as stored now: its rows and the run of ``rebuild_unfinished`` that built it."""
+    return union_by_name(
+        warehouse[name]
+        .read()
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(warehouse[name].version().notes.get("run")).cast("int").alias("built_in_run"),
+        )
+        for name, _, _ in _STEPS
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.operators.conform import union_by_name
+from tripmarts.operators.conform import side_by_side
 from tripmarts.plans.build import build_marts
 from tripmarts.plans.ingest import load_new_deliveries, verify_load
 from tripmarts.plans.refresh import refresh_staging
@@ -11,6 +11,8 @@ from tripmarts.plans.serve import KPI_NAMES, check_tables, read_dashboard
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.session import run_together
 
+_DELIVERIES_AT_ONCE = 12
+
 _SIZES = {
     "raw_rows": RAW,
     "staged_rows": STAGED,
@@ -28,7 +30,7 @@ def files_to_dashboard(folder: str, warehouse: Warehouse) -> DataFrame:
     Returns one row: the size of each stored table, the assertions passed and the headline figures.
     Run again, it loads and stages only the deliveries that are new.
     """
-    load_new_deliveries(warehouse, folder)
+    load_new_deliveries(warehouse, folder, at_once=_DELIVERIES_AT_ONCE)
     warehouse["load_summary"].replace(verify_load(warehouse[RAW].read()).summary)
 
     refresh_staging(warehouse)
@@ -44,11 +46,6 @@ def files_to_dashboard(folder: str, warehouse: Warehouse) -> DataFrame:
         ],
     )
 
-    figures = union_by_name(
-        [
-            *[warehouse[table].read().agg(F.count("*").alias(name)) for name, table in _SIZES.items()],
-            warehouse["quality_report"].read().agg(F.count_if("passed").alias("checks_passed")),
-            dashboard.kpis.select(*KPI_NAMES),
-        ]
-    )
-    return figures.agg(*[F.max(name).alias(name) for name in figures.columns])
+    sizes = [warehouse[table].read().agg(F.count("*").alias(name)) for name, table in _SIZES.items()]
+    passed = warehouse["quality_report"].read().agg(F.count_if("passed").alias("checks_passed"))
+    return side_by_side([*sizes, passed, dashboard.kpis.select(*KPI_NAMES)])

@@ -38,6 +38,8 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[SharedPath]:
     """The deliveries directly in ``folder``, oldest month first. Other and hidden entries are ignored."""
     root = SharedPath(spark, folder)
     names = [name for name in root.names() if name.endswith(".parquet") and name[0] not in "._"]
+    if not names:
+        log.warning("There is no *.parquet delivery in %s.", folder)
     return [root / name for name in sorted(names, key=lambda name: month_in_name(name) or date.max)]
 
 
@@ -52,14 +54,18 @@ def read_delivery(delivery: SharedPath) -> DataFrame:
     return conform(rows).withColumn("source_file", F.lit(delivery.name))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All deliveries of a folder as one table, whatever their layouts."""
-    deliveries = list_deliveries(spark, folder)
+def read_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> DataFrame:
+    """Several deliveries as one table, whatever their layouts; an empty table if there are none."""
     if not deliveries:
-        raise FileNotFoundError(f"There is no *.parquet delivery in {folder}.")
+        return conform(spark.range(0).select(F.lit("").alias("source_file")))
     return union_by_name(map(read_delivery, deliveries))
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All deliveries of a folder as one table."""
+    return read_deliveries(spark, list_deliveries(spark, folder))
+
+
 def find_month(folder: SharedPath, month: date) -> SharedPath | None:
     """The month's delivery under its published or its landing name. A missing one is logged."""
     for name in (ORIGIN_NAME, LANDING_NAME):
@@ -72,25 +78,18 @@ def find_month(folder: SharedPath, month: date) -> SharedPath | None:
 def read_months(spark: SparkSession, folder: str, months: Iterable[date]) -> DataFrame:
     """The deliveries of the given months as one table, read in place. Missing months are skipped."""
     root = SharedPath(spark, folder)
-    found = [delivery for month in months if (delivery := find_month(root, month))]
-    if not found:
-        raise FileNotFoundError(f"None of the requested months is in {folder}.")
-    return union_by_name(map(read_delivery, found))
+    return read_deliveries(spark, [delivery for month in months if (delivery := find_month(root, month))])
 
 
-def audit_deliveries(deliveries: Sequence[SharedPath]) -> DataFrame:
+def audit_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> DataFrame:
     """Rows and columns of each delivery as it was delivered. Only Parquet footers are read."""
-    audits = []
-    for delivery in deliveries:
-        rows = delivery.spark.read.parquet(str(delivery))
-        audits.append(
-            rows.agg(
-                F.lit(delivery.name).alias("file_name"),
-                F.count("*").alias("row_count"),
-                F.lit(len(rows.columns)).alias("column_count"),
-            )
-        )
-    return union_by_name(audits)
+
+    def audit(name: str, rows: DataFrame) -> DataFrame:
+        size = rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns)))
+        return size.toDF("file_name", "row_count", "column_count")
+
+    audits = [audit(delivery.name, spark.read.parquet(str(delivery))) for delivery in deliveries]
+    return union_by_name(audits) if audits else audit("", spark.range(0)).limit(0)
 
 
 def fetch_months(spark: SparkSession, origin: str, landing: str, months: Iterable[date]) -> DataFrame:
