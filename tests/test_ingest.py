@@ -1,19 +1,23 @@
 """Fetching, loading and resuming, and the round trip through a database."""
 
 import logging
+from contextlib import nullcontext
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
 from tests.failures import Killed, killed_before_publishing
 from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, NAN, deliver, odd_rows, raw_frame, raw_table, trip, values
+from tripmarts.operators import profiling
 from tripmarts.operators.conform import align_columns, conform
 from tripmarts.plans import ingest
 from tripmarts.plans.warehouse import RAW, Warehouse
 from tripmarts.sources import deliveries
-from tripmarts.sources.database import embedded_database
+from tripmarts.sources.database import Database, embedded_database
+from tripmarts.sources.files import SharedPath
 
 
 def files_under(folder) -> set:
@@ -132,3 +136,31 @@ def test_rows_survive_a_database_unchanged(spark):
 
     database.replace(conform(raw).limit(1), "trips")
     assert database.query("SELECT * FROM trips").count() == 1
+
+
+@pytest.mark.parametrize("bad_attempts, stored", [(1, [0, 1, 2]), (3, [7])])
+def test_rows_that_a_repeated_task_sent_twice_never_reach_the_table(spark, monkeypatch, bad_attempts, stored):
+    database, send, copies = embedded_database(spark), Database.send, iter([2] * bad_attempts)
+    database.append(spark.range(7, 8), "numbers")
+
+    def send_too_often(self, rows, table):
+        for _ in range(1 if rows.isEmpty() else next(copies, 1)):
+            send(self, rows, table)
+
+    monkeypatch.setattr(Database, "send", send_too_often)
+    with pytest.raises(RuntimeError, match="unchanged") if bad_attempts == 3 else nullcontext():
+        database.replace(spark.range(3), "numbers")
+    assert sorted(values(database.query("SELECT * FROM numbers"))) == stored
+    assert values(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == ["NUMBERS"]
+
+
+def test_the_schema_profile_shows_nullability_as_stored(spark, tmp_path):
+    schema = pa.schema([pa.field("Month", pa.date32(), nullable=False), pa.field("note", pa.string())])
+    deliver(tmp_path / "strict.parquet", "part.parquet", pa.table([[JANUARY], ["x"]], schema=schema))
+    strict = deliveries.stored_schema(SharedPath(spark, str(tmp_path / "strict.parquet")))
+    standard = StructType().add("month", "date").add("note", "long").add("fare", "double")
+    assert values(profiling.schema_drift(spark, {"strict": strict}, standard)) == [
+        ("strict", "Month", 1, "date", "NO", "same"),
+        ("strict", "note", 2, "string", "YES", "retyped"),
+        ("strict", "fare", None, None, None, "missing"),
+    ]

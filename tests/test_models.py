@@ -139,7 +139,9 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     at = "2024-02-01 08:00:00"
     planted = [
-        ("duration", trip(at, 1400, miles=2, fare=12)),
+        ("pace", trip(at, 1400, miles=2, fare=12)),
+        ("pace", trip(at, 0.1, miles=2, fare=13)),
+        ("distance", trip(at, 0.0025, miles=0.0005, fare=3, tip=0)),
         ("fare", trip(at, 10, miles=2, fare=48)),
         ("fare", trip(at, 10, miles=2, fare=0.01, tip=0)),
         ("tip", trip(at, 11, miles=2, fare=12.5, tip=200)),
@@ -147,7 +149,7 @@ def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     ]
     unknowns = trip(at, 10, miles=2, fare=12, tip=None, ratecodeid=None, payment_type=None)
     scores = anomaly_scores(staged(spark, [*metered_trips(400), unknowns, *(row for _, row in planted)])).toPandas()
-    assert len(scores) == scores.trip_id.nunique() == 406
+    assert len(scores) == scores.trip_id.nunique() == 401 + len(planted)
     flagged = scores[scores.is_anomaly]
     assert sorted(zip(flagged.main_reason, flagged.fare_amount)) == sorted(
         (reason, row["fare_amount"]) for reason, row in planted

@@ -2,7 +2,7 @@
 
 Each of the four is compared with what is usual among the trip's peers: the pace with trips of about
 the same length, the fare with the tariff of its rate code, the tip with trips paid the same way.
-"Usual" is learned as quantiles, which the anomalies themselves hardly move.
+"Usual" is learned as quantiles of the trips that a cab could have driven, which anomalies hardly move.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from tripmarts.operators.joins import broadcast_if_small
 from tripmarts.schema import CARD_PAYMENT
 
 _SHOWN = ("trip_id", "pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount")
+INPUT_COLUMNS = (*_SHOWN, "payment_type", "rate_code_id")
 
 # The usual range of a value leaves out this share of its peers on either side.
 _TAIL = 0.025
@@ -27,8 +28,12 @@ _BIN = 0.005
 
 # A peer group with fewer trips is too small to learn from; its trips are compared with all others.
 _MIN_PEERS = 30
+
 _PLAUSIBLE_MPH = (1, 80)
 
+# Tips are given on the surcharges too, so a few dollars are ordinary on the smallest fare.
+_USUAL_SURCHARGES = 5.0
+
 
 @dataclass(frozen=True)
 class _Signal:
@@ -44,11 +49,12 @@ def _signals() -> list[_Signal]:
     miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     tip_expected = holds(F.col("payment_type") == CARD_PAYMENT) | (tip > 0)
+    tip_size = F.log1p(F.abs(tip) / (fare + _USUAL_SURCHARGES))
     # No tip is ordinary, but any tip below zero is a fault, so it is set well apart.
-    tip_share = F.when(tip < 0, -1 - F.log1p(-tip / fare)).otherwise(F.log1p(tip / fare))
+    tip_share = F.when(tip < 0, -1 - tip_size).otherwise(tip_size)
     return [
         _Signal("distance", F.log(miles), None, 0.5),
-        _Signal("duration", F.log(minutes / miles), distance_band(), 0.1),
+        _Signal("pace", F.log(minutes / miles), distance_band(), 0.1),
         _Signal("fare", F.log(fare / F.col("expected_fare")), F.col("rate_code_id"), 0.1),
         _Signal("tip", tip_share, tip_expected, 0.05),
     ]
@@ -63,11 +69,12 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     signals = _signals()
     observed = _with_expected_fares(trips).select(
         *_SHOWN,
+        "plausible",
         "expected_fare",
         *[signal.value.alias(signal.name) for signal in signals],
         *[F.lit(signal.peers).cast("double").alias(f"{signal.name}_peers") for signal in signals],
     )
-    learned = broadcast_if_small(_learn_usual(observed, signals))
+    learned = broadcast_if_small(_learn_usual(observed.where("plausible"), signals))
     overall = {row.signal: row for row in learned.where("overall").collect()}
 
     for position, signal in enumerate(signals):
@@ -94,10 +101,15 @@ def _with_deviation(observed: DataFrame, signal: _Signal, of_peers: DataFrame, o
 
 
 def _with_expected_fares(trips: DataFrame) -> DataFrame:
-    """Price each trip by its rate code's tariff, or by the commonest tariff if the code is too rare."""
+    """Price each trip by its rate code's tariff, or by the commonest tariff if the code is too rare.
+
+    Only trips whose distance and duration are ``plausible`` together get a price. Otherwise the fare
+    would be blamed for a meter left running.
+    """
     miles, minutes = F.col("trip_distance"), F.col("trip_duration_minutes")
     plausible = (60 * miles / minutes).between(*_PLAUSIBLE_MPH) & (minutes <= MAX_METERED_MINUTES)
-    tariffs = fit_tariffs(trips.where(plausible), "rate_code_id")
+    trips = trips.withColumn("plausible", plausible)
+    tariffs = fit_tariffs(trips.where("plausible"), "rate_code_id")
     tariffs = broadcast_if_small(tariffs.where(F.col("trip_count") >= _MIN_PEERS).dropna(subset="base_fare"))
     commonest = tariffs.orderBy(F.desc("trip_count"), "rate_code_id").first()
 
@@ -108,7 +120,7 @@ def _with_expected_fares(trips: DataFrame) -> DataFrame:
     at_least_a_dollar = F.when(F.col("expected_fare") < 1, 1.0).otherwise(F.col("expected_fare"))
     return (
         trips.join(tariffs, "rate_code_id", "left")
-        .select(*trips.columns, expected.alias("expected_fare"))
+        .select(*trips.columns, F.when(F.col("plausible"), expected).alias("expected_fare"))
         .withColumn("expected_fare", at_least_a_dollar)
     )
 

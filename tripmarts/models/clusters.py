@@ -1,68 +1,80 @@
 """Kinds of zone, told apart by the shape of their daily demand."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.session import checkpoint_and_measure
+from tripmarts.session import checkpoint
 
 _HOURS = range(24)
-_MAX_ITERATIONS = 1000
-_MAX_STARTS = 20
+
+# Profiles that are closer than this differ only by the noise of averaging.
+_SAME = 1e-12
+
+Centre = list[float]
 
 
 def demand_profiles(trips: DataFrame) -> DataFrame:
     """Per known pickup zone: its trips and, as ``profile``, their 24 shares by hour of day."""
-    hour, count = F.col("hour"), F.col("count")
-    shares = [F.sum(F.when(hour == wanted, count).otherwise(0)) / F.sum(count) for wanted in _HOURS]
+    shares = [F.expr(f"sum(if(hour = {hour}, count, 0)) / sum(count)") for hour in _HOURS]
     return (
         trips.where(F.col("pickup_location_id").isNotNull())
         .groupBy("pickup_location_id", F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pickup_location_id")
-        .agg(F.sum(count).alias("trip_count"), F.array(*shares).alias("profile"))
+        .agg(F.sum("count").alias("trip_count"), F.array(*shares).alias("profile"))
     )
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
-    """K-means on the demand profiles, run until it settles; the best of ``starts`` starts.
+def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
+    """K-means on the demand profiles, run until no zone changes sides. Only the centres are collected.
 
-    A cluster is named after its lowest zone id. There are fewer clusters than asked for only if
-    there are fewer distinct profiles.
+    A cluster is named after its lowest zone id. There are fewer clusters than asked for only if there
+    are fewer distinct profiles.
+
+    MLlib's random starts favour the most unusual profiles, which here are zones with a trip or two. So
+    a missing centre, at the start or when a cluster has emptied, is instead the zone whose trips are
+    worst served by the other centres. That finds tighter clusters, and the same ones on every run.
     """
-    # Starting centres are drawn by position, so a fixed arrangement makes runs repeatable.
-    arranged = demand_profiles(trips).repartition(4, "pickup_location_id")
-    profiles, found = checkpoint_and_measure(
-        arranged.sortWithinPartitions("pickup_location_id").withColumn("features", array_to_vector("profile")),
-        shapes=F.count_distinct("profile"),
-    )
-    if found.shapes <= clusters:
-        assigned = profiles.withColumn("cluster", F.col("profile"))
-    else:
-        assigned = _best_split(profiles, clusters, starts)
-
-    centres = assigned.groupBy("cluster").agg(
-        F.min("pickup_location_id").alias("cluster_id"),
-        F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre"),
-    )
-    gaps = F.zip_with("profile", "centre", lambda share, usual: share - usual)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return assigned.join(centres, "cluster").select(
-        "pickup_location_id", "trip_count", "cluster_id", distance.alias("centre_distance")
+    profiles = checkpoint(demand_profiles(trips))
+    mean_profile = F.array(*[F.expr(f"avg(profile[{hour}])") for hour in _HOURS])
+    centres: list[Centre] = []
+    while True:
+        while len(centres) < clusters and (newcomer := _worst_served(profiles, centres)):
+            centres.append(newcomer)
+        assigned = _with_nearest(profiles, centres)
+        summary = assigned.groupBy("cluster").agg(
+            F.min("pickup_location_id").alias("cluster_id"), mean_profile.alias("centre")
+        )
+        moved = [row.centre for row in sorted(summary.collect())]
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_SAME):
+            break
+        centres = moved
+    return assigned.join(summary, "cluster").select("pickup_location_id", "trip_count", "cluster_id", "centre_distance")
+
+
+def _with_nearest(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the position of the nearest centre, as ``cluster``, and the distance to it."""
+    distances = F.expr("""
+        transform(centres, centre ->
+            sqrt(aggregate(zip_with(profile, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)))""")
+    nearest = F.array_min("distances")
+    return (
+        profiles.withColumn("centres", F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"))
+        .withColumn("distances", distances)
+        .withColumns({"cluster": F.array_position("distances", nearest), "centre_distance": nearest})
     )
 
 
-def _best_split(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
-    """A start that leaves a cluster empty does not count and is followed by another."""
-    models = []
-    for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        model = kmeans.fit(profiles)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            models.append(model)
-        if len(models) == starts:
-            break
-    if not models:
-        raise RuntimeError(f"Found no split into {clusters} non-empty clusters in {_MAX_STARTS} starts.")
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+def _worst_served(profiles: DataFrame, centres: list[Centre]) -> Centre | None:
+    """The profile with most trips times squared distance; the busiest zone's if there is no centre yet."""
+    distance = F.coalesce("centre_distance", F.lit(1.0))
+    worst = (
+        _with_nearest(profiles, centres)
+        .where(distance > _SAME)
+        .orderBy((F.col("trip_count") * distance * distance).desc(), "pickup_location_id")
+        .first()
+    )
+    return worst.profile if worst else None

@@ -36,6 +36,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     Jumps land everywhere alike, so it is enough to count the visits of one cab per zone until its
     first jump, and to scale them to a sum of 1.
     """
+    if not (0 <= damping < 1 and tolerance >= 1e-12):
+        raise ValueError("The scores settle only for 0 <= damping < 1 and a tolerance of at least 1e-12.")
     edges = route_edges(trips)
     zones, size = checkpoint_and_measure(
         edges.selectExpr("stack(2, source, trips, 0L, target, 0L, trips) AS (source, trips_out, trips_in)")

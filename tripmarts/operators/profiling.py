@@ -3,13 +3,15 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmarts.functions.clock import date_of
 from tripmarts.functions.columns import named
 from tripmarts.operators.conform import nan_to_null
 from tripmarts.operators.ordered import value_slice, with_running_totals
+from tripmarts.session import literal_table
 
 RAW_MEASURES = (
     "passenger_count",
@@ -73,32 +75,32 @@ def sample_rows(raw: DataFrame, count: int = 5) -> DataFrame:
     return nan_to_null(raw).limit(count)
 
 
-def list_columns(table: DataFrame) -> list[tuple[str, int, str, str]]:
+def list_columns(schema: StructType) -> list[tuple[str, int, str, str]]:
     """Name, position, type and nullability of each column."""
     return [
         (field.name, position, field.dataType.simpleString(), "YES" if field.nullable else "NO")
-        for position, field in enumerate(table.schema, start=1)
+        for position, field in enumerate(schema, start=1)
     ]
 
 
-def schema_profile(table: DataFrame) -> DataFrame:
+def schema_profile(spark: SparkSession, schema: StructType) -> DataFrame:
     """``list_columns`` as a table."""
-    return table.sparkSession.createDataFrame(list_columns(table), _COLUMN_LIST)
+    return literal_table(spark, list_columns(schema), _COLUMN_LIST)
 
 
-def schema_drift(tables: Mapping[str, DataFrame], standard: DataFrame) -> DataFrame:
+def schema_drift(spark: SparkSession, schemas: Mapping[str, StructType], standard: StructType) -> DataFrame:
     """Each table's columns, marked 'same', 'retyped', 'extra' or 'missing' against a standard layout."""
-    expected = {name.lower(): data_type for name, data_type in standard.dtypes}
+    expected = {field.name.lower(): field.dataType.simpleString() for field in standard}
     rows = []
-    for table_name, table in tables.items():
-        for name, position, data_type, nullable in list_columns(table):
+    for table_name, schema in schemas.items():
+        for name, position, data_type, nullable in list_columns(schema):
             wanted = expected.get(name.lower())
             drift = "extra" if wanted is None else "same" if wanted == data_type else "retyped"
             rows.append((table_name, name, position, data_type, nullable, drift))
-        present = set(map(str.lower, table.columns))
-        missing = [name for name in standard.columns if name.lower() not in present]
+        present = set(map(str.lower, schema.names))
+        missing = [name for name in standard.names if name.lower() not in present]
         rows += [(table_name, name, None, None, None, "missing") for name in missing]
-    return standard.sparkSession.createDataFrame(rows, f"table_name string, {_COLUMN_LIST}, drift string")
+    return literal_table(spark, rows, f"table_name string, {_COLUMN_LIST}, drift string")
 
 
 def _one_row_per_measure(rows: DataFrame, measures: Sequence[str], *keep: Column | str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import date_of
 from tripmarts.operators import marts, staging
+from tripmarts.operators.changes import merge_actions
 from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.operators.profiling import dates_in
 from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.session import run_together
-from tripmarts.sources.tables import Table
+from tripmarts.sources.tables import Table, Version
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -53,6 +54,24 @@ def merge_trips(warehouse: Warehouse, raw: DataFrame, **notes) -> set[date]:
     return upsert(warehouse[STAGED], reports, combine, **notes)
 
 
+def merged_since(warehouse: Warehouse, before: Version) -> DataFrame:
+    """All staged trips, each with the ``action`` of the merges since a version: inserted, updated or kept.
+
+    Trips are compared only on the dates that were stored before and have been rewritten.
+    """
+    staged = warehouse[STAGED]
+    now = staged.version()
+    changed = staged.changed_periods(before, now)
+    rewritten = changed & before.periods
+    return union_by_name(
+        [
+            merge_actions(staged.read(rewritten, before), staged.read(rewritten, now)),
+            staged.read(changed - rewritten, now).withColumn("action", F.lit("inserted")),
+            staged.read(now.periods - changed, now).withColumn("action", F.lit("kept")),
+        ]
+    )
+
+
 def refresh_staging(warehouse: Warehouse) -> None:
     """Apply to the staged trips whatever has happened to the raw table since they were built."""
     raw, staged = warehouse[RAW], warehouse[STAGED]

@@ -12,6 +12,7 @@ from tripmarts.queries.marts import (
     HOURLY_DEMAND_SQL,
     TOP_ROUTES_SQL,
     daily_sql,
+    hourly_demand,
     hourly_sql,
     payments_sql,
     routes_sql,
@@ -106,7 +107,7 @@ HOURLY_FEED_SQL = f"""
 def database_hourly_feed(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace the hourly mart in a database, by default an embedded one, and read its feed from there."""
     database = database or embedded_database(spark)
-    database.replace(_hourly(spark, data_dir), "hourly_demand")
+    database.replace(hourly_demand(spark, data_dir), "hourly_demand")
     return serve.read_hourly_feed(database)
 
 

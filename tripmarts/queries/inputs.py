@@ -9,6 +9,7 @@ from tripmarts.operators.conform import align_columns, union_by_name
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.schema import TRIP_KEY
 from tripmarts.session import materialize, scratch_folder
+from tripmarts.sources.files import SharedPath
 
 HISTORY = "raw_taxi_trips"
 NEW_MONTH = "new_month_trips"
@@ -23,13 +24,13 @@ TOTAL_AND_TIP = ("total_amount", "tip_amount")
 PAYMENT = ("total_amount", "tip_amount", "payment_type")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
+    return SharedPath(spark, data_dir) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = HISTORY) -> DataFrame:
     """A table as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(str(table_path(spark, data_dir, name)))
 
 
 def read_together(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

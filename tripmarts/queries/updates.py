@@ -53,12 +53,9 @@ def _warehouse_of_history(spark: SparkSession, data_dir: str, *mart_names: str)
 def merge_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the next file into the stored staged trips; return them all with what the merge did."""
     warehouse = _warehouse_of_history(spark, data_dir)
-    table = warehouse[STAGED]
-    before = table.version()
-    touched = refresh.merge_trips(warehouse, read_table(spark, data_dir, NEW_MONTH))
-    merged = changes.merge_actions(table.read(touched, before), table.read(touched))
-    untouched = table.read(before.periods - touched).withColumn("action", F.lit("kept"))
-    return merged.unionByName(untouched).drop("loaded_at")
+    before = warehouse[STAGED].version()
+    refresh.merge_trips(warehouse, read_table(spark, data_dir, NEW_MONTH))
+    return refresh.merged_since(warehouse, before).drop("loaded_at")
 
 
 MERGE_NEW_MONTH_SQL = f"""

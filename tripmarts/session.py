@@ -4,6 +4,7 @@ Nothing in the library needs a particular session: results are the same in any t
 ANSI mode on or off.
 """
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -11,6 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmarts.functions.columns import named
 from tripmarts.sources.files import SharedPath
@@ -77,6 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows of numbers and text as a table. Unlike ``createDataFrame``, it starts no Python workers."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>"))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
     """Submit independent jobs at once, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor() as pool:

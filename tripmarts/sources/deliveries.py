@@ -6,9 +6,11 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.sources.files import SharedPath
@@ -19,7 +21,7 @@ log = logging.getLogger(__name__)
 ORIGIN_NAME = "yellow_tripdata_{:%Y-%m}.parquet"
 LANDING_NAME = "yellow_tripdata_{:%Y_%m}.parquet"
 
-MONTH_IN_NAME = r"(\d{4})[-_](0[1-9]|1[0-2])\.parquet"
+_MONTH_IN_NAME = r"(\d{4})[-_](0[1-9]|1[0-2])\.parquet"
 _RECEIPT = "_receipt.json"
 
 
@@ -30,7 +32,7 @@ def month_range(first: date, last: date) -> list[date]:
 
 
 def month_in_name(name: str) -> date | None:
-    found = re.search(MONTH_IN_NAME, name)
+    found = re.search(_MONTH_IN_NAME, name)
     return date(int(found[1]), int(found[2]), 1) if found else None
 
 
@@ -43,6 +45,13 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[SharedPath]:
     return [root / name for name in sorted(names, key=lambda name: month_in_name(name) or date.max)]
 
 
+def stored_schema(delivery: SharedPath) -> StructType:
+    """A delivery's columns as stored. Spark's own reader calls every column nullable."""
+    rows = delivery.spark.read.parquet(str(delivery))
+    required = SharedPath(delivery.spark, unquote(rows.inputFiles()[0])).required_parquet_columns()
+    return StructType([StructField(field.name, field.dataType, field.name not in required) for field in rows.schema])
+
+
 def read_delivery(delivery: SharedPath) -> DataFrame:
     """Read a delivery with its own schema and conform it to the raw table.
 

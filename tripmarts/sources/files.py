@@ -77,6 +77,14 @@ class SharedPath:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def required_parquet_columns(self) -> set[str]:
+        """The columns that this Parquet file's footer declares free of nulls."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            columns = reader.getFileMetaData().getSchema().getFields()
+            return {column.getName() for column in columns if column.getRepetition().name() == "REQUIRED"}
+
     def write_new_text(self, text: str) -> None:
         """Create this file. It appears under its name only when it is complete."""
         draft = SharedPath(self.spark, f"{self._text}.{uuid.uuid4().hex}.draft")

@@ -19,10 +19,10 @@ from functools import lru_cache
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import date_of, month_of
 from tripmarts.operators.conform import union_by_name
+from tripmarts.session import literal_table
 from tripmarts.sources.files import SharedPath
 
 _PERIOD = "folder_date"
@@ -156,7 +156,10 @@ class Table:
         self._note(version.number).write_new_text(json.dumps(asdict(version), indent=1))
 
     def unused_folders(self, versions_kept: int = 2) -> list[str]:
-        """Paths that none of the newest versions uses, for a retention job to expire."""
+        """Paths that none of the newest versions uses, for a retention job to expire.
+
+        Ask only while nothing writes to the table and the tables built from it are up to date.
+        """
         newest = self.version().number
         kept = [self.version(number) for number in range(max(newest - versions_kept, 0) + 1, newest + 1)]
         used = {folder for version in kept for folder in version.folders}
@@ -179,7 +182,7 @@ class Table:
 
     def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+            return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[str(self.path / folder) for folder in folders])
 
     def _note(self, number: int) -> SharedPath:

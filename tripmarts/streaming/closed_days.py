@@ -45,7 +45,7 @@ def stream_closed_days(landing: Landing, warehouse: Warehouse, grace_days: int =
 
 
 def close_days(warehouse: Warehouse, before: date = date.max) -> None:
-    """Publish the open dates before ``before``. By default all of them, for when the stream has ended."""
+    """Publish the open dates before ``before`` and forget their trips; all dates, once the stream has ended."""
     seen, closed = warehouse["seen_for_closed_days"], warehouse["closed_days"]
     first_open = _closed_before(warehouse)
     if before > first_open or not closed.exists():
@@ -56,6 +56,8 @@ def close_days(warehouse: Warehouse, before: date = date.max) -> None:
             .agg(F.count("*").alias("trip_count"), amount_sum("total_amount").alias("total_revenue"))
         )
         closed.append(totals, closed_before=before.isoformat())
+    if forgotten := [day for day in seen.version().periods if day < before]:
+        seen.replace_dates(seen.read([]), forgotten)
 
 
 def read_closed_days(warehouse: Warehouse) -> DataFrame:
