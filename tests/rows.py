@@ -115,5 +115,6 @@ def odd_rows() -> list[dict]:
         # Two and three days before their file's month.
         trip("2024-01-30 00:00:00", file_month=FEBRUARY),
         trip("2024-01-29 23:59:59", file_month=FEBRUARY),
+        # Garbled device output, made up for the test.
         trip(fare=44, store_and_fwd_flag=" Ｎ\t'é\" " * 400),
     ]

@@ -4,6 +4,8 @@
 wrong around clock changes. These expressions never do.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,12 @@ def is_weekend(time: ColumnOrName) -> Column:
     return weekday_of(time).isin(0, 6)
 
 
+def within_dates(time: ColumnOrName, first: date, last: date) -> Column:
+    """Times from the start of ``first`` to the end of ``last``, in a form that Parquet statistics can answer."""
+    start, end = (F.lit(text).cast("timestamp_ntz") for text in (f"{first} 00:00:00", f"{last} 23:59:59.999999"))
+    return as_column(time).between(start, end)
+
+
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional minutes from ``start`` to ``end``, to the microsecond."""
     seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")

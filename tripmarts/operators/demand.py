@@ -5,7 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.clock import MINUTES_PER_DAY, date_of, hour_start, midnight_of, minute_number, weekday_of
+from tripmarts.functions.clock import (
+    MINUTES_PER_DAY,
+    date_of,
+    hour_start,
+    midnight_of,
+    minute_number,
+    weekday_of,
+    within_dates,
+)
 from tripmarts.functions.columns import or_zero
 from tripmarts.functions.labels import revenue_trend
 from tripmarts.operators.marts import zone_day_metrics
@@ -13,15 +21,9 @@ from tripmarts.operators.ordered import value_slice, with_dense_ranks, with_runn
 from tripmarts.session import checkpoint
 
 
-def picked_up_between(first: date, last: date) -> Column:
-    """Pickup dates from ``first`` through ``last``, in a form that Parquet statistics can answer."""
-    pickup = F.col("pickup_datetime")
-    return (pickup >= midnight_of(F.lit(first))) & (pickup < midnight_of(F.lit(last + timedelta(days=1))))
-
-
 def zone_hour_counts(trips: DataFrame, first: date, weeks: int) -> DataFrame:
     """Pickups per known zone and clock hour in whole weeks from ``first``. Empty hours have no row."""
-    in_period = picked_up_between(first, first + timedelta(weeks=weeks, days=-1))
+    in_period = within_dates("pickup_datetime", first, first + timedelta(weeks=weeks, days=-1))
     return (
         trips.where(in_period & F.col("pickup_location_id").isNotNull())
         .groupBy("pickup_location_id", hour_start("pickup_datetime").alias("hour_start"))

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmarts.functions.clock import within_dates
 from tripmarts.operators import dashboard
 from tripmarts.operators.conform import union_by_name
-from tripmarts.operators.demand import picked_up_between
 from tripmarts.operators.quality import DECLARED_CHECKS, check_report
 from tripmarts.plans.build import MARTS
 from tripmarts.plans.warehouse import STAGED, Warehouse
@@ -107,4 +107,4 @@ def look_up_trips(warehouse: Warehouse, first: date, last: date, zone: int | Non
     """
     dates = [date.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]
     trips = warehouse[STAGED].read(dates)
-    return trips.where(picked_up_between(first, last) & (F.col("pickup_location_id") == F.lit(zone)))
+    return trips.where(within_dates("pickup_datetime", first, last) & (F.col("pickup_location_id") == F.lit(zone)))

@@ -12,6 +12,9 @@ from tripmarts.streaming.landing import Landing
 
 ALERT_ABOVE_PERCENT = 10
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
+
 
 def vendor_quality(raw: DataFrame) -> DataFrame:
     """Rows and invalid rows per vendor and pickup date, nulls included, for a table or a stream."""
@@ -29,7 +32,11 @@ def stream_quality_monitor(landing: Landing, warehouse: Warehouse) -> StreamingQ
 
     The state is two counters per vendor and date, so it needs no watermark and no row is too late.
     """
-    table = warehouse["vendor_quality"]
-    return landing.start(
-        warehouse, "vendor_quality", lambda counts, _: table.replace(counts), aggregate=vendor_quality
-    )
+    table, settings = warehouse["vendor_quality"], warehouse.spark.conf
+    # A stream keeps a state store per shuffle partition, counted when it starts. This state needs few.
+    usual = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, min(int(usual), _STATE_STORES))
+    try:
+        return landing.start(warehouse, "vendor_quality", lambda counts, _: table.replace(counts), vendor_quality)
+    finally:
+        settings.set(_PARTITIONS, usual)
