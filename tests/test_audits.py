@@ -98,6 +98,34 @@ def test_a_spike_must_lie_strictly_above_the_threshold(spark):
     assert values(demand.demand_spikes(trips, date(2024, 1, 1), 13), "pickup_location_id", "spike_score") == [(2, 5)]
 
 
+def test_gaps_run_between_pickups_and_expect_what_other_weeks_had(spark):
+    trips = staged(spark, several(3, "2024-01-01 00:30:00") + several(5, "2024-01-14 22:00:00"))
+    assert values(demand.feed_gaps(trips, date(2024, 1, 1), 2).orderBy("gap_start")) == [
+        (datetime(2024, 1, 1, 1), datetime(2024, 1, 14, 22), 333, 8),
+        (datetime(2024, 1, 14, 23), datetime(2024, 1, 15), 1, 0),
+    ]
+
+
+def test_the_revenue_bridge_separates_volume_price_and_mix(spark):
+    january = [trip(zones=(1, 2), total=10), trip(zones=(1, None), total=30)]
+    february = several(3, "2024-02-01 08:00:00", zones=(1, None), total=31)
+    bridge = revenue.revenue_bridge(staged(spark, [*january, *february, trip("2024-04-01 08:00:00")]))
+    assert values(bridge) == [(FEBRUARY, 3, 93, 53, 20, 3, 30)]
+
+
+def test_surcharges_are_checked_only_where_it_is_known_what_is_owed(spark):
+    zones = spark.createDataFrame([(1, "Airport"), (2, "Centre"), (3, "Outer")], "locationid long, service_area string")
+    rows = [
+        trip(zones=(1, 2), airport_fee=0, congestion_surcharge=2.75),
+        trip(zones=(3, 1), airport_fee=1.5, congestion_surcharge=None),
+        trip(zones=(None, 2), airport_fee=1.5, congestion_surcharge=0),
+    ]
+    assert sorted(values(trip_audits.surcharge_errors(staged(spark, rows), zones))) == [
+        (1, "airport_fee", 2, 1, 1, 1, 1.5),
+        (1, "congestion_surcharge", 2, 2, 1, 0, 0),
+    ]
+
+
 def test_drift_of_a_measure_that_one_side_lacks(spark):
     history, new = staged(spark, [trip(fare=1), trip(fare=2)]), staged(spark, [trip(fare=2, tip=None)])
     drift = profiling.distribution_drift(history, new, ["fare_amount", "tip_amount"])

@@ -7,7 +7,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows
 from tests.failures import killed_before_publishing
-from tests.rows import FEBRUARY, JANUARY, MARCH, deliver, odd_rows, raw_frame, reversal, several, staged, trip, values
+from tests.rows import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    deliver,
+    odd_rows,
+    raw_frame,
+    raw_table,
+    reversal,
+    several,
+    staged,
+    trip,
+    values,
+)
 from tripmarts.operators import marts
 from tripmarts.operators.conform import conform
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
@@ -45,6 +58,17 @@ def test_raw_rows_are_loaded_exactly_once(spark, warehouse, feed):
     assert_same_rows(warehouse[RAW].read(), conform(raw_frame(spark, odd_rows() + FIRST * 2 + SECOND)))
 
 
+def test_published_files_take_their_month_from_their_names(tmp_path, warehouse):
+    published = raw_table([trip()]).drop_columns("file_month").rename_columns({"pulocationid": "PULocationID"})
+    deliver(tmp_path / "landing", "yellow_tripdata_2024_02.parquet", published)
+    deliver(tmp_path / "landing" / "yellow_tripdata_2024-03.parquet", "part-0.parquet", published)
+    deliver(tmp_path / "landing", "undated.parquet", published)
+    deliver(tmp_path / "landing" / "archive", "ignored.parquet", published)
+    tables.stream_raw_load(Landing(str(tmp_path / "landing")), warehouse).awaitTermination()
+    loaded = warehouse[RAW].read().orderBy("file_month")
+    assert values(loaded, "file_month", "pulocationid") == [(None, 10), (FEBRUARY, 10), (MARCH, 10)]
+
+
 def test_a_batch_that_is_passed_again_is_not_appended_again(spark, warehouse):
     for batch in (0, 0, 1, 1):
         append_once(warehouse[RAW], raw_frame(spark, [trip()]), batch)

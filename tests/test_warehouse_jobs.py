@@ -85,12 +85,12 @@ def test_a_killed_rebuild_keeps_old_tables_readable_and_resumes_with_the_unfinis
 def test_a_merge_updates_only_for_a_better_report_and_can_be_repeated(spark, warehouse):
     build.build_staging(warehouse, raw_frame(spark, HISTORY))
     before = warehouse[STAGED].read()
-    touched = refresh.merge_trips(warehouse, raw_frame(spark, NEXT_FILE))
+    touched = refresh.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
     after = warehouse[STAGED].read()
     assert touched == {date(2023, 12, 30), date(2024, 1, 7), date(2024, 3, 1)}
     assert sorted(values(merge_actions(before, after), "action")) == ["inserted"] * 4 + ["kept"] * 6 + ["updated"]
 
-    refresh.merge_trips(warehouse, raw_frame(spark, NEXT_FILE))
+    refresh.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
     assert_same_rows(warehouse[STAGED].read(), after)
 
 

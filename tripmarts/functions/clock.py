@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmarts.functions.columns import ColumnOrName, as_column
 
 MINUTES_PER_DAY = 1440
+HOURS_PER_WEEK = 168
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -36,6 +37,11 @@ def hour_start(time: ColumnOrName) -> Column:
     return midnight_of(time) + F.make_dt_interval(hours=F.hour(time))
 
 
+def hours_since(first: date, time: ColumnOrName) -> Column:
+    """Number the clock hours consecutively, from 0 at the start of ``first``."""
+    return F.datediff(date_of(time), F.lit(first)) * 24 + F.hour(time)
+
+
 def minute_number(time: ColumnOrName) -> Column:
     """Number the clock minutes consecutively, from 0 at the start of 1970."""
     since_midnight = (as_column(time) - midnight_of(time)).cast("interval minute").cast("bigint")

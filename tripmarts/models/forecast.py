@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmarts.functions.clock import date_of, is_weekend, midnight_of
+from tripmarts.functions.clock import HOURS_PER_WEEK, hours_since, is_weekend, midnight_of
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators.demand import zone_hour_counts
 
-_HOURS_PER_WEEK = 168
 _ZONE = "pickup_location_id"
 
 
@@ -26,7 +25,7 @@ def forecast_next_week(trips: DataFrame, first: date, weeks: int) -> DataFrame:
     like_hours = Window.partitionBy(_ZONE, F.hour("hour_start"), is_weekend("hour_start"))
     mean, city, noise = F.col("mean"), F.col("city"), F.col("noise")
 
-    def city_rhythm(within: Window) -> Column:
+    def city_rhythm(within: WindowSpec) -> Column:
         return or_zero(F.sum(mean).over(within) * F.try_divide(city, F.sum(city).over(within)))
 
     def believable(addition: Column, variance: Column) -> Column:
@@ -46,12 +45,12 @@ def forecast_next_week(trips: DataFrame, first: date, weeks: int) -> DataFrame:
 
 def _hours_of_the_week(trips: DataFrame, first: date, weeks: int) -> DataFrame:
     """Per zone with a history and hour of the coming week: the history's ``mean`` and its ``noise``."""
-    hours_in = F.datediff(date_of("hour_start"), F.lit(first)) * 24 + F.hour("hour_start")
-    is_history = hours_in < weeks * _HOURS_PER_WEEK
+    hours_in = hours_since(first, "hour_start")
+    is_history = hours_in < weeks * HOURS_PER_WEEK
     past = F.when(is_history, F.col("trip_count").cast("double"))
     slots = (
         zone_hour_counts(trips, first, weeks + 1)
-        .groupBy(_ZONE, (hours_in % _HOURS_PER_WEEK).alias("slot"))
+        .groupBy(_ZONE, (hours_in % HOURS_PER_WEEK).alias("slot"))
         .agg(
             F.struct(
                 F.sum(past).alias("total"),
@@ -67,7 +66,7 @@ def _hours_of_the_week(trips: DataFrame, first: date, weeks: int) -> DataFrame:
             F.sum("counts.total").alias("history"),
         )
         .where(F.col("history") > 0)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1))))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
         .withColumn("counts", F.try_element_at("slots", "slot"))
     )
     mean = or_zero("counts.total") / weeks

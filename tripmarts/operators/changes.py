@@ -36,10 +36,7 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     # Structs compare field by field; the flag before each value puts nulls last.
     values = F.struct(*[part for name in SURVIVOR_ORDER for part in (F.isnull(name), F.col(name))])
     survivors = (
-        union_by_name(
-            valid_reports(raw).select(*TRIP_KEY, values.alias(edition))
-            for edition, raw in editions.items()
-        )
+        union_by_name(valid_reports(raw).select(*TRIP_KEY, values.alias(edition)) for edition, raw in editions.items())
         .groupBy(*TRIP_KEY)
         .agg(*[F.min(edition).alias(edition) for edition in editions])
     )

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import (
+    HOURS_PER_WEEK,
     MINUTES_PER_DAY,
     date_of,
     hour_start,
+    hours_since,
     midnight_of,
     minute_number,
     weekday_of,
@@ -141,6 +143,40 @@ def demand_spikes(trips: DataFrame, first: date, weeks: int, threshold: float =
     )
 
 
+def feed_gaps(trips: DataFrame, first: date, weeks: int) -> DataFrame:
+    """Each run of clock hours without a single pickup, in whole weeks from ``first``.
+
+    The hourly mart simply has no rows for them. ``expected_trips`` is what the same hours of the week
+    had on average in the other weeks, which tells an outage from a quiet night.
+    """
+    if weeks < 2:
+        raise ValueError("Gaps need at least one other week to compare with.")
+    counts = (
+        trips.where(within_dates("pickup_datetime", first, first + timedelta(weeks=weeks, days=-1)))
+        .groupBy(hours_since(first, "pickup_datetime").alias("hour"))
+        .count()
+    )
+    hours = trips.sparkSession.range(weeks * HOURS_PER_WEEK).toDF("hour").join(counts, "hour", "left")
+    in_other_weeks = or_zero(F.sum("count").over(Window.partitionBy(F.col("hour") % HOURS_PER_WEEK)))
+
+    def start_of(hour: Column) -> Column:
+        return midnight_of(F.lit(first)) + F.make_dt_interval(hours=hour.cast("int"))
+
+    return (
+        hours.withColumn("expected", in_other_weeks / (weeks - 1))
+        .withColumn("busy_hours_before", F.count("count").over(Window.orderBy("hour")))
+        .where(F.col("count").isNull())
+        .groupBy("busy_hours_before")
+        .agg(
+            start_of(F.min("hour")).alias("gap_start"),
+            start_of(F.max("hour") + 1).alias("gap_end"),
+            F.count("*").alias("empty_hours"),
+            F.sum("expected").alias("expected_trips"),
+        )
+        .drop("busy_hours_before")
+    )
+
+
 def quarter_hour_demand(trips: DataFrame) -> DataFrame:
     """Pickups and passengers per zone and quarter of an hour."""
     quarter = F.window("pickup_datetime", "15 minutes")["start"]

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.amounts import amount_sum, exact_sum
 from tripmarts.functions.clock import month_of, month_text
-from tripmarts.functions.columns import or_zero
+from tripmarts.functions.columns import ColumnOrName, or_zero
 from tripmarts.operators.conform import align_columns
 from tripmarts.operators.joins import null_safe_join
 from tripmarts.operators.marts import trip_date
 from tripmarts.operators.ordered import count_values, median, quantiles_of_counts
 from tripmarts.operators.staging import RULES, Rules, standardize
-from tripmarts.schema import CARD_PAYMENT, TRIP_KEY
+from tripmarts.schema import CARD_PAYMENT, ROUTE, TRIP_KEY
+
+
+def _month_before(value: ColumnOrName, *by: str) -> Column:
+    """In a table of months: the value one calendar month earlier, or null if that month has no row."""
+    calendar = Window.partitionBy(*by).orderBy(F.year("trip_month") * 12 + F.month("trip_month"))
+    return F.max(value).over(calendar.rangeBetween(-1, -1))
 
 
 def monthly_kpis(trips: DataFrame) -> DataFrame:
@@ -19,7 +25,7 @@ def monthly_kpis(trips: DataFrame) -> DataFrame:
 
     ``revenue_ratio`` compares a month with the calendar month just before it, if that had trips.
     """
-    months = trips.groupBy(month_of("pickup_datetime").alias("month")).agg(
+    months = trips.groupBy(month_of("pickup_datetime").alias("trip_month")).agg(
         F.count("*").alias("trips"),
         exact_sum("total_amount").alias("revenue"),
         F.sum("fare_amount").alias("fares"),
@@ -28,11 +34,10 @@ def monthly_kpis(trips: DataFrame) -> DataFrame:
     overall = months.agg(*[or_zero(F.sum(name)).alias(name) for name in months.columns[1:]])
 
     revenue = F.col("revenue").cast("double")
-    month_before = Window.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-1, -1)
     months = months.withColumns(
         {
-            "report_period": month_text("month"),
-            "revenue_ratio": F.try_divide(revenue, F.max(revenue).over(month_before)),
+            "report_period": month_text("trip_month"),
+            "revenue_ratio": F.try_divide(revenue, _month_before(revenue)),
         }
     )
     overall = overall.withColumn("report_period", F.lit("all"))
@@ -46,6 +51,39 @@ def monthly_kpis(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(trips: DataFrame) -> DataFrame:
+    """Why each month's revenue differs from that of the calendar month before, if that had trips.
+
+    ``volume_effect`` values the change in trips at the earlier revenue per trip. ``price_effect`` is what
+    the month's trips brought beyond their own zone pairs' earlier revenue per trip. ``mix_effect`` is
+    the rest: trips shifting between cheap and dear zone pairs.
+    """
+    count, revenue = F.col("trip_count"), F.col("total_revenue")
+    pair_price = _month_before("total_revenue", *ROUTE) / _month_before("trip_count", *ROUTE)
+    months = (
+        trips.groupBy(month_of("pickup_datetime").alias("trip_month"), *ROUTE)
+        .agg(F.count("*").alias("trip_count"), amount_sum("total_amount").alias("total_revenue"))
+        .withColumn("price_effect", revenue - count * pair_price)
+        .groupBy("trip_month")
+        .agg(
+            F.sum(count).alias("trip_count"),
+            amount_sum(revenue).alias("total_revenue"),
+            or_zero(F.sum("price_effect")).alias("price_effect"),
+        )
+    )
+    change = revenue - _month_before("total_revenue")
+    volume_effect = (count / _month_before("trip_count") - 1) * _month_before("total_revenue")
+    return months.select(
+        "trip_month",
+        count,
+        revenue,
+        change.alias("revenue_change"),
+        volume_effect.alias("volume_effect"),
+        "price_effect",
+        (change - volume_effect - F.col("price_effect")).alias("mix_effect"),
+    ).dropna(subset="revenue_change")
+
+
 def card_trips(trips: DataFrame) -> DataFrame:
     """Trips paid by card whose tip is known. Cash tips are hardly ever recorded."""
     return trips.where((F.col("payment_type") == CARD_PAYMENT) & F.col("tip_amount").isNotNull())

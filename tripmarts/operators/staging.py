@@ -54,19 +54,26 @@ def valid_rows(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     return align_columns(raw).where(rules.accept())
 
 
-def standardize(raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER) -> DataFrame:
-    """The trip key and the columns in ``needs`` under their staged names, with NaN as null.
+def columns_for(needs: Collection[str]) -> list[str]:
+    """The staged columns that it takes to know those in ``needs`` for every trip, in staged order.
 
-    A survivor's value in one column is settled by the columns up to it in the survivor order, so
-    those come along too, and later ones are not even read.
+    A survivor's value in one column is settled by the trip key and the columns up to it in the survivor
+    order. Later ones need not be read, shuffled or stored.
     """
-    depth = max((SURVIVOR_ORDER.index(name) + 1 for name in needs), default=0)
-    kept = {*TRIP_KEY, *SURVIVOR_ORDER[:depth]}
-    names = [name for name in STAGED_COLUMNS if name in kept]
+    wanted = {*needs, "tip_amount"} if "tip_percentage" in needs else set(needs)
+    if unknown := wanted.difference(STAGED_COLUMNS):
+        raise ValueError(f"Staged trips have no column {sorted(unknown)}.")
+    depth = max((place + 1 for place, name in enumerate(SURVIVOR_ORDER) if name in wanted), default=0)
+    return [name for name in STAGED_COLUMNS if name in {*TRIP_KEY, *SURVIVOR_ORDER[:depth], *wanted}]
+
+
+def standardize(raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS) -> DataFrame:
+    """The raw columns behind ``columns_for(needs)``, under their staged names and with NaN as null."""
+    names = [name for name in columns_for(needs) if name in TRIP_KEY + SURVIVOR_ORDER]
     return nan_to_null(raw.select(*[RAW_NAMES.get(name, name) for name in names]).toDF(*names))
 
 
-def valid_reports(raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER, rules: Rules = RULES) -> DataFrame:
+def valid_reports(raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, rules: Rules = RULES) -> DataFrame:
     """The valid rows under their staged names: everything that is said about the trips, repeats included."""
     return standardize(valid_rows(raw, rules), needs)
 
@@ -86,9 +93,7 @@ def keep_survivors(reports: DataFrame) -> DataFrame:
     return reports.withColumn("place", F.row_number().over(same_trip)).where("place = 1").drop("place")
 
 
-def distinct_trips(
-    raw: DataFrame, needs: Collection[str] = SURVIVOR_ORDER, rules: Rules = RULES
-) -> DataFrame:
+def distinct_trips(raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, rules: Rules = RULES) -> DataFrame:
     """The surviving valid report of each trip. Validating first keeps invalid twins from winning."""
     return keep_survivors(valid_reports(raw, needs, rules))
 
@@ -115,7 +120,7 @@ def add_derived_columns(survivors: DataFrame) -> DataFrame:
 
 def stage_trips(
     raw: DataFrame,
-    needs: Collection[str] = SURVIVOR_ORDER,
+    needs: Collection[str] = STAGED_COLUMNS,
     rules: Rules = RULES,
     loaded_at: datetime | None = None,
 ) -> DataFrame:

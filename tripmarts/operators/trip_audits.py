@@ -33,6 +33,39 @@ def charge_mismatches(trips: DataFrame) -> DataFrame:
     )
 
 
+def surcharge_errors(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per vendor and fee: the trips that owe it, those not charged it, and those charged without owing it.
+
+    The airport fee is owed for a pickup in the 'Airport' service area, the congestion surcharge for
+    either end in the 'Centre'. A trip does not count if its fee or a zone that matters is unknown.
+    """
+    owed = {
+        "airport_fee": F.col("pickup_area") == "Airport",
+        "congestion_surcharge": (F.col("pickup_area") == "Centre") | (F.col("dropoff_area") == "Centre"),
+    }
+    charges = trips.groupBy("vendor_id", *ROUTE, *owed).count()
+    for zone, area in zip(ROUTE, ("pickup_area", "dropoff_area")):
+        charges = charges.join(zones.select("locationid", "service_area").toDF(zone, area), zone, "left")
+    fees = [F.struct(F.lit(fee).alias("fee"), F.col(fee).alias("paid"), due.alias("due")) for fee, due in owed.items()]
+    due, charged = F.col("due"), F.col("paid") > 0
+
+    def trips_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        charges.select("vendor_id", "count", F.inline(F.array(*fees)))
+        .dropna(subset=["paid", "due"])
+        .groupBy("vendor_id", "fee")
+        .agg(
+            F.sum("count").alias("trip_count"),
+            trips_where(due).alias("owing_trips"),
+            trips_where(due & ~charged).alias("missed_trips"),
+            trips_where(charged & ~due).alias("overcharged_trips"),
+            amount_sum(F.when(charged & ~due, F.col("paid") * F.col("count"))).alias("overcharged_amount"),
+        )
+    )
+
+
 def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids that trips use but the lookup lacks, with the trips and revenue behind them."""
     ends = F.stack(F.lit(2), F.lit("pickup"), "pickup_location_id", F.lit("dropoff"), "dropoff_location_id")
@@ -103,7 +136,7 @@ def _minutes_in_groups(placed: DataFrame) -> DataFrame:
 def fare_outliers(trips: DataFrame, min_trips: int = 10, margin: float = 1.5) -> DataFrame:
     """Trips whose fare is over ``margin`` interquartile ranges outside their route's quartiles.
 
-    Reads ``trips`` twice. Routes with fewer than ``min_trips`` trips are not judged.
+    Reads ``trips`` twice. Routes with fewer than ``min_trips`` trips are left alone.
     """
     routed = inter_zone_trips(trips)
     wanted = {"q1_fare": nearest_rank(25), "q3_fare": nearest_rank(75)}

@@ -1,7 +1,7 @@
 """Build the staged trips and the marts in full."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators import marts
 from tripmarts.operators.conform import union_by_name
-from tripmarts.operators.staging import stage_trips
+from tripmarts.operators.staging import columns_for, stage_trips
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
+from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.session import run_together
 from tripmarts.sources.tables import Table, Version
 
@@ -26,6 +27,16 @@ MARTS = {
     "location_rankings": marts.location_rankings,
 }
 
+# What each mart reads of a trip besides its key.
+_MEASURES = ("total_amount", "tip_amount", "tip_percentage", "trip_duration_minutes")
+MART_NEEDS = {
+    "daily_trip_summary": _MEASURES,
+    "hourly_demand": _MEASURES,
+    "payment_analysis": (*_MEASURES, "payment_type"),
+    "top_routes": _MEASURES,
+    "location_rankings": ("total_amount",),
+}
+
 # Each table with its source and the function between them, in the order in which they are built.
 _STEPS = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
 
@@ -49,13 +60,17 @@ def is_current(table: Table, source: Version) -> bool:
     return built_from(table) == source.number
 
 
-def build_staging(warehouse: Warehouse, source: DataFrame | None = None) -> None:
-    """Replace the staged trips by those of some raw rows, by default the warehouse's raw table."""
-    if source is None:
-        version = warehouse[RAW].version()
-        warehouse[STAGED].replace(stage_trips(warehouse[RAW].read(version=version)), built_from=version.number)
-    else:
-        warehouse[STAGED].replace(stage_trips(source), built_from=None)
+def build_staging(
+    warehouse: Warehouse, source: DataFrame | None = None, needs: Collection[str] = STAGED_COLUMNS
+) -> None:
+    """Replace the staged trips by those of some raw rows, by default the warehouse's raw table.
+
+    A warehouse that serves only some of the marts can store just the columns that it ``needs``.
+    """
+    version = warehouse[RAW].version() if source is None else None
+    raw = warehouse[RAW].read(version=version) if source is None else source
+    trips = stage_trips(raw, needs).select(*columns_for(needs))
+    warehouse[STAGED].replace(trips, built_from=version.number if version else None)
 
 
 def store_marts(

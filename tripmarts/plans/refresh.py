@@ -18,6 +18,7 @@ from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.operators.profiling import dates_in
 from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
+from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.session import run_together
 from tripmarts.sources.tables import Table, Version
 
@@ -40,26 +41,27 @@ def upsert(table: Table, rows: DataFrame, combine: Transform, **notes) -> set[da
     return dates
 
 
-def merge_trips(warehouse: Warehouse, raw: DataFrame, **notes) -> set[date]:
-    """Upsert raw rows into the staged trips and return the pickup dates that they touch.
+def merge_trips(trips: Table, raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, **notes) -> set[date]:
+    """Upsert raw rows into a table of staged trips and return the pickup dates that they touch.
 
     The outcome equals staging all rows ever merged together: no row is too late, and a stored trip
-    gives way only to a report that comes strictly before it in the survivor order.
+    gives way only to a report that comes strictly before it in the survivor order. The table keeps the
+    columns it has; a new one gets those that ``needs`` calls for.
     """
-    reports = staging.stamp(staging.valid_reports(raw)).withColumn("trip_id", F.lit(None).cast("string"))
+    columns = trips.read([]).columns if trips.exists() else staging.columns_for(needs)
+    reports = staging.stamp(staging.valid_reports(raw, columns)).withColumn("trip_id", F.lit(None).cast("string"))
 
     def combine(rows: DataFrame) -> DataFrame:
-        return staging.add_derived_columns(staging.keep_survivors(rows))
+        return staging.add_derived_columns(staging.keep_survivors(rows)).select(*columns)
 
-    return upsert(warehouse[STAGED], reports, combine, **notes)
+    return upsert(trips, reports.select(*[name for name in reports.columns if name in columns]), combine, **notes)
 
 
-def merged_since(warehouse: Warehouse, before: Version) -> DataFrame:
+def merged_since(staged: Table, before: Version) -> DataFrame:
     """All staged trips, each with the ``action`` of the merges since a version: inserted, updated or kept.
 
     Trips are compared only on the dates that were stored before and have been rewritten.
     """
-    staged = warehouse[STAGED]
     now = staged.version()
     changed = staged.changed_periods(before, now)
     rewritten = changed & before.periods
@@ -84,7 +86,7 @@ def refresh_staging(warehouse: Warehouse) -> None:
     before = raw.version(since)
     added = raw.read_folders(now, now.folders - before.folders)
     if before.folders <= now.folders:
-        merge_trips(warehouse, added, built_from=now.number)
+        merge_trips(staged, added, built_from=now.number)
         return
     # A withdrawn row may have a twin in any other file, so its date is staged again from all of them.
     withdrawn = raw.read_folders(before, before.folders - now.folders)

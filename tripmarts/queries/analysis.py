@@ -5,8 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.operators import communities, demand, network, revenue, routes
-from tripmarts.queries.inputs import KEY_ONLY, PAYMENT, TOTAL, ZONES, read_table, read_trips, store_trips
-from tripmarts.queries.sql_parts import RAW_SQL, ROUTED_TRIPS_SQL, TRIPS_SQL, exact
+from tripmarts.operators.staging import stage_trips
+from tripmarts.queries.inputs import (
+    HISTORY,
+    KEY_ONLY,
+    NEW_MONTH,
+    PAYMENT,
+    TOTAL,
+    ZONES,
+    read_table,
+    read_together,
+    read_trips,
+    store_trips,
+)
+from tripmarts.queries.sql_parts import RAW_SQL, ROUTED_TRIPS_SQL, TRIPS_SQL, TRIPS_WITH_NEW_MONTH_SQL, exact
 
 TRIPS_WITH_REVERSAL_MARK_SQL = f"""(
     SELECT *, EXISTS (
@@ -35,6 +47,29 @@ MONTHLY_WEIGHTED_KPIS_SQL = f"""
     FROM periods this LEFT JOIN periods earlier ON earlier.first_day + INTERVAL 1 MONTH = this.first_day"""
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price and mix, over the history and the next file."""
+    return revenue.revenue_bridge(stage_trips(read_together(spark, data_dir, HISTORY, NEW_MONTH), TOTAL))
+
+
+REVENUE_BRIDGE_SQL = f"""
+    WITH trips AS (SELECT date_trunc('month', pickup_datetime)::DATE AS trip_month, total_amount,
+                          (pickup_location_id, dropoff_location_id)::VARCHAR AS pair
+                   FROM {TRIPS_WITH_NEW_MONTH_SQL}),
+         earlier AS (SELECT * REPLACE ((trip_month + INTERVAL 1 MONTH)::DATE AS trip_month) FROM trips)
+    SELECT trip_month, count(*) AS trip_count, sum(total_amount) AS total_revenue,
+           total_revenue - old_revenue AS revenue_change,
+           (trip_count - old_trips) * old_revenue / old_trips AS volume_effect,
+           coalesce(sum(total_amount - old_price), 0) AS price_effect,
+           revenue_change - volume_effect - price_effect AS mix_effect
+    FROM trips
+    JOIN (SELECT trip_month, count(*) AS old_trips, sum(total_amount) AS old_revenue FROM earlier GROUP BY 1)
+         USING (trip_month)
+    LEFT JOIN (SELECT trip_month, pair, avg(total_amount) AS old_price FROM earlier GROUP BY 1, 2)
+         USING (trip_month, pair)
+    GROUP BY trip_month, old_trips, old_revenue"""
+
+
 def revenue_net_of_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue after taking out the trips that a negative row cancels."""
     return revenue.net_revenue(read_table(spark, data_dir))

@@ -1,6 +1,5 @@
 """The five marts, the job that builds them all, and the figures that the ranking mart is made of."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,15 +98,15 @@ def rankings_sql(trips: str) -> str:
     FROM {_zone_days_sql(trips)} WHERE revenue_rank <= 10"""
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str, needs: Collection[str]) -> DataFrame:
+def _stored_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = scratch_warehouse(spark)[name]
-    table.replace(build.MARTS[name](read_trips(spark, data_dir, needs)))
+    table.replace(build.MARTS[name](read_trips(spark, data_dir, build.MART_NEEDS[name])))
     return table.read()
 
 
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return trips, distance, fares, tips and revenue per pickup date and zone."""
-    return _stored_mart(spark, data_dir, "daily_trip_summary", TOTAL_AND_TIP)
+    return _stored_mart(spark, data_dir, "daily_trip_summary")
 
 
 DAILY_TRIP_SUMMARY_SQL = daily_sql(TRIPS_SQL)
@@ -115,7 +114,7 @@ DAILY_TRIP_SUMMARY_SQL = daily_sql(TRIPS_SQL)
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return trips, fares, tips and revenue per pickup date and hour."""
-    return _stored_mart(spark, data_dir, "hourly_demand", TOTAL_AND_TIP)
+    return _stored_mart(spark, data_dir, "hourly_demand")
 
 
 HOURLY_DEMAND_SQL = hourly_sql(TRIPS_SQL)
@@ -123,7 +122,7 @@ HOURLY_DEMAND_SQL = hourly_sql(TRIPS_SQL)
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return trips, revenue and tips per pickup date and payment code."""
-    return _stored_mart(spark, data_dir, "payment_analysis", PAYMENT)
+    return _stored_mart(spark, data_dir, "payment_analysis")
 
 
 PAYMENT_ANALYSIS_SQL = payments_sql(TRIPS_SQL)
@@ -131,7 +130,7 @@ PAYMENT_ANALYSIS_SQL = payments_sql(TRIPS_SQL)
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the 100 most travelled zone pairs with distance, fare and duration figures."""
-    return _stored_mart(spark, data_dir, "top_routes", TOTAL_AND_TIP)
+    return _stored_mart(spark, data_dir, "top_routes")
 
 
 TOP_ROUTES_SQL = f"{routes_sql(TRIPS_SQL)} LIMIT 100"
@@ -139,7 +138,7 @@ TOP_ROUTES_SQL = f"{routes_sql(TRIPS_SQL)} LIMIT 100"
 
 def location_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each day's ten pickup zones with most revenue, with share, average and trend."""
-    return _stored_mart(spark, data_dir, "location_rankings", TOTAL)
+    return _stored_mart(spark, data_dir, "location_rankings")
 
 
 LOCATION_RANKINGS_SQL = rankings_sql(TRIPS_SQL)

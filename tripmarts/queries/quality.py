@@ -1,9 +1,11 @@
 """Assertions and audits: what is wrong with the raw rows, and what is still wrong after staging."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.functions.keys import trip_id
-from tripmarts.operators import profiling, quality, raw_audits, staging, trip_audits
+from tripmarts.operators import demand, profiling, quality, raw_audits, staging, trip_audits
 from tripmarts.plans import build, ingest
 from tripmarts.plans.warehouse import STAGED
 from tripmarts.queries.inputs import (
@@ -200,6 +202,44 @@ CHARGE_MISMATCH_AUDIT_SQL = f"""
     GROUP BY 1, 2 QUALIFY gap_cents <> 0"""
 
 
+def surcharge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, airport fees and congestion surcharges that were owed but not charged, or the reverse."""
+    return trip_audits.surcharge_errors(read_trips(spark, data_dir, ["vendor_id"]), read_table(spark, data_dir, ZONES))
+
+
+SURCHARGE_AUDIT_SQL = f"""
+    WITH trips AS (SELECT trip.*, origin.service_area AS starts_in, destination.service_area AS ends_in
+                   FROM {TRIPS_SQL} trip
+                   LEFT JOIN taxi_zones origin ON origin.locationid = pickup_location_id
+                   LEFT JOIN taxi_zones destination ON destination.locationid = dropoff_location_id)
+    SELECT vendor_id, fee, count(*) AS trip_count, count(*) FILTER (due) AS owing_trips,
+           count(*) FILTER (due AND paid <= 0) AS missed_trips,
+           count(*) FILTER (paid > 0 AND NOT due) AS overcharged_trips,
+           sum(if(paid > 0 AND NOT due, paid, 0)) AS overcharged_amount
+    FROM (SELECT vendor_id, 'airport_fee' AS fee, airport_fee AS paid, starts_in = 'Airport' AS due FROM trips
+          UNION ALL
+          SELECT vendor_id, 'congestion_surcharge', congestion_surcharge, 'Centre' IN (starts_in, ends_in) FROM trips)
+    WHERE paid IS NOT NULL AND due IS NOT NULL GROUP BY ALL"""
+
+
+def feed_gaps(spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), weeks: int = 13) -> DataFrame:
+    """The stretches of a quarter without any pickup, and how many trips such hours usually have."""
+    return demand.feed_gaps(read_trips(spark, data_dir, KEY_ONLY), first, weeks)
+
+
+FEED_GAPS_SQL = f"""
+    SELECT min(moment) AS gap_start, max(moment) + INTERVAL 1 HOUR AS gap_end,
+           count(*) AS empty_hours, sum(usual) AS expected_trips
+    FROM (SELECT *, moment - to_hours(row_number() OVER (ORDER BY moment)) AS stretch
+          FROM (SELECT moment, count(trip_id) AS pickups,
+                       sum(count(trip_id)) OVER (PARTITION BY dayofweek(moment), hour(moment)) / 12 AS usual
+                FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR) AS calendar(moment)
+                LEFT JOIN {TRIPS_SQL} ON date_trunc('hour', pickup_datetime) = moment
+                GROUP BY moment)
+          WHERE pickups = 0)
+    GROUP BY stretch"""
+
+
 def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that escape deduplication because they were reported again with slightly shifted times."""
     return trip_audits.near_duplicates(staging.valid_reports(read_table(spark, data_dir), KEY_ONLY))

@@ -43,19 +43,21 @@ from tripmarts.queries.sql_parts import (
 _IS_REISSUED_SQL = "file_month IN (SELECT file_month FROM reissued_trips)"
 
 
-def _warehouse_of_history(spark: SparkSession, data_dir: str, *mart_names: str) -> Warehouse:
+def _warehouse_of_history(spark: SparkSession, data_dir: str, mart: str) -> Warehouse:
+    """A warehouse with one mart of the history and the trips behind it."""
     warehouse = scratch_warehouse(spark)
-    build.build_staging(warehouse, source=read_table(spark, data_dir))
-    refresh.refresh_marts(warehouse, mart_names)
+    build.build_staging(warehouse, source=read_table(spark, data_dir), needs=build.MART_NEEDS[mart])
+    refresh.refresh_marts(warehouse, [mart])
     return warehouse
 
 
 def merge_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the next file into the stored staged trips; return them all with what the merge did."""
-    warehouse = _warehouse_of_history(spark, data_dir)
+    warehouse = scratch_warehouse(spark)
+    build.build_staging(warehouse, source=read_table(spark, data_dir))
     before = warehouse[STAGED].version()
-    refresh.merge_trips(warehouse, read_table(spark, data_dir, NEW_MONTH))
-    return refresh.merged_since(warehouse, before).drop("loaded_at")
+    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
+    return refresh.merged_since(warehouse[STAGED], before).drop("loaded_at")
 
 
 MERGE_NEW_MONTH_SQL = f"""
@@ -67,7 +69,7 @@ MERGE_NEW_MONTH_SQL = f"""
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart after redoing only the dates that the next file touches, which are marked."""
     warehouse = _warehouse_of_history(spark, data_dir, "daily_trip_summary")
-    touched = refresh.merge_trips(warehouse, read_table(spark, data_dir, NEW_MONTH))
+    touched = refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
     refresh.refresh_marts(warehouse, ["daily_trip_summary"])
     mart = warehouse["daily_trip_summary"]
     return mart.read().withColumn("refreshed", mart.layout.falls_on(touched))
@@ -83,7 +85,7 @@ def refresh_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored route mart with the next file; return the routes that entered, left or stayed."""
     warehouse = _warehouse_of_history(spark, data_dir, "top_routes")
     before = warehouse["route_days"].read()
-    refresh.merge_trips(warehouse, read_table(spark, data_dir, NEW_MONTH))
+    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
     refresh.refresh_marts(warehouse, ["top_routes"])
     return changes.route_movements(before, warehouse["route_days"].read())
 
@@ -109,7 +111,7 @@ def backfill_location_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add an earlier file and repair the stored ranking mart; return it with each row's state."""
     warehouse = _warehouse_of_history(spark, data_dir, "location_rankings")
     before = warehouse["location_rankings"].read()
-    refresh.merge_trips(warehouse, read_table(spark, data_dir, OLD_MONTH))
+    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, OLD_MONTH))
     refresh.refresh_marts(warehouse, ["location_rankings"])
     return changes.ranking_changes(before, warehouse["location_rankings"].read())
 

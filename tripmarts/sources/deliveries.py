@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -36,6 +36,12 @@ def month_in_name(name: str) -> date | None:
     return date(int(found[1]), int(found[2]), 1) if found else None
 
 
+def month_in_path() -> Column:
+    """``month_in_name`` for the file that each row was read from."""
+    month = F.regexp_extract("_metadata.file_path", _MONTH_IN_NAME, 0)
+    return F.translate(F.substring_index(month, ".", 1), "_", "-").try_cast("date")
+
+
 def list_deliveries(spark: SparkSession, folder: str) -> list[SharedPath]:
     """The deliveries directly in ``folder``, oldest month first. Other and hidden entries are ignored."""
     root = SharedPath(spark, folder)

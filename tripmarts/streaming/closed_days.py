@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.clock import date_of
-from tripmarts.operators import staging
 from tripmarts.operators.conform import nan_to_null
 from tripmarts.operators.marts import trip_date
-from tripmarts.plans.refresh import upsert
+from tripmarts.operators.staging import valid_rows
+from tripmarts.plans.refresh import merge_trips
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.streaming.landing import Landing, append_once
 
@@ -30,14 +30,13 @@ def stream_closed_days(landing: Landing, warehouse: Warehouse, grace_days: int =
     """
 
     def apply_batch(raw: DataFrame, batch: int) -> None:
-        valid = staging.valid_rows(raw)
+        valid = valid_rows(raw)
         day = date_of("tpep_pickup_datetime")
         first_open = date_of(F.lit(_closed_before(warehouse).isoformat()))
         is_late = day < F.greatest(F.date_sub("file_month", grace_days), first_open)
-        # Late rows go first: once this batch has closed days, a repeat of it would judge them anew.
+        # Late rows go first: once this batch has closed days, a repeat of it would take more rows for late.
         append_once(warehouse["late_rows"], nan_to_null(valid.where(is_late)), batch)
-        on_time = staging.standardize(valid.where(~is_late), ["total_amount"])
-        upsert(warehouse["seen_for_closed_days"], on_time, staging.keep_survivors)
+        merge_trips(warehouse["seen_for_closed_days"], valid.where(~is_late), ["total_amount"])
         newest_file = raw.agg(F.max("file_month")).first()[0]
         close_days(warehouse, newest_file - timedelta(days=grace_days) if newest_file else date.min)
 

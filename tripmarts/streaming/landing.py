@@ -4,12 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmarts.operators.conform import align_columns
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.schema import RAW_SCHEMA
+from tripmarts.sources.deliveries import month_in_path
 from tripmarts.sources.tables import Table
 
 
@@ -26,11 +28,13 @@ class Landing:
     poll_every: str | None = None
 
     def rows(self, spark: SparkSession) -> DataFrame:
+        """The landed rows. Unless they bring a ``file_month``, the name of their delivery gives it."""
         # Spark would otherwise skip a file whose time stamp is a week behind the newest one.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return align_columns(reader.parquet(f"{self.folder}/*.parquet"))
+        rows = align_columns(reader.parquet(f"{self.folder}/*.parquet").withColumn("named_month", month_in_path()))
+        return rows.withColumn("file_month", F.coalesce("file_month", "named_month")).drop("named_month")
 
     def start(
         self,

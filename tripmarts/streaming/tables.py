@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmarts.functions.keys import trip_id
-from tripmarts.operators import demand, marts, revenue, staging
+from tripmarts.operators import demand, marts, revenue
 from tripmarts.operators.conform import nan_to_null
+from tripmarts.plans.build import MART_NEEDS
 from tripmarts.plans.refresh import Transform, merge_trips, refresh_dates, upsert
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import ROUTE
@@ -29,7 +30,7 @@ def stream_staged_trips(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     """Validate each batch and upsert it into the staged trips."""
 
     def apply_batch(raw: DataFrame, _: int) -> None:
-        merge_trips(warehouse, raw)
+        merge_trips(warehouse[STAGED], raw)
 
     return landing.start(warehouse, STAGED, apply_batch)
 
@@ -41,15 +42,15 @@ def _stream_summary(
     seen = warehouse[f"seen_for_{name}"]
 
     def apply_batch(raw: DataFrame, _: int) -> None:
-        upsert(seen, staging.valid_reports(raw, needs), staging.keep_survivors)
-        refresh_dates(warehouse[name], seen, lambda trips: summarize(staging.add_derived_columns(trips)))
+        merge_trips(seen, raw, needs)
+        refresh_dates(warehouse[name], seen, summarize)
 
     return landing.start(warehouse, name, apply_batch)
 
 
 def stream_hourly_demand(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep ``live_hourly_demand`` equal to the hourly mart of all rows so far, past hours included."""
-    return _stream_summary(landing, warehouse, "live_hourly_demand", marts.hourly_demand, ["tip_amount"])
+    return _stream_summary(landing, warehouse, "live_hourly_demand", marts.hourly_demand, MART_NEEDS["hourly_demand"])
 
 
 def stream_top_zones(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
