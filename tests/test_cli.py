@@ -44,6 +44,7 @@ def test_from_published_files_to_a_database(spark, tmp_path, warehouse, run):
     database = embedded_database(spark)
     run("export", root, database.url)
     assert values(database.query("SELECT * FROM top_routes"), "trip_count") == [4]
+    assert "2024-02-01" in run("load-database", landing, database.url)
 
     warehouse[STAGED].append(warehouse[STAGED].read())
     assert "false" in run("check", root, status=1)

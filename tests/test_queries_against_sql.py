@@ -1,4 +1,6 @@
-"""Every ready-made query returns what its SQL states."""
+"""Every ready-made query returns what its SQL states: on odd rows, on no rows and, for some, on more rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,29 +9,33 @@ from tripmarts.plans.build import MARTS
 from tripmarts.queries.catalog import all_queries, sql_of
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+CASES = [
+    *[(name, "odd_dir") for name, query in QUERIES.items() if sql_of(query)],
+    *[(name, "data_dir") for name in ("stg_taxi_trips", *MARTS, "demand_spikes", "route_fare_outliers")],
+    *[(name, "empty_dir") for name in QUERIES],
+]
 
 
 def check(spark, name: str, folder: str) -> None:
-    result = QUERIES[name](spark, folder)
-    if name == "stg_taxi_trips":
-        result = result.drop("loaded_at")
-    assert_matches_sql(result, sql_of(QUERIES[name]), folder)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+    result, sql = QUERIES[name](spark, folder), sql_of(QUERIES[name])
+    if sql is None:
+        assert result.collect() == []
+    else:
+        assert_matches_sql(result.drop("loaded_at") if name == "stg_taxi_trips" else result, sql, folder)
 
 
-@pytest.mark.parametrize("name", ["stg_taxi_trips", *MARTS, "demand_spikes", "route_fare_outliers"])
-def test_on_larger_tables(spark, data_dir, name):
-    check(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, started a few at a time in sessions of their own: one alone leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): pool.submit(check, spark.newSession(), name, request.getfixturevalue(folder))
+        for name, folder in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(outcomes, case):
+    outcomes[case].result()

@@ -33,3 +33,7 @@ def test_a_failing_job_is_raised_after_the_others_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+def test_new_sessions_keep_the_tests_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") == "America/New_York"

@@ -57,6 +57,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(ingest.folder_report(warehouse, args.landing))
 
 
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the deliveries of a folder to the raw table of a relational database."""
+    _show(ingest.load_database(deliveries.read_folder(spark, args.landing), Database(spark, args.jdbc_url)))
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the raw table's columns, five rows, size, missing values and ranges."""
     _show(ingest.verify_load(Warehouse(spark, args.warehouse)[RAW].read()).summary)
@@ -144,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("last", type=_month, help="YYYY-MM")
     load = command("load", _load, "landing", "warehouse")
     load.add_argument("--again", action="store_true", help="also append deliveries that were loaded before")
+    command("load-database", _load_database, "landing", "jdbc_url")
     command("verify", _verify, "warehouse")
     rebuild = command("build", _build, "warehouse")
     rebuild.add_argument("--resume", action="store_true", help="skip the tables that are already finished")
