@@ -83,7 +83,7 @@ def odd_rows() -> list[dict]:
     cancelled = trip("2024-01-10 11:00:00", zones=(None, 20))
     return [
         dict.fromkeys(trip(), None) | {"file_month": JANUARY},
-        *[trip(fare=fare) for fare in (0, 0.01, 999.99, 1000, NAN, None)],
+        *[trip(fare=fare) for fare in (0, 0.01, 0.1 + 0.2, 999.99, 1000, NAN, None)],
         *[trip(miles=miles) for miles in (0, 0.0005, 0.00001, 1.005, 99.99, 100, NAN)],
         *[trip(passenger_count=count) for count in (0, 0.5, 6, 7, NAN)],
         *[trip(minutes=minutes) for minutes in (0, -5, 1 / 60e6, 4000)],

@@ -100,7 +100,7 @@ def test_a_spike_must_lie_strictly_above_the_threshold(spark):
 
 def test_gaps_run_between_pickups_and_expect_what_other_weeks_had(spark):
     trips = staged(spark, several(3, "2024-01-01 00:30:00") + several(5, "2024-01-14 22:00:00"))
-    assert values(demand.feed_gaps(trips, date(2024, 1, 1), 2).orderBy("gap_start")) == [
+    assert values(demand.feed_gaps(trips, date(2024, 1, 1), 14).orderBy("gap_start")) == [
         (datetime(2024, 1, 1, 1), datetime(2024, 1, 14, 22), 333, 8),
         (datetime(2024, 1, 14, 23), datetime(2024, 1, 15), 1, 0),
     ]

@@ -8,9 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
+from tests.rows import deliver, several
 from tripmarts.operators import joins, marts
+from tripmarts.plans.build import build_staging
+from tripmarts.plans.warehouse import STAGED, Warehouse
 from tripmarts.queries.catalog import all_queries, sql_of
 from tripmarts.queries.inputs import TOTAL, TOTAL_AND_TIP, read_trips
+from tripmarts.sources.deliveries import read_folder
+from tripmarts.streaming.landing import Landing
+from tripmarts.streaming.tables import stream_staged_trips
 
 QUERIES = all_queries()
 
@@ -61,3 +67,18 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, o
     result = QUERIES[name](session, odd_dir)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, sql_of(QUERIES[name]), odd_dir)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_date_that_overfills_a_task_is_written_by_several(spark, tmp_path, streamed):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    landing, warehouse = tmp_path / "landing", Warehouse(session, str(tmp_path / "warehouse"))
+    deliver(landing, "busy.parquet", several(5000))
+    if streamed:
+        stream_staged_trips(Landing(str(landing)), warehouse).awaitTermination()
+    else:
+        build_staging(warehouse, read_folder(session, str(landing)))
+    assert len(warehouse[STAGED].version().periods) == 1
+    assert len(warehouse[STAGED].read().inputFiles()) >= 4

@@ -143,27 +143,22 @@ def demand_spikes(trips: DataFrame, first: date, weeks: int, threshold: float =
     )
 
 
-def feed_gaps(trips: DataFrame, first: date, weeks: int) -> DataFrame:
-    """Each run of clock hours without a single pickup, in whole weeks from ``first``.
+def feed_gaps(trips: DataFrame, first: date, days: int) -> DataFrame:
+    """Each run of clock hours without a single pickup, in the ``days`` days from ``first``.
 
     The hourly mart simply has no rows for them. ``expected_trips`` is what the same hours of the week
     had on average in the other weeks, which tells an outage from a quiet night.
     """
-    if weeks < 2:
-        raise ValueError("Gaps need at least one other week to compare with.")
-    counts = (
-        trips.where(within_dates("pickup_datetime", first, first + timedelta(weeks=weeks, days=-1)))
-        .groupBy(hours_since(first, "pickup_datetime").alias("hour"))
-        .count()
-    )
-    hours = trips.sparkSession.range(weeks * HOURS_PER_WEEK).toDF("hour").join(counts, "hour", "left")
-    in_other_weeks = or_zero(F.sum("count").over(Window.partitionBy(F.col("hour") % HOURS_PER_WEEK)))
+    counts = trips.groupBy(hours_since(first, "pickup_datetime").alias("hour")).count()
+    hours = trips.sparkSession.range(24 * days).toDF("hour").join(counts, "hour", "left")
+    every_week = Window.partitionBy(F.col("hour") % HOURS_PER_WEEK)
+    expected = F.try_divide(or_zero(F.sum("count").over(every_week)), F.count("*").over(every_week) - 1)
 
     def start_of(hour: Column) -> Column:
         return midnight_of(F.lit(first)) + F.make_dt_interval(hours=hour.cast("int"))
 
     return (
-        hours.withColumn("expected", in_other_weeks / (weeks - 1))
+        hours.withColumn("expected", expected)
         .withColumn("busy_hours_before", F.count("count").over(Window.orderBy("hour")))
         .where(F.col("count").isNull())
         .groupBy("busy_hours_before")

@@ -1,5 +1,6 @@
 """Assertions and audits: what is wrong with the raw rows, and what is still wrong after staging."""
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,21 +223,27 @@ SURCHARGE_AUDIT_SQL = f"""
     WHERE paid IS NOT NULL AND due IS NOT NULL GROUP BY ALL"""
 
 
-def feed_gaps(spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), weeks: int = 13) -> DataFrame:
-    """The stretches of a quarter without any pickup, and how many trips such hours usually have."""
-    return demand.feed_gaps(read_trips(spark, data_dir, KEY_ONLY), first, weeks)
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of the loaded months without any pickup, and how many trips such hours usually have."""
+    months = {day.replace(day=1) for day in profiling.dates_in(read_table(spark, data_dir), "file_month")}
+    first, last = min(months, default=date.today()), max(months, default=None)
+    days = (last - first).days + monthrange(last.year, last.month)[1] if last else 0
+    return demand.feed_gaps(read_trips(spark, data_dir, KEY_ONLY), first, days)
 
 
 FEED_GAPS_SQL = f"""
+    WITH calendar AS (
+        SELECT unnest(range(date_trunc('month', min(file_month))::TIMESTAMP,
+                            (last_day(max(file_month)) + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS moment
+        FROM raw_taxi_trips),
+    counted AS (
+        SELECT moment, count(trip_id) AS pickups,
+               sum(count(trip_id)) OVER every_week / (count(*) OVER every_week - 1) AS usual
+        FROM calendar LEFT JOIN {TRIPS_SQL} ON date_trunc('hour', pickup_datetime) = moment
+        GROUP BY moment WINDOW every_week AS (PARTITION BY dayofweek(moment), hour(moment)))
     SELECT min(moment) AS gap_start, max(moment) + INTERVAL 1 HOUR AS gap_end,
            count(*) AS empty_hours, sum(usual) AS expected_trips
-    FROM (SELECT *, moment - to_hours(row_number() OVER (ORDER BY moment)) AS stretch
-          FROM (SELECT moment, count(trip_id) AS pickups,
-                       sum(count(trip_id)) OVER (PARTITION BY dayofweek(moment), hour(moment)) / 12 AS usual
-                FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR) AS calendar(moment)
-                LEFT JOIN {TRIPS_SQL} ON date_trunc('hour', pickup_datetime) = moment
-                GROUP BY moment)
-          WHERE pickups = 0)
+    FROM (SELECT *, moment - to_hours(row_number() OVER (ORDER BY moment)) AS stretch FROM counted WHERE pickups = 0)
     GROUP BY stretch"""
 
 

@@ -37,7 +37,8 @@ def raw_rows(*tables: str) -> str:
 
 
 def _plain(number: str) -> str:
-    return f"rtrim(rtrim({number}::DECIMAL(28, 10)::VARCHAR, '0'), '.')"
+    text = f"if({number} < 1e-4, {number}::DECIMAL(28, 18)::VARCHAR, {number}::VARCHAR)"
+    return f"rtrim(rtrim({text}, '0'), '.')"
 
 
 TRIP_ID_SQL = f"""md5(array_to_string([coalesce(field, '{NULL_TEXT}') FOR field IN [
