@@ -138,6 +138,15 @@ def test_rows_survive_a_database_unchanged(spark):
     assert database.query("SELECT * FROM trips").count() == 1
 
 
+def test_a_new_database_table_is_made_in_the_schema_that_its_name_gives(spark):
+    database = embedded_database(spark)
+    assert not database.has_table("cabs.numbers")
+    for _ in range(2):
+        database.append(spark.range(2), "cabs.numbers")
+    assert sorted(values(database.query("SELECT * FROM cabs.numbers"))) == [0, 0, 1, 1]
+    assert not database.has_table("numbers")
+
+
 @pytest.mark.parametrize("bad_attempts, stored", [(1, [0, 1, 2]), (3, [7])])
 def test_rows_that_a_repeated_task_sent_twice_never_reach_the_table(spark, monkeypatch, bad_attempts, stored):
     database, send, copies = embedded_database(spark), Database.send, iter([2] * bad_attempts)

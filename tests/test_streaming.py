@@ -24,6 +24,7 @@ from tests.rows import (
 from tripmarts.operators import marts
 from tripmarts.operators.conform import conform
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
+from tripmarts.schema import RAW_SCHEMA, RAW_TRIP_KEY
 from tripmarts.streaming import closed_days, monitor, tables
 from tripmarts.streaming.landing import Landing, append_once
 
@@ -97,6 +98,28 @@ def test_a_correction_can_push_a_zone_off_the_board(warehouse, feed):
     assert values(board, "pickup_location_id") == list(range(2, 12))
 
 
+def test_a_batch_is_appended_to_what_was_seen_until_its_date_is_crowded(warehouse, feed, monkeypatch):
+    monkeypatch.setattr("tripmarts.sources.tables.CROWDED_FOLDERS", 3)
+    seen = warehouse["seen_for_top_zones"]
+    feed(tables.stream_top_zones, [trip(total=15)], [trip(total=12)])
+    assert sorted(values(seen.read(), "total_amount")) == [12, 15]
+    feed_and_die(feed, tables.stream_top_zones, [trip(total=13)], "seen_for_top_zones", version=4)
+    feed(tables.stream_top_zones)
+    assert values(seen.read(), "total_amount") == [12]
+    assert values(warehouse["top_zones"].read(), "daily_trips", "daily_revenue") == [(1, 12)]
+
+
+def test_a_stream_reads_only_the_columns_and_rows_it_needs(tmp_path, warehouse, capsys):
+    deliver(tmp_path / "landing", "first.parquet", FIRST)
+    job = tables.stream_top_zones(Landing(str(tmp_path / "landing")), warehouse)
+    job.awaitTermination()
+    job.explain()
+    scan = capsys.readouterr().out.partition("FileScan parquet [")[2]
+    scanned = {name for name in RAW_SCHEMA.names if f"{name}#" in scan.partition("]")[0]}
+    assert scanned == {*RAW_TRIP_KEY, "total_amount"}
+    assert "PushedFilters: [IsNotNull" in scan
+
+
 def test_a_pickup_lies_in_four_windows_also_across_midnight(warehouse, feed):
     night = trip("2024-01-08 00:15:00", passenger_count=2)
     feed(tables.stream_zone_demand, [night], [night, trip("2024-01-07 23:44:59")])

@@ -6,10 +6,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Killed, killed_before_publishing
-from tests.rows import FEBRUARY, MARCH, raw_frame, several, staged, trip, values
+from tests.rows import FEBRUARY, MARCH, odd_rows, raw_frame, several, staged, trip, values
+from tripmarts.operators import joins
 from tripmarts.operators.changes import merge_actions
-from tripmarts.plans import build, refresh, serve
+from tripmarts.plans import build, merge, refresh, serve
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
+from tripmarts.schema import STAGED_COLUMNS
+from tripmarts.sources import tables
 from tripmarts.sources.tables import MissingTableError
 
 QUIET_DAY = date(2024, 1, 3)
@@ -85,15 +88,47 @@ def test_a_killed_rebuild_keeps_old_tables_readable_and_resumes_with_the_unfinis
 def test_a_merge_updates_only_for_a_better_report_and_can_be_repeated(spark, warehouse):
     build.build_staging(warehouse, raw_frame(spark, HISTORY))
     before = warehouse[STAGED].read()
-    touched = refresh.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
+    touched = merge.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
     after = warehouse[STAGED].read()
     assert touched == {date(2023, 12, 30), date(2024, 1, 7), date(2024, 3, 1)}
     assert sorted(values(merge_actions(before, after), "action")) == ["inserted"] * 4 + ["kept"] * 6 + ["updated"]
 
-    refresh.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
+    merge.merge_trips(warehouse[STAGED], raw_frame(spark, NEXT_FILE))
     assert_same_rows(warehouse[STAGED].read(), after)
 
 
+def test_a_merge_rewrites_a_date_only_if_a_stored_trip_gives_way(spark, warehouse):
+    trips = warehouse[STAGED]
+    merge.merge_trips(trips, raw_frame(spark, HISTORY))
+    before = trips.version()
+    late, worse, better = trip("2024-01-03 12:00:00"), RESENT, trip(total=12)
+    merge.merge_trips(trips, raw_frame(spark, [late, worse, better]))
+
+    assert trips.changed_periods(before, trips.version()) == {QUIET_DAY, date(2024, 1, 7)}
+    assert trips.rewritten_periods(before, trips.version()) == {date(2024, 1, 7)}
+    assert sorted(values(merge.merged_since(trips, before), "action")) == ["inserted"] + ["kept"] * 6 + ["updated"]
+
+
+@pytest.mark.parametrize("needs, broadcast_rows", [(STAGED_COLUMNS, 0), (["total_amount"], 1000), ([], 1000)])
+def test_merging_odd_rows_equals_staging_them_together(spark, warehouse, monkeypatch, needs, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    history = [row | {"total_amount": 99.0} for row in odd_rows()[::2]] + odd_rows()[::3]
+    build.build_staging(warehouse, raw_frame(spark, history), needs)
+    merge.merge_trips(warehouse[STAGED], raw_frame(spark, odd_rows()))
+    merged = warehouse[STAGED].read().drop("loaded_at")
+    assert_same_rows(merged, staged(spark, history + odd_rows()).select(*merged.columns))
+
+
+def test_a_date_that_many_merges_have_added_to_is_united_again(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_FOLDERS", 2)
+    folders = []
+    for row in several(3):
+        merge.merge_trips(warehouse[STAGED], raw_frame(spark, [row]))
+        folders.append(len(warehouse[STAGED].version().folders))
+    assert folders == [1, 2, 1]
+    assert warehouse[STAGED].read().count() == 3
+
+
 def test_a_refresh_leaves_untouched_dates_alone_and_survives_being_killed(spark, built):
     quiet_files = built[STAGED].read([QUIET_DAY]).inputFiles()
     february_files = built["daily_trip_summary"].read([FEBRUARY]).inputFiles()

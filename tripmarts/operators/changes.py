@@ -26,20 +26,28 @@ def _agree_in(columns: Sequence[str]) -> Column:
     return all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in columns)
 
 
-def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The trips that a new edition of raw rows has 'added', 'removed' or 'changed', once staged.
+def _survivors_side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per trip key, from one shuffle: the survivors of two sets of reports, as structs ``old`` and ``new``.
 
-    A correction to a key column, such as the fare, shows as one removal and one addition. One
-    shuffle finds the survivors of both editions and brings them together.
+    A struct is null where its side lacks the trip. The lesser one comes first in the survivor order.
     """
-    editions = {"old": old, "new": new}
+    order = [name for name in SURVIVOR_ORDER if name in new.columns]
     # Structs compare field by field; the flag before each value puts nulls last.
-    values = F.struct(*[part for name in SURVIVOR_ORDER for part in (F.isnull(name), F.col(name))])
-    survivors = (
-        union_by_name(valid_reports(raw).select(*TRIP_KEY, values.alias(edition)) for edition, raw in editions.items())
+    values = F.struct(*[part for name in order for part in (F.isnull(name), F.col(name))])
+    sides = {"old": old, "new": new}
+    return (
+        union_by_name(reports.select(*TRIP_KEY, values.alias(side)) for side, reports in sides.items())
         .groupBy(*TRIP_KEY)
-        .agg(*[F.min(edition).alias(edition) for edition in editions])
+        .agg(*[F.min(side).alias(side) for side in sides])
     )
+
+
+def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The trips that a new edition of raw rows has 'added', 'removed' or 'changed', once staged.
+
+    A correction to a key column, such as the fare, shows as one removal and one addition.
+    """
+    survivors = _survivors_side_by_side(valid_reports(old), valid_reports(new))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return survivors.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         trip_id().alias("trip_id"),
@@ -49,11 +57,21 @@ def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         *[
             F.col(f"{edition}.{name}").alias(f"{edition}_{name}")
             for name in ("total_amount", "tip_amount", "payment_type")
-            for edition in editions
+            for edition in ("old", "new")
         ],
     )
 
 
+def winning_reports(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The surviving reports that bring a new trip or, marked by ``replaces``, come before the stored one."""
+    return (
+        _survivors_side_by_side(stored, reports)
+        .where(F.isnull("old") | (F.col("new") < F.col("old")))
+        .select(*TRIP_KEY, "new.*", F.isnotnull("old").alias("replaces"))
+        .select(*reports.columns, "replaces")
+    )
+
+
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The staged trips after a merge, each marked 'inserted', 'updated' or 'kept'."""
     action = (

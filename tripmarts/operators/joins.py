@@ -27,3 +27,13 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
         rows = checkpoint(rows)
         row_count = rows.count()
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Spare a later shuffle the rows that match none of ``keys``, if these are few enough to broadcast.
+
+    Otherwise all rows are returned, so the caller's result must not depend on those without a match.
+    """
+    if key_count > MAX_BROADCAST_ROWS:
+        return rows
+    return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi")

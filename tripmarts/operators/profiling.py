@@ -65,9 +65,14 @@ def load_summary(raw: DataFrame) -> DataFrame:
     return nan_to_null(raw).agg(F.count("*").alias("total_rows"), *named(_null_counts() | _ranges()))
 
 
+def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
+    """How many rows fall on each date of a column. The calendar bounds the result, however many there are."""
+    return dict(rows.groupBy(date_of(column).alias("day")).count().dropna().collect())
+
+
 def dates_in(rows: DataFrame, column: str) -> set[date]:
-    """The distinct dates in a column. The calendar bounds their number, however many rows there are."""
-    return {row[0] for row in rows.select(date_of(column).alias("day")).dropna().distinct().collect()}
+    """The distinct dates in a column."""
+    return set(rows_per_date(rows, column))
 
 
 def sample_rows(raw: DataFrame, count: int = 5) -> DataFrame:

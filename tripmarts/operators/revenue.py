@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tripmarts.functions.amounts import amount_sum, exact_sum
 from tripmarts.functions.clock import month_of, month_text
 from tripmarts.functions.columns import ColumnOrName, or_zero
+from tripmarts.functions.keys import trip_id
 from tripmarts.operators.conform import align_columns
-from tripmarts.operators.joins import null_safe_join
+from tripmarts.operators.joins import null_safe_join, prefilter
 from tripmarts.operators.marts import trip_date
 from tripmarts.operators.ordered import count_values, median, quantiles_of_counts
 from tripmarts.operators.staging import RULES, Rules, standardize
@@ -126,6 +127,16 @@ def match_reversals(rows: DataFrame) -> DataFrame:
     )
 
 
+def reversed_trips(rows: DataFrame) -> DataFrame:
+    """The trips among ``trips_and_reversals`` that a reversal cancels, each once."""
+    reversals = rows.where("reversed").select(*TRIP_KEY)
+    return (
+        match_reversals(prefilter(rows, reversals, reversals.count()))
+        .where(F.col("reversed") & F.col("total_amount").isNotNull())
+        .select(trip_id().alias("trip_id"), "pickup_datetime", "dropoff_datetime", *ROUTE, "fare_amount")
+    )
+
+
 def net_revenue(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Daily revenue before and after taking out reversed trips, from one scan and without a join."""
     is_reversed = F.col("reversed")

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import date_of
 from tripmarts.operators import marts, staging
-from tripmarts.operators.changes import merge_actions
 from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.operators.profiling import dates_in
 from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
+from tripmarts.plans.merge import merge_trips
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
-from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.session import run_together
-from tripmarts.sources.tables import Table, Version
+from tripmarts.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -32,48 +31,6 @@ _ACROSS_DATES: dict[str, tuple[str, Transform, Transform]] = {
 }
 
 
-def upsert(table: Table, rows: DataFrame, combine: Transform, **notes) -> set[date]:
-    """Combine ``rows`` with the stored rows of the dates they touch, and return these dates."""
-    dates = dates_in(rows, table.layout.date_column)
-    if table.exists():
-        rows = table.read(dates).select(*rows.columns).unionByName(rows)
-    table.replace_dates(combine(rows), dates, **notes)
-    return dates
-
-
-def merge_trips(trips: Table, raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, **notes) -> set[date]:
-    """Upsert raw rows into a table of staged trips and return the pickup dates that they touch.
-
-    The outcome equals staging all rows ever merged together: no row is too late, and a stored trip
-    gives way only to a report that comes strictly before it in the survivor order. The table keeps the
-    columns it has; a new one gets those that ``needs`` calls for.
-    """
-    columns = trips.read([]).columns if trips.exists() else staging.columns_for(needs)
-    reports = staging.stamp(staging.valid_reports(raw, columns)).withColumn("trip_id", F.lit(None).cast("string"))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return staging.add_derived_columns(staging.keep_survivors(rows)).select(*columns)
-
-    return upsert(trips, reports.select(*[name for name in reports.columns if name in columns]), combine, **notes)
-
-
-def merged_since(staged: Table, before: Version) -> DataFrame:
-    """All staged trips, each with the ``action`` of the merges since a version: inserted, updated or kept.
-
-    Trips are compared only on the dates that were stored before and have been rewritten.
-    """
-    now = staged.version()
-    changed = staged.changed_periods(before, now)
-    rewritten = changed & before.periods
-    return union_by_name(
-        [
-            merge_actions(staged.read(rewritten, before), staged.read(rewritten, now)),
-            staged.read(changed - rewritten, now).withColumn("action", F.lit("inserted")),
-            staged.read(now.periods - changed, now).withColumn("action", F.lit("kept")),
-        ]
-    )
-
-
 def refresh_staging(warehouse: Warehouse) -> None:
     """Apply to the staged trips whatever has happened to the raw table since they were built."""
     raw, staged = warehouse[RAW], warehouse[STAGED]

@@ -11,6 +11,7 @@ STAGED = "stg_taxi_trips"
 # Tables of trips get a folder per day. Summaries are small and get one per month.
 _BY_FILE = Layout("file_month")
 _TRIPS = Layout("pickup_datetime", "day", ("pickup_location_id", "pickup_datetime"))
+_REPORTS = Layout("pickup_datetime", "day")
 _BY_DATE_AND_ZONE = Layout("trip_date", "month", ("trip_date", "pickup_location_id"))
 _BY_DATE_AND_HOUR = Layout("trip_date", "month", ("trip_date", "hour_of_day"))
 
@@ -41,12 +42,12 @@ LAYOUTS = {
     "reversed_trips": Layout("pickup_datetime", "month", ("pickup_datetime",)),
     "closed_days": Layout(),
     "late_rows": _BY_FILE,
-    # What each streaming job remembers of the trips it has seen.
-    "seen_for_live_hourly_demand": _TRIPS,
-    "seen_for_top_zones": _TRIPS,
-    "seen_for_quarter_hour_demand": _TRIPS,
-    "seen_for_reversed_trips": _TRIPS,
-    "seen_for_closed_days": _TRIPS,
+    # What each streaming job remembers of the rows it has seen.
+    "seen_for_live_hourly_demand": _REPORTS,
+    "seen_for_top_zones": _REPORTS,
+    "seen_for_quarter_hour_demand": _REPORTS,
+    "seen_for_reversed_trips": _REPORTS,
+    "seen_for_closed_days": _REPORTS,
 }
 
 

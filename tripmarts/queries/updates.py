@@ -7,7 +7,7 @@ from tripmarts.functions.amounts import amount_sum
 from tripmarts.operators import changes, marts, staging
 from tripmarts.operators.conform import conform
 from tripmarts.operators.profiling import dates_in
-from tripmarts.plans import build, refresh
+from tripmarts.plans import build, merge, refresh
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.queries.inputs import (
     HISTORY,
@@ -56,8 +56,8 @@ def merge_new_month(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     build.build_staging(warehouse, source=read_table(spark, data_dir))
     before = warehouse[STAGED].version()
-    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
-    return refresh.merged_since(warehouse[STAGED], before).drop("loaded_at")
+    merge.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
+    return merge.merged_since(warehouse[STAGED], before).drop("loaded_at")
 
 
 MERGE_NEW_MONTH_SQL = f"""
@@ -69,7 +69,7 @@ MERGE_NEW_MONTH_SQL = f"""
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily mart after redoing only the dates that the next file touches, which are marked."""
     warehouse = _warehouse_of_history(spark, data_dir, "daily_trip_summary")
-    touched = refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
+    touched = merge.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
     refresh.refresh_marts(warehouse, ["daily_trip_summary"])
     mart = warehouse["daily_trip_summary"]
     return mart.read().withColumn("refreshed", mart.layout.falls_on(touched))
@@ -85,7 +85,7 @@ def refresh_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored route mart with the next file; return the routes that entered, left or stayed."""
     warehouse = _warehouse_of_history(spark, data_dir, "top_routes")
     before = warehouse["route_days"].read()
-    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
+    merge.merge_trips(warehouse[STAGED], read_table(spark, data_dir, NEW_MONTH))
     refresh.refresh_marts(warehouse, ["top_routes"])
     return changes.route_movements(before, warehouse["route_days"].read())
 
@@ -111,7 +111,7 @@ def backfill_location_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add an earlier file and repair the stored ranking mart; return it with each row's state."""
     warehouse = _warehouse_of_history(spark, data_dir, "location_rankings")
     before = warehouse["location_rankings"].read()
-    refresh.merge_trips(warehouse[STAGED], read_table(spark, data_dir, OLD_MONTH))
+    merge.merge_trips(warehouse[STAGED], read_table(spark, data_dir, OLD_MONTH))
     refresh.refresh_marts(warehouse, ["location_rankings"])
     return changes.ranking_changes(before, warehouse["location_rankings"].read())
 

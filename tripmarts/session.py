@@ -87,9 +87,8 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
     return spark.tvf.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>"))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
-    """Submit independent jobs at once, wait for all of them and raise the first failure."""
+def run_together[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Submit independent jobs at once and wait for all; return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    for job in running:
-        job.result()
+    return [job.result() for job in running]

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripmarts.operators.conform import conform, union_by_name
+from tripmarts.session import run_together
 from tripmarts.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
@@ -108,7 +110,7 @@ def audit_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> D
 
 
 def fetch_months(spark: SparkSession, origin: str, landing: str, months: Iterable[date]) -> DataFrame:
-    """Copy the requested months from ``origin`` to ``landing`` and report on each of them.
+    """Copy the requested months from ``origin`` to ``landing``, side by side, and report on each of them.
 
     A month that is not published is reported as missing, and the others are still fetched.
     """
@@ -117,20 +119,19 @@ def fetch_months(spark: SparkSession, origin: str, landing: str, months: Iterabl
         raise ValueError("No month was requested.")
     landing_folder = SharedPath(spark, landing)
     landing_folder.make_folder()
-    reports = []
-    for month in months:
+
+    def fetch(month: date) -> DataFrame:
         delivery = find_month(SharedPath(spark, origin), month)
         name = LANDING_NAME.format(month) if delivery else None
         landed = _land(delivery, landing_folder, name) if delivery else spark.range(0)
-        reports.append(
-            landed.agg(
-                F.lit(month).alias("file_month"),
-                F.lit("fetched" if delivery else "missing").alias("status"),
-                F.lit(name).cast("string").alias("file_name"),
-                F.count("*").alias("row_count"),
-            )
+        return landed.agg(
+            F.lit(month).alias("file_month"),
+            F.lit("fetched" if delivery else "missing").alias("status"),
+            F.lit(name).cast("string").alias("file_name"),
+            F.count("*").alias("row_count"),
         )
-    return union_by_name(reports)
+
+    return union_by_name(run_together(spark, [partial(fetch, month) for month in months]))
 
 
 def _land(delivery: SharedPath, landing: SharedPath, name: str) -> DataFrame:

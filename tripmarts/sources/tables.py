@@ -12,6 +12,7 @@ A job that dies before its note is written leaves the table as it was. Nothing i
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -27,6 +28,9 @@ from tripmarts.sources.files import SharedPath
 
 _PERIOD = "folder_date"
 
+# Each append adds a folder to the periods that it touches. From this many on, they are worth uniting.
+CROWDED_FOLDERS = 16
+
 
 class MissingTableError(LookupError):
     """A table was read before anything was stored in it."""
@@ -44,13 +48,13 @@ class Layout:
     sort_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder. Without ``sort_by`` they are not shuffled."""
+        """Write ``rows`` to a new folder. They are shuffled only to sort them or to gather them by day."""
         if not self.date_column:
             (rows.orderBy(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             return
         period = date_of if self.folder_per == "day" else month_of
         rows = rows.withColumn(_PERIOD, period(self.date_column))
-        if self.sort_by:
+        if self.sort_by or self.folder_per == "day":
             # Rebalancing spreads a busy period over many tasks and gives a quiet one a single file.
             rows = rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *self.sort_by)
         rows.write.partitionBy(_PERIOD).parquet(path)
@@ -79,6 +83,12 @@ class Version:
         """The days or months that have rows."""
         return set(map(_period_of, self.folders)) - {None}
 
+    @property
+    def crowded_periods(self) -> set[date]:
+        """The days or months that many appends have scattered over small files."""
+        folders = Counter(map(_period_of, self.folders))
+        return {period for period, count in folders.items() if period and count >= CROWDED_FOLDERS}
+
     def folders_of(self, periods: Collection[date]) -> set[str]:
         return {folder for folder in self.folders if _period_of(folder) in periods}
 
@@ -130,6 +140,10 @@ class Table:
         """The days or months whose rows were added, replaced or removed between two versions."""
         return {_period_of(folder) for folder in since.folders ^ until.folders} - {None}
 
+    def rewritten_periods(self, since: Version, until: Version) -> set[date]:
+        """Those of the ``changed_periods`` to which more has happened than appending."""
+        return {_period_of(folder) for folder in since.folders - until.folders} - {None}
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self.version(), notes, keep=None)
@@ -140,7 +154,7 @@ class Table:
         self._write(rows, current, notes, keep=current.folders)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: Any) -> None:
-        """Make ``rows``, which lie on ``dates``, all that the table holds for these dates.
+        """Take out what the table holds for ``dates`` and add ``rows``, of any dates, in one step.
 
         Folders that hold none of the dates are neither read nor rewritten.
         """

@@ -14,10 +14,9 @@ from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.clock import date_of
 from tripmarts.operators.conform import nan_to_null
 from tripmarts.operators.marts import trip_date
-from tripmarts.operators.staging import valid_rows
-from tripmarts.plans.refresh import merge_trips
+from tripmarts.operators.staging import keep_survivors, standardize, valid_rows
 from tripmarts.plans.warehouse import Warehouse
-from tripmarts.streaming.landing import Landing, append_once
+from tripmarts.streaming.landing import Landing, append_once, remember
 
 GRACE_DAYS = 2
 
@@ -36,7 +35,8 @@ def stream_closed_days(landing: Landing, warehouse: Warehouse, grace_days: int =
         is_late = day < F.greatest(F.date_sub("file_month", grace_days), first_open)
         # Late rows go first: once this batch has closed days, a repeat of it would take more rows for late.
         append_once(warehouse["late_rows"], nan_to_null(valid.where(is_late)), batch)
-        merge_trips(warehouse["seen_for_closed_days"], valid.where(~is_late), ["total_amount"])
+        on_time = standardize(valid.where(~is_late), ["total_amount"])
+        remember(warehouse["seen_for_closed_days"], on_time, batch, keep_survivors)
         newest_file = raw.agg(F.max("file_month")).first()[0]
         close_days(warehouse, newest_file - timedelta(days=grace_days) if newest_file else date.min)
 
@@ -50,7 +50,7 @@ def close_days(warehouse: Warehouse, before: date = date.max) -> None:
     if before > first_open or not closed.exists():
         closing = [day for day in seen.version().periods if first_open <= day < before]
         totals = (
-            seen.read(closing)
+            keep_survivors(seen.read(closing))
             .groupBy(trip_date())
             .agg(F.count("*").alias("trip_count"), amount_sum("total_amount").alias("total_revenue"))
         )

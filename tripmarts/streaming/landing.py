@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripmarts.operators.conform import align_columns
+from tripmarts.plans.refresh import Transform
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.schema import RAW_SCHEMA
 from tripmarts.sources.deliveries import month_in_path
@@ -41,18 +42,20 @@ class Landing:
         warehouse: Warehouse,
         name: str,
         apply_batch: Callable[[DataFrame, int], None],
-        aggregate: Callable[[DataFrame], DataFrame] | None = None,
+        prepare: Transform = lambda rows: rows,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Pass each batch of raw rows, or the whole running ``aggregate`` of them, to ``apply_batch``.
+        """Pass each batch of the stream that ``prepare`` makes of the raw rows to ``apply_batch``.
 
-        Progress is kept in the warehouse under ``name``. A batch that was under way when the job
-        stopped is passed again, so ``apply_batch`` must be safe to repeat.
+        Filters and projections reach the Parquet scan only from ``prepare``. Progress is kept in the
+        warehouse under ``name``. A batch that was under way when the job stopped is passed again, so
+        ``apply_batch`` must be safe to repeat.
         """
-        rows = self.rows(warehouse.spark)
-        writer = aggregate(rows).writeStream.outputMode("complete") if aggregate else rows.writeStream
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
-            writer.foreachBatch(apply_batch)
+            prepare(self.rows(warehouse.spark))
+            .writeStream.outputMode(output_mode)
+            .foreachBatch(apply_batch)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .start()
@@ -63,3 +66,13 @@ def append_once(table: Table, rows: DataFrame, batch: int) -> None:
     """Append a batch's rows unless the table already has them. The batch number is stored with them."""
     if batch > table.version().notes.get("last_batch", -1):
         table.append(rows, last_batch=batch)
+
+
+def remember(seen: Table, rows: DataFrame, batch: int, deduplicate: Transform) -> None:
+    """Append a batch to what a job has seen, repeats included; readers ``deduplicate`` the dates they need.
+
+    Earlier rows are written again only once their date has been scattered over many batches.
+    """
+    append_once(seen, rows, batch)
+    if crowded := seen.version().crowded_periods:
+        seen.replace_dates(deduplicate(seen.read(crowded)).select(*rows.columns), crowded)

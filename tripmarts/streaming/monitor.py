@@ -37,6 +37,8 @@ def stream_quality_monitor(landing: Landing, warehouse: Warehouse) -> StreamingQ
     usual = settings.get(_PARTITIONS)
     settings.set(_PARTITIONS, min(int(usual), _STATE_STORES))
     try:
-        return landing.start(warehouse, "vendor_quality", lambda counts, _: table.replace(counts), vendor_quality)
+        return landing.start(
+            warehouse, "vendor_quality", lambda counts, _: table.replace(counts), vendor_quality, "complete"
+        )
     finally:
         settings.set(_PARTITIONS, usual)

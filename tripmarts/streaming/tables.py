@@ -2,23 +2,22 @@
 
 A trip or its corrected twin may come months late, and wrong clocks date some rows years ahead, so no
 watermark can bound the work. What a job has seen is therefore kept in a table with a folder per
-pickup date, not in Spark's state store, and a batch reads and rewrites only the dates it touches.
+pickup date, not in Spark's state store. A batch appends to it and reads only the dates it touches.
 """
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmarts.functions.keys import trip_id
-from tripmarts.operators import demand, marts, revenue
+from tripmarts.operators import demand, marts, revenue, staging
 from tripmarts.operators.conform import nan_to_null
-from tripmarts.plans.build import MART_NEEDS
-from tripmarts.plans.refresh import Transform, merge_trips, refresh_dates, upsert
+from tripmarts.plans.build import MART_NEEDS, built_from
+from tripmarts.plans.merge import merge_trips
+from tripmarts.plans.refresh import Transform, refresh_dates
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
-from tripmarts.schema import ROUTE
-from tripmarts.streaming.landing import Landing, append_once
+from tripmarts.streaming.landing import Landing, append_once, remember
 
 
 def stream_raw_load(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
@@ -41,11 +40,14 @@ def _stream_summary(
     """Deduplicate across batches, remembering only the columns needed, and redo the touched dates."""
     seen = warehouse[f"seen_for_{name}"]
 
-    def apply_batch(raw: DataFrame, _: int) -> None:
-        merge_trips(seen, raw, needs)
-        refresh_dates(warehouse[name], seen, summarize)
+    def summarize_reports(reports: DataFrame) -> DataFrame:
+        return summarize(staging.add_derived_columns(staging.keep_survivors(reports)))
+
+    def apply_batch(reports: DataFrame, batch: int) -> None:
+        remember(seen, reports, batch, staging.keep_survivors)
+        refresh_dates(warehouse[name], seen, summarize_reports)
 
-    return landing.start(warehouse, name, apply_batch)
+    return landing.start(warehouse, name, apply_batch, partial(staging.valid_reports, needs=needs))
 
 
 def stream_hourly_demand(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
@@ -72,15 +74,13 @@ def stream_reversal_matches(landing: Landing, warehouse: Warehouse) -> Streaming
     """Append a trip to ``reversed_trips``, once, as soon as both it and a reversal of it have come."""
     seen, matched = warehouse["seen_for_reversed_trips"], warehouse["reversed_trips"]
 
-    def apply_batch(raw: DataFrame, _: int) -> None:
-        dates = upsert(seen, revenue.trips_and_reversals(raw), revenue.match_reversals)
-        matches = (
-            seen.read(dates)
-            .where(F.col("reversed") & F.col("total_amount").isNotNull())
-            .select(trip_id().alias("trip_id"), "pickup_datetime", "dropoff_datetime", *ROUTE, "fare_amount")
-        )
+    def apply_batch(rows: DataFrame, batch: int) -> None:
+        remember(seen, rows, batch, revenue.match_reversals)
+        now = seen.version()
+        dates = seen.changed_periods(seen.version(built_from(matched) or 0), now)
+        matches = revenue.reversed_trips(seen.read(dates, now))
         if matched.exists():
             matches = matches.join(matched.read(dates), "trip_id", "left_anti")
-        matched.append(matches)
+        matched.append(matches, built_from=now.number)
 
-    return landing.start(warehouse, "reversed_trips", apply_batch)
+    return landing.start(warehouse, "reversed_trips", apply_batch, revenue.trips_and_reversals)
