@@ -139,3 +139,28 @@ def test_reconciliation_tells_stale_from_missing_dates(spark):
     stored.append(marts.payment_analysis(staged(spark, old)))
     report = changes.reconcile_marts(staged(spark, old + new), *stored).orderBy("trip_date")
     assert values(report, "status") == ["ok", "stale", "missing"]
+
+
+def test_clock_changes_shorten_lengthen_or_void_a_duration(spark):
+    rows = [
+        trip("2024-03-10 01:00:00", minutes=59),
+        trip("2024-03-10 01:50:00", minutes=80),
+        trip("2024-03-10 02:30:00", minutes=10),
+        trip("2024-11-03 00:50:00", minutes=75),
+    ]
+    found = trip_audits.clock_change_trips(staged(spark, rows)).orderBy("pickup_datetime")
+    assert values(found, "elapsed_minutes") == [20, None, 135]
+    assert values(found, "fault") == ["spans_change", "skipped_time", "spans_change"]
+    assert trip_audits.clock_change_trips(staged(spark, rows), "UTC").isEmpty()
+
+
+def test_the_forwarding_flag_is_read_in_any_spelling(spark):
+    # The last flag is garbled device output, made up for the test.
+    rows = [trip(store_and_fwd_flag=flag) for flag in ("N", "ｎ", " y\t", "", None, "Y#0x1F")]
+    late_and_invalid = trip("2023-12-31 23:59:59", fare=0, store_and_fwd_flag="Y")
+    assert sorted(values(raw_audits.held_back_rows(raw_frame(spark, [*rows, late_and_invalid])))) == [
+        (1, "garbled", 1, 0, 0, 0),
+        (1, "held", 2, 1, 1, 1),
+        (1, "missing", 2, 0, 0, 0),
+        (1, "sent", 2, 1, 0, 0),
+    ]

@@ -46,7 +46,10 @@ def test_from_published_files_to_a_database(spark, tmp_path, warehouse, run):
     assert values(database.query("SELECT * FROM top_routes"), "trip_count") == [4]
     assert "2024-02-01" in run("load-database", landing, database.url)
 
+    assert "2024-01" not in run("report", root, "monthly_weighted_kpis", "--months", "2024-02", "2024-02")
+    run("reconcile", root)
     warehouse[STAGED].append(warehouse[STAGED].read())
+    assert "stale" in run("reconcile", root, status=1)
     assert "false" in run("check", root, status=1)
 
 

@@ -83,3 +83,9 @@ def test_labels_of_codes(spark):
 def test_trend_labels(spark):
     trends = column(spark, [0.001, -0.001, 0.0, None]).select(labels.revenue_trend("x"))
     assert values(trends) == ["Growth", "Decline", "Stable", "Stable"]
+
+
+def test_a_sum_beyond_the_exact_range_is_not_taken_for_zero(spark):
+    frame = spark.sql("VALUES (1, double('inf')), (1, 2.5), (2, 1e30), (3, NULL) AS amounts(day, x)")
+    sums = frame.groupBy("day").agg(amounts.amount_sum("x").alias("sum")).orderBy("day")
+    assert values(sums, "sum") == [float("inf"), 1e30, 0]

@@ -3,18 +3,20 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql
-from tests.rows import deliver, several
+from tests.rows import deliver, raw_frame, several
 from tripmarts.operators import joins, marts
 from tripmarts.plans.build import build_staging
 from tripmarts.plans.warehouse import STAGED, Warehouse
 from tripmarts.queries.catalog import all_queries, sql_of
 from tripmarts.queries.inputs import TOTAL, TOTAL_AND_TIP, read_trips
 from tripmarts.sources.deliveries import read_folder
+from tripmarts.sources.tables import Layout
 from tripmarts.streaming.landing import Landing
 from tripmarts.streaming.tables import stream_staged_trips
 
@@ -35,6 +37,13 @@ def test_staging_pushes_its_rules_down_and_drops_repeats_before_its_only_shuffle
     assert "LessThan(fare_amount,1000.0)" in plan and "GreaterThan(total_amount,0.0)" in plan
 
 
+def test_stored_trips_get_their_ids_only_after_the_last_shuffle(spark, warehouse):
+    with patch.object(Layout, "write", autospec=True, side_effect=Layout.write) as write:
+        build_staging(warehouse, raw_frame(spark, several(2)))
+    after_shuffles, _, before = plan_of(write.call_args.args[1], "simple").partition("Exchange")
+    assert "md5" in after_shuffles and "md5" not in before
+
+
 def test_revenue_figures_read_eight_columns(spark, odd_dir):
     plan = plan_of(marts.location_rankings(read_trips(spark, odd_dir, TOTAL)))
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

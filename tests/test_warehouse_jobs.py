@@ -6,13 +6,14 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Killed, killed_before_publishing
-from tests.rows import FEBRUARY, MARCH, odd_rows, raw_frame, several, staged, trip, values
+from tests.rows import FEBRUARY, MARCH, deliver, odd_rows, raw_frame, several, staged, trip, values
 from tripmarts.operators import joins
 from tripmarts.operators.changes import merge_actions
-from tripmarts.plans import build, merge, refresh, serve
+from tripmarts.plans import build, ingest, merge, refresh, serve
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.sources import tables
+from tripmarts.sources.files import SharedPath
 from tripmarts.sources.tables import MissingTableError
 
 QUIET_DAY = date(2024, 1, 3)
@@ -158,6 +159,20 @@ def test_a_reissue_withdraws_dates_and_falls_back_on_twins_in_other_files(spark,
     assert min(values(built["daily_trip_summary"].read(), "trip_date")) == QUIET_DAY
 
 
+def test_a_delivery_that_changed_after_its_load_is_reported_until_it_is_reissued(spark, tmp_path, warehouse, caplog):
+    folder, name = tmp_path / "landing", "trips_2024_01.parquet"
+    deliver(folder, name, several(3))
+    ingest.load_new_deliveries(warehouse, str(folder))
+    deliver(folder, name, [trip(total=12)])
+    assert ingest.load_new_deliveries(warehouse, str(folder)) == []
+    assert caplog.text.count("has changed") == 1
+
+    refresh.reissue_delivery(warehouse, SharedPath(spark, str(folder / name)))
+    assert ingest.load_new_deliveries(warehouse, str(folder)) == []
+    assert caplog.text.count("has changed") == 1
+    assert values(warehouse[STAGED].read(), "total_amount") == [12]
+
+
 def test_an_edition_must_say_which_month_it_replaces(spark, warehouse):
     with pytest.raises(ValueError, match="file_month"):
         refresh.replace_reissued_months(warehouse, raw_frame(spark, [trip(file_month=None)]))

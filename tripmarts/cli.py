@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmarts.plans import build, end_to_end, ingest, refresh, serve
+from tripmarts.plans import build, end_to_end, ingest, refresh, reports, serve
 from tripmarts.plans.warehouse import RAW, Warehouse
 from tripmarts.queries.catalog import all_queries
-from tripmarts.session import build_session
+from tripmarts.session import build_session, checkpoint
 from tripmarts.sources import deliveries
 from tripmarts.sources.database import Database
 from tripmarts.sources.files import SharedPath
@@ -42,6 +42,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a range of months from where they are published to the landing folder."""
     _show(deliveries.fetch_months(spark, args.origin, args.landing, deliveries.month_range(args.first, args.last)))
@@ -84,8 +91,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put the corrected edition of a monthly file in place of its raw rows, and refresh."""
-    edition = deliveries.read_delivery(SharedPath(spark, args.delivery))
-    refresh.replace_reissued_months(Warehouse(spark, args.warehouse), edition)
+    refresh.reissue_delivery(Warehouse(spark, args.warehouse), SharedPath(spark, args.delivery))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -95,6 +101,20 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show the dates on which the marts disagree with the staged trips. Exits with status 1 if there are any."""
+    faults = checkpoint(reports.reconcile(Warehouse(spark, args.warehouse)).where("status != 'ok'"))
+    _show(faults.orderBy("trip_date"))
+    return 0 if faults.isEmpty() else 1
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run an audit, analysis or model on the stored raw rows or trips."""
+    months = deliveries.month_range(*args.months) if args.months else None
+    zones = spark.read.parquet(args.zones) if args.zones else None
+    _deliver(reports.run_report(Warehouse(spark, args.warehouse), args.name, months, zones), args.output)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the data of each chart and preview of the dashboard."""
     for name, rows in vars(serve.read_dashboard(Warehouse(spark, args.warehouse))).items():
@@ -126,11 +146,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "warehouse")
     command("reissue", _reissue, "delivery", "warehouse")
     command("check", _check, "warehouse")
+    command("reconcile", _reconcile, "warehouse")
+    report = command("report", _report, "warehouse")
+    report.add_argument("name", choices=reports.REPORTS, metavar="name", help="one of: %(choices)s")
+    report.add_argument("--months", nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month to read")
+    report.add_argument("--zones", help="the zone lookup, as Parquet")
     command("dashboard", _dashboard, "warehouse")
     command("run", _run, "landing", "warehouse")
     command("sql", _sql, "warehouse", "statement")
@@ -166,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+    for added in (report, query):
+        added.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
     return parser
 
 

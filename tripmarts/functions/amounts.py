@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import ColumnOrName, as_column, or_zero
+from tripmarts.functions.columns import ColumnOrName, as_column
 
 AMOUNT = "decimal(24,6)"
 
@@ -37,8 +37,8 @@ def exact_mean(value: ColumnOrName) -> Column:
 
 
 def amount_sum(value: ColumnOrName) -> Column:
-    """Aggregate: ``exact_sum`` as a double, 0 without values."""
-    return or_zero(exact_sum(value).cast("double"))
+    """Aggregate: ``exact_sum`` as a double, 0 without values. A sum too large for it is that of the doubles."""
+    return F.coalesce(exact_sum(value).cast("double"), F.sum(F.rint(value)), F.lit(0.0))
 
 
 def two_places(value: ColumnOrName) -> Column:

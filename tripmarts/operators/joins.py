@@ -32,8 +32,10 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Spare a later shuffle the rows that match none of ``keys``, if these are few enough to broadcast.
 
-    Otherwise all rows are returned, so the caller's result must not depend on those without a match.
+    Only hashes are compared, and with too many keys all rows stay. So the caller's result must not
+    depend on rows without a match.
     """
     if key_count > MAX_BROADCAST_ROWS:
         return rows
-    return null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("wanted"))), key_hash == F.col("wanted"), "left_semi")

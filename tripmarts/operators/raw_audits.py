@@ -133,3 +133,29 @@ def late_rows_by_month(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
         )
         .withColumn("pct_of_file", percent("raw_rows", rows_in_file))
     )
+
+
+def held_back_rows(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Per vendor: whether the rows that a meter 'held' back are more often late or invalid than those it 'sent'.
+
+    The flag is read whatever its case, padding or character width; ``respelled_rows`` needed that. An empty
+    flag is 'missing' and any other text 'garbled'. A row is late if it was picked up before its file's month.
+    """
+    flag = F.col("store_and_fwd_flag")
+    letters = F.translate(flag, "ynＹＮｙｎ \t\r\n\u3000", "YNYNYN")
+    forwarding = (
+        F.when(letters == "Y", "held")
+        .when(letters == "N", "sent")
+        .when(letters != "", "garbled")
+        .otherwise("missing")
+    )
+    return (
+        conform(raw)
+        .groupBy("vendorid", forwarding.alias("forwarding"))
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(letters.isin("Y", "N") & (flag != letters)).alias("respelled_rows"),
+            F.count_if(month_of("tpep_pickup_datetime") < month_of("file_month")).alias("late_rows"),
+            F.count_if(~holds(rules.accept())).alias("invalid_rows"),
+        )
+    )

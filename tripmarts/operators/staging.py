@@ -79,12 +79,12 @@ def valid_reports(raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, rules
 
 
 def keep_survivors(reports: DataFrame) -> DataFrame:
-    """One row per trip key: the first in the survivor order and, of equals, the one loaded first.
+    """One row per trip key: the first in the survivor order.
 
     Each task drops its own losers before the shuffle, so a trip that was reported a billion times
     costs one shuffled row per task. Where no more than the total is at stake, nothing is even sorted.
     """
-    order = [name for name in (*SURVIVOR_ORDER, "loaded_at") if name in reports.columns]
+    order = [name for name in SURVIVOR_ORDER if name in reports.columns]
     if not order:
         return reports.distinct()
     if order == ["total_amount"]:
@@ -104,12 +104,9 @@ def stamp(reports: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
 
 
 def add_derived_columns(survivors: DataFrame) -> DataFrame:
-    """Add the id, the duration and, given a tip, its percentage; put the columns in staged order.
-
-    The id is by far the dearest of them, so one that a row already has is kept.
-    """
+    """Add the id, the duration and, given a tip, its percentage; put the columns in staged order."""
     derived = {
-        "trip_id": F.coalesce("trip_id", trip_id()) if "trip_id" in survivors.columns else trip_id(),
+        "trip_id": trip_id(),
         "trip_duration_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
     }
     if "tip_amount" in survivors.columns:
@@ -118,6 +115,11 @@ def add_derived_columns(survivors: DataFrame) -> DataFrame:
     return trips.select(*[name for name in STAGED_COLUMNS if name in trips.columns])
 
 
+def as_stored(survivors: DataFrame, needs: Collection[str] = STAGED_COLUMNS) -> DataFrame:
+    """Survivors as a table of staged trips holds them: stamped now, with just ``columns_for(needs)``."""
+    return add_derived_columns(stamp(survivors)).select(*columns_for(needs))
+
+
 def stage_trips(
     raw: DataFrame,
     needs: Collection[str] = STAGED_COLUMNS,

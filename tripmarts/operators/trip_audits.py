@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.amounts import amount_sum, millionths
-from tripmarts.functions.clock import date_of, minute_number
-from tripmarts.functions.columns import holds, or_zero, percent
+from tripmarts.functions.clock import date_of, minute_number, minutes_between
+from tripmarts.functions.columns import all_of, holds, or_zero, percent
 from tripmarts.functions.keys import trip_id
 from tripmarts.operators.joins import broadcast_if_small, null_safe_join
 from tripmarts.operators.marts import inter_zone_trips
 from tripmarts.operators.ordered import count_values, nearest_rank, quantiles_of_counts
-from tripmarts.schema import CHARGES, ROUTE, TRIP_KEY
+from tripmarts.schema import CHARGES, CITY_TIME_ZONE, ROUTE, TRIP_KEY
 from tripmarts.session import checkpoint
 
 # What two reports must have in common to be taken for the same trip at slightly different times.
@@ -83,6 +83,26 @@ def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return used.join(zones, used.location_id == zones.locationid, "left_anti")
 
 
+def clock_change_trips(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """Trips whose wall-clock duration cannot be trusted because the city's clocks changed.
+
+    A trip that 'spans_change' gets its true ``elapsed_minutes``; a time in the repeated hour is taken as
+    its first occurrence. A 'skipped_time' comes from a meter that missed the change, and leaves them unknown.
+    """
+    city, utc = F.lit(time_zone), F.lit("UTC")
+    times = ("pickup_datetime", "dropoff_datetime")
+    in_utc = {name: F.convert_timezone(city, utc, name) for name in times}
+    exist = all_of(F.convert_timezone(utc, city, time) == F.col(name) for name, time in in_utc.items())
+    elapsed = F.when(exist, minutes_between(*in_utc.values()))
+    return trips.where(~elapsed.eqNullSafe(F.col("trip_duration_minutes"))).select(
+        "trip_id",
+        *times,
+        "trip_duration_minutes",
+        elapsed.alias("elapsed_minutes"),
+        F.when(exist, "spans_change").otherwise("skipped_time").alias("fault"),
+    )
+
+
 def near_duplicates(reports: DataFrame) -> DataFrame:
     """Trips that were probably reported again with shifted times, each with its group's first trip.
 

@@ -31,9 +31,13 @@ def files_to_dashboard(folder: str, warehouse: Warehouse) -> DataFrame:
     Run again, it loads and stages only the deliveries that are new.
     """
     load_new_deliveries(warehouse, folder, at_once=_DELIVERIES_AT_ONCE)
-    warehouse["load_summary"].replace(verify_load(warehouse[RAW].read()).summary)
-
-    refresh_staging(warehouse)
+    run_together(
+        warehouse.spark,
+        [
+            lambda: warehouse["load_summary"].replace(verify_load(warehouse[RAW].read()).summary),
+            lambda: refresh_staging(warehouse),
+        ],
+    )
     build_marts(warehouse)
 
     dashboard = read_dashboard(warehouse)

@@ -50,8 +50,7 @@ def merge_trips(trips: Table, raw: DataFrame, **notes: Any) -> set[date]:
     losers = broadcast_if_small(winners.where("replaces").select(*TRIP_KEY), replaced.trips)
     kept = null_safe_join(trips.read(rewritten), losers, TRIP_KEY, "left_anti")
     survivors = staging.keep_survivors(reports.where(~is_late)).unionByName(winners.drop("replaces"))
-    added = staging.add_derived_columns(staging.stamp(survivors)).select(*columns)
-    trips.replace_dates(kept.unionByName(added), rewritten, **notes)
+    trips.replace_dates(kept.unionByName(staging.as_stored(survivors, columns)), rewritten, **notes)
     return set(arrived)
 
 

@@ -7,18 +7,21 @@ the version of its source that it reflects; a refresh that fails halfway is fini
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmarts.functions.clock import date_of
 from tripmarts.operators import marts, staging
 from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.operators.profiling import dates_in
 from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
+from tripmarts.plans.ingest import delivery_record
 from tripmarts.plans.merge import merge_trips
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.session import run_together
+from tripmarts.sources.deliveries import read_delivery
+from tripmarts.sources.files import SharedPath
 from tripmarts.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -84,7 +87,7 @@ def refresh(warehouse: Warehouse) -> None:
     refresh_marts(warehouse)
 
 
-def replace_reissued_months(warehouse: Warehouse, edition: DataFrame) -> Collection[date]:
+def replace_reissued_months(warehouse: Warehouse, edition: DataFrame, **notes: Any) -> Collection[date]:
     """Put a corrected edition in place of the raw rows of its ``file_month`` values and refresh.
 
     Returns the months that were replaced.
@@ -93,6 +96,11 @@ def replace_reissued_months(warehouse: Warehouse, edition: DataFrame) -> Collect
     months = {row.file_month for row in edition.select("file_month").distinct().collect()}
     if None in months:
         raise ValueError("Every row of a corrected edition needs the file_month that it replaces.")
-    warehouse[RAW].replace_dates(edition, months)
+    warehouse[RAW].replace_dates(edition, months, **notes)
     refresh(warehouse)
     return months
+
+
+def reissue_delivery(warehouse: Warehouse, delivery: SharedPath) -> Collection[date]:
+    """``replace_reissued_months`` for a delivery, which then counts as loaded."""
+    return replace_reissued_months(warehouse, read_delivery(delivery), **delivery_record(warehouse, [delivery]))

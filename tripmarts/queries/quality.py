@@ -32,7 +32,7 @@ from tripmarts.queries.sql_parts import (
     raw_rows,
     staged,
 )
-from tripmarts.schema import CHARGES
+from tripmarts.schema import CHARGES, CITY_TIME_ZONE
 
 _SHOWN_WITH_FAILURES = ("file_month", "vendorid", "tpep_pickup_datetime", "pulocationid")
 
@@ -189,6 +189,44 @@ LATE_ROW_AUDIT_SQL = f"""
     GROUP BY file_month, pickup_month"""
 
 
+def held_back_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, how many rows the meters held back, and whether those are more often late or invalid."""
+    return raw_audits.held_back_rows(read_table(spark, data_dir))
+
+
+HELD_BACK_ROWS_SQL = f"""
+    SELECT vendorid,
+           CASE WHEN upper(bare) IN ('Y', 'Ｙ') THEN 'held' WHEN upper(bare) IN ('N', 'Ｎ') THEN 'sent'
+                WHEN coalesce(bare, '') = '' THEN 'missing' ELSE 'garbled' END AS forwarding,
+           count(*) AS raw_rows,
+           count(*) FILTER (upper(bare) IN ('Y', 'Ｙ', 'N', 'Ｎ') AND flag NOT IN ('Y', 'N')) AS respelled_rows,
+           count(*) FILTER (tpep_pickup_datetime < date_trunc('month', file_month)) AS late_rows,
+           count(*) FILTER (NOT {IS_VALID_SQL}) AS invalid_rows
+    FROM (SELECT *, store_and_fwd_flag AS flag, trim(flag, ' \t\r\n\u3000') AS bare FROM {RAW_SQL})
+    GROUP BY ALL"""
+
+
+def clock_change_trips(spark: SparkSession, data_dir: str, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """Trips whose duration a change of the clocks has distorted, with the minutes that really passed."""
+    return trip_audits.clock_change_trips(read_trips(spark, data_dir, KEY_ONLY), time_zone)
+
+
+def _instant_sql(time: str) -> str:
+    """The first instant at which the city's clocks showed a time; null if they skipped it."""
+    latest = f"timezone('{CITY_TIME_ZONE}', {time})"
+    return f"""list_min([instant FOR instant IN [{latest} - INTERVAL 1 HOUR, {latest}]
+                         IF timezone('{CITY_TIME_ZONE}', instant) = {time}])"""
+
+
+CLOCK_CHANGE_TRIPS_SQL = f"""
+    SELECT trip_id, pickup_datetime, dropoff_datetime, trip_duration_minutes,
+           (epoch_us(ended) - epoch_us(began)) / 1e6 / 60 AS elapsed_minutes,
+           if(elapsed_minutes IS NULL, 'skipped_time', 'spans_change') AS fault
+    FROM (SELECT *, {_instant_sql("pickup_datetime")} AS began, {_instant_sql("dropoff_datetime")} AS ended
+          FROM {TRIPS_SQL})
+    WHERE elapsed_minutes IS DISTINCT FROM trip_duration_minutes"""
+
+
 def charge_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, the amounts by which totals differ from the sum of their components."""
     return trip_audits.charge_mismatches(read_trips(spark, data_dir, ["vendor_id"]))

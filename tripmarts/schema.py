@@ -97,3 +97,6 @@ STAGED_COLUMNS = (
 
 CARD_PAYMENT = 1
 METERED_RATE = 1
+
+# The zone whose wall clocks the meters show.
+CITY_TIME_ZONE = "America/New_York"

@@ -44,6 +44,10 @@ class SharedPath:
         """The sorted names of the entries directly in this folder."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def stamps(self) -> dict[str, str]:
         """Size and modification time of this file, or of each entry of this folder, by name."""
         return {

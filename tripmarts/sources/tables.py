@@ -13,7 +13,7 @@ A job that dies before its note is written leaves the table as it was. Nothing i
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import lru_cache
@@ -47,16 +47,21 @@ class Layout:
     folder_per: Literal["day", "month"] = "month"
     sort_by: tuple[str, ...] = ()
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together. Unsorted months are few and large, and need no shuffle."""
+        if not self.date_column or (self.folder_per == "month" and not self.sort_by):
+            return rows
+        # Rebalancing spreads a busy period over many tasks and gives a quiet one a single file.
+        return self._with_period(rows).hint("rebalance", _PERIOD).drop(_PERIOD)
+
     def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder. They are shuffled only to sort them or to gather them by day."""
+        """Write gathered rows to a new folder."""
         if not self.date_column:
             (rows.orderBy(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             return
-        period = date_of if self.folder_per == "day" else month_of
-        rows = rows.withColumn(_PERIOD, period(self.date_column))
-        if self.sort_by or self.folder_per == "day":
-            # Rebalancing spreads a busy period over many tasks and gives a quiet one a single file.
-            rows = rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *self.sort_by)
+        rows = self._with_period(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(_PERIOD, *self.sort_by)
         rows.write.partitionBy(_PERIOD).parquet(path)
 
     def periods(self, dates: Collection[date]) -> set[date]:
@@ -65,6 +70,10 @@ class Layout:
     def falls_on(self, dates: Collection[date]) -> Column:
         return date_of(self.date_column).isin(sorted(dates))
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        period = date_of if self.folder_per == "day" else month_of
+        return rows.withColumn(_PERIOD, period(self.date_column))
+
 
 @dataclass(frozen=True)
 class Version:
@@ -144,14 +153,16 @@ class Table:
         """Those of the ``changed_periods`` to which more has happened than appending."""
         return {_period_of(folder) for folder in since.folders - until.folders} - {None}
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self.version(), notes, keep=None)
+    def replace(
+        self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows, **notes: Any
+    ) -> None:
+        """Make ``rows`` the whole table. Columns that ``finish`` adds to them are spared the shuffle."""
+        self._write(finish(self.layout.gather(rows)), self.version(), notes, keep=None)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be. They may bring columns that it lacks."""
         current = self.version()
-        self._write(rows, current, notes, keep=current.folders)
+        self._write(self.layout.gather(rows), current, notes, keep=current.folders)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: Any) -> None:
         """Take out what the table holds for ``dates`` and add ``rows``, of any dates, in one step.
@@ -163,7 +174,7 @@ class Table:
         if touched and self.layout.folder_per == "month":
             other_days = self.read_folders(current, touched).where(~self.layout.falls_on(dates))
             rows = union_by_name([rows, other_days])
-        self._write(rows, current, notes, keep=current.folders - touched)
+        self._write(self.layout.gather(rows), current, notes, keep=current.folders - touched)
 
     def publish(self, version: Version) -> None:
         """The single step by which written rows become part of the table."""
