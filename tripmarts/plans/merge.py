@@ -1,7 +1,8 @@
-"""Upsert raw rows into stored staged trips, rewriting as little as possible.
+"""Upsert raw rows into stored staged trips, reading only the pickup dates that they touch.
 
-A monthly file brings a few late rows for nearly every date of the months before it. Most are trips
-not seen yet, and are appended. A stored date is rewritten only if one of its trips gives way.
+A new month brings mostly new dates, and the few stored ones are cheapest to stage again in the same
+pass. A small or repeated batch falls mostly on stored dates. Its new trips are appended, and a date is
+rewritten only if one of its trips gives way.
 """
 
 from datetime import date
@@ -32,26 +33,35 @@ def merge_trips(trips: Table, raw: DataFrame, **notes: Any) -> set[date]:
         trips.replace(staging.stage_trips(raw), **notes)
         return trips.version().periods
 
-    stored, columns = trips.version(), trips.read([]).columns
-    reports = staging.valid_reports(raw, columns)
+    stored = trips.version()
+    reports = staging.valid_reports(raw, trips.read([]).columns)
     arrived = rows_per_date(reports, "pickup_datetime")
-    known_dates = arrived.keys() & stored.periods
-    is_late = trips.layout.falls_on(known_dates)
+    known_dates, new_dates = arrived.keys() & stored.periods, arrived.keys() - stored.periods
+    if len(new_dates) > len(known_dates):
+        _stage_again(trips, reports, known_dates, **notes)
+    else:
+        _apply_changes(trips, reports, known_dates, sum(arrived.values()), **notes)
+    return set(arrived)
+
+
+def _stage_again(trips: Table, reports: DataFrame, dates: set[date], **notes: Any) -> None:
+    stored = trips.read(dates)
+    both = stored.unionByName(staging.stamp(reports), allowMissingColumns=True)
+    merged = staging.add_derived_columns(staging.keep_survivors(both.select(*stored.columns)))
+    trips.replace_dates(merged.select(*stored.columns), dates, **notes)
 
-    late, late_count = reports.where(is_late), sum(arrived[day] for day in known_dates)
-    rivals = prefilter(trips.read(known_dates), late.select(*TRIP_KEY), late_count)
+
+def _apply_changes(trips: Table, reports: DataFrame, dates: set[date], report_count: int, **notes: Any) -> None:
+    rivals = prefilter(trips.read(dates), reports.select(*TRIP_KEY), report_count)
     winners, replaced = checkpoint_and_measure(
-        winning_reports(rivals, late),
+        winning_reports(rivals, reports),
         trips=F.count_if("replaces"),
         dates=F.collect_set(F.when(F.col("replaces"), date_of("pickup_datetime"))),
     )
-
-    rewritten = set(replaced.dates) | stored.crowded_periods
+    rewritten = set(replaced.dates) | trips.version().crowded_periods
     losers = broadcast_if_small(winners.where("replaces").select(*TRIP_KEY), replaced.trips)
     kept = null_safe_join(trips.read(rewritten), losers, TRIP_KEY, "left_anti")
-    survivors = staging.keep_survivors(reports.where(~is_late)).unionByName(winners.drop("replaces"))
-    trips.replace_dates(kept.unionByName(staging.as_stored(survivors, columns)), rewritten, **notes)
-    return set(arrived)
+    trips.replace_dates(kept.unionByName(staging.as_stored(winners, kept.columns)), rewritten, **notes)
 
 
 def merged_since(trips: Table, before: Version) -> DataFrame:
