@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection, Iterable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators import marts
 from tripmarts.operators.conform import union_by_name
-from tripmarts.operators.staging import as_stored, distinct_trips
+from tripmarts.operators.staging import as_stored, distinct_trips, stage_trips
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.session import run_together
@@ -38,8 +37,8 @@ MART_NEEDS = {
     "location_rankings": ("total_amount",),
 }
 
-# Each table with its source, in the order in which they are built.
-_SOURCES = {STAGED: RAW} | dict.fromkeys(MARTS, STAGED)
+# Each table with its source and the function between them, in the order in which they are built.
+_STEPS = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
 
 # For each table, the column that counts its trips (none: one per row) and the one with its dollars.
 _TRIPS_AND_AMOUNT = {
@@ -70,11 +69,8 @@ def build_staging(
     """
     version = warehouse[RAW].version() if source is None else None
     raw = warehouse[RAW].read(version=version) if source is None else source
-    _store_trips(warehouse[STAGED], raw, needs, built_from=version.number if version else None)
-
-
-def _store_trips(table: Table, raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, **notes: Any) -> None:
-    table.replace(distinct_trips(raw, needs), partial(as_stored, needs=needs), **notes)
+    trips = as_stored(distinct_trips(raw, needs), needs)
+    warehouse[STAGED].replace(trips, built_from=version.number if version else None)
 
 
 def store_marts(
@@ -123,17 +119,13 @@ def rebuild_unfinished(warehouse: Warehouse, run: int | None = None) -> list[str
     same call picks up at the table that was not finished.
     """
     rebuilt = []
-    for name, source_name in _SOURCES.items():
+    for name, source_name, transform in _STEPS:
         table, source = warehouse[name], warehouse[source_name]
         version = source.version()
         if is_current(table, version):
             log.info("%s is finished; skipping it.", name)
             continue
-        rows = source.read(version=version)
-        if name == STAGED:
-            _store_trips(table, rows, built_from=version.number, run=run)
-        else:
-            table.replace(MARTS[name](rows), built_from=version.number, run=run)
+        table.replace(transform(source.read(version=version)), built_from=version.number, run=run)
         rebuilt.append(name)
     return rebuilt
 
@@ -148,5 +140,5 @@ def rebuild_status(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.lit(warehouse[name].version().notes.get("run")).cast("int").alias("built_in_run"),
         )
-        for name in _SOURCES
+        for name, _, _ in _STEPS
     )
