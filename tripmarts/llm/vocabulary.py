@@ -24,8 +24,8 @@ _CALL_BYTES = 1 << 17
 # A task remembers this many pieces of up to this length.
 _MEMO_PIECES, _MEMO_PIECE_BYTES = 1 << 19, 64
 
-# Bytes that may begin white space in UTF-8: ASCII controls, the space, and the leads of U+0085 to U+3000.
-_MAYBE_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# The last byte but one of each white space beyond ASCII, from U+0085 to U+3000.
+_IN_WIDE_SPACE = byte_class(b"\x80\x81\x9a\xc2")
 
 # The normalizers and pre-tokenizers known never to look across a word boundary.
 _WORD_NORMALIZERS = (
@@ -49,18 +49,19 @@ def _steps(component: dict | None, key: str) -> list[dict]:
     return [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
 
 
-def _with_text_edges(texts: Texts, inner: np.ndarray | bool) -> np.ndarray:
-    """The positions of the inner bytes that are flagged, and those at which a text begins or ends."""
+def _with_text_edges(texts: Texts, flags: np.ndarray | bool, flagged: slice) -> np.ndarray:
+    """The positions of the bytes in a slice that have their flag set, and those at which a text begins or ends."""
     cuts = np.zeros(len(texts.data) + 1, bool)
-    cuts[1:-2] = inner
+    cuts[:-1][flagged] = flags
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 
 
-def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """For each byte but the first and last: does it follow a word, or is it the space that leads one?"""
-    before, here, after = data[:-2], data[1:-1], data[2:]
-    return (LETTERS | DIGITS)[before] & (WHITE_SPACE | PUNCTUATION)[here] | WHITE_SPACE[here] & ~_MAYBE_SPACE[after]
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte from the third on: does it begin a run of white space, or is it punctuation after a word?"""
+    earlier, before, here = data[:-2], data[1:-1], data[2:]
+    after_no_space = (before > 0x20) & ((before < 0x80) | ~_IN_WIDE_SPACE[earlier])
+    return WHITE_SPACE[here] & after_no_space | PUNCTUATION[here] & (LETTERS | DIGITS)[before]
 
 
 @dataclass
@@ -101,7 +102,7 @@ class JsonVocabulary:
 
     def boundaries(self, texts: Texts) -> np.ndarray:
         """The safe positions to cut at. A tokenizer of an unknown kind gets its texts whole."""
-        return _with_text_edges(texts, self.splits_words and _word_boundaries(texts.data))
+        return _with_text_edges(texts, self.splits_words and _word_ends(texts.data), slice(2, None))
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -135,7 +136,7 @@ class SentencePieceVocabulary:
         """Single spaces between words. 0x81 ends the model's own mark for a space."""
         before, here, after = texts.data[:-2], texts.data[1:-1], texts.data[2:]
         single = (here == 0x20) & (before != 0x20) & (before != 0x81) & (after != 0x20)
-        return _with_text_edges(texts, self.splits_words and single)
+        return _with_text_edges(texts, self.splits_words and single, slice(1, -1))
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         return self.processor.encode([piece[1:] for piece in pieces], num_threads=1)
