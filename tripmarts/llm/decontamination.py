@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.llm.frames import row_key, unused_name
+from tripmarts.llm.frames import lookup, row_key, unused_name
 from tripmarts.session import materialize
 
-# What stands between words: all of ASCII but digits and letters.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What stands between words: all of ASCII but digits and letters. Java matches a list faster than ranges.
+_SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # A mark holds a fingerprint above its position, so that one minimum gives both. No Spark array has 2**28 words.
@@ -43,13 +43,13 @@ def _anchors(rows: DataFrame, window: int) -> DataFrame:
     """Winnow the ``words`` of each row: a row for each kept ``fingerprint``, with its zero-based ``position``."""
     gram = _gram_words(window)
 
-    def slide(values: str, length: int, function: Callable[[Column, Column], Column]) -> Column:
-        # As the array is named more than once, the optimizer computes it first instead of once for each start.
+    def slide(values: str, length: int, function: Callable[[list[Column], Column], Column]) -> Column:
+        # Elements are picked one by one, because a slice within a lambda copies the whole array each time.
         starts = F.when(F.size(values) >= length, F.sequence(F.lit(0), F.size(values) - length))
-        return F.transform(starts, lambda start: function(F.slice(values, start + 1, length), start))
+        return F.transform(starts, lambda at: function([F.get(values, at + step) for step in range(length)], at))
 
-    marks = slide("words", gram, lambda words, start: F.xxhash64(words).bitwiseAND(~_POSITION_MASK).bitwiseOR(start))
-    smallest = slide("marks", window - gram + 1, lambda marks, _: F.array_min(marks))
+    marks = slide("words", gram, lambda words, at: F.xxhash64(*words).bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+    smallest = slide("marks", window - gram + 1, lambda marks, _: F.least(*marks) if marks[1:] else marks[0])
     marked = rows.withColumn("marks", marks)
     # For a plain explode, the optimizer would add a filter that computes the whole array once more.
     kept = marked.withColumn("marks", F.array_distinct(smallest)).withColumn("mark", F.explode_outer("marks"))
@@ -104,17 +104,13 @@ def _all_hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
     return reduce(DataFrame.union, hits)
 
 
-def _merged(spans: Column) -> Column:
-    """Join spans that overlap or touch."""
+def _spans(positions: str) -> Column:
+    """The runs of consecutive numbers in a sorted array."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = F.array_append(
-            F.slice(merged, 1, F.size(merged) - 1), last.withField("end", F.greatest(last["end"], span["end"]))
-        )
-        return F.when(span["start"] <= last["end"], longer).otherwise(F.array_append(merged, span))
+    def edges(step: int) -> Column:
+        return F.filter(positions, lambda position, at: ~F.get(positions, at + step).eqNullSafe(position + step))
 
-    return F.aggregate(F.sort_array(spans), F.array().cast("array<struct<start: int, end: int>>"), add)
+    return F.zip_with(edges(-1), edges(1), lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -132,17 +128,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     hits words but is not listed. Other columns are ignored. With an empty benchmark every document is clean, and
     no documents give an empty result.
     """
-    found = _all_hits(documents, benchmark, window).groupBy("row_key").agg(
-        _merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    positions = F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))
+    hits = _all_hits(documents, benchmark, window).groupBy("row_key")
+    found = hits.agg(F.sort_array(positions).alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     n_words = F.size(_words(F.col("text"))).cast("long")
     rows = documents.select("doc_id", row_key().alias("row_key"), n_words.alias("n_words"))
-    rows = rows.join(found, "row_key", "left")
-    rows = rows.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return rows.select(
-        "doc_id", "n_words", "spans", n_hit.alias("n_hit"), "item_ids", (F.size("spans") > 0).alias("contaminated")
+    rows = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+    rows = lookup(rows, found, "row_key", spread_by="number")
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in ("hit", "item_ids")}).select(
+        "doc_id",
+        "n_words",
+        _spans("hit").alias("spans"),
+        F.size("hit").cast("long").alias("n_hit"),
+        "item_ids",
+        (F.size("hit") > 0).alias("contaminated"),
     )
 
 

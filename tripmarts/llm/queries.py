@@ -53,8 +53,10 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
-    FROM words WHERE len(words) > 0
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING)
+               AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM words)
+    QUALIFY place <= greatest(n_words - 4, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
@@ -86,9 +88,11 @@ WITH split AS (
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM split WHERE side = 'item' AND len(words) > 0
 ), windows AS (
-    SELECT side, id, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS wording
-    FROM split JOIN widths ON side = 'document' OR width = least(len(words), 10)
+    SELECT side, id, width, start, string_agg(word, ' ') OVER (
+               PARTITION BY side, id, width ORDER BY start ROWS BETWEEN 0 PRECEDING AND width - 1 FOLLOWING) AS wording
+    FROM (SELECT side, id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+    JOIN widths ON side = 'document' OR width = least(n_words, 10)
+    QUALIFY start + width <= n_words
 ), hits AS (
     SELECT d.id, i.id::varchar AS item, unnest(range(d.start, d.start + d.width)) AS word
     FROM windows d JOIN windows i USING (wording) WHERE d.side = 'document' AND i.side = 'item'
