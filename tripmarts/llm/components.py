@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = rounds.pop() if rounds else edges.toDF("node", "root")
     while rounds:
         roots = follow(rounds.pop(), roots)
-    return roots
+    return roots.select("node", "root")
 
 
 def with_roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
