@@ -33,7 +33,8 @@ def words(chance: random.Random, count: int, syllables: str = "ka lo mi ren tu s
 
 
 def prose(chance: random.Random, sentences: int, **style: str) -> str:
-    return " ".join(" ".join(words(chance, chance.randint(4, 14), **style)).capitalize() + "." for _ in range(sentences))
+    rows = (words(chance, chance.randint(4, 14), **style) for _ in range(sentences))
+    return " ".join(" ".join(row).capitalize() + "." for row in rows)
 
 
 def table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:

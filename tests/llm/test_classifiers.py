@@ -59,7 +59,7 @@ def test_quality_is_learned_alike_from_few_or_many_partitions(spark, monkeypatch
     assert set(column(scored, "label")) == {"mine"}
 
     monkeypatch.setattr(quality, "_SUM_FAN_IN", 3)
-    examples = measured.select("statistics", *((F.col("doc_id") % n).alias(name) for name, n in [("label", 2), ("fold", 5)]))
+    examples = measured.selectExpr("statistics", "doc_id % 2 AS label", "doc_id % 5 AS fold")
     features = quality.FourierFeatures(np.zeros(len(quality.STATISTICS)), np.ones((len(quality.STATISTICS), 2)))
     sums = [quality._normal_equations(examples.repartition(count), features) for count in (1, 7)]
     assert sums[0] == pytest.approx(sums[1]) and sums[0][:, -2, -2].sum() == len(scores)
@@ -140,19 +140,22 @@ def test_code_lengths_are_exact(spark, order):
 def test_pruned_trees_still_are_complete_codes_and_tell_languages_apart(spark):
     chance = random.Random(2)
     rows = [(lang, prose(chance, 3, syllables=LANGUAGES[lang])) for lang in chance.choices(list(LANGUAGES), k=300)]
-    model = language_id.train_languages(labelled_texts(spark, [*rows[:200], (None, "zzz"), ("dd", None)]), max_nodes=400)
+    training = labelled_texts(spark, [*rows[:200], (None, "zzz"), ("dd", None)])
+    model = language_id.train_languages(training, max_nodes=400)
     assert sum(len(level.grams) for tree in model.trees.values() for level in tree.levels) == 400
     for tree in model.trees.values():
         assert np.exp2(-tree.bits(int.from_bytes(b" ka\0") + np.arange(256))).sum() == pytest.approx(1)
 
     rows = [*rows[200:], ("bb", prose(chance, 20_000, syllables=LANGUAGES["bb"]))]
     rows += [("und", text) for text in (None, "", "12 + 3 🙂")]
-    found = language_id.identify_languages(numbered(spark, [text for _, text in rows]).withColumn("lang_pred", F.lit(1)), model)
+    held_out = numbered(spark, [text for _, text in rows]).withColumn("lang_pred", F.lit(1))
+    found = language_id.identify_languages(held_out, model)
     assert column(found, "lang_pred") == [lang for lang, _ in rows]
     assert column(found, "lang_score")[-4:] == [1, 0, 0, 0]
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([("bb", "same"), ("aa", "same")], ("aa", 0.5)), ([], ("und", 0))])
 def test_tied_and_missing_languages(spark, rows, expected):
-    found = language_id.identify_languages(numbered(spark, ["some"]), language_id.train_languages(labelled_texts(spark, rows)))
+    model = language_id.train_languages(labelled_texts(spark, rows))
+    found = language_id.identify_languages(numbered(spark, ["some"]), model)
     assert tuple(found.select("lang_pred", "lang_score").first()) == expected

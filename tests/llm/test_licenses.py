@@ -12,6 +12,8 @@ from tripmarts.llm.licenses import Scanner, scan_licenses
 
 TEMPLATES = standard_templates()
 FULL_TEXTS = dict(reversed(TEMPLATES))
+# This version is made up.
+UNKNOWN_VERSION = "Offered under the GNU General Public License, version 9."
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +45,10 @@ def test_a_holders_name_is_a_variant(scan):
 
 
 def test_one_decisive_word_alters_a_license(scan):
-    # Both wordings are deliberately corrupted.
+    # The wording is deliberately corrupted.
     [finding] = scan(FULL_TEXTS["MIT"].replace("is hereby granted", "is hereby NOT granted"))
     assert (finding.status, finding.differences) == ("altered", [("", "not")])
-    assert [finding.status for finding in scan("Offered under the GNU General Public License, version 9.")] == ["altered"]
+    assert [finding.status for finding in scan(UNKNOWN_VERSION)] == ["altered"]
 
 
 def test_talk_about_licenses_is_no_finding(scan):
@@ -56,7 +58,7 @@ def test_talk_about_licenses_is_no_finding(scan):
 def test_documents_get_their_confirmed_licenses(spark):
     opening, notice = "Ünï " + prose(random.Random(2), 20_000) + " Licensed ", "under CC BY-NC 4.0"
     dual = "Released under the MIT Licence, or under the Apache License, Version 2.0."
-    rows = numbered(spark, [*ODD_TEXTS, dual, dual, "under the GNU General Public License, version 9", opening + notice])
+    rows = numbered(spark, [*ODD_TEXTS, dual, dual, UNKNOWN_VERSION, opening + notice])
     scanned = scan_licenses(rows.withColumn("licenses", F.lit("old")))
     assert column(scanned, "licenses") == [[]] * len(ODD_TEXTS) + [["Apache-2.0", "MIT"]] * 2 + [[], ["CC-BY-NC-4.0"]]
     [finding] = column(scanned, "license_findings")[-1]

@@ -58,14 +58,15 @@ def test_manifest_keeps_equal_texts_together(spark):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "x"), (99, "long " * 400_000)]
     found = shard_manifest(documents(spark, rows).withColumn("size", F.lit("old")), 16).collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert Counter(row[:3] for row in found) == Counter((doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded)
+    expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in encoded]
+    assert in_order(row[:3] for row in found) == in_order(expected)
     assert len({(row.text_crc32, row.shard) for row in found}) == len({row.shard for row in found}) == len(ODD_TEXTS)
     assert_gapless(found)
 
 
 def test_shards_are_written_in_slot_order_with_all_columns(spark, tmp_path):
-    rows = sized(spark, [(group, 5) for group in range(40)]).withColumns(dict.fromkeys(["row", "a.b", "slot"], F.lit("x")))
-    sharded = assign_shards(rows, 2, "group", "bytes")
+    rows = sized(spark, [(group, 5) for group in range(40)])
+    sharded = assign_shards(rows.withColumns(dict.fromkeys(["row", "a.b", "slot"], F.lit("x"))), 2, "group", "bytes")
     assert sorted(sharded.columns) == ["a.b", "bytes", "group", "row", "shard", "slot"]
     write_shards(sharded, str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))

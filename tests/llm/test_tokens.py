@@ -88,7 +88,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, name):
     given_rows = documents(spark, rows).withColumn("token_ids", F.lit("old"))
     encoded = bpe.encode(given_rows, tokenizer_file(name), also_decode=True, chunk_bytes=128, max_shared_chunks=15)
     ids = [(doc_id, library(name)(text or "")) for doc_id, text in rows]
-    expected = [(doc_id, packed(row), tokenizer.decode(row, skip_special_tokens=False), len(row)) for doc_id, row in ids]
+    expected = [(key, packed(row), tokenizer.decode(row, skip_special_tokens=False), len(row)) for key, row in ids]
     assert in_order(encoded) == in_order(expected)
 
 
@@ -106,7 +106,8 @@ def test_a_quotation_is_encoded_once_wherever_it_stands(spark):
     chance = random.Random(3)
     quotation = prose(chance, 150)
     texts = [prose(chance, sentences) + quotation for sentences in range(1, 9)]
-    chunks = [row.chunk for row in bpe.shared_chunks(numbered(spark, texts), vocabulary(JSON_FILES[0]), 128, 999).collect()]
+    shared = bpe.shared_chunks(numbered(spark, texts), vocabulary(JSON_FILES[0]), chunk_bytes=128, limit=999)
+    chunks = [row.chunk for row in shared.collect()]
     assert len(set(chunks)) == len(chunks) and all(chunk in quotation.encode() for chunk in chunks)
     assert sum(map(len, chunks)) > 0.7 * len(quotation)
     assert len(bpe.chunk_cuts(Texts.of(pa.array(["a" * 5000])), 1)) < 200

@@ -95,7 +95,8 @@ class Codec:
             edges = np.setdiff1d(edges, np.concatenate([first, last])[~agreed])
 
         seams = self.encode_alone(spans(last, np.append(first[1:], len(data))))
-        mended = [body[len(head) : len(body) - len(tail)] + seam for body, head, tail, seam in zip(ids, heads, tails, seams)]
+        bodies = [whole.removeprefix(head).removesuffix(tail) for whole, head, tail in zip(ids, heads, tails)]
+        mended = [body + seam for body, seam in zip(bodies, seams)]
         packed = Texts(np.frombuffer(b"".join(mended), np.uint8), offsets_of(list(map(len, mended))))
         return packed.cut(packed.offsets[np.searchsorted(cuts[used], texts.offsets)]).cast(pa.binary())
 

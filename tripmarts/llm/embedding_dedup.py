@@ -80,7 +80,8 @@ class CrossPolytope:
         """Codes by vector, table and probe. The first probe is the home."""
         columns = np.zeros((self.signs.shape[-1], len(vectors)))
         columns[: vectors.shape[1]] = _scaled(vectors).T
-        return np.stack([self._probe(columns, signs) | table << _AXIS_BITS for table, signs in enumerate(self.signs)], 1)
+        codes = [self._probe(columns, signs) | table << _AXIS_BITS for table, signs in enumerate(self.signs)]
+        return np.stack(codes, axis=1)
 
     def _probe(self, columns: np.ndarray, table: np.ndarray) -> np.ndarray:
         """The combinations of one axis per hash whose squared gaps to the nearest axes add up to least."""
@@ -164,8 +165,7 @@ def _verify(tiles: DataFrame, hashed: DataFrame, threshold: float) -> DataFrame:
 
         partners = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
         anchors = nodes[_lowest_reachable(len(nodes), left, right)]
-        linked = partners > 0
-        return pa.table({"node": nodes[linked], "partners": partners[linked].astype(np.int64), "anchor": anchors[linked]})
+        return pa.table({"node": nodes, "partners": partners.astype(np.int64), "anchor": anchors}).filter(partners > 0)
 
     grouped = tiles.join(hashed, "node").groupBy("scope", "bucket", "low", "high")
     return materialize(grouped.applyInArrow(link, "node long, partners long, anchor long"))

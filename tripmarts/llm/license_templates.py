@@ -60,6 +60,8 @@ _MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+_LEADS = ("under", "under the terms of")
+
 # Licenses by the names that one-line notices call them.
 _NAMES = {
     "MIT": ("the MIT License",),
@@ -104,5 +106,5 @@ def standard_templates() -> list[Template]:
         names[f"CC-{terms}-4.0"] = (f"CC {terms} 4.0", f"a Creative Commons {spelled} 4.0 International License")
     for identifier, known_as in names.items():
         templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}"))
-        templates += [Template(identifier, f"under {terms}{name}") for name in known_as for terms in ("", "the terms of ")]
+        templates += [Template(identifier, f"{lead} {name}") for name in known_as for lead in _LEADS]
     return templates

@@ -30,7 +30,8 @@ CUES = r"licen[sc]e|copyright|rights\W+reserved|permission|warrant|public\W+doma
 
 # Words that change what a license allows or which one it is, besides those with digits.
 _DECISIVE = frozenset(
-    "no not non nor never only except without nc nd sa noncommercial commercial noderivatives sharealike lesser affero".split()
+    """no not non nor never only except without
+    nc nd sa commercial noncommercial noderivatives sharealike lesser affero""".split()
 )
 
 # The number of a list item is not a word, but a version such as 2.0 is one.
