@@ -24,19 +24,21 @@ def test_halves_round_away_from_zero(spark):
 
 
 @few_examples
-@given(st.lists(st.decimals(-(10**8), 10**8, places=6), min_size=30, max_size=200))
-def test_exact_sum_equals_decimal_arithmetic(spark, numbers):
-    assert values(column(spark, list(map(float, numbers))).agg(amounts.exact_sum("x"))) == [sum(numbers)]
+@given(st.lists(st.decimals(-(10**8), 10**8, places=6) | st.decimals(-999, 999, places=12), min_size=30, max_size=200))
+def test_sums_equal_decimal_arithmetic(spark, numbers):
+    sums = column(spark, list(map(float, numbers))).agg(amounts.decimal_sum("x"), amounts.exact_sum("x"))
+    assert values(sums) == [(sum(numbers), float(sum(numbers)))]
 
 
-def test_exact_sum_keeps_the_cents_of_a_sum_beyond_double_precision(spark):
+def test_decimal_sum_keeps_the_cents_of_a_sum_beyond_double_precision(spark):
     frame = spark.range(1_000_001).select(F.lit(999_999_999.01).alias("x"))
-    assert values(frame.agg(amounts.exact_sum("x"))) == [Decimal("999999999.01") * 1_000_001]
+    assert values(frame.agg(amounts.decimal_sum("x"))) == [Decimal("999999999.01") * 1_000_001]
 
 
-def test_exact_sum_is_null_without_values_and_with_an_infinite_one(spark):
-    frame = column(spark, [1.0, float("inf")])
-    assert values(frame.agg(amounts.exact_sum("x"))) == [None]
+def test_exact_sum_is_null_only_without_values(spark):
+    for huge in (2e18, 3e30, float("inf")):
+        frame = column(spark, [1.0, huge])
+        assert values(frame.agg(amounts.two_places(amounts.exact_sum("x")))) == [huge]
     assert values(frame.limit(0).agg(amounts.exact_sum("x").alias("a"), amounts.amount_sum("x").alias("b"))) == [
         (None, 0)
     ]

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from tests.rows import several, staged, trip, values
-from tripmarts.operators import dashboard, marts
+from tripmarts.operators import dashboard, demand, marts
 
 
 def zone_day(day: int, zone: int | None, trips: int, revenue: float) -> list[dict]:
@@ -99,3 +99,22 @@ def test_the_hourly_feed_arrives_in_order(spark):
     times = ["2024-01-02 05:00:00", "2024-01-02 23:00:00", "2024-01-01 00:00:00", "2024-01-01 07:00:00"]
     feed = dashboard.hourly_feed(marts.hourly_demand(staged(spark, map(trip, sorted(times)))))
     assert values(feed, "row_position", "hour_of_day") == [(1, 5), (2, 23), (3, 0), (4, 7)]
+
+
+def test_mean_distances_are_unrounded_and_compared_at_nine_places(spark):
+    miles = {1: 1.0000004, 2: 1.0000001, 3: 1.0000000995, 4: 1.0000000994, 5: 4e-7}
+    ranks = demand.distance_ranks(staged(spark, [trip(zones=(zone, 9), miles=miles[zone]) for zone in miles]))
+    expected = list(zip(miles, miles.values(), [1, 2, 2, 3, 4]))
+    assert sorted(values(ranks, "pickup_location_id", "avg_distance", "distance_rank")) == expected
+
+
+def test_corrupt_totals_rank_first_and_hide_no_revenue(spark):
+    # The huge totals are deliberately corrupt.
+    totals = {1: 2e18, 2: 700, 3: 3e30}
+    rows = [trip(zones=(zone, 9), total=total) for zone, total in totals.items()]
+    trips = staged(spark, [*rows, trip(zones=(1, 8), total=500)])
+    board = marts.location_rankings(trips).orderBy("revenue_rank")
+    expected = [(3, 3e30, 100), (1, 2e18 + 500, 0), (2, 700, 0)]
+    assert values(board, "pickup_location_id", "daily_revenue", "pct_of_daily_revenue") == expected
+    daily = marts.daily_trip_summary(trips.where("pickup_location_id < 3"))
+    assert values(dashboard.kpis(daily), "total_revenue") == [2e18 + 500 + 700]

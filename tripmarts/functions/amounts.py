@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.columns import ColumnOrName, as_column
 
-AMOUNT = "decimal(24,6)"
+# A digit short of the widest decimal, so that adding two of them loses no place.
+_AMOUNT = "decimal(37,12)"
+# Neighbouring doubles are at most this share of their size apart.
+_DOUBLE_SPACING = 2.0**-52
 
 
 def millionths(value: ColumnOrName) -> Column:
@@ -19,26 +22,42 @@ def millionths(value: ColumnOrName) -> Column:
     return F.rint(as_column(value) * 1e6)
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of doubles, each taken to six places; null if it is not finite.
+def decimal_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the decimal sum of doubles, each taken to twelve places; null from 1e25 on.
 
-    Whole units and millionths are added apart, as primitives. That is about three times as fast as
-    adding decimals and stays exact for ten trillion rows in a group.
+    Whole units, millionths and the rest are added apart, as primitives, which is much faster than adding
+    decimals. A rest that the double is too coarse to hold is binary noise and is left out.
     """
     value = as_column(value)
     whole = F.rint(value)
-    rest = millionths(value - whole).try_cast("bigint")
-    return (F.sum(whole).try_cast(AMOUNT) + F.sum(rest) * F.lit(Decimal("0.000001"))).try_cast(AMOUNT)
+    small = millionths(value - whole)
+    rest = value - whole - small / 1e6
+    tiny = F.when(F.abs(rest) > F.abs(value) * _DOUBLE_SPACING, F.rint(rest * 1e12)).otherwise(0.0)
+    fraction = sum(
+        F.sum(part.try_cast("bigint")) * F.lit(Decimal(unit)) for part, unit in ((small, "1e-6"), (tiny, "1e-12"))
+    )
+    return (F.sum(whole).try_cast(_AMOUNT) + fraction).try_cast(_AMOUNT)
+
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the double nearest to ``decimal_sum``, or the plain sum beyond its range. Null without values."""
+    return F.coalesce(decimal_sum(value).cast("double"), F.sum(F.rint(value)))
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: ``exact_sum`` over the number of values, as a decimal of twenty places."""
+    """Aggregate: ``exact_sum`` over the number of values."""
     return F.try_divide(exact_sum(value), F.count(value))
 
 
 def amount_sum(value: ColumnOrName) -> Column:
-    """Aggregate: ``exact_sum`` as a double, 0 without values. A sum too large for it is that of the doubles."""
-    return F.coalesce(exact_sum(value).cast("double"), F.sum(F.rint(value)), F.lit(0.0))
+    """Aggregate: ``exact_sum``, but 0 without values."""
+    return F.coalesce(exact_sum(value), F.lit(0.0))
+
+
+def exact_difference(value: ColumnOrName, other: ColumnOrName) -> Column:
+    """The difference of the decimals that two doubles stand for, or that of the doubles beyond their range."""
+    value, other = as_column(value), as_column(other)
+    return F.coalesce((value.try_cast(_AMOUNT) - other.try_cast(_AMOUNT)).cast("double"), value - other)
 
 
 def two_places(value: ColumnOrName) -> Column:

@@ -37,5 +37,7 @@ def figure_label(
     value: ColumnOrName, places: int, *, prefix: str = "", suffix: str = "", commas: bool = True
 ) -> Column:
     """A figure as displayed, such as '$1,235'. Halves go to the even digit; null stays null."""
-    digits = F.format_number(value, places)
+    # As a double, a half may lie just beside itself. Only figures too large for a decimal are formatted as they are.
+    decimal = as_column(value).try_cast("decimal(38,9)")
+    digits = F.coalesce(F.format_number(decimal, places), F.format_number(value, places))
     return F.concat(F.lit(prefix), digits if commas else F.translate(digits, ",", ""), F.lit(suffix))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import exact_sum
+from tripmarts.functions.amounts import exact_difference, exact_sum
 from tripmarts.functions.columns import all_of, holds, or_zero
 from tripmarts.functions.keys import trip_id
 from tripmarts.operators.conform import union_by_name
@@ -142,10 +142,7 @@ def reconcile_marts(trips: DataFrame, daily: DataFrame, hourly: DataFrame, payme
     missing = all_of(F.col(f"{name}_trips") == 0 for name in marts)
     agree = all_of(
         (F.col(f"{name}_trips") == F.col("staged_trips"))
-        & (F.abs(F.col(f"{name}_revenue") - F.col("staged_revenue")) < HALF_A_CENT)
+        & (F.abs(exact_difference(f"{name}_revenue", "staged_revenue")) < HALF_A_CENT)
         for name in marts
     )
-    return dates.withColumns(
-        {"status": F.when(missing, "missing").when(agree, "ok").otherwise("stale")}
-        | {f"{name}_revenue": F.col(f"{name}_revenue").cast("double") for name in figures}
-    )
+    return dates.withColumn("status", F.when(missing, "missing").when(agree, "ok").otherwise("stale"))

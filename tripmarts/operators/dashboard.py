@@ -8,7 +8,7 @@ the newest rows of the daily mart, and averages are unweighted means of the mart
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import amount_sum, exact_mean, exact_sum
+from tripmarts.functions.amounts import amount_sum, exact_mean
 from tripmarts.functions.columns import or_zero, percent
 from tripmarts.functions.labels import WEEKDAYS, figure_label, route_label
 from tripmarts.operators.marts import busiest_first
@@ -76,14 +76,11 @@ def kpis(daily: DataFrame, limit: int | None = RECENT_ROWS) -> DataFrame:
     figures = recent_daily_summary(daily, limit).agg(
         or_zero(F.sum("total_trips")).alias("total_trips"),
         exact_mean("avg_fare").alias("avg_fare"),
-        or_zero(exact_sum("total_revenue")).alias("total_revenue"),
+        amount_sum("total_revenue").alias("total_revenue"),
         exact_mean("avg_distance").alias("avg_distance"),
     )
     return figures.select(
-        "total_trips",
-        F.col("avg_fare").cast("double"),
-        F.col("total_revenue").cast("double"),
-        F.col("avg_distance").cast("double"),
+        "*",
         figure_label("total_trips", 0).alias("total_trips_label"),
         figure_label("avg_fare", 2, prefix="$", commas=False).alias("avg_fare_label"),
         figure_label("total_revenue", 0, prefix="$").alias("total_revenue_label"),
@@ -130,6 +127,6 @@ def tip_by_hour(hourly: DataFrame) -> DataFrame:
     return (
         hours_with_tips(hourly)
         .groupBy("hour_of_day")
-        .agg(exact_mean("avg_tip_percentage").cast("double").alias("avg_tip_percentage"))
+        .agg(exact_mean("avg_tip_percentage").alias("avg_tip_percentage"))
         .orderBy("hour_of_day")
     )

@@ -38,14 +38,15 @@ def distance_ranks(trips: DataFrame) -> DataFrame:
 
     Means are compared at nine decimals. The ranking is done in slices, not in a single task.
     """
-    mean = F.round("avg_distance", 9)
+    # The first rounding clears the division's binary noise, which could hide a half.
+    mean = F.round(F.round("avg_distance", 13), 9)
     zone_days = zone_day_metrics(trips).withColumn("slice", -value_slice(mean))
     return with_dense_ranks(zone_days, "distance_rank", [mean.desc()]).select(
         midnight_of("trip_date").alias("trip_date"),
         "pickup_location_id",
         "daily_trips",
-        F.col("daily_revenue").cast("double"),
-        F.col("avg_distance").cast("double"),
+        "daily_revenue",
+        "avg_distance",
         "distance_rank",
     )
 
@@ -61,7 +62,7 @@ def calendar_trends(trips: DataFrame) -> DataFrame:
         "trip_date",
         "pickup_location_id",
         "daily_trips",
-        F.col("daily_revenue").cast("double"),
+        "daily_revenue",
         (F.sum("daily_trips").over(calendar.rangeBetween(-6, 0)) / 7).alias("trips_7day_avg"),
         revenue_before(1).cast("double").alias("prev_day_revenue"),
         revenue_before(7).cast("double").alias("prev_week_revenue"),

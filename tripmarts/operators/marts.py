@@ -7,8 +7,9 @@ Windows run on zone-days, never on trips.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import AMOUNT, exact_mean, exact_sum, two_places
+from tripmarts.functions.amounts import exact_difference, exact_mean, exact_sum, two_places
 from tripmarts.functions.clock import date_of, midnight_of, weekday_of
+from tripmarts.functions.columns import percent
 from tripmarts.functions.labels import payment_label, revenue_trend
 from tripmarts.schema import ROUTE
 
@@ -122,8 +123,8 @@ def route_figures(totals: DataFrame) -> DataFrame:
             avg_distance=F.sum("miles") / trips,
             min_distance=F.min("fewest_miles"),
             max_distance=F.max("most_miles"),
-            avg_fare=F.sum("fares").cast("double") / trips,
-            total_fare=F.sum("fares"),
+            avg_fare=exact_sum("fares") / trips,
+            total_fare=exact_sum("fares"),
             avg_tip_percentage=F.try_divide(F.sum("tip_percentages"), F.sum("known_tips")),
             avg_duration_minutes=F.sum("minutes") / trips,
             min_duration_minutes=F.min("fewest_minutes"),
@@ -154,7 +155,7 @@ def top_routes(trips: DataFrame, limit: int = TOP_ROUTES) -> DataFrame:
 
 
 def zone_day_metrics(trips: DataFrame) -> DataFrame:
-    """Trips, revenue and mean distance per pickup date and zone; the last two as exact decimals."""
+    """Trips, revenue and mean distance per pickup date and zone, unrounded and alike in every run."""
     return trips.groupBy(trip_date(), "pickup_location_id").agg(
         F.count("*").alias("daily_trips"),
         exact_sum("total_amount").alias("daily_revenue"),
@@ -169,11 +170,11 @@ def with_zone_history(zone_days: DataFrame, days: int = 7) -> DataFrame:
     """
     history = Window.partitionBy("pickup_location_id").orderBy("trip_date")
     previous = F.lag("daily_revenue").over(history)
-    change = F.col("daily_revenue") - previous
+    change = exact_difference("daily_revenue", previous)
     return zone_days.withColumns(
         {
             "trips_7day_avg": two_places(F.avg("daily_trips").over(history.rowsBetween(1 - days, 0))),
-            "prev_day_revenue": previous.cast("double"),
+            "prev_day_revenue": previous,
             "revenue_change": two_places(change),
             "trend": revenue_trend(change),
         }
@@ -184,12 +185,11 @@ def with_day_standing(zone_days: DataFrame) -> DataFrame:
     """Add each zone's rank by revenue, rank by trips and share of revenue within its day."""
     day = Window.partitionBy("trip_date")
     by_revenue = day.orderBy(F.desc("daily_revenue"), F.asc_nulls_last("pickup_location_id"))
-    share = F.try_divide("daily_revenue", F.sum("daily_revenue").over(day).try_cast(AMOUNT))
     return zone_days.withColumns(
         {
             "revenue_rank": F.row_number().over(by_revenue).cast("bigint"),
             "trip_volume_rank": F.rank().over(day.orderBy(F.desc("daily_trips"))).cast("bigint"),
-            "pct_of_daily_revenue": (F.round(share, 4) * 100).cast("double"),
+            "pct_of_daily_revenue": two_places(percent("daily_revenue", F.sum("daily_revenue").over(day))),
         }
     )
 
@@ -204,7 +204,7 @@ def rank_zone_days(zone_days: DataFrame, top: int = TOP_ZONES) -> DataFrame:
             midnight_of("trip_date").alias("trip_date"),
             "pickup_location_id",
             "daily_trips",
-            F.col("daily_revenue").cast("double"),
+            "daily_revenue",
             "revenue_rank",
             "trip_volume_rank",
             "pct_of_daily_revenue",
@@ -226,11 +226,5 @@ def top_zones(trips: DataFrame, top: int = TOP_ZONES) -> DataFrame:
     return (
         with_day_standing(zone_day_metrics(trips))
         .where(F.col("revenue_rank") <= top)
-        .select(
-            "trip_date",
-            "pickup_location_id",
-            "daily_trips",
-            F.col("daily_revenue").cast("double"),
-            "revenue_rank",
-        )
+        .select("trip_date", "pickup_location_id", "daily_trips", "daily_revenue", "revenue_rank")
     )

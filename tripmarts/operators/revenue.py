@@ -32,9 +32,10 @@ def monthly_kpis(trips: DataFrame) -> DataFrame:
         F.sum("fare_amount").alias("fares"),
         F.sum("trip_distance").alias("miles"),
     )
-    overall = months.agg(*[or_zero(F.sum(name)).alias(name) for name in months.columns[1:]])
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("trips", "fares", "miles")]
+    overall = months.agg(*totals, amount_sum("revenue").alias("revenue"))
 
-    revenue = F.col("revenue").cast("double")
+    revenue = F.col("revenue")
     months = months.withColumns(
         {
             "report_period": month_text("trip_month"),

@@ -49,7 +49,7 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             grain.alias("grain"),
             F.sum("trips").alias("trip_count"),
-            F.sum("revenue").cast("double").alias("total_revenue"),
+            exact_sum("revenue").alias("total_revenue"),
             (F.sum("miles") / F.sum("trips")).alias("avg_distance"),
         )
         .select("grain", *districts, "trip_count", "total_revenue", "avg_distance")

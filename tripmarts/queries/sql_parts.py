@@ -19,8 +19,8 @@ WEEKDAY_NAMES_SQL = "['Sun', 'Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat']"
 
 
 def exact(column: str) -> str:
-    """The decimal sum of a column of doubles."""
-    return f"sum({column}::DECIMAL(28, 6))"
+    """The sum of the decimals that a column of doubles is printed as."""
+    return f"sum({column}::VARCHAR::DECIMAL(38, 12))"
 
 
 def rounded(value: str) -> str:
