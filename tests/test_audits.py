@@ -164,3 +164,11 @@ def test_the_forwarding_flag_is_read_in_any_spelling(spark):
         (1, "missing", 2, 0, 0, 0),
         (1, "sent", 2, 1, 0, 0),
     ]
+
+
+def test_a_delivery_without_a_month_is_a_file_of_its_own(spark):
+    undated = several(3, file_month=None)
+    raw = raw_frame(spark, [trip(), *undated, undated[1]])
+    funnel = raw_audits.staging_funnel(raw).orderBy("file_month")
+    assert values(funnel) == [(None, 4, 0, 1, 1, 2), (date(2024, 1, 1), 1, 0, 0, 0, 1)]
+    assert sorted(values(raw_audits.duplicate_keys(raw), "n_records", "n_files")) == [(2, 1), (2, 2)]

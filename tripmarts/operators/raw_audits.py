@@ -6,10 +6,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import exact_sum
+from tripmarts.functions.amounts import amount_sum, exact_sum
 from tripmarts.functions.clock import month_of
 from tripmarts.functions.columns import holds, named, or_zero, percent
 from tripmarts.operators.conform import conform
+from tripmarts.operators.joins import null_safe_join
 from tripmarts.operators.profiling import dates_in
 from tripmarts.operators.staging import RULES, Rules, valid_rows
 from tripmarts.schema import RAW_TRIP_KEY
@@ -38,7 +39,7 @@ def rule_impact(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
             F.lit(name).alias("rule_name"),
             or_zero(F.sum(F.when(F.col(name), F.col("rows")))).alias("failed_rows"),
             or_zero(F.sum(F.when(F.col(name) & alone, F.col("rows")))).alias("sole_rows"),
-            or_zero(F.sum(F.when(F.col(name) & alone, F.col("revenue")))).cast("double").alias("sole_revenue"),
+            amount_sum(F.when(F.col(name) & alone, F.col("revenue"))).alias("sole_revenue"),
         )
         for name in broken
     ]
@@ -48,17 +49,18 @@ def rule_impact(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
 class _FileSets:
     """Sets of files as bits, one for each ``file_month`` of some rows, in as many 64-bit words as it takes.
 
-    Unlike ``collect_set``, bits keep an aggregation by trip in Spark's fast hash table.
+    Unlike ``collect_set``, bits keep an aggregation by trip in Spark's fast hash table. Rows without a
+    month count as one more file, the newest.
     """
 
     def __init__(self, rows: DataFrame):
         months = sorted(dates_in(rows, "file_month"))
-        self.months = F.lit(months).cast("array<date>")
+        self.months = F.lit([*months, None]).cast("array<date>")
         self.words = [f"files_{word}" for word in range(len(months) // 64 + 1)]
 
     def of_group(self) -> list[Column]:
         """Aggregates: the set of a group's files."""
-        place = (F.array_position(self.months, F.col("file_month")) - 1).cast("int")
+        place = (F.coalesce(F.array_position(self.months, F.col("file_month")), F.size(self.months)) - 1).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
         return [
             F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)).alias(name)
@@ -106,7 +108,7 @@ def staging_funnel(raw: DataFrame, rules: Rules = RULES) -> DataFrame:
             F.sum(F.when(F.col("earlier_files") == 0, F.col("count")).otherwise(0)).alias("new"),
         )
     )
-    return rows.join(trips, "file_month", "left").select(
+    return null_safe_join(rows, trips, ["file_month"], "left").select(
         "file_month",
         F.col("rows").alias("raw_rows"),
         (F.col("rows") - F.col("valid")).alias("invalid_rows"),

@@ -10,11 +10,11 @@ from tripmarts.functions.amounts import amount_sum, millionths
 from tripmarts.functions.clock import date_of, minute_number, minutes_between
 from tripmarts.functions.columns import all_of, holds, or_zero, percent
 from tripmarts.functions.keys import trip_id
-from tripmarts.operators.joins import broadcast_if_small, null_safe_join
+from tripmarts.operators.joins import broadcast_if_small, null_safe_join, prefilter
 from tripmarts.operators.marts import inter_zone_trips
 from tripmarts.operators.ordered import count_values, nearest_rank, quantiles_of_counts
 from tripmarts.schema import CHARGES, CITY_TIME_ZONE, ROUTE, TRIP_KEY
-from tripmarts.session import checkpoint
+from tripmarts.session import checkpoint, checkpoint_and_measure
 
 # What two reports must have in common to be taken for the same trip at slightly different times.
 _LOOKS = (*ROUTE, "passenger_count", "fare_amount", "trip_distance")
@@ -111,8 +111,10 @@ def near_duplicates(reports: DataFrame) -> DataFrame:
     rows under their staged names: they are read twice, and only the few in a group are deduplicated.
     """
     placed = reports.select(*TRIP_KEY, minute_number("pickup_datetime").alias("minute"))
-    minutes = broadcast_if_small(_minutes_in_groups(placed))
-    members = checkpoint(null_safe_join(placed, minutes, ["minute", *_LOOKS]).distinct())
+    minutes, found = checkpoint_and_measure(_minutes_in_groups(placed), minutes=F.count("*"))
+    # Repeats go before the join, where a trip that was reported very often would be a hot key.
+    candidates = prefilter(placed, minutes.select("minute", *_LOOKS), found.minutes).distinct()
+    members = checkpoint(null_safe_join(candidates, broadcast_if_small(minutes, found.minutes), ["minute", *_LOOKS]))
 
     groups = (
         members.groupBy("group", *_LOOKS)
