@@ -162,3 +162,12 @@ def test_every_trip_gets_a_finite_score_and_few_are_flagged(spark, any_dir):
     assert np.isfinite(scores.anomaly_score).all()
     assert 0 < scores.is_anomaly.mean() < 0.03
     assert scores.query("trip_duration_minutes > 600 or tip_amount > 10 * fare_amount").is_anomaly.all()
+
+
+def test_scores_change_smoothly_as_a_rare_rate_code_gains_peers(spark):
+    def score_among(peers: int) -> float:
+        flat = [row | {"ratecodeid": 2.0, "fare_amount": 70.0} for row in metered_trips(31)[:peers]]
+        scores = anomaly_scores(staged(spark, metered_trips(400) + flat)).where("fare_amount = 70")
+        return values(scores.where(F.col("trip_distance") == flat[0]["trip_distance"]), "anomaly_score")[0]
+
+    assert score_among(29) == pytest.approx(score_among(30), rel=0.1)

@@ -26,8 +26,8 @@ INPUT_COLUMNS = (*_SHOWN, "payment_type", "rate_code_id")
 _TAIL = 0.025
 _BIN = 0.005
 
-# A peer group with fewer trips is too small to learn from; its trips are compared with all others.
-_MIN_PEERS = 30
+# What is learned from this many peers counts half, and what is usual for all trips the other half.
+_HALF_TRUSTED_PEERS = 30
 
 _PLAUSIBLE_MPH = (1, 80)
 
@@ -88,12 +88,18 @@ def anomaly_scores(trips: DataFrame, threshold: float = 6.0) -> DataFrame:
     return observed.select(*_SHOWN, "expected_fare", *deviations.values(), *named(verdict))
 
 
+def _shrunk(name: str, peers: str, general: Column) -> Column:
+    """A group's figure, drawn towards the general one the fewer peers it rests on. Scores never jump with size."""
+    trust = 1 / (1 + F.pow(_HALF_TRUSTED_PEERS / F.col(peers), 2))
+    return F.coalesce(general + trust * (F.col(name) - general), general)
+
+
 def _with_deviation(observed: DataFrame, signal: _Signal, of_peers: DataFrame, overall: Row | None) -> DataFrame:
     usual = {name: F.lit(overall[name] if overall else None) for name in ("middle", "spread_below", "spread_above")}
     compared = observed
     if signal.peers is not None:
         compared = observed.join(of_peers, F.col(f"{signal.name}_peers") == F.col("peers"), "left")
-        usual = {name: F.coalesce(name, fallback) for name, fallback in usual.items()}
+        usual = {name: _shrunk(name, "trips", general) for name, general in usual.items()}
     gap = F.col(signal.name) - usual["middle"]
     spread = F.when(gap < 0, usual["spread_below"]).otherwise(usual["spread_above"])
     deviation = or_zero(gap / F.greatest(spread, F.lit(signal.least_spread)))
@@ -101,7 +107,7 @@ def _with_deviation(observed: DataFrame, signal: _Signal, of_peers: DataFrame, o
 
 
 def _with_expected_fares(trips: DataFrame) -> DataFrame:
-    """Price each trip by its rate code's tariff, or by the commonest tariff if the code is too rare.
+    """Price each trip by its rate code's tariff; the rarer the code, the more by the commonest tariff.
 
     Only trips whose distance and duration are ``plausible`` together get a price. Otherwise the fare
     would be blamed for a meter left running.
@@ -110,11 +116,11 @@ def _with_expected_fares(trips: DataFrame) -> DataFrame:
     plausible = (60 * miles / minutes).between(*_PLAUSIBLE_MPH) & (minutes <= MAX_METERED_MINUTES)
     trips = trips.withColumn("plausible", plausible)
     tariffs = fit_tariffs(trips.where("plausible"), "rate_code_id")
-    tariffs = broadcast_if_small(tariffs.where(F.col("trip_count") >= _MIN_PEERS).dropna(subset="base_fare"))
+    tariffs = broadcast_if_small(tariffs.dropna(subset="base_fare"))
     commonest = tariffs.orderBy(F.desc("trip_count"), "rate_code_id").first()
 
     def price(name: str) -> Column:
-        return F.coalesce(name, F.lit(commonest[name] if commonest else None))
+        return _shrunk(name, "trip_count", F.lit(commonest[name] if commonest else None))
 
     expected = price("base_fare") + price("per_mile") * miles + price("per_minute") * minutes
     at_least_a_dollar = F.when(F.col("expected_fare") < 1, 1.0).otherwise(F.col("expected_fare"))
@@ -149,5 +155,4 @@ def _learn_usual(observed: DataFrame, signals: list[_Signal]) -> DataFrame:
             ((usual[1] - usual[0]) / deviations_to_tail).alias("spread_below"),
             ((usual[2] - usual[1]) / deviations_to_tail).alias("spread_above"),
         )
-        .where((F.col("trips") >= _MIN_PEERS) | F.col("overall"))
     )
