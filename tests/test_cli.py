@@ -32,7 +32,7 @@ def test_from_published_files_to_a_database(spark, tmp_path, warehouse, run):
     deliver(landing, "yellow_tripdata_2024_02.parquet", published(several(2, "2024-02-01 08:00:00")))
     run("load", landing, root)
     run("refresh", root)
-    assert "|    5|" in run("sql", root, "SELECT sum(total_trips) AS trips FROM daily_trip_summary")
+    assert "|5    |" in run("sql", root, "SELECT sum(total_trips) AS trips FROM daily_trip_summary")
 
     deliver(origin, "yellow_tripdata_2024-02.parquet", published([trip("2024-02-09 08:00:00")]))
     run("reissue", origin / "yellow_tripdata_2024-02.parquet", root)
@@ -64,3 +64,13 @@ def test_streams_and_queries_run_by_name(spark, tmp_path, warehouse, odd_dir, ru
     assert warehouse[RAW].read().count() == 2
     run("query", odd_dir, "staging_rule_impact", "--output", tmp_path / "impact")
     assert spark.read.parquet(str(tmp_path / "impact")).count() == 7
+
+
+def test_whole_results_are_written_days_are_closed_and_old_folders_listed(spark, tmp_path, warehouse, run):
+    deliver(tmp_path / "landing", "first.parquet", several(150))
+    run("stream", tmp_path / "landing", warehouse.root, "closed-days", "--first-month", "2023-12")
+    run("sql", warehouse.root, "SELECT * FROM seen_for_closed_days", "--output", tmp_path / "seen")
+    assert spark.read.parquet(str(tmp_path / "seen")).count() == 150
+    run("close-days", warehouse.root)
+    assert values(warehouse["closed_days"].read(), "trip_count") == [150]
+    assert "folder_date=2024-01-07" in run("expired", warehouse.root, "--versions-kept", 1)

@@ -1,10 +1,10 @@
 """Fetching, loading and resuming, and the round trip through a database."""
 
-import logging
 from contextlib import nullcontext
 from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from tests.failures import Killed, killed_before_publishing
 from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, NAN, deliver, odd_rows, raw_frame, raw_table, trip, values
 from tripmarts.operators import profiling
 from tripmarts.operators.conform import align_columns, conform
+from tripmarts.operators.staging import stage_trips
 from tripmarts.plans import ingest
 from tripmarts.plans.warehouse import RAW, Warehouse
 from tripmarts.sources import deliveries
@@ -110,11 +111,44 @@ def test_a_killed_load_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     assert ingest.loaded_deliveries(restarted) == {"z_2024_01.parquet": 1, "a_2024_02.parquet": 2}
 
 
-def test_verifying_a_load_logs_its_columns_and_five_rows(spark, caplog):
-    with caplog.at_level(logging.INFO, "tripmarts"):
-        check = ingest.verify_load(raw_frame(spark, [trip(total=total) for total in (-3, 1, 2, 3, 9, NAN)]))
-    assert values(check.summary, "total_rows", "total_nulls", "min_fare", "max_fare") == [(6, 1, -3, 9)]
-    assert (caplog.text.count("Column:"), caplog.text.count("Sample row:")) == (20, 5)
+def retyped(table: pa.Table, **types: pa.DataType) -> pa.Table:
+    return table.cast(pa.schema(field.with_type(types.get(field.name, field.type)) for field in table.schema))
+
+
+@pytest.mark.parametrize("ansi, zone", [(True, "UTC"), (False, "America/New_York")])
+def test_a_trip_is_the_same_however_its_file_is_encoded(spark, tmp_path, ansi, zone):
+    rows = [trip(at, payment_type=None) for at in ("2024-03-10 02:30:00.000001", "1969-12-31 23:59:59.5")]
+    plain, times = raw_table(rows), ("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    origin, landing = tmp_path / "origin", tmp_path / "landing"
+    in_nanos = retyped(plain, **dict.fromkeys(times, pa.timestamp("ns")))
+    finer = pa.array([time.value + 999 for time in in_nanos[times[0]]], pa.timestamp("ns"))
+    deliver(origin, "yellow_tripdata_2024-01.parquet", in_nanos.set_column(1, times[0], finer))
+    zoned = retyped(plain, **dict.fromkeys(times, pa.timestamp("us", "UTC")))
+    deliver(origin, "yellow_tripdata_2024-02.parquet", zoned)
+    deliver(origin, "yellow_tripdata_2024-03.parquet", plain.set_column(9, "payment_type", pa.array([NAN, NAN])))
+    pq.write_table(plain, origin / "yellow_tripdata_2024-04.parquet", use_deprecated_int96_timestamps=True)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    session.conf.set("spark.sql.session.timeZone", zone)
+    deliveries.fetch_months(session, str(origin), str(landing), [JANUARY, FEBRUARY, MARCH, APRIL])
+    for folder in (origin, landing):
+        assert_same_rows(deliveries.read_folder(session, str(folder)).drop("source_file"), raw_table(rows * 4))
+    aligned = deliveries.align_deliveries(session, deliveries.list_deliveries(session, str(origin)))
+    assert_same_rows(stage_trips(aligned).select("trip_id"), stage_trips(raw_frame(spark, rows)).select("trip_id"))
+
+
+def test_verifying_a_load_reports_columns_as_stored_and_five_rows(spark, tmp_path):
+    rows = raw_table([trip(total=total) for total in (-3, 1, 2, 3, 9, NAN)])
+    deliver(tmp_path, "trips.parquet", rows.cast(rows.schema.set(0, rows.schema[0].with_nullable(False))))
+    delivered = deliveries.list_deliveries(spark, str(tmp_path))
+    ingest.verify_load(deliveries.read_deliveries(spark, delivered), delivered).register_views()
+    assert values(spark.table("load_summary"), "total_rows", "total_nulls", "min_fare", "max_fare") == [(6, 1, -3, 9)]
+    assert values(spark.table("load_columns"))[:2] == [
+        ("trips.parquet", "vendorid", 1, "bigint", "NO"),
+        ("trips.parquet", "tpep_pickup_datetime", 2, "timestamp_ntz", "YES"),
+    ]
+    assert (spark.table("load_columns").count(), spark.table("load_sample").count()) == (20, 5)
 
 
 def test_quarantined_and_valid_rows_make_up_the_table(spark, warehouse):

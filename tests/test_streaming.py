@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,12 +22,14 @@ from tests.rows import (
     trip,
     values,
 )
-from tripmarts.operators import marts
+from tripmarts.operators import marts, staging
 from tripmarts.operators.conform import conform
+from tripmarts.plans import build, ingest
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import RAW_SCHEMA, RAW_TRIP_KEY
+from tripmarts.sources.deliveries import list_deliveries, read_folder
 from tripmarts.streaming import closed_days, monitor, tables
-from tripmarts.streaming.landing import Landing, append_once
+from tripmarts.streaming.landing import Landing, append_once, new_rows
 
 # A far-future row comes first; a correction, a worse twin and a very late trip follow.
 FIRST = [trip("2090-01-01 00:00:00"), trip(total=15, tip=2), trip(fare=20, total=25)]
@@ -56,7 +59,8 @@ def test_raw_rows_are_loaded_exactly_once(spark, warehouse, feed):
     feed(tables.stream_raw_load, odd_rows(), FIRST)
     feed_and_die(feed, tables.stream_raw_load, FIRST, RAW, version=3)
     feed(tables.stream_raw_load, SECOND)
-    assert_same_rows(warehouse[RAW].read(), conform(raw_frame(spark, odd_rows() + FIRST * 2 + SECOND)))
+    loaded = warehouse[RAW].read().drop("source_file")
+    assert_same_rows(loaded, conform(raw_frame(spark, odd_rows() + FIRST * 2 + SECOND)))
 
 
 def test_published_files_take_their_month_from_their_names(tmp_path, warehouse):
@@ -70,10 +74,51 @@ def test_published_files_take_their_month_from_their_names(tmp_path, warehouse):
     assert values(loaded, "file_month", "pulocationid") == [(None, 10), (FEBRUARY, 10), (MARCH, 10)]
 
 
-def test_a_batch_that_is_passed_again_is_not_appended_again(spark, warehouse):
-    for batch in (0, 0, 1, 1):
-        append_once(warehouse[RAW], raw_frame(spark, [trip()]), batch)
-    assert warehouse[RAW].read().count() == 2
+def test_a_delivery_that_is_passed_again_is_not_appended_again(spark, tmp_path, warehouse):
+    for name in ("a.parquet", "b.parquet"):
+        deliver(tmp_path, name, [trip()])
+    first, second = list_deliveries(spark, str(tmp_path))
+    for batch in ([first], [first], [first, second], [second]):
+        append_once(warehouse["late_rows"], batch, conform)
+    assert warehouse["late_rows"].read().count() == 2
+
+
+def test_a_stream_and_batch_loads_take_turns_without_repeating_a_delivery(tmp_path, warehouse, feed):
+    landing = tmp_path / "landing"
+    feed(tables.stream_raw_load, FIRST)
+    deliver(landing, "by batch, 100%.parquet", SECOND)
+    assert ingest.load_new_deliveries(warehouse, str(landing)) == ["by batch, 100%.parquet"]
+    for part in range(2):
+        deliver(landing / "in parts.parquet", f"part-{part}.parquet", [trip()])
+    feed(tables.stream_raw_load)
+    assert warehouse[RAW].read().count() == len(FIRST + SECOND) + 2
+
+
+@pytest.mark.parametrize(
+    "job, table, rows",
+    [(tables.stream_raw_load, RAW, "count(*)"), (monitor.stream_quality_monitor, "vendor_quality", "sum(raw_rows)")],
+)
+def test_a_new_checkpoint_neither_loses_nor_doubles_rows(warehouse, feed, monkeypatch, job, table, rows):
+    feed(job, FIRST)
+    start = Landing.start
+    monkeypatch.setattr(Landing, "start", lambda landing, store, _, apply: start(landing, store, "anew", apply))
+    feed(job, SECOND)
+    assert values(warehouse[table].read().selectExpr(rows)) == [len(FIRST + SECOND)]
+
+
+def test_files_of_drifting_layouts_stream_into_staging_and_all_marts(spark, tmp_path, warehouse, feed):
+    old, new = raw_table(FIRST).drop_columns("airport_fee"), raw_table(SECOND)
+    old = old.set_column(9, "payment_type", old["payment_type"].cast(pa.int32()))
+    new = new.set_column(3, "passenger_count", new["passenger_count"].cast(pa.int64()))
+    feed(tables.stream_warehouse, old)
+    feed_and_die(feed, tables.stream_warehouse, new.append_column("note", pa.array("abcd")), "hourly_demand", version=2)
+    feed(tables.stream_warehouse, several(3))
+
+    trips = staging.stage_trips(read_folder(spark, str(tmp_path / "landing")))
+    assert set(values(warehouse[RAW].read(), "note")) == {None, *"abcd"}
+    assert_same_rows(warehouse[STAGED].read().drop("loaded_at"), trips.drop("loaded_at"))
+    for name, mart in build.MARTS.items():
+        assert_same_rows(warehouse[name].read(), mart(trips))
 
 
 @pytest.mark.parametrize("batches", [(FIRST, SECOND), (SECOND, FIRST)])
@@ -109,11 +154,10 @@ def test_a_batch_is_appended_to_what_was_seen_until_its_date_is_crowded(warehous
     assert values(warehouse["top_zones"].read(), "daily_trips", "daily_revenue") == [(1, 12)]
 
 
-def test_a_stream_reads_only_the_columns_and_rows_it_needs(tmp_path, warehouse, capsys):
-    deliver(tmp_path / "landing", "first.parquet", FIRST)
-    job = tables.stream_top_zones(Landing(str(tmp_path / "landing")), warehouse)
-    job.awaitTermination()
-    job.explain()
+def test_a_stream_reads_only_the_columns_and_rows_it_needs(spark, tmp_path, warehouse, capsys):
+    deliver(tmp_path, "first.parquet", FIRST)
+    raw, _ = new_rows(warehouse["seen_for_top_zones"], list_deliveries(spark, str(tmp_path)))
+    staging.valid_reports(raw, ["total_amount"]).explain()
     scan = capsys.readouterr().out.partition("FileScan parquet [")[2]
     scanned = {name for name in RAW_SCHEMA.names if f"{name}#" in scan.partition("]")[0]}
     assert scanned == {*RAW_TRIP_KEY, "total_amount"}
@@ -166,3 +210,25 @@ def test_days_are_published_once_and_late_rows_are_set_aside(warehouse, feed):
         (date(2024, 1, 30), 1, 12, 1),
         (date(2090, 1, 1), 1, 15, 0),
     ]
+
+
+def test_no_day_closes_while_an_earlier_month_has_landed_but_is_unread(warehouse, feed):
+    feed(closed_days.stream_closed_days, [trip("2024-03-05", file_month=MARCH)], several(3, "2024-01-10 08:00:00"))
+    assert values(closed_days.read_closed_days(warehouse)) == [(date(2024, 1, 10), 3, 45, 0)]
+
+
+def test_days_stay_open_while_a_skipped_month_is_awaited(warehouse, feed):
+    def job(landing, store):
+        return closed_days.stream_closed_days(landing, store, first_month=JANUARY)
+
+    feed(job, [trip(at) for at in ("2023-12-29", "2023-12-30", "2024-01-30")])
+    feed(job, [trip(at, fare=20, file_month=MARCH) for at in ("2024-01-29", "2024-01-30", "2024-03-30")])
+    assert values(warehouse["closed_days"].read(), "trip_date") == [date(2023, 12, 30)]
+    feed(job, [trip("2024-02-10", file_month=FEBRUARY)])
+    assert sorted(values(closed_days.read_closed_days(warehouse))) == [
+        (date(2023, 12, 29), 0, 0, 1),
+        (date(2023, 12, 30), 1, 15, 0),
+        (date(2024, 1, 29), 0, 0, 1),
+        (date(2024, 1, 30), 2, 30, 0),
+        (date(2024, 2, 10), 1, 15, 0),
+    ]

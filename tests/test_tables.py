@@ -1,5 +1,6 @@
 """Stored tables: what a reader sees during and after each kind of write."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import values
+from tripmarts.sources.files import SharedPath
 from tripmarts.sources.tables import Layout, MissingTableError, Table, Version
 
 JAN_1, JAN_2, FEB_1 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 1)
@@ -92,3 +94,18 @@ def test_unused_folders_are_listed_but_not_removed(spark, table):
     assert table.unused_folders(versions_kept=2) == []
     (unused,) = table.unused_folders(versions_kept=1)
     assert unused in old_file and Path(unused).exists()
+
+
+def test_the_newest_of_ten_thousand_versions_takes_few_storage_calls(spark, table, monkeypatch):
+    notes = Path(str(table.path), "_versions")
+    first = json.loads((notes / "000000001.json").read_text())
+    for number in range(2, 10_001):
+        (notes / f"{number:09d}.json").write_text(json.dumps(first | {"number": number}))
+    probes, exists = [], SharedPath.exists
+    monkeypatch.setattr(SharedPath, "exists", lambda path: probes.append(path.name) or exists(path))
+
+    reopened = Table(spark, str(table.path), table.layout)
+    assert reopened.version().number == 10_000 and len(probes) <= 28
+    probes.clear()
+    reopened.append(days(spark, (JAN_1, 4)))
+    assert reopened.version().number == 10_001 and len(probes) <= 6 and "_versions" not in probes

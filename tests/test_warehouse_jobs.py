@@ -1,5 +1,6 @@
 """Builds, refreshes and replacements end in the same tables as building everything afresh."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,10 +10,11 @@ from tests.failures import Killed, killed_before_publishing
 from tests.rows import FEBRUARY, MARCH, deliver, odd_rows, raw_frame, several, staged, trip, values
 from tripmarts.operators import joins
 from tripmarts.operators.changes import merge_actions
-from tripmarts.plans import build, ingest, merge, refresh, serve
+from tripmarts.plans import build, end_to_end, ingest, merge, refresh, serve
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import STAGED_COLUMNS
 from tripmarts.sources import tables
+from tripmarts.sources.database import embedded_database
 from tripmarts.sources.files import SharedPath
 from tripmarts.sources.tables import MissingTableError
 
@@ -176,3 +178,64 @@ def test_a_delivery_that_changed_after_its_load_is_reported_until_it_is_reissued
 def test_an_edition_must_say_which_month_it_replaces(spark, warehouse):
     with pytest.raises(ValueError, match="file_month"):
         refresh.replace_reissued_months(warehouse, raw_frame(spark, [trip(file_month=None)]))
+
+
+@pytest.mark.parametrize(
+    "view, folder, rows", [(STAGED, "2024-01-07", 2), ("daily_trip_summary", FEBRUARY, 1), ("hourly_demand", MARCH, 1)]
+)
+def test_a_lookup_through_a_view_reads_only_its_period(spark, built, view, folder, rows):
+    built[RAW].append(raw_frame(spark, NEXT_FILE))
+    refresh.refresh_staging(built)
+    refresh.refresh_marts(built, {view} - {STAGED})
+    built.register_views(view)
+    found = spark.sql(f"SELECT * FROM {view} WHERE folder_date = '{folder}'")
+    assert len(found.collect()) == rows
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1 < len(spark.table(view).inputFiles())
+    built.register_views(view, months=[MARCH])
+    assert len(spark.table(view).inputFiles()) == 1
+
+
+def test_a_reissue_opens_only_the_raw_folders_that_hold_its_dates(spark, warehouse, monkeypatch):
+    def delivery(month: int, *extra: str) -> list[dict]:
+        times = (f"2024-{month:02d}-15 08:00:00", f"2003-01-{month:02d}", f"2090-01-{month:02d}", *extra)
+        return [trip(at, file_month=date(2024, month, 1)) for at in times]
+
+    year = {month: delivery(month) for month in range(1, 13)} | {9: delivery(9, "2024-06-15 09:00:00")}
+    warehouse[RAW].append(raw_frame(spark, sum(year.values(), [])))
+    build.build_staging(warehouse)
+    inputs, stage = [], refresh.staging.stage_trips
+    monkeypatch.setattr(refresh.staging, "stage_trips", lambda raw: inputs.append(raw) or stage(raw))
+    year[6] = year[6][1:]
+    refresh.replace_reissued_months(warehouse, raw_frame(spark, year[6]))
+
+    assert set(re.findall(r"folder_date=2024-(..)", str(inputs[0].inputFiles()))) == {"06", "09"}
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(tpep_pickup" in inputs[0]._jdf.queryExecution().toString()
+    assert_built_from(warehouse, sum(year.values(), []))
+
+
+def test_the_whole_chain_by_hand_and_its_dashboard_from_a_database(spark, tmp_path, warehouse):
+    january = [trip(fare=10, miles=2, total=15), trip(fare=20, miles=3, total=25.5), trip(fare=0)]
+    february = [january[0], trip("2024-02-02 09:00:00", zones=(3, 3), fare=30, miles=6, total=40, payment_type=2)]
+    deliver(tmp_path / "landing", "trips_2024_01.parquet", january)
+    deliver(tmp_path / "landing", "trips_2024_02.parquet", february)
+    assert end_to_end.files_to_dashboard(str(tmp_path / "landing"), warehouse).first().asDict() == {
+        "raw_rows": 5,
+        "staged_rows": 3,
+        "daily_rows": 2,
+        "hourly_rows": 2,
+        "payment_rows": 2,
+        "route_rows": 1,
+        "ranking_rows": 2,
+        "checks_passed": 20,
+        "total_trips": 3,
+        "avg_fare": (15 + 30) / 2,
+        "total_revenue": 80.5,
+        "avg_distance": (2.5 + 6) / 2,
+    }
+    assert (spark.table("load_columns").count(), spark.table("load_sample").count()) == (40, 5)
+
+    database = embedded_database(spark)
+    serve.export_marts(warehouse, database, schema="analytics")
+    served = serve.read_database_dashboard(database, schema="analytics")
+    assert_same_rows(served.charted_values(), warehouse["dashboard_values"].read())

@@ -24,6 +24,7 @@ _SHOWN_ROWS = 100
 
 _STREAMS = {
     "raw-load": tables.stream_raw_load,
+    "warehouse": tables.stream_warehouse,
     "staged-trips": tables.stream_staged_trips,
     "hourly-demand": tables.stream_hourly_demand,
     "top-zones": tables.stream_top_zones,
@@ -38,8 +39,13 @@ def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _months(args: argparse.Namespace) -> list[date] | None:
+    return deliveries.month_range(*args.months) if args.months else None
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+    """Print the first rows in full. Spark adds a line if there are more."""
+    rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -71,7 +77,11 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the raw table's columns, five rows, size, missing values and ranges."""
-    _show(ingest.verify_load(Warehouse(spark, args.warehouse)[RAW].read()).summary)
+    delivered = deliveries.list_deliveries(spark, args.landing) if args.landing else []
+    check = ingest.verify_load(Warehouse(spark, args.warehouse)[RAW].read(), delivered)
+    check.columns.show(check.columns.count(), truncate=False)
+    _show(check.sample)
+    _show(check.summary)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,15 +114,14 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show the dates on which the marts disagree with the staged trips. Exits with status 1 if there are any."""
     faults = checkpoint(reports.reconcile(Warehouse(spark, args.warehouse)).where("status != 'ok'"))
-    _show(faults.orderBy("trip_date"))
+    _deliver(faults.orderBy("trip_date"), args.output)
     return 0 if faults.isEmpty() else 1
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run an audit, analysis or model on the stored raw rows or trips."""
-    months = deliveries.month_range(*args.months) if args.months else None
     zones = spark.read.parquet(args.zones) if args.zones else None
-    _deliver(reports.run_report(Warehouse(spark, args.warehouse), args.name, months, zones), args.output)
+    _deliver(reports.run_report(Warehouse(spark, args.warehouse), args.name, _months(args), zones), args.output)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,19 +138,31 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL query on the tables of a warehouse."""
-    Warehouse(spark, args.warehouse).register_views()
-    _show(spark.sql(args.statement))
+    Warehouse(spark, args.warehouse).register_views(months=_months(args))
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the five marts in a relational database, for tools that read them from there."""
-    serve.export_marts(Warehouse(spark, args.warehouse), Database(spark, args.jdbc_url))
+    serve.export_marts(Warehouse(spark, args.warehouse), Database(spark, args.jdbc_url), args.schema)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on what has landed, or keep it running."""
     landing = Landing(args.landing, files_per_batch=args.files_per_batch, poll_every=args.every)
-    _STREAMS[args.job](landing, Warehouse(spark, args.warehouse)).awaitTermination()
+    options = {"first_month": args.first_month} if args.job == "closed-days" else {}
+    _STREAMS[args.job](landing, Warehouse(spark, args.warehouse), **options).awaitTermination()
+
+
+def _close_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dates that the closed-days stream still keeps open. Later rows of them count as late."""
+    closed_days.close_days(Warehouse(spark, args.warehouse), args.before)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the newest versions of the tables no longer use. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.versions_kept):
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,29 +187,37 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "landing", "warehouse")
     load.add_argument("--again", action="store_true", help="also append deliveries that were loaded before")
     command("load-database", _load_database, "landing", "jdbc_url")
-    command("verify", _verify, "warehouse")
+    verify = command("verify", _verify, "warehouse")
+    verify.add_argument("--landing", help="show the columns as each delivery of this folder declares them")
     rebuild = command("build", _build, "warehouse")
     rebuild.add_argument("--resume", action="store_true", help="skip the tables that are already finished")
     command("refresh", _refresh, "warehouse")
     command("reissue", _reissue, "delivery", "warehouse")
     command("check", _check, "warehouse")
-    command("reconcile", _reconcile, "warehouse")
+    reconcile = command("reconcile", _reconcile, "warehouse")
     report = command("report", _report, "warehouse")
     report.add_argument("name", choices=reports.REPORTS, metavar="name", help="one of: %(choices)s")
-    report.add_argument("--months", nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month to read")
     report.add_argument("--zones", help="the zone lookup, as Parquet")
     command("dashboard", _dashboard, "warehouse")
     command("run", _run, "landing", "warehouse")
-    command("sql", _sql, "warehouse", "statement")
-    command("export", _export, "warehouse", "jdbc_url")
+    sql = command("sql", _sql, "warehouse", "statement")
+    export = command("export", _export, "warehouse", "jdbc_url")
+    export.add_argument("--schema", help="the database schema for the marts")
     stream = command("stream", _stream, "landing", "warehouse")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--first-month", type=_month, metavar="YYYY-MM", help="closed-days awaits each month from it")
+    close = command("close-days", _close_days, "warehouse")
+    close.add_argument("--before", type=date.fromisoformat, default=date.max, help="leave this and later dates open")
+    expired = command("expired", _expired, "warehouse")
+    expired.add_argument("--versions-kept", type=int, choices=range(1, 1000), default=2, metavar="N")
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    for added in (report, query):
-        added.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+    for added in (report, sql):
+        added.add_argument("--months", nargs=2, type=_month, metavar="YYYY-MM", help="the first and last month to read")
+    for added in (reconcile, report, sql, query):
+        added.add_argument("--output", help="a new folder for the result as Parquet; without it, 100 rows are shown")
     return parser
 
 

@@ -4,12 +4,13 @@
 wrong around clock changes. These expressions never do.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import ColumnOrName, as_column
+from tripmarts.functions.columns import ColumnOrName, any_of, as_column
 
 MINUTES_PER_DAY = 1440
 HOURS_PER_WEEK = 168
@@ -63,6 +64,25 @@ def within_dates(time: ColumnOrName, first: date, last: date) -> Column:
     return as_column(time).between(start, end)
 
 
+def date_ranges(dates: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last date of each run of consecutive ones."""
+    ranges = []
+    for day in sorted(dates):
+        first = ranges.pop()[0] if ranges and (day - ranges[-1][1]).days <= 1 else day
+        ranges.append((first, day))
+    return ranges
+
+
+def on_dates(time: ColumnOrName, dates: Iterable[date]) -> Column:
+    """Times on any of the dates, in a form that Parquet statistics can answer."""
+    return any_of([within_dates(time, first, last) for first, last in date_ranges(dates)])
+
+
+def from_micros(micros: Column) -> Column:
+    """The wall-clock time so many microseconds after the start of 1970."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Fractional minutes from ``start`` to ``end``, to the microsecond."""
     seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")

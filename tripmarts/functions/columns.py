@@ -1,6 +1,6 @@
 """Small helpers shared by the expression builders."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -27,6 +27,13 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """As a balanced tree, which stays shallow enough to plan even for thousands of conditions."""
+    if half := len(conditions) // 2:
+        return any_of(conditions[:half]) | any_of(conditions[half:])
+    return conditions[0] if conditions else F.lit(False)
+
+
 def holds(condition: Column) -> Column:
     """The condition with null counted as false, so that it can be negated or grouped by."""
     return F.coalesce(condition, F.lit(False))

@@ -4,19 +4,31 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmarts.functions.clock import from_micros
 from tripmarts.functions.columns import quoted
 from tripmarts.schema import RAW_SCHEMA
 
 
+def _converted(field: T.StructField, wanted: T.DataType) -> Column:
+    value = F.col(field.name)
+    if field.dataType == T.TimestampType():
+        # A cast would read the instant in the session's time zone.
+        value = from_micros(F.unix_micros(value))
+    elif isinstance(field.dataType, T.FloatType | T.DoubleType) and wanted != T.DoubleType():
+        value = F.nanvl(value, F.lit(None))
+    return value.cast(wanted)
+
+
 def align_columns(rows: DataFrame) -> DataFrame:
     """Give the raw columns their standard names, types and order.
 
     Names match whatever their case. Missing columns are null, and extra ones follow at the end.
-    NaN is left alone here, so that filters on the result still reach the Parquet scan.
+    A time stored with a zone, as INT96 is, counts by its reading in UTC. NaN in a code becomes null; in
+    a measure it is left alone here, so that filters on the result still reach the Parquet scan.
     """
     delivered = {field.name.lower(): field for field in rows.schema}
     if len(delivered) < len(rows.columns):
@@ -27,8 +39,8 @@ def align_columns(rows: DataFrame) -> DataFrame:
         if field == wanted:
             columns.append(wanted.name)
         else:
-            source = F.col(field.name) if field else F.lit(None)
-            columns.append(source.cast(wanted.dataType).alias(wanted.name))
+            value = _converted(field, wanted.dataType) if field else F.lit(None).cast(wanted.dataType)
+            columns.append(value.alias(wanted.name))
     extras = [F.col(quoted(field.name)).alias(name) for name, field in delivered.items()]
     return rows.select(*columns, *extras)
 

@@ -88,9 +88,10 @@ def list_columns(schema: StructType) -> list[tuple[str, int, str, str]]:
     ]
 
 
-def schema_profile(spark: SparkSession, schema: StructType) -> DataFrame:
-    """``list_columns`` as a table."""
-    return literal_table(spark, list_columns(schema), _COLUMN_LIST)
+def schema_profile(spark: SparkSession, schemas: Mapping[str, StructType]) -> DataFrame:
+    """``list_columns`` of each named table."""
+    rows = [(table_name, *column) for table_name, schema in schemas.items() for column in list_columns(schema)]
+    return literal_table(spark, rows, f"table_name string, {_COLUMN_LIST}")
 
 
 def schema_drift(spark: SparkSession, schemas: Mapping[str, StructType], standard: StructType) -> DataFrame:

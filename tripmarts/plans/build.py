@@ -42,6 +42,7 @@ _STEPS = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in M
 
 # For each table, the column that counts its trips (none: one per row) and the one with its dollars.
 _TRIPS_AND_AMOUNT = {
+    RAW: (None, "total_amount"),
     STAGED: (None, "total_amount"),
     "daily_trip_summary": ("total_trips", "total_revenue"),
     "hourly_demand": ("trip_count", "total_revenue"),
@@ -97,9 +98,9 @@ def build_all(warehouse: Warehouse, source: DataFrame | None = None) -> None:
     warehouse.register_views(STAGED, *MARTS)
 
 
-def stored_contents(warehouse: Warehouse) -> DataFrame:
-    """For staging and each mart as stored: its rows, the trips it covers and their dollars."""
-    return union_by_name(_contents(name, warehouse[name].read()) for name in _TRIPS_AND_AMOUNT)
+def stored_contents(warehouse: Warehouse, names: Iterable[str] = (STAGED, *MARTS)) -> DataFrame:
+    """For each table as stored, by default staging and the marts: its rows, the trips it covers and their dollars."""
+    return union_by_name(_contents(name, warehouse[name].read()) for name in names)
 
 
 def _contents(name: str, rows: DataFrame) -> DataFrame:

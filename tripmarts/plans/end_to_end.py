@@ -10,6 +10,7 @@ from tripmarts.plans.refresh import refresh_staging
 from tripmarts.plans.serve import KPI_NAMES, check_tables, read_dashboard
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.session import run_together
+from tripmarts.sources.deliveries import list_deliveries
 
 _DELIVERIES_AT_ONCE = 12
 
@@ -34,7 +35,7 @@ def files_to_dashboard(folder: str, warehouse: Warehouse) -> DataFrame:
     run_together(
         warehouse.spark,
         [
-            lambda: warehouse["load_summary"].replace(verify_load(warehouse[RAW].read()).summary),
+            lambda: verify_load(warehouse[RAW].read(), list_deliveries(warehouse.spark, folder)).store(warehouse),
             lambda: refresh_staging(warehouse),
         ],
     )

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tripmarts.functions.clock import date_of
+from tripmarts.functions.clock import on_dates
 from tripmarts.operators import marts, staging
 from tripmarts.operators.conform import conform, union_by_name
 from tripmarts.operators.profiling import dates_in
@@ -48,11 +48,11 @@ def refresh_staging(warehouse: Warehouse) -> None:
     if before.folders <= now.folders:
         merge_trips(staged, added, built_from=now.number)
         return
-    # A withdrawn row may have a twin in any other file, so its date is staged again from all of them.
+    # A withdrawn row may have a twin in any other file, so its date is staged again from all that hold it.
     withdrawn = raw.read_folders(before, before.folders - now.folders)
     dates = dates_in(staging.valid_rows(union_by_name([added, withdrawn])), "tpep_pickup_datetime")
-    on_dates = raw.read(version=now).where(date_of("tpep_pickup_datetime").isin(sorted(dates)))
-    staged.replace_dates(staging.stage_trips(on_dates), dates, built_from=now.number)
+    reports = raw.read_folders(now, now.folders_holding(dates)).where(on_dates("tpep_pickup_datetime", dates))
+    staged.replace_dates(staging.stage_trips(reports), dates, built_from=now.number)
 
 
 def refresh_dates(target: Table, trips: Table, summarize: Transform) -> None:

@@ -74,7 +74,19 @@ def read_dashboard(warehouse: Warehouse) -> Dashboard:
         raise MissingTableError(
             f"The dashboard needs {', '.join(missing)}, which {warehouse.root} lacks. Build the marts first."
         )
-    daily, hourly, routes, payments = (warehouse[name].read() for name in DASHBOARD_MARTS)
+    return _dashboard(*(warehouse[name].read() for name in DASHBOARD_MARTS))
+
+
+def read_database_dashboard(database: Database, schema: str | None = None) -> Dashboard:
+    """The dashboard's data from the marts that ``export_marts`` has put in a database."""
+    return _dashboard(*(database.query(f"SELECT * FROM {_qualified(name, schema)}") for name in DASHBOARD_MARTS))
+
+
+def _qualified(table: str, schema: str | None) -> str:
+    return f"{schema}.{table}" if schema else table
+
+
+def _dashboard(daily: DataFrame, hourly: DataFrame, routes: DataFrame, payments: DataFrame) -> Dashboard:
     route_table = dashboard.route_table(routes)
     return Dashboard(
         kpis=dashboard.kpis(daily),
@@ -89,10 +101,10 @@ def read_dashboard(warehouse: Warehouse) -> Dashboard:
     )
 
 
-def export_marts(warehouse: Warehouse, database: Database) -> None:
-    """Replace the five marts in a database by the stored ones."""
+def export_marts(warehouse: Warehouse, database: Database, schema: str | None = None) -> None:
+    """Replace the five marts in a database, or in one ``schema`` of it, by the stored ones."""
     for name in MARTS:
-        database.replace(warehouse[name].read(), name)
+        database.replace(warehouse[name].read(), _qualified(name, schema))
 
 
 def read_hourly_feed(database: Database, query: str = "SELECT * FROM hourly_demand") -> DataFrame:

@@ -1,5 +1,8 @@
 """The warehouse: a folder with the raw table, the staged trips, the marts and their helpers."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from tripmarts.schema import ROUTE
@@ -16,7 +19,7 @@ _BY_DATE_AND_ZONE = Layout("trip_date", "month", ("trip_date", "pickup_location_
 _BY_DATE_AND_HOUR = Layout("trip_date", "month", ("trip_date", "hour_of_day"))
 
 LAYOUTS = {
-    RAW: _BY_FILE,
+    RAW: Layout("file_month", noted_column="tpep_pickup_datetime"),
     "valid_taxi_trips": _BY_FILE,
     "quarantined_taxi_trips": _BY_FILE,
     STAGED: _TRIPS,
@@ -32,6 +35,8 @@ LAYOUTS = {
     "daily_sketches": Layout("trip_date", "month", ("trip_date",)),
     # Reports of the last run.
     "load_summary": Layout(),
+    "load_columns": Layout(),
+    "load_sample": Layout(),
     "quality_report": Layout(),
     "dashboard_values": Layout(),
     # Results of the streaming jobs.
@@ -62,10 +67,21 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return self._tables[name]
 
-    def register_views(self, *names: str) -> None:
+    def existing(self) -> list[str]:
+        return [name for name in LAYOUTS if self[name].exists()]
+
+    def register_views(self, *names: str, months: Collection[date] | None = None) -> None:
         """Make the named tables, by default all that exist, readable by ``spark.table`` and from SQL.
 
+        The view of a dated table has the partition column ``folder_date``: the pickup date of trips, and
+        the first day of the month elsewhere. A filter on it reads only those folders. With ``months``,
+        such views hold just these months.
+
         A view shows its table as it is now. Register it again to see later writes.
         """
-        for name in names or [name for name in LAYOUTS if self[name].exists()]:
-            self[name].read().createOrReplaceTempView(name)
+        for name in names or self.existing():
+            self[name].read_partitioned(months).createOrReplaceTempView(name)
+
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """``Table.unused_folders`` of all tables."""
+        return [folder for name in self.existing() for folder in self[name].unused_folders(versions_kept)]

@@ -9,6 +9,7 @@ from tripmarts.operators.conform import align_columns, union_by_name
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.schema import TRIP_KEY
 from tripmarts.session import materialize, scratch_folder
+from tripmarts.sources.deliveries import scan
 from tripmarts.sources.files import SharedPath
 
 HISTORY = "raw_taxi_trips"
@@ -30,7 +31,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> SharedPath:
 
 def read_table(spark: SparkSession, data_dir: str, name: str = HISTORY) -> DataFrame:
     """A table as it is stored."""
-    return spark.read.parquet(str(table_path(spark, data_dir, name)))
+    return scan(table_path(spark, data_dir, name))
 
 
 def read_together(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

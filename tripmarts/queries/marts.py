@@ -151,18 +151,23 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.stored_contents(warehouse)
 
 
-BUILD_MARTS_SQL = f"WITH trips AS {TRIPS_SQL} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS row_count, coalesce(sum({trips}), 0)::BIGINT AS trip_count,
-               coalesce({exact(amount)}, 0)::DOUBLE AS amount FROM ({rows})"""
-    for name, trips, amount, rows in (
-        ("stg_taxi_trips", "1", "total_amount", "FROM trips"),
-        ("daily_trip_summary", "total_trips", "total_revenue", daily_sql("trips")),
-        ("hourly_demand", "trip_count", "total_revenue", hourly_sql("trips")),
-        ("payment_analysis", "trip_count", "total_revenue", payments_sql("trips")),
-        ("top_routes", "trip_count", "total_fare", f"{routes_sql('trips')} LIMIT 100"),
-        ("location_rankings", "daily_trips", "daily_revenue", rankings_sql("trips")),
+def contents_sql(staged_trips: str) -> str:
+    """Rows, trips and dollars of a subquery of trips and of its marts."""
+    return f"WITH trips AS {staged_trips} " + " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS row_count, coalesce(sum({trips}), 0)::BIGINT AS trip_count,
+                   coalesce({exact(amount)}, 0)::DOUBLE AS amount FROM ({rows})"""
+        for name, trips, amount, rows in (
+            ("stg_taxi_trips", "1", "total_amount", "FROM trips"),
+            ("daily_trip_summary", "total_trips", "total_revenue", daily_sql("trips")),
+            ("hourly_demand", "trip_count", "total_revenue", hourly_sql("trips")),
+            ("payment_analysis", "trip_count", "total_revenue", payments_sql("trips")),
+            ("top_routes", "trip_count", "total_fare", f"{routes_sql('trips')} LIMIT 100"),
+            ("location_rankings", "daily_trips", "daily_revenue", rankings_sql("trips")),
+        )
     )
-)
+
+
+BUILD_MARTS_SQL = contents_sql(TRIPS_SQL)
 
 
 def clustered_trip_lookup(

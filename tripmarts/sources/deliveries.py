@@ -7,13 +7,14 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripmarts.operators.conform import conform, union_by_name
+from tripmarts.functions.clock import from_micros
+from tripmarts.functions.columns import quoted
+from tripmarts.operators.conform import align_columns, nan_to_null, union_by_name
 from tripmarts.session import run_together
 from tripmarts.sources.files import SharedPath
 
@@ -24,6 +25,7 @@ ORIGIN_NAME = "yellow_tripdata_{:%Y-%m}.parquet"
 LANDING_NAME = "yellow_tripdata_{:%Y_%m}.parquet"
 
 _MONTH_IN_NAME = r"(\d{4})[-_](0[1-9]|1[0-2])\.parquet"
+_NANOSECONDS = r"\(TIMESTAMP\(NANOS,\w+\)\)( = \d+)?$"
 _RECEIPT = "_receipt.json"
 
 
@@ -38,12 +40,6 @@ def month_in_name(name: str) -> date | None:
     return date(int(found[1]), int(found[2]), 1) if found else None
 
 
-def month_in_path() -> Column:
-    """``month_in_name`` for the file that each row was read from."""
-    month = F.regexp_extract("_metadata.file_path", _MONTH_IN_NAME, 0)
-    return F.translate(F.substring_index(month, ".", 1), "_", "-").try_cast("date")
-
-
 def list_deliveries(spark: SparkSession, folder: str) -> list[SharedPath]:
     """The deliveries directly in ``folder``, oldest month first. Other and hidden entries are ignored."""
     root = SharedPath(spark, folder)
@@ -53,29 +49,58 @@ def list_deliveries(spark: SparkSession, folder: str) -> list[SharedPath]:
     return [root / name for name in sorted(names, key=lambda name: month_in_name(name) or date.max)]
 
 
+def _declared_columns(delivery: SharedPath) -> dict[str, str]:
+    file = delivery.first_data_file()
+    return file.parquet_columns() if file else {}
+
+
+def scan(delivery: SharedPath) -> DataFrame:
+    """A delivery's rows under its own names and types. Times in nanoseconds are cut to wall-clock microseconds."""
+    spark, path = delivery.spark, str(delivery)
+    in_nanos = [name for name, declared in _declared_columns(delivery).items() if re.search(_NANOSECONDS, declared)]
+    if not in_nanos:
+        return spark.read.parquet(path)
+    # Spark has no such type. It reads the numbers, but infers them only under a setting, kept from the caller.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    rows = spark.read.schema(lenient.read.parquet(path).schema).parquet(path)
+    micros = "{0} div 1000 - int({0} % 1000 < 0)"
+    return rows.withColumns({name: from_micros(F.expr(micros.format(quoted(name)))) for name in in_nanos})
+
+
+def has_rows(delivery: SharedPath) -> bool:
+    return delivery.first_data_file() is not None and not scan(delivery).isEmpty()
+
+
 def stored_schema(delivery: SharedPath) -> StructType:
     """A delivery's columns as stored. Spark's own reader calls every column nullable."""
-    rows = delivery.spark.read.parquet(str(delivery))
-    required = SharedPath(delivery.spark, unquote(rows.inputFiles()[0])).required_parquet_columns()
-    return StructType([StructField(field.name, field.dataType, field.name not in required) for field in rows.schema])
+    required = {name for name, declared in _declared_columns(delivery).items() if declared.startswith("required")}
+    return StructType([StructField(one.name, one.dataType, one.name not in required) for one in scan(delivery).schema])
 
 
-def read_delivery(delivery: SharedPath) -> DataFrame:
-    """Read a delivery with its own schema and conform it to the raw table.
+def _aligned(delivery: SharedPath) -> DataFrame:
+    rows = align_columns(scan(delivery))
+    month = F.coalesce("file_month", F.lit(month_in_name(delivery.name)))
+    return rows.withColumns({"file_month": month, "source_file": F.lit(delivery.name)})
+
 
-    ``source_file`` names the delivery. Unless the rows bring a ``file_month``, the name gives it.
+def align_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> DataFrame:
+    """Read each delivery by its own layout and bring all to that of the raw table; see ``align_columns``.
+
+    ``source_file`` names the delivery. Unless a row brings its ``file_month``, that name gives it.
     """
-    rows = delivery.spark.read.parquet(str(delivery))
-    if "file_month" not in map(str.lower, rows.columns):
-        rows = rows.withColumn("file_month", F.lit(month_in_name(delivery.name)))
-    return conform(rows).withColumn("source_file", F.lit(delivery.name))
+    if not deliveries:
+        return align_columns(spark.range(0).select(F.lit("").alias("source_file")))
+    return union_by_name(map(_aligned, deliveries))
 
 
 def read_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> DataFrame:
-    """Several deliveries as one table, whatever their layouts; an empty table if there are none."""
-    if not deliveries:
-        return conform(spark.range(0).select(F.lit("").alias("source_file")))
-    return union_by_name(map(read_delivery, deliveries))
+    """``align_deliveries`` with NaN as null: the rows as the raw table holds them."""
+    return nan_to_null(align_deliveries(spark, deliveries))
+
+
+def read_delivery(delivery: SharedPath) -> DataFrame:
+    return read_deliveries(delivery.spark, [delivery])
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +130,7 @@ def audit_deliveries(spark: SparkSession, deliveries: Sequence[SharedPath]) -> D
         size = rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns)))
         return size.toDF("file_name", "row_count", "column_count")
 
-    audits = [audit(delivery.name, spark.read.parquet(str(delivery))) for delivery in deliveries]
+    audits = [audit(delivery.name, scan(delivery)) for delivery in deliveries]
     return union_by_name(audits) if audits else audit("", spark.range(0)).limit(0)
 
 
@@ -144,7 +169,7 @@ def _land(delivery: SharedPath, landing: SharedPath, name: str) -> DataFrame:
     receipt = target / _RECEIPT
     if not (receipt.exists() and receipt.read_text() == _receipt(delivery, target)):
         draft = landing / f".incoming-{uuid.uuid4().hex}"
-        spark.read.parquet(str(delivery)).write.parquet(str(draft))
+        scan(delivery).write.parquet(str(draft))
         (draft / _RECEIPT).write_new_text(_receipt(delivery, draft))
         if target.exists():
             archive = landing / "_superseded" / uuid.uuid4().hex

@@ -44,6 +44,11 @@ class SharedPath:
         """The sorted names of the entries directly in this folder."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def entry_leading_to(self, descendant: str) -> str:
+        """The name of this folder's entry that is, or holds, a path somewhere below it."""
+        depth = self._file_system.makeQualified(self._path).depth()
+        return descendant.split("/")[depth - SharedPath(self.spark, descendant)._path.depth()]
+
     def size(self) -> int:
         """The bytes of this file, or of all files in this folder."""
         return self._file_system.getContentSummary(self._path).getLength()
@@ -81,13 +86,20 @@ class SharedPath:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def required_parquet_columns(self) -> set[str]:
-        """The columns that this Parquet file's footer declares free of nulls."""
+    def first_data_file(self) -> SharedPath | None:
+        """This file, or the first one in or below this folder that Spark's readers do not take for hidden."""
+        if self.exists() and self._file_system.getFileStatus(self._path).isFile():
+            return self
+        found = ((self / name).first_data_file() for name in self.names() if name[0] not in "._")
+        return next(filter(None, found), None)
+
+    def parquet_columns(self) -> dict[str, str]:
+        """How this Parquet file's footer declares each column, such as 'required int32 day (DATE)'."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop
         file = parquet.util.HadoopInputFile.fromPath(self._path, self._file_system.getConf())
         with closing(parquet.ParquetFileReader.open(file)) as reader:
             columns = reader.getFileMetaData().getSchema().getFields()
-            return {column.getName() for column in columns if column.getRepetition().name() == "REQUIRED"}
+            return {column.getName(): column.toString() for column in columns}
 
     def write_new_text(self, text: str) -> None:
         """Create this file. It appears under its name only when it is complete."""

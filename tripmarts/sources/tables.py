@@ -20,13 +20,14 @@ from functools import lru_cache
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmarts.functions.clock import date_of, month_of
+from tripmarts.functions.clock import date_of, date_ranges, month_of
 from tripmarts.operators.conform import union_by_name
 from tripmarts.session import literal_table
 from tripmarts.sources.files import SharedPath
 
-_PERIOD = "folder_date"
+FOLDER_DATE = "folder_date"
 
 # Each append adds a folder to the periods that it touches. From this many on, they are worth uniting.
 CROWDED_FOLDERS = 16
@@ -40,12 +41,15 @@ class MissingTableError(LookupError):
 class Layout:
     """How rows are filed: a folder per day or month of ``date_column``, sorted within each file.
 
-    Folders let a lookup skip other dates, and sorting lets Parquet statistics skip other keys.
+    Folders let a lookup skip other dates, and sorting lets Parquet statistics skip other keys. For a
+    ``noted_column`` the table records which dates each folder holds; a few stray ones would spoil a mere
+    minimum and maximum.
     """
 
     date_column: str | None = None
     folder_per: Literal["day", "month"] = "month"
     sort_by: tuple[str, ...] = ()
+    noted_column: str | None = None
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder. They are shuffled only to sort them or to gather them by day."""
@@ -53,11 +57,11 @@ class Layout:
             (rows.orderBy(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             return
         period = date_of if self.folder_per == "day" else month_of
-        rows = rows.withColumn(_PERIOD, period(self.date_column))
+        rows = rows.withColumn(FOLDER_DATE, period(self.date_column))
         if self.sort_by or self.folder_per == "day":
             # Rebalancing spreads a busy period over many tasks and gives a quiet one a single file.
-            rows = rows.hint("rebalance", _PERIOD).sortWithinPartitions(_PERIOD, *self.sort_by)
-        rows.write.partitionBy(_PERIOD).parquet(path)
+            rows = rows.hint("rebalance", FOLDER_DATE).sortWithinPartitions(FOLDER_DATE, *self.sort_by)
+        rows.write.partitionBy(FOLDER_DATE).parquet(path)
 
     def periods(self, dates: Collection[date]) -> set[date]:
         return {day if self.folder_per == "day" else day.replace(day=1) for day in dates}
@@ -73,6 +77,7 @@ class Version:
     number: int = 0
     folders_by_schema: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    noted_ranges: dict[str, list[list[str]]] = field(default_factory=dict)
 
     @property
     def folders(self) -> set[str]:
@@ -92,9 +97,18 @@ class Version:
     def folders_of(self, periods: Collection[date]) -> set[str]:
         return {folder for folder in self.folders if _period_of(folder) in periods}
 
+    def folders_holding(self, dates: Collection[date]) -> set[str]:
+        """The folders in which the layout's ``noted_column`` may fall on one of the dates."""
+        wanted = [day.isoformat() for day in dates]
+        return self.folders - {
+            folder
+            for folder, ranges in self.noted_ranges.items()
+            if not any(first <= day <= last for first, last in ranges for day in wanted)
+        }
+
 
 def _period_of(folder: str) -> date | None:
-    text = folder.partition(f"/{_PERIOD}=")[2]
+    text = folder.partition(f"/{FOLDER_DATE}=")[2]
     return date.fromisoformat(text) if text[:1].isdigit() else None
 
 
@@ -106,18 +120,28 @@ class Table:
         self.path = SharedPath(spark, path)
         self.layout = layout
         self._versions = self.path / "_versions"
+        self._newest_seen = 0
         # Published folders never change, so their files need not be listed again for every read.
         self._scan = lru_cache(maxsize=4)(self._scan)
 
     def version(self, number: int | None = None) -> Version:
         """The version of that number, by default the current one."""
-        if number is None:
-            names = self._versions.names() if self._versions.exists() else []
-            number = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        number = self._newest_number() if number is None else number
         return Version(**json.loads(self._note(number).read_text())) if number else Version()
 
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so this probes beyond the last one seen, in growing and then shrinking steps."""
+        number, step = self._newest_seen, 1
+        while self._note(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if self._note(number + step).exists():
+                number += step
+        self._newest_seen = number
+        return number
+
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._newest_number() > 0
 
     def read(self, dates: Collection[date] | None = None, version: Version | None = None) -> DataFrame:
         """All rows, or those of ``dates`` only. Later writes do not affect the returned DataFrame."""
@@ -127,12 +151,24 @@ class Table:
         rows = self.read_folders(version, version.folders_of(self.layout.periods(dates)))
         return rows if self.layout.folder_per == "day" else rows.where(self.layout.falls_on(dates))
 
-    def read_folders(self, version: Version, folders: Collection[str]) -> DataFrame:
+    def read_partitioned(self, months: Collection[date] | None = None) -> DataFrame:
+        """The rows with one more column, ``folder_date``, by which a filter skips whole folders.
+
+        With ``months``, the folders of other months are not even listed. A table that is not filed by
+        date is read as it is.
+        """
+        version, is_dated = self.version(), bool(self.layout.date_column)
+        folders = version.folders
+        if is_dated and months is not None:
+            folders = version.folders_of({period for period in version.periods if period.replace(day=1) in months})
+        return self.read_folders(version, folders, is_dated)
+
+    def read_folders(self, version: Version, folders: Collection[str], partitioned: bool = False) -> DataFrame:
         """The rows in some of a version's folders, with all columns of that version."""
         if not version.number:
             raise MissingTableError(f"Table {self.path.name} has not been built at {self.path}.")
         return union_by_name(
-            self._scan(schema, tuple(folder for folder in stored if folder in folders))
+            self._scan(schema, tuple(folder for folder in stored if folder in folders), partitioned)
             for schema, stored in version.folders_by_schema.items()
         )
 
@@ -186,18 +222,38 @@ class Table:
         self.layout.write(rows, str(self.path / name))
         earlier = {} if keep is None else current.folders_by_schema
         folders = {schema: sorted(keep.intersection(stored)) for schema, stored in earlier.items()}
-        folders.setdefault(rows.schema.toNullable().toDDL(), []).extend(self._folders_in(name))
-        self.publish(Version(current.number + 1, folders, current.notes | notes))
+        schema, written = rows.schema.toNullable().toDDL(), self._folders_in(name)
+        folders.setdefault(schema, []).extend(written)
+        ranges = {folder: noted for folder, noted in current.noted_ranges.items() if folder in (keep or ())}
+        ranges |= self._ranges(schema, written)
+        self.publish(Version(current.number + 1, folders, current.notes | notes, ranges))
+
+    def _ranges(self, schema: str, folders: list[str]) -> dict[str, list[list[str]]]:
+        """The runs of dates that the ``noted_column`` has in each folder of one write."""
+        if not (self.layout.noted_column and folders):
+            return {}
+        rows = self._scan(schema, tuple(folders), partitioned=True)
+        days = rows.select(FOLDER_DATE, date_of(self.layout.noted_column).alias("day"))
+        dates = dict(days.distinct().groupBy(FOLDER_DATE).agg(F.collect_list("day")).collect())
+        return {
+            folder: [[str(first), str(last)] for first, last in date_ranges(dates[_period_of(folder)])]
+            for folder in folders
+        }
 
     def _folders_in(self, write: str) -> list[str]:
         if not self.layout.date_column:
             return [write]
-        return [f"{write}/{name}" for name in (self.path / write).names() if name.startswith(_PERIOD)]
-
-    def _scan(self, schema: str, folders: tuple[str, ...]) -> DataFrame:
+        return [f"{write}/{name}" for name in (self.path / write).names() if name.startswith(FOLDER_DATE)]
+
+    def _scan(self, schema: str, folders: tuple[str, ...], partitioned: bool) -> DataFrame:
+        reader = self.spark.read
+        if partitioned:
+            # The folder of each write lies between the table's and the dates', but is no partition itself.
+            schema = f"{schema}, {FOLDER_DATE} DATE"
+            reader = reader.options(basePath=str(self.path), ignoreInvalidPartitionPaths=True)
         if not folders:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[str(self.path / folder) for folder in folders])
+        return reader.schema(schema).parquet(*[str(self.path / folder) for folder in folders])
 
     def _note(self, number: int) -> SharedPath:
         return self._versions / f"{number:09d}.json"

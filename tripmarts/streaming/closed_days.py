@@ -2,6 +2,7 @@
 
 Time advances with the month of the files rather than with the pickups, which wrong clocks would push
 years ahead. A file may still bring rows of the last days before its month; older rows are late.
+Nothing is closed while a delivery has landed but is unread, so the size of batches does not matter.
 """
 
 from datetime import date, timedelta
@@ -14,35 +15,61 @@ from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.clock import date_of
 from tripmarts.operators.conform import nan_to_null
 from tripmarts.operators.marts import trip_date
+from tripmarts.operators.profiling import dates_in
 from tripmarts.operators.staging import keep_survivors, standardize, valid_rows
 from tripmarts.plans.warehouse import Warehouse
-from tripmarts.streaming.landing import Landing, append_once, remember
+from tripmarts.sources.deliveries import align_deliveries, has_rows, list_deliveries, month_in_name
+from tripmarts.streaming.landing import Batch, Landing, append_once, remember, taken_by
 
 GRACE_DAYS = 2
 
 
-def stream_closed_days(landing: Landing, warehouse: Warehouse, grace_days: int = GRACE_DAYS) -> StreamingQuery:
+def stream_closed_days(
+    landing: Landing, warehouse: Warehouse, grace_days: int = GRACE_DAYS, first_month: date | None = None
+) -> StreamingQuery:
     """Append a date to ``closed_days`` when no later file can add to it; keep late rows in ``late_rows``.
 
-    Files must land in the order of their ``file_month``. If one does not, its rows of dates that are
-    already closed count as late.
+    A row is late if its date was closed before it landed. Files are expected in the order of their
+    ``file_month``: the newest closes the dates before its grace days, and a row older than those of its own
+    file is late too. With ``first_month`` they may come in any order. Dates then close only up to the
+    grace days of the earliest month, from that one on, that has not landed.
     """
+    seen, grace = warehouse["seen_for_closed_days"], timedelta(days=grace_days)
 
-    def apply_batch(raw: DataFrame, batch: int) -> None:
-        valid = valid_rows(raw)
-        day = date_of("tpep_pickup_datetime")
-        first_open = date_of(F.lit(_closed_before(warehouse).isoformat()))
-        is_late = day < F.greatest(F.date_sub("file_month", grace_days), first_open)
-        # Late rows go first: once this batch has closed days, a repeat of it would take more rows for late.
-        append_once(warehouse["late_rows"], nan_to_null(valid.where(is_late)), batch)
-        on_time = standardize(valid.where(~is_late), ["total_amount"])
-        remember(warehouse["seen_for_closed_days"], on_time, batch, keep_survivors)
-        newest_file = raw.agg(F.max("file_month")).first()[0]
-        close_days(warehouse, newest_file - timedelta(days=grace_days) if newest_file else date.min)
+    def first_open(months: set[date]) -> date:
+        if first_month:
+            return _first_missing(first_month, months) - grace
+        return max(months) - grace if months else date.min
+
+    def apply_batch(batch: Batch) -> None:
+        limit = date_of(F.lit(max(_closed_before(warehouse), first_open(set())).isoformat()))
+        if not first_month:
+            limit = F.greatest(limit, F.date_sub("file_month", grace_days))
+        is_late = date_of("tpep_pickup_datetime") < limit
+
+        def on_time(raw: DataFrame) -> DataFrame:
+            return standardize(valid_rows(raw).where(~is_late), ["total_amount"])
+
+        months = dates_in(align_deliveries(warehouse.spark, batch), "file_month")
+        months |= set(map(date.fromisoformat, seen.version().notes.get("months", [])))
+        append_once(warehouse["late_rows"], batch, lambda raw: nan_to_null(valid_rows(raw).where(is_late)))
+        remember(seen, batch, on_time, keep_survivors, months=sorted(map(str, months)))
+
+        landed, taken = list_deliveries(warehouse.spark, landing.folder), taken_by(seen)
+        untaken = [delivery for delivery in landed if delivery.name not in taken]
+        months |= {month_in_name(delivery.name) for delivery in untaken} - {None}
+        close_days(warehouse, date.min if any(map(has_rows, untaken)) else first_open(months))
 
     return landing.start(warehouse, "closed_days", apply_batch)
 
 
+def _first_missing(month: date, landed: set[date]) -> date:
+    month, landed = month.replace(day=1), {day.replace(day=1) for day in landed}
+    while month in landed:
+        month = (month + timedelta(days=31)).replace(day=1)
+    return month
+
+
 def close_days(warehouse: Warehouse, before: date = date.max) -> None:
     """Publish the open dates before ``before`` and forget their trips; all dates, once the stream has ended."""
     seen, closed = warehouse["seen_for_closed_days"], warehouse["closed_days"]

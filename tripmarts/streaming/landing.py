@@ -1,78 +1,94 @@
-"""The landing folder as a stream, and how a job is started on it."""
+"""The landing folder as a stream, and how a job is started on it.
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+A table records the names of the deliveries that it has taken, in one step with their rows. That, not the
+stream's own checkpoint, makes each count exactly once: after a repeated batch, a lost checkpoint or a
+batch load of the same folder alike.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tripmarts.operators.conform import align_columns
 from tripmarts.plans.refresh import Transform
 from tripmarts.plans.warehouse import Warehouse
 from tripmarts.schema import RAW_SCHEMA
-from tripmarts.sources.deliveries import month_in_path
+from tripmarts.sources.deliveries import align_deliveries
+from tripmarts.sources.files import SharedPath
 from tripmarts.sources.tables import Table
 
+Batch = Sequence[SharedPath]
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which ``*.parquet`` deliveries of one declared schema appear, each all at once.
+    """A folder in which ``*.parquet`` deliveries appear, each all at once.
 
     Without ``poll_every`` (such as "1 minute"), a job takes what has landed so far and then stops.
+    ``files_per_batch`` never splits a delivery: all of it is taken with its first file.
     """
 
     folder: str
-    schema: StructType = field(default_factory=lambda: RAW_SCHEMA)
     files_per_batch: int | None = None
     poll_every: str | None = None
 
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The landed rows. Unless they bring a ``file_month``, the name of their delivery gives it."""
+    def start(self, warehouse: Warehouse, name: str, apply_batch: Callable[[Batch], None]) -> StreamingQuery:
+        """Pass the deliveries of each batch to ``apply_batch``, which must cope with getting some of them again.
+
+        The stream is declared with the raw table's schema. But a Parquet stream can decode only one
+        layout, so it hands over just the names, and each delivery is then decoded by its own layout
+        and brought to that schema. Progress is kept in the warehouse under ``name``.
+        """
+        spark = warehouse.spark
         # Spark would otherwise skip a file whose time stamp is a week behind the newest one.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        rows = align_columns(reader.parquet(f"{self.folder}/*.parquet").withColumn("named_month", month_in_path()))
-        return rows.withColumn("file_month", F.coalesce("file_month", "named_month")).drop("named_month")
-
-    def start(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        apply_batch: Callable[[DataFrame, int], None],
-        prepare: Transform = lambda rows: rows,
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Pass each batch of the stream that ``prepare`` makes of the raw rows to ``apply_batch``.
-
-        Filters and projections reach the Parquet scan only from ``prepare``. Progress is kept in the
-        warehouse under ``name``. A batch that was under way when the job stopped is passed again, so
-        ``apply_batch`` must be safe to repeat.
-        """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         return (
-            prepare(self.rows(warehouse.spark))
-            .writeStream.outputMode(output_mode)
-            .foreachBatch(apply_batch)
+            reader.parquet(f"{self.folder}/*.parquet")
+            .select("_metadata.file_path")
+            .writeStream.foreachBatch(lambda rows, _: apply_batch(self._deliveries_of(spark, rows)))
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
             .trigger(**trigger)
             .start()
         )
 
+    def _deliveries_of(self, spark: SparkSession, rows: DataFrame) -> Batch:
+        folder = SharedPath(spark, self.folder)
+        names = {folder.entry_leading_to(unquote(row.file_path)) for row in rows.distinct().collect()}
+        return [folder / name for name in sorted(names) if name[0] not in "._"]
+
+
+def taken_by(table: Table) -> set[str]:
+    """The names of the deliveries that a streaming job has put into a table."""
+    return set(table.version().notes.get("taken", []))
+
+
+def new_rows(table: Table, batch: Batch) -> tuple[DataFrame | None, dict[str, Any]]:
+    """The raw rows of a batch that a table lacks, if it needs a write at all, and the notes to write them with."""
+    taken = taken_by(table)
+    fresh = [delivery for delivery in batch if delivery.name not in taken]
+    rows = align_deliveries(table.spark, fresh) if fresh or not table.exists() else None
+    return rows, {"taken": sorted(taken | {delivery.name for delivery in fresh})}
+
 
-def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a batch's rows unless the table already has them. The batch number is stored with them."""
-    if batch > table.version().notes.get("last_batch", -1):
-        table.append(rows, last_batch=batch)
+def append_once(table: Table, batch: Batch, prepare: Transform, **notes: Any) -> None:
+    """Append what ``prepare`` makes of the raw rows of the deliveries that the table has not taken yet."""
+    raw, record = new_rows(table, batch)
+    if raw is not None:
+        table.append(prepare(raw), **record, **notes)
 
 
-def remember(seen: Table, rows: DataFrame, batch: int, deduplicate: Transform) -> None:
-    """Append a batch to what a job has seen, repeats included; readers ``deduplicate`` the dates they need.
+def remember(seen: Table, batch: Batch, prepare: Transform, deduplicate: Transform, **notes: Any) -> None:
+    """``append_once`` to what a job has seen, repeats included; readers ``deduplicate`` the dates they need.
 
     Earlier rows are written again only once their date has been scattered over many batches.
     """
-    append_once(seen, rows, batch)
+    append_once(seen, batch, prepare, **notes)
     if crowded := seen.version().crowded_periods:
-        seen.replace_dates(deduplicate(seen.read(crowded)).select(*rows.columns), crowded)
+        scattered = seen.read(crowded)
+        seen.replace_dates(deduplicate(scattered).select(*scattered.columns), crowded)

@@ -8,18 +8,14 @@ from tripmarts.functions.clock import date_of
 from tripmarts.functions.columns import holds, percent
 from tripmarts.operators.staging import RULES
 from tripmarts.plans.warehouse import Warehouse
-from tripmarts.streaming.landing import Landing
+from tripmarts.streaming.landing import Batch, Landing, new_rows
 
 ALERT_ABOVE_PERCENT = 10
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORES = 4
 
-
-def vendor_quality(raw: DataFrame) -> DataFrame:
-    """Rows and invalid rows per vendor and pickup date, nulls included, for a table or a stream."""
-    rows, invalid = F.count("*"), F.count_if(~holds(RULES.accept()))
-    return raw.groupBy("vendorid", date_of("tpep_pickup_datetime").alias("trip_date")).agg(
+def _with_alerts(counts: DataFrame) -> DataFrame:
+    rows, invalid = F.sum("raw_rows"), F.sum("invalid_rows")
+    return counts.groupBy("vendorid", "trip_date").agg(
         rows.alias("raw_rows"),
         invalid.alias("invalid_rows"),
         percent(invalid, rows).alias("invalid_pct"),
@@ -27,18 +23,27 @@ def vendor_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def vendor_quality(raw: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Rows and invalid rows per vendor and pickup date, nulls included, added to an ``earlier`` result."""
+    counts = raw.select(
+        "vendorid",
+        date_of("tpep_pickup_datetime").alias("trip_date"),
+        F.lit(1).alias("raw_rows"),
+        (~holds(RULES.accept())).cast("int").alias("invalid_rows"),
+    )
+    return _with_alerts(counts if earlier is None else counts.union(earlier.select(*counts.columns)))
+
+
 def stream_quality_monitor(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep the table ``vendor_quality`` current.
 
-    The state is two counters per vendor and date, so it needs no watermark and no row is too late.
+    That table is all the state: two counters per vendor and date. So no row is too late.
     """
-    table, settings = warehouse["vendor_quality"], warehouse.spark.conf
-    # A stream keeps a state store per shuffle partition, counted when it starts. This state needs few.
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, min(int(usual), _STATE_STORES))
-    try:
-        return landing.start(
-            warehouse, "vendor_quality", lambda counts, _: table.replace(counts), vendor_quality, "complete"
-        )
-    finally:
-        settings.set(_PARTITIONS, usual)
+    table = warehouse["vendor_quality"]
+
+    def apply_batch(batch: Batch) -> None:
+        raw, record = new_rows(table, batch)
+        if raw is not None:
+            table.replace(vendor_quality(raw, table.read() if table.exists() else None), **record)
+
+    return landing.start(warehouse, "vendor_quality", apply_batch)

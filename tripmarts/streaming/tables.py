@@ -12,24 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmarts.operators import demand, marts, revenue, staging
-from tripmarts.operators.conform import nan_to_null
 from tripmarts.plans.build import MART_NEEDS, built_from
+from tripmarts.plans.ingest import load_deliveries
 from tripmarts.plans.merge import merge_trips
-from tripmarts.plans.refresh import Transform, refresh_dates
+from tripmarts.plans.refresh import Transform, refresh, refresh_dates
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
-from tripmarts.streaming.landing import Landing, append_once, remember
+from tripmarts.streaming.landing import Batch, Landing, new_rows, remember
+
+
+def _load(warehouse: Warehouse, batch: Batch) -> None:
+    load_deliveries(warehouse, batch, at_once=len(batch) or 1)
 
 
 def stream_raw_load(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Append every landed row to the raw table exactly once."""
-    return landing.start(warehouse, RAW, lambda raw, batch: append_once(warehouse[RAW], nan_to_null(raw), batch))
+    """Append every landed row to the raw table exactly once, even if batch loads take turns with the stream."""
+    return landing.start(warehouse, RAW, partial(_load, warehouse))
+
+
+def stream_warehouse(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+    """``stream_raw_load``, with staging and all five marts brought up to date after each batch."""
+
+    def apply_batch(batch: Batch) -> None:
+        _load(warehouse, batch)
+        refresh(warehouse)
+
+    return landing.start(warehouse, "warehouse", apply_batch)
 
 
 def stream_staged_trips(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Validate each batch and upsert it into the staged trips."""
 
-    def apply_batch(raw: DataFrame, _: int) -> None:
-        merge_trips(warehouse[STAGED], raw)
+    def apply_batch(batch: Batch) -> None:
+        raw, record = new_rows(warehouse[STAGED], batch)
+        if raw is not None:
+            merge_trips(warehouse[STAGED], raw, **record)
 
     return landing.start(warehouse, STAGED, apply_batch)
 
@@ -43,11 +59,11 @@ def _stream_summary(
     def summarize_reports(reports: DataFrame) -> DataFrame:
         return summarize(staging.add_derived_columns(staging.keep_survivors(reports)))
 
-    def apply_batch(reports: DataFrame, batch: int) -> None:
-        remember(seen, reports, batch, staging.keep_survivors)
+    def apply_batch(batch: Batch) -> None:
+        remember(seen, batch, partial(staging.valid_reports, needs=needs), staging.keep_survivors)
         refresh_dates(warehouse[name], seen, summarize_reports)
 
-    return landing.start(warehouse, name, apply_batch, partial(staging.valid_reports, needs=needs))
+    return landing.start(warehouse, name, apply_batch)
 
 
 def stream_hourly_demand(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
@@ -74,8 +90,8 @@ def stream_reversal_matches(landing: Landing, warehouse: Warehouse) -> Streaming
     """Append a trip to ``reversed_trips``, once, as soon as both it and a reversal of it have come."""
     seen, matched = warehouse["seen_for_reversed_trips"], warehouse["reversed_trips"]
 
-    def apply_batch(rows: DataFrame, batch: int) -> None:
-        remember(seen, rows, batch, revenue.match_reversals)
+    def apply_batch(batch: Batch) -> None:
+        remember(seen, batch, revenue.trips_and_reversals, revenue.match_reversals)
         now = seen.version()
         dates = seen.changed_periods(seen.version(built_from(matched) or 0), now)
         matches = revenue.reversed_trips(seen.read(dates, now))
@@ -83,4 +99,4 @@ def stream_reversal_matches(landing: Landing, warehouse: Warehouse) -> Streaming
             matches = matches.join(matched.read(dates), "trip_id", "left_anti")
         matched.append(matches, built_from=now.number)
 
-    return landing.start(warehouse, "reversed_trips", apply_batch, revenue.trips_and_reversals)
+    return landing.start(warehouse, "reversed_trips", apply_batch)
