@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.llm.arrays import as_structs, by_bytes, map_by_bytes
+from tripmarts.llm.arrays import as_structs, by_bytes, factorize, map_by_bytes
 from tripmarts.llm.components import connected_components, follow, with_roots
 from tripmarts.llm.frames import lookup, row_key, unused_name
 from tripmarts.llm.partenum import PartEnum
@@ -27,7 +27,10 @@ from tripmarts.operators.joins import prefilter
 from tripmarts.session import checkpoint, materialize
 
 # A block holds about this many documents at most, however short they are.
-_BLOCK_DOCUMENTS = 2048
+_BLOCK_DOCUMENTS = 512
+
+# How a set stands to the other holders of a signature within its batch.
+_ALONE, _LEADS, _FOLLOWS = range(3)
 
 
 def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -55,10 +58,10 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
 
 
 def _signatures(documents: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
-    """Each ``signature`` with the ``handle`` of its set.
+    """Each ``signature`` of each batch once, with the lowest ``handle`` that holds it there and that one's ``role``.
 
-    Where several sets of one batch hold a signature, the lowest handle speaks for them, and the others name it
-    as their ``leader``. So even a signature that most documents hold meets one row per batch in the shuffle.
+    The other holders follow that leader. They get one row per leader, whose handle stands in for a signature. So
+    even a signature that most documents hold meets just one row per batch in the shuffle.
     """
 
     def sign(batches):
@@ -66,30 +69,33 @@ def _signatures(documents: DataFrame, shingle_words: int, scheme: PartEnum) -> D
             for rows in by_bytes(batch["text"]):
                 sets = ShingleSets.of(batch["text"][rows], shingle_words)
                 owners, signatures = scheme.signatures(sets)
-                handles = sets.handles()[owners]
-                distinct, bucket = np.unique(signatures, return_inverse=True)
-                lowest = np.full(len(distinct), np.iinfo(np.int64).max)
-                np.minimum.at(lowest, bucket, handles)
-                leaders = lowest[bucket]
-                leads = handles == leaders
-                spokesman = np.zeros(len(distinct), np.int64)
-                spokesman[bucket[leads]] = np.flatnonzero(leads)
-                wanted = ~leads
-                wanted[spokesman] = True
-                columns = {"signature": signatures, "handle": handles, "leader": pa.array(leaders, mask=leads)}
-                yield pa.record_batch(columns).filter(pa.array(wanted))
-
-    return documents.select("text").mapInArrow(sign, "signature long, handle long, leader long")
+                handles, ranks = np.unique(sets.handles(), return_inverse=True)
+                (distinct, bucket), holders = factorize(signatures), ranks[owners]
+                leaders = np.full(len(distinct), len(handles))
+                np.minimum.at(leaders, bucket, holders)
+                follows = holders != leaders[bucket]
+                roles = np.full(len(distinct), _ALONE, np.int8)
+                roles[bucket[follows]] = _LEADS
+                yield pa.record_batch({"signature": distinct, "handle": handles[leaders], "role": roles})
+
+                pairs = np.unique((leaders[bucket] * len(handles) + holders)[follows])
+                leader, follower = np.divmod(pairs, len(handles))
+                roles = np.full(len(leader), _FOLLOWS, np.int8)
+                yield pa.record_batch({"signature": handles[leader], "handle": handles[follower], "role": roles})
+
+    return documents.select("text").mapInArrow(sign, "signature long, handle long, role byte")
 
 
 def _circles(signatures: DataFrame) -> DataFrame:
     """The ``handle`` of each set in the circle of each ``pivot``, the pivot's own included."""
-    pivoted = signatures.withColumn("pivot", F.min("handle").over(Window.partitionBy("signature", "leader")))
-    shared = materialize(pivoted.filter(F.col("leader").isNotNull() | (F.col("pivot") != F.col("handle"))))
-    leaders = shared.filter(F.isnull("leader")).select("signature", F.col("handle").alias("leader"), "pivot").distinct()
-    followers = shared.filter(F.isnotnull("leader")).drop("pivot").join(leaders, ["signature", "leader"], "left")
-    members = followers.select(F.coalesce("pivot", "leader").alias("pivot"), "handle")
-    members = members.union(leaders.select("pivot", "leader"))
+    role = F.col("role")
+    lowest = F.min("handle").over(Window.partitionBy("signature"))
+    pivot = F.when(role == _FOLLOWS, F.col("signature")).otherwise(lowest)
+    ties = signatures.select(pivot.alias("pivot"), "handle", role)
+    ties = materialize(ties.filter((role != _ALONE) | (F.col("pivot") != F.col("handle"))).distinct())
+    leaders = ties.filter(role == _LEADS).select("pivot", F.col("handle").alias("leader"))
+    followers = ties.filter(role == _FOLLOWS).select(F.col("pivot").alias("leader"), "handle")
+    members = ties.filter(role != _FOLLOWS).drop("role").unionByName(leaders.join(followers, "leader").drop("leader"))
     return members.select("pivot", F.explode(F.array("pivot", "handle")).alias("handle")).distinct()
 
 
