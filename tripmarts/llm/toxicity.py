@@ -46,7 +46,7 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _STEM_BYTES = (4, 5, 6, 7, 8)
 
 # The log-odds that a sentence's cues have to overcome.
-_BIAS = -5.0
+_BIAS = -2.0
 # A cue must be in this many toxic documents, and that many standard deviations more than chance would give it.
 _MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE = 2, 3.5
 _STEPS, _STEP_SIZE = 300, 0.15
@@ -95,7 +95,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, cues: np.ndarray, bags: pa.Table, clean_weight: float, penalty: float) -> Self:
-        """Maximize the noisy-or likelihood, less a lasso penalty, by Adam steps that keep weights non-negative."""
+        """Maximize the noisy-or likelihood, less an elastic-net penalty, by Adam steps. No weight is negative."""
         toxic = bags["label"].to_numpy() == 1
         cue = pc.list_flatten(bags["cues"]).to_numpy()
         bag = pc.list_parent_indices(bags["cues"].combine_chunks()).to_numpy()
@@ -110,7 +110,7 @@ class ToxicityModel:
             hazard = leak + np.bincount(bag, _hazards(evidence), len(toxic))
             by_bag = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
             by_instance = by_bag[bag] / (1 + np.exp(-_BIAS - evidence))
-            by_cue = np.bincount(cue, by_instance[instance], len(cues)) + penalty
+            by_cue = np.bincount(cue, by_instance[instance], len(cues)) + penalty * (1 + values[:-1])
             gradient = np.append(by_cue, leak * by_bag.sum())
             momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
@@ -198,7 +198,7 @@ def train_toxicity(
 
     The model is fitted on the whole texts of ``max_documents_per_class`` ids of each class at most, drawn by hash,
     and weighted back to the true class shares. Spark finds the ``max_cues`` candidate cues; only their occurrences
-    in that sample are collected. ``penalty`` is the lasso weight that drives chance cues to zero.
+    in that sample are collected. ``penalty`` drives chance cues to zero and spreads weight over the true ones.
 
     Equal texts count once, and of labels that disagree toxic wins. Without labels, nothing is toxic.
     """
