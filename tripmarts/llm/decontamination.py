@@ -85,7 +85,7 @@ def _hits(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
     anchors = _anchors(documents.select(row_key().alias("row_key"), _lower_case_words().alias("words")), window)
     sifted = anchors.join(sieve, slot == F.col("slot"), "left_semi")
     matched = sifted.select("row_key", "fingerprint", "position", _surroundings(window).alias("in_document"))
-    extended = matched.join(wanted, "fingerprint").select(
+    extended = lookup(materialize(matched), wanted, "fingerprint", spread_by="row_key").select(
         "row_key",
         "item_id",
         (F.col("position") - _agreement("behind")).alias("start"),

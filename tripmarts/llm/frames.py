@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.functions.columns import ColumnOrName
+from tripmarts.functions.columns import ColumnOrName, as_column
 from tripmarts.session import checkpoint
 
 _SALTS = 1024
@@ -25,6 +25,11 @@ def row_key() -> Column:
     return fingerprint("doc_id", "text")
 
 
+def each_below(count: ColumnOrName) -> Column:
+    """A row for each number from 0 up to, but without, a positive ``count``."""
+    return F.explode(F.sequence(F.lit(0), as_column(count) - 1))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}
@@ -41,7 +46,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, spread_by: ColumnOrName) -> DataFrame:
-    """Left-join a table that has one row per key to rows of which very many may share a key.
+    """Left-join a table that has few rows per key to rows of which very many may share a key.
 
     Rows are salted by ``spread_by``, and a row of the table is repeated only for the salts that occur with its key.
     """
