@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
     """In a zone with clock changes, so that any use of the session's time zone shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -89,8 +89,5 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 
 
 def _read_months(table: Table, months: list[date] | None) -> DataFrame:
-    if months is None:
-        return table.read()
     version = table.version()
-    periods = {period for period in version.periods if period.replace(day=1) in months}
-    return table.read_folders(version, version.folders_of(periods))
+    return table.read_folders(version, version.folders_in_months(months))

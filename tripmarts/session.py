@@ -24,6 +24,8 @@ _SETTINGS = {
     # Streams and iterations checkpoint often, and run the same generated code again and again.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing a few hundred date folders is not worth a Spark job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Noting the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -97,6 +97,12 @@ class Version:
     def folders_of(self, periods: Collection[date]) -> set[str]:
         return {folder for folder in self.folders if _period_of(folder) in periods}
 
+    def folders_in_months(self, months: Collection[date] | None) -> set[str]:
+        """The folders of the months with these first days; all folders if none are named."""
+        if months is None:
+            return self.folders
+        return self.folders_of({period for period in self.periods if period.replace(day=1) in months})
+
     def folders_holding(self, dates: Collection[date]) -> set[str]:
         """The folders in which the layout's ``noted_column`` may fall on one of the dates."""
         wanted = [day.isoformat() for day in dates]
@@ -158,10 +164,7 @@ class Table:
         date is read as it is.
         """
         version, is_dated = self.version(), bool(self.layout.date_column)
-        folders = version.folders
-        if is_dated and months is not None:
-            folders = version.folders_of({period for period in version.periods if period.replace(day=1) in months})
-        return self.read_folders(version, folders, is_dated)
+        return self.read_folders(version, version.folders_in_months(months if is_dated else None), is_dated)
 
     def read_folders(self, version: Version, folders: Collection[str], partitioned: bool = False) -> DataFrame:
         """The rows in some of a version's folders, with all columns of that version."""
