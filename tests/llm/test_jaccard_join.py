@@ -62,14 +62,16 @@ def test_classes_equal_those_of_all_pairs(spark, width, threshold, block_bytes):
 
 @settings(max_examples=500, deadline=None)
 @given(st.integers(1, 400), st.integers(50, 97), st.floats(0, 1), st.sampled_from([(3, 1), (4, 2)]), st.integers(0))
-def test_sets_as_far_apart_as_allowed_share_a_signature(shared, percent, split, shape, seed):
+def test_sets_as_far_apart_as_allowed_share_their_quorums_of_signatures(shared, percent, split, shape, seed):
     differences = shared * (100 - percent) // percent
     pool = np.random.default_rng(seed).integers(1, 2**64, shared + differences, np.uint64)
     cut = round(differences * split)
     pair = [np.sort(pool[: shared + cut]), np.sort(pool[cut:])]
     sets = ShingleSets(np.concatenate(pair), offsets_of(list(map(len, pair))))
-    owners, signatures = PartEnum(Fraction(percent, 100), *shape).signatures(sets)
-    assert not differences or set(signatures[owners == 0]) & set(signatures[owners == 1])
+    scheme = PartEnum(Fraction(percent, 100), *shape)
+    owners, signatures = scheme.signatures(sets)
+    per_band = np.bincount(np.intersect1d(signatures[owners == 0], signatures[owners == 1]) & 1, minlength=2)
+    assert not differences or per_band.max() >= scheme.quorums(sets).max() >= 1
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_odd_ids_are_classed(spark):

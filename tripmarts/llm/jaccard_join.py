@@ -1,16 +1,17 @@
 """Near-duplicate documents: an exact self-join on the Jaccard similarity of word shingles.
 
 1. Documents with equal shingle sets become one node.
-2. Every set gets PartEnum signatures (``partenum.py``), of which any two similar sets share one. The holders of
-   a signature join the *circle* of its first holder, the pivot. So every link lies within some circle.
-3. Circles are cut into blocks of bounded size, and each block is verified together with the pivot. That
-   connects a group of near copies in linear time, however large it is.
-4. Where a circle of several blocks still holds more than one component, those outside its largest are verified
-   against all blocks, so that no link between components is lost.
+2. Every set gets PartEnum signatures (``partenum.py``). The holders of a signature are tied to the first of them,
+   its *pivot*. A set is a *candidate* if it shares as many signatures as it would with a similar set.
+3. Each candidate is verified against the pivot that it shares most with, in blocks of bounded size. That connects a
+   group of near copies in linear time, however large it is.
+4. The candidates tied to the pivots of one component form a *circle*, so every link lies within some circle. Members
+   outside a circle's largest component are verified against all its blocks, and no link between components is lost.
 
 Pairs are never listed: a block returns only the links that connect something.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.llm.arrays import as_structs, by_bytes, factorize, map_by_bytes
 from tripmarts.llm.components import connected_components, follow, with_roots
-from tripmarts.llm.frames import lookup, row_key, unused_name
+from tripmarts.llm.frames import each_below, lookup, row_key, unused_name
 from tripmarts.llm.partenum import PartEnum
 from tripmarts.llm.shingles import ShingleSets, spanning_links
 from tripmarts.operators.joins import prefilter
@@ -31,16 +32,18 @@ _BLOCK_DOCUMENTS = 512
 
 # How a set stands to the other holders of a signature within its batch.
 _ALONE, _LEADS, _FOLLOWS = range(3)
+_SIGNATURE_COLUMNS = ["signature", "handle", "role", "weight"]
 
 
-def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document, the size of its set and the two halves, ``handle`` and ``check``, of the set's fingerprint."""
+def _profiles(documents: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
+    """Per document: its set's size and ``quorum``, and the halves, ``handle`` and ``check``, of its fingerprint."""
 
     def describe(strings: pa.Array) -> pa.Array:
         sets = ShingleSets.of(strings, shingle_words)
-        return as_structs(n_shingles=sets.sizes, handle=sets.handles(), check=sets.checks())
+        fingerprints = {"handle": sets.handles(), "check": sets.checks()}
+        return as_structs(n_shingles=sets.sizes, quorum=scheme.quorums(sets), **fingerprints)
 
-    @F.arrow_udf("n_shingles long, handle long, check long")
+    @F.arrow_udf("n_shingles long, quorum long, handle long, check long")
     def profile(strings: pa.Array) -> pa.Array:
         return map_by_bytes(describe, strings)
 
@@ -50,93 +53,127 @@ def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:
     return described.select("doc_id", "row_key", "n_bytes", "set.*")
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """A ``node`` for each set that is not empty, with the ``first`` document that has it."""
+def _distinct_sets(profiles: DataFrame, block_bytes: int) -> DataFrame:
+    """A ``node`` for each set that is not empty: its ``first`` document, and its ``fill`` as a share of a block."""
     first = F.min(F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "row_key", "n_bytes"))
-    sets = profiles.filter(F.col("n_shingles") > 0).groupBy("handle", "check").agg(first.alias("first"))
-    return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    sets = profiles.filter(F.col("n_shingles") > 0).groupBy("handle", "check", "quorum").agg(first.alias("first"))
+    fill = F.least(F.greatest(F.col("first.n_bytes") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS)), F.lit(1.0))
+    return materialize(sets.withColumns({"node": F.monotonically_increasing_id(), "fill": fill}))
 
 
-def _signatures(documents: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
-    """Each ``signature`` of each batch once, with the lowest ``handle`` that holds it there and that one's ``role``.
+def _batch_signatures(sets: ShingleSets, scheme: PartEnum) -> Iterator[pa.RecordBatch]:
+    """Each ``signature`` of a batch once, with the lowest ``handle`` that holds it there and that one's ``role``.
 
-    The other holders follow that leader. They get one row per leader, whose handle stands in for a signature. So
-    even a signature that most documents hold meets just one row per batch in the shuffle.
+    So even a signature that most documents hold meets just one row per batch in the shuffle. Its other holders
+    follow that leader. They get a row per leader and band, with their own handle in place of a signature and the
+    number of signatures as its ``weight``.
+    """
+    owners, signatures = scheme.signatures(sets)
+    handles, ranks = np.unique(sets.handles(), return_inverse=True)
+    (distinct, bucket), holders = factorize(signatures), ranks[owners]
+    leaders = np.full(len(distinct), len(handles))
+    np.minimum.at(leaders, bucket, holders)
+    follows = holders != leaders[bucket]
+    roles = np.full(len(distinct), _ALONE)
+    roles[bucket[follows]] = _LEADS
+    yield pa.record_batch([distinct, handles[leaders], roles, np.ones_like(roles)], _SIGNATURE_COLUMNS)
+
+    followed = np.stack([handles[holders[follows]] | signatures[follows] & 1, handles[leaders[bucket[follows]]]])
+    followed, weights = np.unique(followed, axis=1, return_counts=True)
+    yield pa.record_batch([*followed, np.full_like(weights, _FOLLOWS), weights], _SIGNATURE_COLUMNS)
+
+
+def _shared_signatures(documents: DataFrame, shingle_words: int, scheme: PartEnum) -> DataFrame:
+    """How many signatures of the ``even`` and ``odd`` band tie each ``handle`` to each ``pivot`` in each ``role``.
+
+    A follower's pivot is its leader.
     """
 
     def sign(batches):
         for batch in batches:
             for rows in by_bytes(batch["text"]):
-                sets = ShingleSets.of(batch["text"][rows], shingle_words)
-                owners, signatures = scheme.signatures(sets)
-                handles, ranks = np.unique(sets.handles(), return_inverse=True)
-                (distinct, bucket), holders = factorize(signatures), ranks[owners]
-                leaders = np.full(len(distinct), len(handles))
-                np.minimum.at(leaders, bucket, holders)
-                follows = holders != leaders[bucket]
-                roles = np.full(len(distinct), _ALONE, np.int8)
-                roles[bucket[follows]] = _LEADS
-                yield pa.record_batch({"signature": distinct, "handle": handles[leaders], "role": roles})
-
-                pairs = np.unique((leaders[bucket] * len(handles) + holders)[follows])
-                leader, follower = np.divmod(pairs, len(handles))
-                roles = np.full(len(leader), _FOLLOWS, np.int8)
-                yield pa.record_batch({"signature": handles[leader], "handle": handles[follower], "role": roles})
-
-    return documents.select("text").mapInArrow(sign, "signature long, handle long, role byte")
-
-
-def _circles(signatures: DataFrame) -> DataFrame:
-    """The ``handle`` of each set in the circle of each ``pivot``, the pivot's own included."""
-    role = F.col("role")
-    lowest = F.min("handle").over(Window.partitionBy("signature"))
-    pivot = F.when(role == _FOLLOWS, F.col("signature")).otherwise(lowest)
-    ties = signatures.select(pivot.alias("pivot"), "handle", role)
-    ties = materialize(ties.filter((role != _ALONE) | (F.col("pivot") != F.col("handle"))).distinct())
-    leaders = ties.filter(role == _LEADS).select("pivot", F.col("handle").alias("leader"))
-    followers = ties.filter(role == _FOLLOWS).select(F.col("pivot").alias("leader"), "handle")
-    members = ties.filter(role != _FOLLOWS).drop("role").unionByName(leaders.join(followers, "leader").drop("leader"))
-    return members.select("pivot", F.explode(F.array("pivot", "handle")).alias("handle")).distinct()
+                yield from _batch_signatures(ShingleSets.of(batch["text"][rows], shingle_words), scheme)
+
+    signatures = documents.select("text").mapInArrow(sign, ", ".join(f"{name} long" for name in _SIGNATURE_COLUMNS))
+    lowest, highest = (extreme("handle").over(Window.partitionBy("signature")) for extreme in (F.min, F.max))
+    follows, band = F.col("role") == _FOLLOWS, F.col("signature").bitwiseAND(1)
+    tied = signatures.select(
+        F.when(follows, F.col("signature") - band).otherwise(F.col("handle")).alias("handle"),
+        F.when(follows, F.col("handle")).otherwise(lowest).alias("pivot"),
+        "role",
+        (F.col("weight") * (1 - band)).alias("even"),
+        (F.col("weight") * band).alias("odd"),
+        ((F.col("role") != _ALONE) | (lowest < highest)).alias("shared"),
+    )
+    return materialize(tied.filter("shared").groupBy("handle", "pivot", "role").agg(*_band_totals()))
 
 
-def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """One text for each of some distinct sets."""
-    wanted = checkpoint(nodes.select("node", "first.row_key"))
-    keyed = prefilter(documents.select(row_key().alias("row_key"), "text"), wanted.select("row_key"), wanted.count())
-    return materialize(keyed.dropDuplicates(["row_key"]).join(wanted, "row_key").select("node", "text"))
+def _band_totals() -> list[Column]:
+    return [F.sum(band).alias(band) for band in ("even", "odd")]
+
+
+def _candidates(ties: DataFrame, sets: DataFrame) -> DataFrame:
+    shared = ties.groupBy("handle").agg(*_band_totals()).join(sets, "handle")
+    reached = shared.filter(F.greatest("even", "odd") >= F.col("quorum"))
+    return materialize(reached.select("handle", "node", "fill", "first.row_key"))
+
+
+def _texts_of(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    keyed = documents.select(row_key().alias("row_key"), "text")
+    keyed = prefilter(keyed, candidates.select("row_key"), candidates.count()).dropDuplicates(["row_key"])
+    return materialize(keyed.join(candidates, "row_key").select("node", "text"))
 
 
 def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Each block of each circle, with the pivot added."""
-    every_block = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    blocks = F.when(F.col("handle") == F.col("pivot"), every_block).otherwise(F.array(_block_of("blocks")))
-    tiles = members.select("pivot", F.explode(blocks).alias("block"), "node")
+def _pivot_tiles(ties: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates that share most with the same pivot, in blocks, each with that pivot added."""
+    closest = F.max_by("pivot", F.struct(F.col("even") + F.col("odd"), "pivot")).alias("pivot")
+    members = ties.filter(F.col("pivot") != F.col("handle")).groupBy("handle").agg(closest).join(candidates, "handle")
+    members = checkpoint(members)
+    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("fill")).alias("blocks"))
+    members = lookup(members, blocks, "pivot", spread_by="node").select("pivot", _block_of("blocks"), "node")
+    pivots = blocks.join(candidates, F.col("pivot") == F.col("handle")).select("pivot", each_below("blocks"), "node")
+    tiles = members.union(pivots).toDF("pivot", "block", "node")
     return tiles.select(F.xxhash64("pivot", "block").alias("tile"), "node", F.col("node").alias("root"))
 
 
-def _outsider_tiles(members: DataFrame) -> DataFrame:
-    """The pairs of blocks in which members outside a circle's largest component meet all other members.
+def _circles(ties: DataFrame, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each ``circle``: the candidates tied to its pivots, directly or through a leader."""
+    role = F.col("role")
+    circles = sets.select(F.col("handle").alias("pivot"), F.col("root").alias("circle"))
+    direct = checkpoint(lookup(ties.filter(role != _FOLLOWS), circles, "pivot", spread_by="handle"))
+    leaders = direct.filter(role == _LEADS).select("circle", F.col("handle").alias("pivot")).distinct()
+    followers = ties.filter(role == _FOLLOWS).join(candidates, "handle", "left_semi").join(leaders, "pivot")
+    members = direct.select("circle", "handle").union(followers.select("circle", "handle")).distinct()
+    rooted = sets.join(candidates, "node", "left_semi").select("handle", "node", "root", "fill")
+    return checkpoint(members.join(rooted, "handle"))
 
-    Circles whose pivots are connected mostly hold the same sets, so they are taken as one.
-    """
-    pivots = members.filter(F.col("handle") == F.col("pivot")).groupBy("pivot").agg(F.min("root").alias("circle"))
-    members = lookup(members, pivots, "pivot", spread_by="node").select("circle", "node", "root", "fill").distinct()
-    members = checkpoint(members)
+
+def _with_cores(members: DataFrame) -> DataFrame:
+    """The members of circles of several components, with the largest as ``core`` and the blocks in and outside it."""
     components = members.groupBy("circle", "root").agg(F.sum("fill").alias("fill"))
     circles = components.groupBy("circle").agg(
-        F.max_by("root", "fill").alias("core"),
+        F.max_by("root", F.struct("fill", "root")).alias("core"),
         F.ceil(F.max("fill")).alias("inner"),
         F.ceil(F.sum("fill") - F.max("fill")).alias("outer"),
     )
-    members = lookup(members, checkpoint(circles), "circle", spread_by="node").filter(F.col("outer") > 0)
+    return lookup(members, checkpoint(circles), "circle", spread_by="node").filter(F.col("outer") > 0)
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """The pairs of blocks in which members outside a circle's core meet all other members.
+
+    Circles with the same core are taken as one, so that a large group is not sent out again for each.
+    """
+    united = _with_cores(members).select(F.col("core").alias("circle"), "node", "root", "fill").distinct()
+    members = _with_cores(checkpoint(united))
     in_core = F.col("root") == F.col("core")
     own = F.when(in_core, F.col("outer") + _block_of("inner")).otherwise(_block_of("outer"))
     partners = F.when(in_core, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
-    paired = members.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("long"), partners - 1))})
+    paired = members.withColumns({"own": own, "other": each_below(partners)})
     tile = F.xxhash64("circle", F.least("own", "other"), F.greatest("own", "other"))
     return paired.filter(F.col("own") != F.col("other")).select(tile.alias("tile"), "node", "root")
 
@@ -173,21 +210,15 @@ def similarity_classes(
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(10**6)
     documents = documents.select("doc_id", F.col("text").cast("string"))
-    profiles = materialize(_profiles(documents, shingle_words))
-    sets = _distinct_sets(profiles)
-
-    fill = F.greatest(F.col("first.n_bytes") / block_bytes, F.lit(1 / _BLOCK_DOCUMENTS))
-    members = _circles(_signatures(documents, shingle_words, PartEnum(exact))).join(sets, "handle")
-    members = materialize(members.select("pivot", "handle", "node", F.least(fill, F.lit(1.0)).alias("fill")))
-    texts = _texts_of(sets.join(members.select("node").distinct(), "node"), documents)
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("fill")).alias("blocks"))
-    members = checkpoint(lookup(members, checkpoint(blocks), "pivot", spread_by="node"))
-
-    sets = materialize(with_roots(sets, _verify(_pivot_tiles(members), texts, shingle_words, exact)))
-    divided = members.filter(F.col("blocks") > 1)
-    if not divided.isEmpty():
-        tiles = _outsider_tiles(divided.join(sets.select("node", "root"), "node"))
-        sets = checkpoint(follow(sets, connected_components(_verify(tiles, texts, shingle_words, exact))))
+    profiles = materialize(_profiles(documents, shingle_words, PartEnum(exact)))
+    sets = _distinct_sets(profiles, block_bytes)
+    ties = _shared_signatures(documents, shingle_words, PartEnum(exact))
+    candidates = _candidates(ties, sets)
+    texts = _texts_of(candidates, documents)
+
+    sets = materialize(with_roots(sets, _verify(_pivot_tiles(ties, candidates), texts, shingle_words, exact)))
+    remaining = _verify(_outsider_tiles(_circles(ties, candidates, sets)), texts, shingle_words, exact)
+    sets = checkpoint(follow(sets, connected_components(remaining)))
 
     classes = lookup(sets, sets.groupBy("root").agg(F.min("first").alias("head")), "root", spread_by="node")
     classed = lookup(profiles, classes.select("handle", "check", "head"), "handle", "check", spread_by="row_key")

@@ -7,6 +7,9 @@ shingles in which the two can differ.
 The domain of shingles is partitioned into so many groups that one of them must hold at most ``errors`` of those
 differences, and each group into ``parts``. A signature hashes what a set has in all but ``errors`` parts of a
 group. As every such subset of parts is enumerated, one of them avoids the differences, and the two sets share it.
+
+There are a few more groups than that takes, so similar sets share several signatures. This lets nearly every set do
+without its empty signatures, and rules out sets that share only a few, as those with a common passage do.
 """
 
 import math
@@ -20,6 +23,22 @@ from tripmarts.llm.arrays import mix, offsets_of, owners_of, segment_sums
 from tripmarts.llm.shingles import ShingleSets
 
 
+@dataclass(frozen=True)
+class _Band:
+    """Some sets, each partitioned for one band.
+
+    Per set: the band's number, the distance that it allows, and the margin by which it takes more differences than
+    that to spoil all signatures that are not empty. ``offsets`` lead to the set's groups, the rows of ``contents``,
+    which hold the sum of the shingles in each part.
+    """
+
+    numbers: np.ndarray
+    distances: np.ndarray
+    margins: np.ndarray
+    offsets: np.ndarray
+    contents: np.ndarray
+
+
 @dataclass(frozen=True)
 class PartEnum:
     threshold: Fraction
@@ -27,37 +46,40 @@ class PartEnum:
     errors: int = 1
 
     def signatures(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-        """The owner and the value of each signature. Any two sets that are similar but not equal share a value."""
+        """The owner and the value of each signature. A value's lowest bit tells a set's two bands apart."""
+        owners, values = zip(*(self._sign(band) for band in self._bands(sets)))
+        return np.concatenate(owners), np.concatenate(values)
+
+    def quorums(self, sets: ShingleSets) -> np.ndarray:
+        """How many signatures of one band each set shares, at least, with any set that is similar but not equal."""
+        return np.maximum(np.minimum(*(band.margins for band in self._bands(sets))), 1)
+
+    def _bands(self, sets: ShingleSets) -> list[_Band]:
         tops = [0]
         while tops[-1] < sets.sizes.max(initial=0):
             tops.append(max(tops[-1] + 1, math.floor(tops[-1] / self.threshold)))
-        bands = np.searchsorted(tops, sets.sizes)
-        own, below = (self._sign(sets, np.take(tops, band, mode="clip")) for band in (bands, bands - 1))
-        return np.concatenate([own[0], below[0]]), np.concatenate([own[1], below[1]]).view(np.int64)
-
-    def _sign(self, sets: ShingleSets, tops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sign each set for the band whose largest size is given in ``tops``."""
-        slack = 1 / self.threshold - 1
-        distance = tops * slack.numerator // slack.denominator
-        needed = distance // (self.errors + 1) + 1
-        # A few spare groups let nearly every set do without its empty signatures; see below.
-        groups = needed + 1 + np.sqrt(needed).astype(np.int64) // 2 + needed // 32
-        group_offsets = offsets_of(groups)
-        owners = owners_of(group_offsets)
-
-        n_parts = np.repeat(groups * self.parts, sets.sizes)
-        part = (sets.shingles >> 33).view(np.int64) * n_parts >> 31
-        contents = np.zeros(len(owners) * self.parts, np.uint64)
-        np.add.at(contents, np.repeat(group_offsets[:-1] * self.parts, sets.sizes) + part, sets.shingles)
-        contents = contents.reshape(-1, self.parts)
-        subsets = list(combinations(range(self.parts), self.parts - self.errors))
-        sums = np.stack([sum(contents[:, place] for place in subset) for subset in subsets], axis=1)
+        distances = [math.floor(top / self.threshold) - top for top in tops]
+        own = np.searchsorted(tops, sets.sizes)
+        return [self._partition(sets, band, np.take(distances, band, mode="clip")) for band in (own, own - 1)]
 
-        # Unrelated sets would share empty signatures. A set needs none if it takes more differences
-        # than a partner can have to spoil all its other signatures.
+    def _partition(self, sets: ShingleSets, bands: np.ndarray, distances: np.ndarray) -> _Band:
+        needed = distances // (self.errors + 1) + 1
+        spare = 1 + np.sqrt(needed).astype(np.int64) // 2 + needed // 32
+        offsets = offsets_of(needed + spare)
+        part = (sets.shingles >> 33).view(np.int64) * np.repeat(np.diff(offsets) * self.parts, sets.sizes) >> 31
+        contents = np.zeros(offsets[-1] * self.parts, np.uint64)
+        np.add.at(contents, np.repeat(offsets[:-1] * self.parts, sets.sizes) + part, sets.shingles)
+        contents = contents.reshape(-1, self.parts)
         to_spoil = np.minimum(np.count_nonzero(contents, axis=1), self.errors + 1)
-        needs_empty = segment_sums(to_spoil, group_offsets) <= distance
-        group, subset = np.nonzero(((sums != 0) | needs_empty[owners, None]) & (distance > 0)[owners, None])
+        return _Band(bands, distances, segment_sums(to_spoil, offsets) - distances, offsets, contents)
+
+    def _sign(self, band: _Band) -> tuple[np.ndarray, np.ndarray]:
+        subsets = list(combinations(range(self.parts), self.parts - self.errors))
+        sums = np.stack([sum(band.contents[:, part] for part in subset) for subset in subsets], axis=1)
+        owners = owners_of(band.offsets)
+        needed = ((sums != 0) | (band.margins <= 0)[owners, None]) & (band.distances > 0)[owners, None]
+        group, subset = np.nonzero(needed)
         owner = owners[group]
-        place = (group - group_offsets[owner]) * len(subsets) + subset
-        return owner, sums[group, subset] + mix((tops[owner] << 32 | place).view(np.uint64))
+        place = band.numbers[owner] << 32 | (group - band.offsets[owner]) * len(subsets) + subset
+        values = (sums[group, subset] + mix(place.view(np.uint64))).view(np.int64)
+        return owner, values & ~1 | band.numbers[owner] & 1

@@ -53,8 +53,8 @@ class ShingleSets:
         return np.diff(self.offsets)
 
     def handles(self) -> np.ndarray:
-        """A 64-bit hash of each set."""
-        return segment_sums(self.shingles, self.offsets).view(np.int64)
+        """An even 64-bit hash of each set."""
+        return segment_sums(self.shingles, self.offsets).view(np.int64) & ~1
 
     def checks(self) -> np.ndarray:
         """Another 64 bits, which tell apart sets whose handles collide."""
