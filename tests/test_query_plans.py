@@ -7,9 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.compare import assert_matches_sql
-from tests.rows import deliver, several
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import deliver, odd_rows, raw_frame, several, staged, trip
 from tripmarts.operators import joins, marts
+from tripmarts.operators.gathering import trips_by_date
 from tripmarts.plans.build import build_staging
 from tripmarts.plans.warehouse import STAGED, Warehouse
 from tripmarts.queries.catalog import all_queries, sql_of
@@ -82,3 +83,21 @@ def test_a_date_that_overfills_a_task_is_written_by_several(spark, tmp_path, str
         build_staging(warehouse, read_folder(session, str(landing)))
     assert len(warehouse[STAGED].version().periods) == 1
     assert len(warehouse[STAGED].read().inputFiles()) >= 4
+
+
+def test_trips_are_staged_and_stored_in_one_shuffle(spark, warehouse, monkeypatch):
+    raw, plans = raw_frame(spark, odd_rows()), []
+    write = type(raw).write.fget
+    monkeypatch.setattr(type(raw), "write", property(lambda rows: plans.append(plan_of(rows, "simple")) or write(rows)))
+    build_staging(warehouse, raw)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_a_trip_reported_very_often_loses_its_repeats_before_any_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = several(100) + [trip(total=total) for total in range(1, 2000)]
+    trips = trips_by_date(raw_frame(session, rows))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(trips), re.MULTILINE)
+    assert steps[steps.index("Exchange") - 1] == "WindowGroupLimit"
+    assert_same_rows(trips.drop("loaded_at"), staged(spark, rows).drop("loaded_at"))

@@ -204,8 +204,8 @@ def test_a_reissue_opens_only_the_raw_folders_that_hold_its_dates(spark, warehou
     year = {month: delivery(month) for month in range(1, 13)} | {9: delivery(9, "2024-06-15 09:00:00")}
     warehouse[RAW].append(raw_frame(spark, sum(year.values(), [])))
     build.build_staging(warehouse)
-    inputs, stage = [], refresh.staging.stage_trips
-    monkeypatch.setattr(refresh.staging, "stage_trips", lambda raw: inputs.append(raw) or stage(raw))
+    inputs, stage = [], refresh.trips_by_date
+    monkeypatch.setattr(refresh, "trips_by_date", lambda raw: inputs.append(raw) or stage(raw))
     year[6] = year[6][1:]
     refresh.replace_reissued_months(warehouse, raw_frame(spark, year[6]))
 

@@ -26,8 +26,8 @@ def _rounded(**measures: Column) -> list[Column]:
     return [two_places(measure).alias(name) for name, measure in measures.items()]
 
 
-def daily_trip_summary(trips: DataFrame) -> DataFrame:
-    """Trips, distance, fares, tips and revenue per pickup date and zone. The null zone is a group."""
+def daily_trip_summary(trips: DataFrame, *more: Column) -> DataFrame:
+    """Trips, distance, fares, tips, revenue and any ``more`` aggregates per pickup date and zone, null included."""
     return trips.groupBy(trip_date(), "pickup_location_id").agg(
         F.count("*").alias("total_trips"),
         *_rounded(
@@ -42,6 +42,7 @@ def daily_trip_summary(trips: DataFrame) -> DataFrame:
             avg_passengers=F.avg("passenger_count"),
             avg_duration_minutes=F.avg("trip_duration_minutes"),
         ),
+        *more,
     )
 
 

@@ -78,18 +78,20 @@ def valid_reports(raw: DataFrame, needs: Collection[str] = STAGED_COLUMNS, rules
     return standardize(valid_rows(raw, rules), needs)
 
 
-def keep_survivors(reports: DataFrame) -> DataFrame:
+def keep_survivors(reports: DataFrame, also_by: Collection[str] = ()) -> DataFrame:
     """One row per trip key: the first in the survivor order and, of equals, the one loaded first.
 
     Each task drops its own losers before the shuffle, so a trip that was reported a billion times
     costs one shuffled row per task. Where no more than the total is at stake, nothing is even sorted.
+    Reports that are already partitioned by columns which follow from the key name these in ``also_by``,
+    and are not shuffled again.
     """
     order = [name for name in (*SURVIVOR_ORDER, "loaded_at") if name in reports.columns]
     if not order:
         return reports.distinct()
     if order == ["total_amount"]:
-        return reports.groupBy(*TRIP_KEY).agg(F.min("total_amount").alias("total_amount"))
-    same_trip = Window.partitionBy(*TRIP_KEY).orderBy(*[F.asc_nulls_last(name) for name in order])
+        return reports.groupBy(*TRIP_KEY, *also_by).agg(F.min("total_amount").alias("total_amount"))
+    same_trip = Window.partitionBy(*TRIP_KEY, *also_by).orderBy(*[F.asc_nulls_last(name) for name in order])
     return reports.withColumn("place", F.row_number().over(same_trip)).where("place = 1").drop("place")
 
 

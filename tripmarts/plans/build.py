@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import amount_sum
+from tripmarts.functions.amounts import amount_sum, exact_sum
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators import marts
 from tripmarts.operators.conform import union_by_name
-from tripmarts.operators.staging import as_stored, distinct_trips, stage_trips
+from tripmarts.operators.gathering import trips_by_date
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.schema import STAGED_COLUMNS
-from tripmarts.session import run_together
+from tripmarts.session import checkpoint, run_together
 from tripmarts.sources.tables import Table, Version
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,9 @@ MARTS = {
     "location_rankings": marts.location_rankings,
 }
 
+# These have the same grain, so one pass over the trips serves both.
+_ZONE_DAY_MARTS = ("daily_trip_summary", "location_rankings")
+
 # What each mart reads of a trip besides its key.
 _MEASURES = ("total_amount", "tip_amount", "tip_percentage", "trip_duration_minutes")
 MART_NEEDS = {
@@ -38,7 +41,7 @@ MART_NEEDS = {
 }
 
 # Each table with its source and the function between them, in the order in which they are built.
-_STEPS = [(STAGED, RAW, stage_trips), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
+_STEPS = [(STAGED, RAW, trips_by_date), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
 
 # For each table, the column that counts its trips (none: one per row) and the one with its dollars.
 _TRIPS_AND_AMOUNT = {
@@ -70,19 +73,29 @@ def build_staging(
     """
     version = warehouse[RAW].version() if source is None else None
     raw = warehouse[RAW].read(version=version) if source is None else source
-    trips = as_stored(distinct_trips(raw, needs), needs)
-    warehouse[STAGED].replace(trips, built_from=version.number if version else None)
+    warehouse[STAGED].replace(trips_by_date(raw, needs), gathered=True, built_from=version.number if version else None)
 
 
 def store_marts(
-    trips: DataFrame, warehouse: Warehouse, names: Iterable[str] = MARTS, staged_version: int | None = None
+    trips: DataFrame, warehouse: Warehouse, names: Collection[str] = MARTS, staged_version: int | None = None
 ) -> None:
     """Replace the named marts, side by side, by those of ``trips``."""
 
     def store(name: str) -> None:
         warehouse[name].replace(MARTS[name](trips), built_from=staged_version)
 
-    run_together(warehouse.spark, [partial(store, name) for name in names])
+    def store_zone_day_marts() -> None:
+        zone_days = checkpoint(marts.daily_trip_summary(trips, exact_sum("total_amount").alias("daily_revenue")))
+        rankings = marts.rank_zone_days(zone_days.withColumnRenamed("total_trips", "daily_trips"))
+        writes = [
+            partial(warehouse[name].replace, rows, built_from=staged_version)
+            for name, rows in zip(_ZONE_DAY_MARTS, (zone_days.drop("daily_revenue"), rankings))
+        ]
+        run_together(warehouse.spark, writes)
+
+    together = _ZONE_DAY_MARTS if set(_ZONE_DAY_MARTS) <= set(names) else ()
+    jobs = [partial(store, name) for name in names if name not in together]
+    run_together(warehouse.spark, [store_zone_day_marts, *jobs] if together else jobs)
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -126,7 +139,8 @@ def rebuild_unfinished(warehouse: Warehouse, run: int | None = None) -> list[str
         if is_current(table, version):
             log.info("%s is finished; skipping it.", name)
             continue
-        table.replace(transform(source.read(version=version)), built_from=version.number, run=run)
+        rows = transform(source.read(version=version))
+        table.replace(rows, gathered=name == STAGED, built_from=version.number, run=run)
         rebuilt.append(name)
     return rebuilt
 

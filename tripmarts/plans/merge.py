@@ -15,6 +15,7 @@ from tripmarts.functions.clock import date_of
 from tripmarts.operators import staging
 from tripmarts.operators.changes import merge_actions, winning_reports
 from tripmarts.operators.conform import union_by_name
+from tripmarts.operators.gathering import survivors_by_date, trips_by_date
 from tripmarts.operators.joins import broadcast_if_small, null_safe_join, prefilter
 from tripmarts.operators.profiling import rows_per_date
 from tripmarts.schema import TRIP_KEY
@@ -30,7 +31,7 @@ def merge_trips(trips: Table, raw: DataFrame, **notes: Any) -> set[date]:
     columns it has.
     """
     if not trips.exists():
-        trips.replace(staging.stage_trips(raw), **notes)
+        trips.replace(trips_by_date(raw), gathered=True, **notes)
         return trips.version().periods
 
     stored = trips.version()
@@ -47,8 +48,8 @@ def merge_trips(trips: Table, raw: DataFrame, **notes: Any) -> set[date]:
 def _stage_again(trips: Table, reports: DataFrame, dates: set[date], **notes: Any) -> None:
     stored = trips.read(dates)
     both = stored.unionByName(staging.stamp(reports), allowMissingColumns=True)
-    merged = staging.add_derived_columns(staging.keep_survivors(both.select(*stored.columns)))
-    trips.replace_dates(merged.select(*stored.columns), dates, **notes)
+    merged = staging.add_derived_columns(survivors_by_date(both.select(*stored.columns)))
+    trips.replace_dates(merged.select(*stored.columns), dates, gathered=True, **notes)
 
 
 def _apply_changes(trips: Table, reports: DataFrame, dates: set[date], report_count: int, **notes: Any) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tripmarts.functions.clock import on_dates
 from tripmarts.operators import marts, staging
 from tripmarts.operators.conform import conform, union_by_name
+from tripmarts.operators.gathering import trips_by_date
 from tripmarts.operators.profiling import dates_in
 from tripmarts.plans.build import MARTS, build_staging, built_from, is_current
 from tripmarts.plans.ingest import delivery_record
@@ -52,7 +53,7 @@ def refresh_staging(warehouse: Warehouse) -> None:
     withdrawn = raw.read_folders(before, before.folders - now.folders)
     dates = dates_in(staging.valid_rows(union_by_name([added, withdrawn])), "tpep_pickup_datetime")
     reports = raw.read_folders(now, now.folders_holding(dates)).where(on_dates("tpep_pickup_datetime", dates))
-    staged.replace_dates(staging.stage_trips(reports), dates, built_from=now.number)
+    staged.replace_dates(trips_by_date(reports), dates, gathered=True, built_from=now.number)
 
 
 def refresh_dates(target: Table, trips: Table, summarize: Transform) -> None:

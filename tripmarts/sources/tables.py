@@ -51,8 +51,11 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     noted_column: str | None = None
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` to a new folder. They are shuffled only to sort them or to gather them by day."""
+    def write(self, rows: DataFrame, path: str, gathered: bool = False) -> None:
+        """Write ``rows`` to a new folder.
+
+        They are shuffled only to sort them or to gather them by day, and not if they come ``gathered`` by date.
+        """
         if not self.date_column:
             (rows.orderBy(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             return
@@ -60,7 +63,8 @@ class Layout:
         rows = rows.withColumn(FOLDER_DATE, period(self.date_column))
         if self.sort_by or self.folder_per == "day":
             # Rebalancing spreads a busy period over many tasks and gives a quiet one a single file.
-            rows = rows.hint("rebalance", FOLDER_DATE).sortWithinPartitions(FOLDER_DATE, *self.sort_by)
+            rows = rows if gathered else rows.hint("rebalance", FOLDER_DATE)
+            rows = rows.sortWithinPartitions(FOLDER_DATE, *self.sort_by)
         rows.write.partitionBy(FOLDER_DATE).parquet(path)
 
     def periods(self, dates: Collection[date]) -> set[date]:
@@ -183,16 +187,16 @@ class Table:
         """Those of the ``changed_periods`` to which more has happened than appending."""
         return {_period_of(folder) for folder in since.folders - until.folders} - {None}
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, self.version(), notes, keep=None)
+    def replace(self, rows: DataFrame, *, gathered: bool = False, **notes: Any) -> None:
+        """Make ``rows`` the whole table. For ``gathered``, see ``Layout.write``."""
+        self._write(rows, self.version(), notes, keep=None, gathered=gathered)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be. They may bring columns that it lacks."""
         current = self.version()
         self._write(rows, current, notes, keep=current.folders)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date], **notes: Any) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], *, gathered: bool = False, **notes: Any) -> None:
         """Take out what the table holds for ``dates`` and add ``rows``, of any dates, in one step.
 
         Folders that hold none of the dates are neither read nor rewritten.
@@ -202,7 +206,7 @@ class Table:
         if touched and self.layout.folder_per == "month":
             other_days = self.read_folders(current, touched).where(~self.layout.falls_on(dates))
             rows = union_by_name([rows, other_days])
-        self._write(rows, current, notes, keep=current.folders - touched)
+        self._write(rows, current, notes, keep=current.folders - touched, gathered=gathered)
 
     def publish(self, version: Version) -> None:
         """The single step by which written rows become part of the table."""
@@ -220,9 +224,11 @@ class Table:
         found = [folder for name in writes for folder in self._folders_in(name)]
         return [str(self.path / folder) for folder in found if folder not in used]
 
-    def _write(self, rows: DataFrame, current: Version, notes: dict, keep: set[str] | None) -> None:
+    def _write(
+        self, rows: DataFrame, current: Version, notes: dict, keep: set[str] | None, gathered: bool = False
+    ) -> None:
         name = f"write-{uuid.uuid4().hex}"
-        self.layout.write(rows, str(self.path / name))
+        self.layout.write(rows, str(self.path / name), gathered)
         earlier = {} if keep is None else current.folders_by_schema
         folders = {schema: sorted(keep.intersection(stored)) for schema, stored in earlier.items()}
         schema, written = rows.schema.toNullable().toDDL(), self._folders_in(name)
