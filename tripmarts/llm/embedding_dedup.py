@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripmarts.functions.columns import holds, or_zero
 from tripmarts.llm.arrays import as_matrix, as_rows
 from tripmarts.llm.components import with_roots
-from tripmarts.llm.frames import fingerprint, lookup
+from tripmarts.llm.frames import each_below, fingerprint, lookup
 from tripmarts.session import checkpoint, materialize
 
 _ROTATIONS = 3
@@ -140,7 +140,7 @@ def _tiles(hashed: DataFrame, block_vectors: int) -> DataFrame:
     blocks = busy.select("scope", "bucket", F.ceil(F.col("members") / block_vectors).alias("blocks"))
     members = lookup(probes, blocks, "scope", "bucket", spread_by="node").filter(F.isnotnull("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    paired = members.withColumn("other", each_below("blocks"))
     corners = F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")
     return paired.select("node", "bucket", own.alias("block"), *corners)
 
