@@ -4,7 +4,9 @@ Nothing in the library needs a particular session: results are the same in any t
 ANSI mode on or off.
 """
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -48,6 +50,13 @@ def advisory_partition_bytes(spark: SparkSession) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
 
 
+def _new_local_folder() -> str:
+    """A folder on this machine that lasts until the process ends."""
+    made = tempfile.mkdtemp(prefix="tripmarts-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
@@ -55,7 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="tripmarts-")
+        folder = _new_local_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
