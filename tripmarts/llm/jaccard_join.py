@@ -95,15 +95,17 @@ def _shared_signatures(documents: DataFrame, shingle_words: int, scheme: PartEnu
                 yield from _batch_signatures(ShingleSets.of(batch["text"][rows], shingle_words), scheme)
 
     signatures = documents.select("text").mapInArrow(sign, ", ".join(f"{name} long" for name in _SIGNATURE_COLUMNS))
-    lowest, highest = (extreme("handle").over(Window.partitionBy("signature")) for extreme in (F.min, F.max))
+    holders = Window.partitionBy("signature")
+    # A step of its own: whatever is selected beside a window is computed first and widens its shuffle.
+    signatures = signatures.withColumns({"low": F.min("handle").over(holders), "high": F.max("handle").over(holders)})
     follows, band = F.col("role") == _FOLLOWS, F.col("signature").bitwiseAND(1)
     tied = signatures.select(
         F.when(follows, F.col("signature") - band).otherwise(F.col("handle")).alias("handle"),
-        F.when(follows, F.col("handle")).otherwise(lowest).alias("pivot"),
+        F.when(follows, F.col("handle")).otherwise(F.col("low")).alias("pivot"),
         "role",
         (F.col("weight") * (1 - band)).alias("even"),
         (F.col("weight") * band).alias("odd"),
-        ((F.col("role") != _ALONE) | (lowest < highest)).alias("shared"),
+        ((F.col("role") != _ALONE) | (F.col("low") < F.col("high"))).alias("shared"),
     )
     return materialize(tied.filter("shared").groupBy("handle", "pivot", "role").agg(*_band_totals()))
 
