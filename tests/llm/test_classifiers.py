@@ -91,6 +91,14 @@ def test_offending_sentences_are_learned_from_document_labels(spark):
     assert scores[500] == scores[501] and located[500] == []
 
 
+def test_the_occurrences_collected_for_training_are_bounded(spark):
+    # "Zug" and "vok" are made-up insults. The second is too frequent to fit in.
+    rows = numbered(spark, [f"zug {'vok ' * 50}{row}" for row in range(20)] + [f"ka {row}" for row in range(60)])
+    model = toxicity.train_toxicity(rows, labels(spark, "toxic", [1] * 20 + [0] * 60), max_occurrences=100)
+    scores = column(toxicity.score_toxicity(numbered(spark, ["zug", "vok"]), model), "toxicity")
+    assert len(model.cues) == 1 and scores[0] > 0.5 > scores[1]
+
+
 @pytest.mark.parametrize("values", [[], [0, 0, None]])
 def test_nothing_is_toxic_without_toxic_labels(spark, values):
     rows = numbered(spark, ["one", "two words", None])

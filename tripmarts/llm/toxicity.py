@@ -47,8 +47,9 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 
 # The log-odds that a sentence's cues have to overcome.
 _BIAS = -2.0
-# A cue must be in this many toxic documents, and that many standard deviations more than chance would give it.
-_MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE = 2, 3.5
+# A cue must be in this many toxic documents, that many standard deviations more than by chance, and in a share of
+# them that is so many times its share of the clean ones.
+_MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE, _MIN_LIFT = 2, 3.5, 3.0
 _STEPS, _STEP_SIZE = 300, 0.15
 
 
@@ -148,27 +149,39 @@ def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> tuple[Da
     return materialize(texts.dropDuplicates(["key"]).drop("key")), thinning.get(0, 1.0) / thinning.get(1, 1.0)
 
 
-def _candidate_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The features that are most clearly more common in toxic documents than in clean ones."""
+def _feature_counts(sample: DataFrame) -> DataFrame:
+    """Per ``feature``: its ``occurrences``, and the ``clean`` and the ``toxic`` documents that hold it."""
+    tallies = ("occurrences", "clean", "toxic")
 
     def count(batches):
         for batch in batches:
             for rows in by_bytes(batch["text"]):
                 features, places, offsets = _word_features(batch["text"][rows])
-                held, offsets = segment_sets(features[places].ravel(), offsets * features.shape[1])
-                distinct, place = factorize(held)
+                distinct, numbers = factorize(features.ravel())
+                occurring = numbers.reshape(features.shape)[places].ravel()
+                held, offsets = segment_sets(occurring, offsets * features.shape[1])
                 toxic = np.repeat(batch["label"][rows].to_numpy(), np.diff(offsets)) == 1
-                tallies = {"holders": np.bincount(place), "toxic": np.bincount(place[toxic], minlength=len(distinct))}
-                yield pa.record_batch({"feature": distinct, **tallies})
+                counts = [np.bincount(seen, minlength=len(distinct)) for seen in (occurring, held[~toxic], held[toxic])]
+                yield pa.record_batch([distinct, *counts], ["feature", *tallies])
 
+    counts = sample.mapInArrow(count, "feature long, occurrences long, clean long, toxic long")
+    return counts.filter(F.col("feature") != 0).groupBy("feature").agg(*(F.sum(name).alias(name) for name in tallies))
+
+
+def _candidate_cues(sample: DataFrame, max_cues: int, max_occurrences: int) -> np.ndarray:
+    """The features that are most clearly more common in toxic documents than in clean ones.
+
+    If they occur too often in all, those with the least evidence per occurrence are left out.
+    """
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = sample.mapInArrow(count, "feature long, holders long, toxic long").filter(F.col("feature") != 0)
-    counts = counts.groupBy("feature").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-    evidence = F.try_divide(F.col("toxic") - rate * F.col("holders"), F.sqrt(rate * (1 - rate) * F.col("holders")))
-    telling = counts.withColumn("evidence", evidence).filter(
-        (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("evidence") >= _MIN_EVIDENCE)
+    clean, toxic = F.col("clean"), F.col("toxic")
+    evidence = F.try_divide((1 - rate) * toxic - rate * clean, F.sqrt(rate * (1 - rate) * (clean + toxic)))
+    telling = _feature_counts(sample).withColumn("evidence", evidence).filter(
+        (toxic >= _MIN_TOXIC_DOCUMENTS) & (evidence >= _MIN_EVIDENCE) & ((1 - rate) * toxic >= _MIN_LIFT * rate * clean)
     )
-    return np.sort(top_rows(telling, max_cues, "evidence", "feature").toArrow()["feature"].to_numpy())
+    best = top_rows(telling, max_cues, "evidence", "feature").toArrow().sort_by("feature")
+    best = best.take(np.argsort(best["occurrences"].to_numpy() / best["evidence"].to_numpy(), kind="stable"))
+    return np.sort(best["feature"].to_numpy()[np.cumsum(best["occurrences"].to_numpy()) <= max_occurrences])
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -192,18 +205,20 @@ def train_toxicity(
     labels: DataFrame,
     max_documents_per_class: int = 20_000,
     max_cues: int = 20_000,
+    max_occurrences: int = 1_000_000,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
     The model is fitted on the whole texts of ``max_documents_per_class`` ids of each class at most, drawn by hash,
     and weighted back to the true class shares. Spark finds the ``max_cues`` candidate cues; only their occurrences
-    in that sample are collected. ``penalty`` drives chance cues to zero and spreads weight over the true ones.
+    in that sample are collected, ``max_occurrences`` at most. ``penalty`` drives chance cues to zero and spreads
+    weight over the true ones.
 
     Equal texts count once, and of labels that disagree toxic wins. Without labels, nothing is toxic.
     """
     sample, clean_weight = _sample(documents, labels, max_documents_per_class)
-    cues = _candidate_cues(sample, max_cues)
+    cues = _candidate_cues(sample, max_cues, max_occurrences)
     return ToxicityModel.fit(cues, _bags(sample, cues).toArrow(), clean_weight, penalty)
 
 
