@@ -25,7 +25,7 @@ from tripmarts.llm.frames import each_below, lookup, row_key, unused_name
 from tripmarts.llm.partenum import PartEnum
 from tripmarts.llm.shingles import ShingleSets, spanning_links
 from tripmarts.operators.joins import prefilter
-from tripmarts.session import checkpoint, materialize
+from tripmarts.session import materialize
 
 # A block holds about this many documents at most, however short they are.
 _BLOCK_DOCUMENTS = 512
@@ -134,7 +134,7 @@ def _pivot_tiles(ties: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates that share most with the same pivot, in blocks, each with that pivot added."""
     closest = F.max_by("pivot", F.struct(F.col("even") + F.col("odd"), "pivot")).alias("pivot")
     members = ties.filter(F.col("pivot") != F.col("handle")).groupBy("handle").agg(closest).join(candidates, "handle")
-    members = checkpoint(members)
+    members = materialize(members)
     blocks = members.groupBy("pivot").agg(F.ceil(F.sum("fill")).alias("blocks"))
     members = lookup(members, blocks, "pivot", spread_by="node").select("pivot", _block_of("blocks"), "node")
     pivots = blocks.join(candidates, F.col("pivot") == F.col("handle")).select("pivot", each_below("blocks"), "node")
@@ -146,12 +146,12 @@ def _circles(ties: DataFrame, candidates: DataFrame, sets: DataFrame) -> DataFra
     """The members of each ``circle``: the candidates tied to its pivots, directly or through a leader."""
     role = F.col("role")
     circles = sets.select(F.col("handle").alias("pivot"), F.col("root").alias("circle"))
-    direct = checkpoint(lookup(ties.filter(role != _FOLLOWS), circles, "pivot", spread_by="handle"))
+    direct = materialize(lookup(ties.filter(role != _FOLLOWS), circles, "pivot", spread_by="handle"))
     leaders = direct.filter(role == _LEADS).select("circle", F.col("handle").alias("pivot")).distinct()
     followers = ties.filter(role == _FOLLOWS).join(candidates, "handle", "left_semi").join(leaders, "pivot")
     members = direct.select("circle", "handle").union(followers.select("circle", "handle")).distinct()
     rooted = sets.join(candidates, "node", "left_semi").select("handle", "node", "root", "fill")
-    return checkpoint(members.join(rooted, "handle"))
+    return materialize(members.join(rooted, "handle"))
 
 
 def _with_cores(members: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def _with_cores(members: DataFrame) -> DataFrame:
         F.ceil(F.max("fill")).alias("inner"),
         F.ceil(F.sum("fill") - F.max("fill")).alias("outer"),
     )
-    return lookup(members, checkpoint(circles), "circle", spread_by="node").filter(F.col("outer") > 0)
+    return lookup(members, materialize(circles), "circle", spread_by="node").filter(F.col("outer") > 0)
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
     Circles with the same core are taken as one, so that a large group is not sent out again for each.
     """
     united = _with_cores(members).select(F.col("core").alias("circle"), "node", "root", "fill").distinct()
-    members = _with_cores(checkpoint(united))
+    members = _with_cores(materialize(united))
     in_core = F.col("root") == F.col("core")
     own = F.when(in_core, F.col("outer") + _block_of("inner")).otherwise(_block_of("outer"))
     partners = F.when(in_core, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
@@ -220,7 +220,7 @@ def similarity_classes(
 
     sets = materialize(with_roots(sets, _verify(_pivot_tiles(ties, candidates), texts, shingle_words, exact)))
     remaining = _verify(_outsider_tiles(_circles(ties, candidates, sets)), texts, shingle_words, exact)
-    sets = checkpoint(follow(sets, connected_components(remaining)))
+    sets = materialize(follow(sets, connected_components(remaining)))
 
     classes = lookup(sets, sets.groupBy("root").agg(F.min("first").alias("head")), "root", spread_by="node")
     classed = lookup(profiles, classes.select("handle", "check", "head"), "handle", "check", spread_by="row_key")
