@@ -96,7 +96,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, cues: np.ndarray, bags: pa.Table, clean_weight: float, penalty: float) -> Self:
-        """Maximize the noisy-or likelihood, less an elastic-net penalty, by Adam steps. No weight is negative."""
+        """Maximize the noisy-or likelihood, less a ridge penalty, by Adam steps. No weight is negative."""
         toxic = bags["label"].to_numpy() == 1
         cue = pc.list_flatten(bags["cues"]).to_numpy()
         bag = pc.list_parent_indices(bags["cues"].combine_chunks()).to_numpy()
@@ -111,7 +111,7 @@ class ToxicityModel:
             hazard = leak + np.bincount(bag, _hazards(evidence), len(toxic))
             by_bag = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
             by_instance = by_bag[bag] / (1 + np.exp(-_BIAS - evidence))
-            by_cue = np.bincount(cue, by_instance[instance], len(cues)) + penalty * (1 + values[:-1])
+            by_cue = np.bincount(cue, by_instance[instance], len(cues)) + penalty * values[:-1]
             gradient = np.append(by_cue, leak * by_bag.sum())
             momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
@@ -206,14 +206,14 @@ def train_toxicity(
     max_documents_per_class: int = 20_000,
     max_cues: int = 20_000,
     max_occurrences: int = 1_000_000,
-    penalty: float = 0.3,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
     The model is fitted on the whole texts of ``max_documents_per_class`` ids of each class at most, drawn by hash,
     and weighted back to the true class shares. Spark finds the ``max_cues`` candidate cues; only their occurrences
-    in that sample are collected, ``max_occurrences`` at most. ``penalty`` drives chance cues to zero and spreads
-    weight over the true ones.
+    in that sample are collected, ``max_occurrences`` at most. ``penalty`` keeps chance cues small and spreads
+    weight over related ones, so that forms of a word not seen in training count too.
 
     Equal texts count once, and of labels that disagree toxic wins. Without labels, nothing is toxic.
     """
