@@ -1,14 +1,17 @@
 """Connected components, salted lookups, bounded selections and the array helpers."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import components, in_order, table
+from tripmarts.llm import components as contraction
 from tripmarts.llm.arrays import WHITE_SPACE, Texts, by_bytes
 from tripmarts.llm.components import connected_components
 from tripmarts.llm.frames import binary_labels, lookup, top_rows
@@ -24,6 +27,14 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert all(expected[root] == expected[node] and root == found[expected[node]] for node, root in found.items())
 
 
+@pytest.mark.parametrize(("centre", "rounds"), [(0, 1), (4000, 2)])
+def test_a_star_takes_as_few_rounds_however_large_it_is(spark, centre, rounds):
+    star = spark.range(5000).select(F.lit(centre).alias("a"), F.col("id").alias("b"))
+    with mock.patch.object(contraction, "_picks", wraps=contraction._picks) as picks:
+        found = connected_components(star).groupBy("root").count()
+    assert in_order(found) == [(0, 5000)] and picks.call_count == rounds
+
+
 def test_lookup_keeps_every_row_of_a_hot_key(spark):
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") > 0, F.greatest(F.col("id") - 2997, F.lit(0))))
     names = table(spark, [(0, "hot"), (1, "cold")], key=pa.int64(), name=pa.string())

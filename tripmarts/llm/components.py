@@ -1,15 +1,19 @@
 """Connected components of a graph of links, by repeated contraction in Spark.
 
-In each round every node picks, among itself and its neighbours, the one that comes first in a fresh pseudo-random
-order, and nodes with the same pick become one (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
-Local Contractions", 2018). Stars vanish within two rounds and chains halve in each.
+In each round every node picks, among itself and its neighbours, the one that comes first in some order, and nodes
+with the same pick become one (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
+Contractions", 2018). An order serves two rounds: one moves a star's centre to its first node, and the next gathers
+the star there. The nodes' own order is used first, so stars around their lowest nodes take a single round. All later
+orders are pseudo-random, under which chains about halve in each round.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmarts.llm.frames import lookup
-from tripmarts.session import checkpoint, materialize
+from tripmarts.session import materialize
+
+_ROUNDS_PER_ORDER = 2
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:
@@ -18,18 +22,20 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _picks(edges: DataFrame, round_number: int) -> DataFrame:
-    def order(node: str):
-        return F.xxhash64(F.lit(round_number), node)
+    def order(node: str) -> Column:
+        seed = round_number // _ROUNDS_PER_ORDER
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
 
     first = F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("root"))
-    return checkpoint(offers.groupBy("node").agg(F.min_by("root", order("root")).alias("root")))
+    return materialize(offers.groupBy("node").agg(F.min_by("root", order("root")).alias("root")))
 
 
 def _contract(edges: DataFrame, picks: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        edges = edges.join(picks.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
-    return _simple_edges(edges)
+    """The edges between the picks of their ends. A node's edges are spread over tasks, however many it has."""
+    ends = edges.select(F.struct("a", "b").alias("edge"), F.explode(F.array("a", "b")).alias("node"))
+    moved = lookup(ends, picks, "node", spread_by="edge").groupBy("edge")
+    return _simple_edges(moved.agg(F.min("root").alias("a"), F.max("root").alias("b")))
 
 
 def follow(roots: DataFrame, merged: DataFrame) -> DataFrame:

@@ -146,9 +146,10 @@ def _tiles(hashed: DataFrame, block_vectors: int) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, hashed: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: how many vectors it links with there, and an ``anchor`` that it is connected to."""
+    """Per tile and linked ``node``: how many vectors it links with, and the lowest node it reaches as ``anchor``."""
 
     def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
         bucket, low, high, probes = (tile[name][0].as_py() for name in ("bucket", "low", "high", "probes"))
         vectors = _scaled(as_matrix(tile["embedding"]))

@@ -184,6 +184,8 @@ def _verify(tiles: DataFrame, texts: DataFrame, shingle_words: int, threshold: F
     """Links between roots that connect all similar sets of each ``tile``."""
 
     def link(tile: pa.Table) -> pa.Table:
+        # In this order, links fan out from the lowest root, whichever order the rows came in.
+        tile = tile.sort_by([("root", "ascending"), ("node", "ascending")])
         roots = tile["root"].to_numpy()
         pairs = spanning_links(ShingleSets.of(tile["text"].combine_chunks(), shingle_words), roots, threshold)
         return pa.table({"a": roots[pairs[:, 0]], "b": roots[pairs[:, 1]]})
