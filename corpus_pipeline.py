@@ -19,6 +19,17 @@ from tripmarts.session import build_session, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python workers 4 MB of text at a time, unless it has been given a size of its own.
+
+    Spark's 64 MB are held several times over outside an executor's heap, and the operators work on one at a time.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
 
 def _beside_text(docs: DataFrame) -> DataFrame:
     """The rows packed into one column, where an operator's new columns cannot replace any of theirs."""
@@ -31,6 +42,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row is judged by its text alone, so repeats fare alike. Null and empty texts stay, as does everything if
     there are no labels.
     """
+    prefer_small_batches(spark)
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(_beside_text(docs), model)
     return scored.filter((F.col("toxicity") < MIN_TOXICITY) | F.isnull(F.nullif("text", F.lit("")))).select("row.*")
@@ -42,6 +54,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Languages are learned from the rows that have a ``lang``; if none has, every text with a letter stays. Each row
     is judged by its text alone, so repeats fare alike.
     """
+    prefer_small_batches(spark)
     model = language_id.train_languages(docs)
     if not model.trees:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
@@ -54,6 +67,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A repeated row stays once. Null and wordless texts are in no group and stay.
     """
+    prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -67,6 +81,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``token_ids``, ``n_tokens`` and the ``decoded`` text. A null text is empty."""
+    prefer_small_batches(spark)
     return bpe.encode(docs, tokenizer_path(), also_decode=True)
 
 
