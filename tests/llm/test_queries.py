@@ -67,6 +67,14 @@ def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+def test_the_pipeline_asks_for_small_batches_unless_a_size_was_chosen(spark):
+    untouched, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(corpus_pipeline.ARROW_BATCH_SETTING, "32m")
+    for session, expected in ((untouched, "4m"), (tuned, "32m")):
+        corpus_pipeline.prefer_small_batches(session)
+        assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == expected
+
+
 def test_each_pipeline_stage_drops_what_it_should(spark, tmp_path):
     chance = random.Random(0)
     clean, item = [prose(chance, 12) for _ in range(100)] + [prose(chance, 8000)], prose(chance, 3)
