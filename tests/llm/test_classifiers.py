@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, column, numbered, prose, table, words
+from tests.llm.corpus import ODD_TEXTS, column, documents, numbered, prose, table, words
 from tripmarts.llm import language_id, quality, toxicity
 from tripmarts.llm.arrays import Texts
 
@@ -91,12 +91,19 @@ def test_offending_sentences_are_learned_from_document_labels(spark):
     assert scores[500] == scores[501] and located[500] == []
 
 
-def test_the_occurrences_collected_for_training_are_bounded(spark):
-    # "Zug" and "vok" are made-up insults. The second is too frequent to fit in.
+def test_a_frequent_insult_is_learned_without_collecting_its_occurrences(spark, monkeypatch):
+    # "Zug" and "vok" are made-up insults. The second occurs too often to be collected.
     rows = numbered(spark, [f"zug {'vok ' * 50}{row}" for row in range(20)] + [f"ka {row}" for row in range(60)])
-    model = toxicity.train_toxicity(rows, labels(spark, "toxic", [1] * 20 + [0] * 60), max_occurrences=100)
-    scores = column(toxicity.score_toxicity(numbered(spark, ["zug", "vok"]), model), "toxicity")
-    assert len(model.cues) == 1 and scores[0] > 0.5 > scores[1]
+    alone = [(80 + row, f"{insult} {row}") for row, insult in enumerate(["zug", "vok"] * 20)]
+    rows, known = rows.union(documents(spark, alone)), labels(spark, "toxic", [1] * 20 + [0] * 60 + [1] * 40)
+    collected = toxicity.train_toxicity(rows, known)
+
+    monkeypatch.delattr(toxicity, "_collected_gradient")
+    model = toxicity.train_toxicity(rows, known, max_occurrences=100)
+    scores = column(toxicity.score_toxicity(numbered(spark, ["zug", "vok", "ka"]), model), "toxicity")
+    assert len(model.cues) == 2 and min(scores[:2]) > 0.5 > scores[2]
+    assert model.cues.tolist() == collected.cues.tolist()
+    assert [*model.weights, model.leak_hazard] == pytest.approx([*collected.weights, collected.leak_hazard], rel=1e-4)
 
 
 @pytest.mark.parametrize("values", [[], [0, 0, None]])

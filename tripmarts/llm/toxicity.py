@@ -8,6 +8,7 @@ A sentence's probability is logistic in the weights of its *cues*: whole words a
 what is learned over to other forms of a word. It is zero without any cue, so that length alone is never toxic.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -26,6 +27,8 @@ from tripmarts.llm.arrays import (
     WHITE_SPACE,
     Texts,
     as_lists,
+    as_matrix,
+    as_rows,
     as_structs,
     by_bytes,
     byte_class,
@@ -51,6 +54,8 @@ _BIAS = -2.0
 # them that is so many times its share of the clean ones.
 _MIN_TOXIC_DOCUMENTS, _MIN_EVIDENCE, _MIN_LIFT = 2, 3.5, 3.0
 _STEPS, _STEP_SIZE = 300, 0.15
+# Bags that stay in Spark are dealt to so many tasks at most, each of which returns one gradient per step.
+_SUM_FAN_IN = 32
 
 
 def _sentences(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -88,6 +93,31 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
+@dataclass(frozen=True)
+class _Bags:
+    """Which documents are ``toxic``, the ``bag`` of each sentence with a cue, and each occurrence's ``instance``
+    (its sentence) and ``cue``."""
+
+    toxic: np.ndarray
+    bag: np.ndarray
+    instance: np.ndarray
+    cue: np.ndarray
+
+    @classmethod
+    def of(cls, bags: pa.Table | pa.RecordBatch) -> Self:
+        bag = owners_of(offsets_of(pc.list_value_length(bags["cues"]).to_numpy()))
+        instances, instance = factorize(bag << 32 | pc.list_flatten(bags["sentences"]).to_numpy())
+        return cls(bags["label"].to_numpy() == 1, instances >> 32, instance, pc.list_flatten(bags["cues"]).to_numpy())
+
+    def gradient(self, values: np.ndarray, clean_weight: float) -> np.ndarray:
+        """Of the negative noisy-or log-likelihood. It is a sum over documents, so those of parts add up."""
+        evidence, leak = np.bincount(self.instance, values[self.cue]), np.exp(values[-1])
+        hazard = leak + np.bincount(self.bag, _hazards(evidence), len(self.toxic))
+        by_bag = np.where(self.toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
+        by_instance = by_bag[self.bag] / (1 + np.exp(-_BIAS - evidence))
+        return np.append(np.bincount(self.cue, by_instance[self.instance], len(values) - 1), leak * by_bag.sum())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     cues: np.ndarray
@@ -95,24 +125,13 @@ class ToxicityModel:
     leak_hazard: float
 
     @classmethod
-    def fit(cls, cues: np.ndarray, bags: pa.Table, clean_weight: float, penalty: float) -> Self:
+    def fit(cls, cues: np.ndarray, loss_gradient: Callable[[np.ndarray], np.ndarray], penalty: float) -> Self:
         """Maximize the noisy-or likelihood, less a ridge penalty, by Adam steps. No weight is negative."""
-        toxic = bags["label"].to_numpy() == 1
-        cue = pc.list_flatten(bags["cues"]).to_numpy()
-        bag = pc.list_parent_indices(bags["cues"].combine_chunks()).to_numpy()
-        instances, instance = np.unique(bag << 32 | pc.list_flatten(bags["sentences"]).to_numpy(), return_inverse=True)
-        bag = instances >> 32
-
         # The last parameter is the logarithm of the leak's hazard.
         values = np.append(np.full(len(cues), 0.5), -4.0)
         momentum, energy = np.zeros((2, len(values)))
         for step in range(1, _STEPS + 1):
-            evidence, leak = np.bincount(instance, values[cue]), np.exp(values[-1])
-            hazard = leak + np.bincount(bag, _hazards(evidence), len(toxic))
-            by_bag = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), clean_weight)
-            by_instance = by_bag[bag] / (1 + np.exp(-_BIAS - evidence))
-            by_cue = np.bincount(cue, by_instance[instance], len(cues)) + penalty * values[:-1]
-            gradient = np.append(by_cue, leak * by_bag.sum())
+            gradient = loss_gradient(values) + np.append(penalty * values[:-1], 0)
             momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
             direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
             values -= _STEP_SIZE * (1 - step / _STEPS) * direction
@@ -168,20 +187,16 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     return counts.filter(F.col("feature") != 0).groupBy("feature").agg(*(F.sum(name).alias(name) for name in tallies))
 
 
-def _candidate_cues(sample: DataFrame, max_cues: int, max_occurrences: int) -> np.ndarray:
-    """The features that are most clearly more common in toxic documents than in clean ones.
-
-    If they occur too often in all, those with the least evidence per occurrence are left out.
-    """
+def _candidate_cues(sample: DataFrame) -> tuple[np.ndarray, int]:
+    """All features that are clearly more common in toxic documents than in clean ones, and how often they occur."""
     rate = sample.agg(F.avg("label")).first()[0] or 0.0
     clean, toxic = F.col("clean"), F.col("toxic")
     evidence = F.try_divide((1 - rate) * toxic - rate * clean, F.sqrt(rate * (1 - rate) * (clean + toxic)))
     telling = _feature_counts(sample).withColumn("evidence", evidence).filter(
         (toxic >= _MIN_TOXIC_DOCUMENTS) & (evidence >= _MIN_EVIDENCE) & ((1 - rate) * toxic >= _MIN_LIFT * rate * clean)
     )
-    best = top_rows(telling, max_cues, "evidence", "feature").toArrow().sort_by("feature")
-    best = best.take(np.argsort(best["occurrences"].to_numpy() / best["evidence"].to_numpy(), kind="stable"))
-    return np.sort(best["feature"].to_numpy()[np.cumsum(best["occurrences"].to_numpy()) <= max_occurrences])
+    found = telling.select("feature", "occurrences").toArrow()
+    return np.sort(found["feature"].to_numpy()), int(found["occurrences"].to_numpy().sum())
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -200,26 +215,51 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return sample.select("label", bag("text").alias("bag")).select("label", "bag.*")
 
 
+def _collected_gradient(bags: DataFrame, clean_weight: float) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient over bags that fit in memory, which spares a Spark job per step."""
+    collected = _Bags.of(bags.toArrow())
+    return lambda values: collected.gradient(values, clean_weight)
+
+
+def _distributed_gradient(bags: DataFrame, clean_weight: float, tasks: int) -> Callable[[np.ndarray], np.ndarray]:
+    """The same gradient, summed by tasks that read the stored bags a batch at a time."""
+    stored = materialize(bags.repartition(tasks)).coalesce(tasks)
+
+    def gradient(values: np.ndarray) -> np.ndarray:
+        def add_up(batches):
+            total = sum((_Bags.of(batch).gradient(values, clean_weight) for batch in batches), np.zeros(len(values)))
+            yield pa.record_batch({"gradient": as_rows(total[None])})
+
+        return as_matrix(stored.mapInArrow(add_up, "gradient array<double>").toArrow()["gradient"]).sum(axis=0)
+
+    return gradient
+
+
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_documents_per_class: int = 20_000,
-    max_cues: int = 20_000,
+    *,
     max_occurrences: int = 1_000_000,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` value of 0 or 1 in ``labels``.
 
     The model is fitted on the whole texts of ``max_documents_per_class`` ids of each class at most, drawn by hash,
-    and weighted back to the true class shares. Spark finds the ``max_cues`` candidate cues; only their occurrences
-    in that sample are collected, ``max_occurrences`` at most. ``penalty`` keeps chance cues small and spreads
+    and weighted back to the true class shares. Every cue that qualifies is fitted on all its occurrences in that
+    sample. Up to ``max_occurrences`` in all, they are collected; if there are more, they stay in Spark and each step
+    of the fit is a job, which is slower and gives the same model. ``penalty`` keeps chance cues small and spreads
     weight over related ones, so that forms of a word not seen in training count too.
 
     Equal texts count once, and of labels that disagree toxic wins. Without labels, nothing is toxic.
     """
     sample, clean_weight = _sample(documents, labels, max_documents_per_class)
-    cues = _candidate_cues(sample, max_cues, max_occurrences)
-    return ToxicityModel.fit(cues, _bags(sample, cues).toArrow(), clean_weight, penalty)
+    cues, occurrences = _candidate_cues(sample)
+    bags = _bags(sample, cues)
+    if occurrences <= max_occurrences:
+        return ToxicityModel.fit(cues, _collected_gradient(bags, clean_weight), penalty)
+    tasks = min(occurrences // max(max_occurrences, 1) + 1, _SUM_FAN_IN)
+    return ToxicityModel.fit(cues, _distributed_gradient(bags, clean_weight, tasks), penalty)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.25) -> DataFrame:
