@@ -56,7 +56,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     prefer_small_batches(spark)
     model = language_id.train_languages(docs)
-    if not model.trees:
+    if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     identified = language_id.identify_languages(_beside_text(docs), model)
     return identified.filter(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("row.*")

@@ -152,14 +152,24 @@ def test_code_lengths_are_exact(spark, order):
     assert found == pytest.approx([code_length(training, text, order) for text in texts])
 
 
-def test_pruned_trees_still_are_complete_codes_and_tell_languages_apart(spark):
+def test_trees_too_large_to_collect_are_exact_complete_codes_and_tell_languages_apart(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_CODES_PER_BLOCK", 500)
     chance = random.Random(2)
     rows = [(lang, prose(chance, 3, syllables=LANGUAGES[lang])) for lang in chance.choices(list(LANGUAGES), k=300)]
     training = labelled_texts(spark, [*rows[:200], (None, "zzz"), ("dd", None)])
     model = language_id.train_languages(training, max_nodes=400)
-    assert sum(len(level.grams) for tree in model.trees.values() for level in tree.levels) == 400
-    for tree in model.trees.values():
-        assert np.exp2(-tree.bits(int.from_bytes(b" ka\0") + np.arange(256))).sum() == pytest.approx(1)
+    texts = [rows[200][1], rows[200][1], "Ka", *ODD_TEXTS[6:]]
+    taught = [[text for lang, text in rows[:200] if lang == language] for language in LANGUAGES]
+    bits = np.array([[code_length(examples, text, 3) for examples in taught] for text in texts])
+    found = language_id.identify_languages(numbered(spark, texts).withColumn("key", F.lit("mine")), model)
+    assert column(found, "bits_per_byte") == pytest.approx(bits.min(1) / [len(text.encode()) for text in texts])
+    assert column(found, "lang_score") == pytest.approx(1 / np.exp2(bits.min(1)[:, None] - bits).sum(1))
+    assert found.columns == ["doc_id", "text", "key", "lang_pred", "lang_score", "bits_per_byte"]
+
+    assert 0 < model.frequent.bits.size <= 400
+    next_bytes = spark.range(256).select((F.col("id") + int.from_bytes(b" ka\0")).alias("gram"))
+    codes = language_id._codes(next_bytes, model.nodes, model.languages, model.order).collect()
+    assert np.exp2(-np.array([code.bits for code in codes])).sum(0) == pytest.approx([1, 1, 1])
 
     rows = [*rows[200:], ("bb", prose(chance, 20_000, syllables=LANGUAGES["bb"]))]
     rows += [("und", text) for text in (None, "", "12 + 3 🙂")]

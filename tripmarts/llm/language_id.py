@@ -4,6 +4,8 @@ Each language gets a tree of byte contexts with the counts of the bytes that fol
 longest context that has seen it, after an escape from each longer one. The statistics stay frozen while a text is
 scored, and the language that codes it in the fewest bits wins. Escapes follow method C with full exclusion, so the
 lengths are those of a complete code.
+
+No count is ever dropped. Trees that fit in memory are handed to every task; larger ones stay a table and are joined.
 """
 
 from dataclasses import dataclass
@@ -12,18 +14,31 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.llm.arrays import Texts, as_structs, by_bytes, factorize, find, map_by_bytes, segment_sums
-from tripmarts.llm.frames import lookup, top_rows, valid_text, with_fields
-from tripmarts.session import checkpoint
+from tripmarts.llm.arrays import (
+    Texts,
+    as_rows,
+    as_structs,
+    by_bytes,
+    factorize,
+    find,
+    map_by_bytes,
+    owners_of,
+    segment_sums,
+)
+from tripmarts.llm.frames import lookup, top_rows, unused_name, valid_text, with_fields
+from tripmarts.session import checkpoint, materialize
 
 UNDETERMINED = "und"
 
 # Stands for the bytes before a text. It never occurs in UTF-8.
 _START = 0xFF
 _MAX_ORDER = 6
+# Code lengths, one per gram and language, that a task works out at once from a table of counts.
+_CODES_PER_BLOCK = 20_000
+_VERDICT = "lang_pred string, lang_score double, bits_per_byte double"
 
 
 def _grams(texts: Texts, order: int) -> np.ndarray:
@@ -38,6 +53,12 @@ def _shorten(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & ((1 << 8 * (order + 1)) - 1)
 
 
+def _suffixes(order: int) -> Column:
+    """A row for each ``depth`` up to ``order``, with the ``gram`` shortened to it."""
+    shortened = (F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1) for depth in range(order + 1))
+    return F.posexplode(F.array(*shortened)).alias("depth", "gram")
+
+
 @dataclass(frozen=True)
 class Level:
     """The contexts of one length. Per context: ``totals`` of counts, ``kinds`` of bytes, and the ``mass`` that those
@@ -87,35 +108,149 @@ class ContextTree:
         return -np.log2(probability)
 
 
+def _trees(nodes: pa.Table, languages: list[str], order: int) -> dict[str, ContextTree]:
+    return {language: ContextTree.of(nodes.filter(pc.field("lang") == language), order) for language in languages}
+
+
+def _verdicts(strings: pa.Array, languages: list[str], bits: np.ndarray) -> pa.StructArray:
+    """Judge texts by their bits (rows) in each language (columns)."""
+    fewest = bits.min(axis=1)
+    has_letter = pc.match_substring_regex(strings, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    known = has_letter & bool(languages)
+    return as_structs(
+        lang_pred=pa.array([UNDETERMINED, *languages]).take(np.where(known, bits.argmin(axis=1) + 1, 0)),
+        lang_score=known / np.exp2(fewest[:, None] - bits).sum(axis=1),
+        bits_per_byte=pa.array(fewest / np.maximum(pc.binary_length(strings).fill_null(0).to_numpy(), 1), mask=~known),
+    )
+
+
+def _codes(grams: DataFrame, nodes: DataFrame, languages: list[str], order: int) -> DataFrame:
+    """The ``bits`` of each distinct ``gram`` in each language.
+
+    Grams are dealt to blocks. A block gets all counts of the contexts that its grams end in, and needs no others.
+    """
+
+    def code(wanted: pa.Table, branches: pa.Table) -> pa.Table:
+        held = wanted["gram"].to_numpy()
+        bits = [tree.bits(held) for tree in _trees(branches, languages, order).values()]
+        return pa.table({"gram": held, "bits": as_rows(np.stack(bits, 1))})
+
+    grams, context = materialize(grams.select("gram").distinct()), F.shiftright("gram", 8).alias("context")
+    blocks = grams.count() * len(languages) // _CODES_PER_BLOCK + 1
+    grams = grams.withColumn("block", F.pmod(F.xxhash64(F.shiftright("gram", 8)), F.lit(blocks)))
+    needed = materialize(grams.select("block", _suffixes(order)).select("block", "depth", context).distinct())
+    branches = nodes.select("*", context).join(needed, ["depth", "context"]).drop("context")
+    coded = grams.groupBy("block").cogroup(branches.groupBy("block"))
+    return materialize(coded.applyInArrow(code, "gram long, bits array<double>"))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
+    """All counts in memory, so that texts are scored without a shuffle."""
+
     order: int
     trees: dict[str, ContextTree]
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """Bits of each text (rows) in each language (columns)."""
         distinct, places = factorize(_grams(texts, self.order))
         return np.stack([segment_sums(tree.bits(distinct)[places], texts.offsets) for tree in self.trees.values()], 1)
 
     def identify(self, strings: pa.Array) -> pa.StructArray:
-        texts = Texts.of(strings)
-        bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        fewest = bits.min(axis=1)
-        has_letter = pc.match_substring_regex(strings, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        known = has_letter & bool(self.trees)
-        return as_structs(
-            lang_pred=pa.array([UNDETERMINED, *self.trees]).take(np.where(known, bits.argmin(axis=1) + 1, 0)),
-            lang_score=known / np.exp2(fewest[:, None] - bits).sum(axis=1),
-            bits_per_byte=pa.array(fewest / np.maximum(np.diff(texts.offsets), 1), mask=~known),
-        )
-
-
-def train_languages(documents: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModel:
+        bits = self.code_lengths(Texts.of(strings)) if self.trees else np.zeros((len(strings), 1))
+        return _verdicts(strings, self.languages, bits)
+
+    def with_verdicts(self, documents: DataFrame) -> DataFrame:
+        @F.arrow_udf(_VERDICT)
+        def identify(strings: pa.Array) -> pa.Array:
+            return map_by_bytes(self.identify, strings)
+
+        return with_fields(documents, identify(valid_text()))
+
+
+@dataclass(frozen=True)
+class FrequentGrams:
+    """Sorted ``grams`` with their exact ``bits`` (rows) in each language (columns)."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+
+    def code_lengths(self, texts: Texts, order: int) -> np.ndarray:
+        """Bits that these grams take of each text (rows) in each language (columns)."""
+        distinct, places = factorize(_grams(texts, order))
+        found = find(self.grams, distinct)[places]
+        return np.stack([segment_sums(np.append(bits, 0)[found], texts.offsets) for bits in self.bits.T], 1)
+
+    def others(self, texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All other grams of the texts: the number of the text, the gram, and how often it is there."""
+        distinct, places = factorize(_grams(texts, order))
+        missing = (find(self.grams, distinct) < 0)[places]
+        pairs, counts = np.unique(owners_of(texts.offsets)[missing] << 32 | places[missing], return_counts=True)
+        return pairs >> 32, distinct[pairs & 0xFFFFFFFF], counts
+
+
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """All counts as a table of ``nodes``. Tasks score the ``frequent`` grams themselves, and the others by a join."""
+
+    order: int
+    languages: list[str]
+    nodes: DataFrame
+    frequent: FrequentGrams
+
+    @classmethod
+    def of(cls, nodes: DataFrame, order: int, max_codes: int) -> Self:
+        languages = sorted(row.lang for row in nodes.select("lang").distinct().collect())
+        totals = nodes.filter(F.col("depth") == order).groupBy("gram").agg(F.sum("count").alias("count"))
+        chosen = top_rows(totals, max_codes // len(languages), "count", "gram")
+        codes = _codes(chosen, nodes, languages, order).toArrow().sort_by("gram")
+        bits = pc.list_flatten(codes["bits"]).to_numpy().reshape(-1, len(languages))
+        return cls(order, languages, nodes, FrequentGrams(codes["gram"].to_numpy(), bits))
+
+    def _other_bits(self, texts: DataFrame) -> DataFrame:
+        """Per ``key`` of a text that has grams besides the frequent ones, their ``bits`` in each language."""
+        order, frequent = self.order, self.frequent
+
+        def count(batches):
+            for batch in batches:
+                for rows in by_bytes(batch["text"]):
+                    text, grams, counts = frequent.others(Texts.of(batch["text"][rows]), order)
+                    yield pa.record_batch({"key": batch["key"][rows].take(text), "gram": grams, "count": counts})
+
+        others = materialize(texts.mapInArrow(count, "key long, gram long, count long"))
+        coded = lookup(others, _codes(others, self.nodes, self.languages, order), "gram", spread_by="key")
+        sums = (F.sum(F.col("count") * F.col("bits")[place]) for place in range(len(self.languages)))
+        return coded.groupBy("key").agg(F.array(*sums).alias("bits"))
+
+    def with_verdicts(self, documents: DataFrame) -> DataFrame:
+        order, languages, frequent = self.order, self.languages, self.frequent
+
+        @F.arrow_udf(_VERDICT)
+        def identify(strings: pa.Array, other_bits: pa.Array) -> pa.Array:
+            bits = pc.list_flatten(other_bits).to_numpy().reshape(-1, len(languages)).copy()
+            for rows in by_bytes(strings):
+                bits[rows] += frequent.code_lengths(Texts.of(strings[rows]), order)
+            return _verdicts(strings, languages, bits)
+
+        key, rest = unused_name(documents, "key"), unused_name(documents, "bits")
+        keyed = checkpoint(documents.withColumn(key, F.monotonically_increasing_id()))
+        others = self._other_bits(keyed.select(F.col(key).alias("key"), valid_text().alias("text"))).toDF(key, rest)
+        verdict = identify(valid_text(), F.coalesce(rest, F.array_repeat(F.lit(0.0), len(languages))))
+        return with_fields(keyed.join(materialize(others), key, "left"), verdict).drop(key, rest)
+
+
+def train_languages(
+    documents: DataFrame, order: int = 3, max_nodes: int = 1_000_000
+) -> LanguageModel | StoredLanguageModel:
     """Count contexts of up to ``order`` bytes in the whole ``text`` of every document with a ``lang``.
 
-    All trees together keep ``max_nodes`` counts at most: those that are most frequent within their language. Rarer
-    contexts then escape to shorter ones. Rows with a null language or no text teach nothing; repeated rows count
-    each time.
+    Up to ``max_nodes`` counts in all are collected. If there are more, they stay a table and only ``max_nodes`` code
+    lengths of the most frequent grams are collected, which is slower and gives the same scores. Rows with a null
+    language or no text teach nothing; repeated rows count each time.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}.")
@@ -131,21 +266,17 @@ def train_languages(documents: DataFrame, order: int = 3, max_nodes: int = 1_000
     labelled = documents.select(F.col("lang").cast("string"), valid_text().alias("text")).filter(F.isnotnull("lang"))
     total = F.sum("count").alias("count")
     longest = labelled.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
-    suffixes = F.array(*(F.col("gram").bitwiseAND((1 << 8 * (depth + 1)) - 1) for depth in range(order + 1)))
-    nodes = longest.select("lang", F.posexplode(suffixes).alias("depth", "gram"), "count")
+    nodes = longest.select("lang", _suffixes(order), "count")
     nodes = checkpoint(nodes.groupBy("lang", "depth", "gram").agg(total))
 
-    # A gram is at most as frequent as its suffix and ties go to the shorter, so pruning leaves whole trees.
-    sizes = nodes.filter(F.col("depth") == 0).groupBy("lang").agg(F.sum("count").alias("size"))
-    shares = lookup(nodes, sizes, "lang", spread_by="gram").withColumn("share", F.col("count") / F.col("size"))
-    kept = top_rows(shares, max_nodes, "share", "depth", "lang", "gram").select(*nodes.columns).toArrow()
-    languages = sorted(kept["lang"].unique().to_pylist())
-    trees = {language: ContextTree.of(kept.filter(pc.field("lang") == language), order) for language in languages}
-    return LanguageModel(order, trees)
+    if nodes.count() > max_nodes:
+        return StoredLanguageModel.of(nodes, order, max_nodes)
+    collected = nodes.toArrow()
+    return LanguageModel(order, _trees(collected, sorted(collected["lang"].unique().to_pylist()), order))
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` and ``bits_per_byte``, judged by the whole ``text`` alone, without a shuffle.
+def identify_languages(documents: DataFrame, model: LanguageModel | StoredLanguageModel) -> DataFrame:
+    """Add ``lang_pred``, ``lang_score`` and ``bits_per_byte``, judged by the whole ``text`` alone.
 
     The score is the winner's probability if all languages are equally likely beforehand; of tied languages the
     first in the alphabet wins. Many bits per byte mark a text that is in none of the languages.
@@ -154,9 +285,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     0 and null bits. Every row is scored on its own, repeated or not, and an empty table stays empty. Other
     columns pass through, null or not, unless they have one of the three new names.
     """
-
-    @F.arrow_udf("lang_pred string, lang_score double, bits_per_byte double")
-    def identify(strings: pa.Array) -> pa.Array:
-        return map_by_bytes(model.identify, strings)
-
-    return with_fields(documents, identify(valid_text()))
+    return model.with_verdicts(documents)
