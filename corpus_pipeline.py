@@ -18,6 +18,9 @@ from tripmarts.queries.inputs import read_table
 from tripmarts.session import build_session, materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+# A text may cost so many times the bits per byte that are usual in its language. Copies make training texts cheaper
+# than any fresh prose, so the usual cost has a floor. The spare bits let a very short text have an odd word.
+MAX_COST_RATIO, MIN_USUAL_BITS_PER_BYTE, SPARE_BITS = 2.0, 2.0, 32.0
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -49,17 +52,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, null ones included, and those of which no language is more likely than not.
+    """Drop the documents of no recognizable language.
 
-    Languages are learned from the rows that have a ``lang``; if none has, every text with a letter stays. Each row
-    is judged by its text alone, so repeats fare alike.
+    Those are the ones without a letter, null ones included, those of which no language is more likely than not, and
+    those that take far more bits per byte than the training texts of their likeliest language, as gibberish and
+    unlearned languages do.
+
+    Languages are learned from the rows that have a ``lang``, so such a row vouches in part for its own text; if none
+    has, every text with a letter stays. Each row is judged by its text alone, so repeats fare alike.
     """
     prefer_small_batches(spark)
     model = language_id.train_languages(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     identified = language_id.identify_languages(_beside_text(docs), model)
-    return identified.filter(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("row.*")
+    usual = F.create_map(*(F.lit(value) for entry in model.usual_bits_per_byte().items() for value in entry))
+    allowed = MAX_COST_RATIO * F.greatest(usual[F.col("lang_pred")], F.lit(MIN_USUAL_BITS_PER_BYTE))
+    excess_bits = (F.col("bits_per_byte") - allowed) * F.octet_length("text")
+    return identified.filter((F.col("lang_score") >= MIN_LANGUAGE_SCORE) & (excess_bits <= SPARE_BITS)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

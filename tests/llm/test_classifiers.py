@@ -179,6 +179,14 @@ def test_trees_too_large_to_collect_are_exact_complete_codes_and_tell_languages_
     assert column(found, "lang_score")[-4:] == [1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("max_nodes", [1, 1000])
+def test_the_usual_cost_is_that_of_the_training_texts(spark, max_nodes):
+    texts = {"aa": "Kalo mi kalo ren.", "bb": "Roti ön."}
+    model = language_id.train_languages(labelled_texts(spark, list(texts.items())), max_nodes=max_nodes)
+    expected = {lang: code_length([text], text, 3) / len(text.encode()) for lang, text in texts.items()}
+    assert model.usual_bits_per_byte() == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([("bb", "same"), ("aa", "same")], ("aa", 0.5)), ([], ("und", 0))])
 def test_tied_and_missing_languages(spark, rows, expected):
     model = language_id.train_languages(labelled_texts(spark, rows))

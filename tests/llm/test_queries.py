@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
-from tests.llm.corpus import prose
+from tests.llm.corpus import in_order, prose, table
 from tripmarts.llm import queries
 from tripmarts.queries.inputs import read_table
 
@@ -75,6 +75,19 @@ def test_the_pipeline_asks_for_small_batches_unless_a_size_was_chosen(spark):
         assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == expected
 
 
+def test_the_pipeline_drops_gibberish_and_unlearned_languages(spark):
+    chance = random.Random(3)
+    # The languages and the gibberish are made up for the test.
+    learned = {"aa": "ka lo mi ren tu sa", "bb": "ro ti na sel mu ön"}
+    kept = [(lang, prose(chance, 8, syllables=learned[lang])) for lang in list(learned) * 40]
+    kept += [("bb", "Roti selmu naön. " * 20)] * 500 + [(None, "Ka.")]
+    kept += [(None, prose(chance, size, syllables=style)) for style in learned.values() for size in (1, 5, 500)]
+    gibberish = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=400))
+    foreign = [prose(chance, 8, syllables=style) for style in ("pe dro qui va sen to", "жу ба ги до")]
+    docs = table(spark, kept + [(None, text) for text in [gibberish, *foreign]], lang=pa.string(), text=pa.string())
+    assert in_order(corpus_pipeline.drop_unidentified(spark, docs, "")) == in_order(kept)
+
+
 def test_each_pipeline_stage_drops_what_it_should(spark, tmp_path):
     chance = random.Random(0)
     clean, item = [prose(chance, 12) for _ in range(100)] + [prose(chance, 8000)], prose(chance, 3)

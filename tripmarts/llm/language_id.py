@@ -160,6 +160,14 @@ class LanguageModel:
         distinct, places = factorize(_grams(texts, self.order))
         return np.stack([segment_sums(tree.bits(distinct)[places], texts.offsets) for tree in self.trees.values()], 1)
 
+    def usual_bits_per_byte(self) -> dict[str, float]:
+        """What a byte of each language's own training texts costs on average."""
+        usual = {}
+        for language, tree in self.trees.items():
+            longest = tree.levels[-1]
+            usual[language] = float(np.average(tree.bits(longest.grams), weights=longest.counts))
+        return usual
+
     def identify(self, strings: pa.Array) -> pa.StructArray:
         bits = self.code_lengths(Texts.of(strings)) if self.trees else np.zeros((len(strings), 1))
         return _verdicts(strings, self.languages, bits)
@@ -211,6 +219,13 @@ class StoredLanguageModel:
         bits = pc.list_flatten(codes["bits"]).to_numpy().reshape(-1, len(languages))
         return cls(order, languages, nodes, FrequentGrams(codes["gram"].to_numpy(), bits))
 
+    def usual_bits_per_byte(self) -> dict[str, float]:
+        """What a byte of each language's own training texts costs on average."""
+        longest = self.nodes.filter(F.col("depth") == self.order)
+        coded = longest.join(_codes(longest, self.nodes, self.languages, self.order), "gram")
+        bits = F.map_from_arrays(F.lit(self.languages), "bits")[F.col("lang")]
+        return dict(coded.groupBy("lang").agg(F.sum(F.col("count") * bits) / F.sum("count")).collect())
+
     def _other_bits(self, texts: DataFrame) -> DataFrame:
         """Per ``key`` of a text that has grams besides the frequent ones, their ``bits`` in each language."""
         order, frequent = self.order, self.frequent
