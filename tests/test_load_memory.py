@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.failures import Killed, killed_before_publishing
 from tests.rows import FEBRUARY, JANUARY, MARCH, deliver, odd_rows, raw_frame, trip
 from tests.task_memory import memory_of_writing_tasks
 from tripmarts.plans import ingest
@@ -28,6 +29,17 @@ def test_a_folder_is_loaded_without_holding_rows_back(spark, tmp_path, warehouse
     assert warehouse[RAW].version().periods == {JANUARY, FEBRUARY, MARCH}
 
 
+def test_a_stopped_load_is_resumed_without_holding_rows_back(spark, tmp_path, warehouse, landing):
+    def stop_and_resume() -> None:
+        with pytest.raises(Killed), killed_before_publishing(RAW, version=2):
+            ingest.load_new_deliveries(warehouse, landing)
+        ingest.load_new_deliveries(warehouse, landing)
+
+    assert memory_of_writing_tasks(spark, tmp_path / "log", stop_and_resume) == 0
+    assert_same_rows(warehouse[RAW].read(), read_folder(spark, landing))
+    assert ingest.loaded_deliveries(warehouse) == {"first.parquet": 1, "second.parquet": 2}
+
+
 def test_a_task_with_more_months_than_open_files_still_files_every_row(spark, warehouse):
     months = month_range(date(2021, 1, 1), MARCH)
     rows = raw_frame(spark, [trip(file_month=month) for month in months] * 3).coalesce(1)
