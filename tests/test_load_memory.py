@@ -12,6 +12,8 @@ from tests.task_memory import memory_of_writing_tasks
 from tripmarts.plans import ingest
 from tripmarts.plans.warehouse import RAW, Warehouse
 from tripmarts.sources.deliveries import month_range, read_folder
+from tripmarts.streaming.landing import Landing
+from tripmarts.streaming.tables import stream_raw_load
 
 
 @pytest.fixture
@@ -40,6 +42,16 @@ def test_a_stopped_load_is_resumed_without_holding_rows_back(spark, tmp_path, wa
     assert ingest.loaded_deliveries(warehouse) == {"first.parquet": 1, "second.parquet": 2}
 
 
+def test_a_stream_is_loaded_without_holding_rows_back(spark, tmp_path, warehouse, landing):
+    def drain_and_restart() -> None:
+        stream_raw_load(Landing(landing), warehouse).awaitTermination()
+        deliver(tmp_path / "landing", "third.parquet", odd_rows())
+        stream_raw_load(Landing(landing), warehouse).awaitTermination()
+
+    assert memory_of_writing_tasks(spark, tmp_path / "log", drain_and_restart) == 0
+    assert_same_rows(warehouse[RAW].read(), read_folder(spark, landing))
+
+
 def test_a_task_with_more_months_than_open_files_still_files_every_row(spark, warehouse):
     months = month_range(date(2021, 1, 1), MARCH)
     rows = raw_frame(spark, [trip(file_month=month) for month in months] * 3).coalesce(1)
