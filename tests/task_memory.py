@@ -1,4 +1,4 @@
-"""How much memory tasks take for sorting and grouping, from Spark's event log."""
+"""How much memory tasks take for sorting and grouping, and how many rows they read, from Spark's event log."""
 
 import json
 from collections.abc import Callable
@@ -9,6 +9,16 @@ from pyspark.sql import SparkSession
 
 def memory_of_writing_tasks(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
     """Run ``job``, logging to a new ``folder``, and return the most bytes that a task took while it wrote rows."""
+    tasks = _task_metrics(spark, folder, job)
+    return max(task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+
+
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """Run ``job``, logging to a new ``folder``, and return how many rows its scans of tables gave in all."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, job))
+
+
+def _task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     java, context = spark._jvm, spark._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -25,5 +35,4 @@ def memory_of_writing_tasks(spark: SparkSession, folder: Path, job: Callable[[],
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return max(task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

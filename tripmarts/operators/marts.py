resume_mart_build: build the marts by date from one pass

Symptom: A rebuild scanned all staged trips once for every mart, and a first build scanned them four times.
Evidence: On 4.1 million raw rows, resume_mart_build read 61.9 million rows; 33.1 million came from ten scans of the staged trips for the marts.
Fix: The daily, hourly, payment and ranking marts take their figures from one grouping-sets pass, shared by those a run still has to build. They are written and published one by one as before; a resumed build now needs spark.checkpoint.dir on a cluster, like a full one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1315 -> 1226 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 4.88 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5694 -> 5704 s, shuffle 20.88 -> 20.88 GB, spill 8.59 -> 7.56 GB, read 44.72 -> 27.41 GB, longest task 46 -> 53 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 1256 -> 1244 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 4.85 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -2,20 +2,59 @@
 
 Every mart aggregates before it shuffles, so a busy zone or day costs no more than a quiet one.
 Windows run on zone-days, never on trips.
+
+The marts by pickup date also accept ``day_figures`` in place of the trips, so that one pass serves them all.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmarts.functions.amounts import exact_difference, exact_mean, exact_sum, two_places
 from tripmarts.functions.clock import date_of, midnight_of, weekday_of
-from tripmarts.functions.columns import percent
+from tripmarts.functions.columns import named, percent
 from tripmarts.functions.labels import payment_label, revenue_trend
 from tripmarts.schema import ROUTE
 
 TOP_ROUTES = 100
 TOP_ZONES = 10
 
+# The marts by pickup date, each with the column by which it breaks a date down.
+GRAINS = {
+    "daily_trip_summary": "pickup_location_id",
+    "hourly_demand": "hour_of_day",
+    "payment_analysis": "payment_type",
+    "location_rankings": "pickup_location_id",
+}
+
+# The ``_aggregates`` that each of them needs, in the order of its columns.
+_FIGURES = {
+    "daily_trip_summary": (
+        "avg_distance",
+        "min_distance",
+        "max_distance",
+        "avg_fare",
+        "total_fare",
+        "avg_tip",
+        "avg_tip_percentage",
+        "total_revenue",
+        "avg_passengers",
+        "avg_duration_minutes",
+    ),
+    "hourly_demand": (
+        "avg_fare",
+        "total_fare",
+        "avg_tip_percentage",
+        "avg_distance",
+        "avg_duration_minutes",
+        "avg_passengers",
+        "total_revenue",
+    ),
+    "payment_analysis": ("total_revenue", "avg_total_amount", "avg_fare", "avg_tip", "paid_tip_percentage"),
+    "location_rankings": ("total_revenue", "exact_avg_distance"),
+}
+
 
 def trip_date() -> Column:
     """A trip belongs to the date of its pickup."""
@@ -26,66 +65,95 @@ def _rounded(**measures: Column) -> list[Column]:
     return [two_places(measure).alias(name) for name, measure in measures.items()]
 
 
-def daily_trip_summary(trips: DataFrame, *more: Column) -> DataFrame:
-    """Trips, distance, fares, tips, revenue and any ``more`` aggregates per pickup date and zone, null included."""
-    return trips.groupBy(trip_date(), "pickup_location_id").agg(
-        F.count("*").alias("total_trips"),
-        *_rounded(
-            avg_distance=F.avg("trip_distance"),
-            min_distance=F.min("trip_distance"),
-            max_distance=F.max("trip_distance"),
-            avg_fare=F.avg("fare_amount"),
-            total_fare=exact_sum("fare_amount"),
-            avg_tip=F.avg("tip_amount"),
-            avg_tip_percentage=F.avg("tip_percentage"),
-            total_revenue=exact_sum("total_amount"),
-            avg_passengers=F.avg("passenger_count"),
-            avg_duration_minutes=F.avg("trip_duration_minutes"),
-        ),
-        *more,
+def _rounded_figures(mart: str) -> list[Column]:
+    return _rounded(**{name: F.col(name) for name in _FIGURES[mart]})
+
+
+def paid_tip_percentage() -> Column:
+    """Aggregate: the mean tip percentage of the trips that have a fare."""
+    return F.avg(F.when(F.col("fare_amount") > 0, F.col("tip_percentage")))
+
+
+def _aggregates(marts: Collection[str]) -> list[Column]:
+    """The trip count and, once each and unrounded, the figures that any of these marts needs."""
+    figures = {
+        "avg_distance": F.avg("trip_distance"),
+        "exact_avg_distance": exact_mean("trip_distance"),
+        "min_distance": F.min("trip_distance"),
+        "max_distance": F.max("trip_distance"),
+        "avg_fare": F.avg("fare_amount"),
+        "total_fare": exact_sum("fare_amount"),
+        "avg_tip": F.avg("tip_amount"),
+        "avg_tip_percentage": F.avg("tip_percentage"),
+        "paid_tip_percentage": paid_tip_percentage(),
+        "avg_total_amount": F.avg("total_amount"),
+        "total_revenue": exact_sum("total_amount"),
+        "avg_passengers": F.avg("passenger_count"),
+        "avg_duration_minutes": F.avg("trip_duration_minutes"),
+    }
+    return named({"trip_count": F.count("*")} | {name: figures[name] for mart in marts for name in _FIGURES[mart]})
+
+
+def _with_date_and_hour(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({"trip_date": trip_date(), "hour_of_day": F.hour("pickup_datetime")})
+
+
+def day_figures(trips: DataFrame, marts: Collection[str] = GRAINS) -> DataFrame:
+    """The figures behind several marts by pickup date, from one pass over the trips.
+
+    ``day_grain`` names the column by which a row breaks its date down, since a null there may be the trips' own.
+    """
+    grains = sorted({GRAINS[mart] for mart in marts})
+    day_grain = F.coalesce(*[F.when(F.grouping(grain) == 0, grain) for grain in grains])
+    return (
+        _with_date_and_hour(trips)
+        .groupingSets([["trip_date", grain] for grain in grains], "trip_date", *grains)
+        .agg(day_grain.alias("day_grain"), *_aggregates(marts))
+    )
+
+
+def _figures_for(mart: str, trips: DataFrame) -> DataFrame:
+    """The unrounded figures of one mart, from the trips or from their ``day_figures``."""
+    if "day_grain" in trips.columns:
+        return trips.where(F.col("day_grain") == GRAINS[mart])
+    return _with_date_and_hour(trips).groupBy("trip_date", GRAINS[mart]).agg(*_aggregates([mart]))
+
+
+def daily_trip_summary(trips: DataFrame) -> DataFrame:
+    """Trips, distance, fares, tips and revenue per pickup date and zone, null included."""
+    return _figures_for("daily_trip_summary", trips).select(
+        "trip_date",
+        "pickup_location_id",
+        F.col("trip_count").alias("total_trips"),
+        *_rounded_figures("daily_trip_summary"),
     )
 
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Trips, fares, tips and revenue per pickup date and hour. An hour without trips has no row."""
-    hours = trips.select("*", trip_date(), F.hour("pickup_datetime").alias("hour_of_day"))
-    return hours.groupBy("trip_date", "hour_of_day").agg(
+    return _figures_for("hourly_demand", trips).select(
+        "trip_date",
+        "hour_of_day",
         weekday_of("trip_date").alias("day_of_week"),
-        F.count("*").alias("trip_count"),
-        *_rounded(
-            avg_fare=F.avg("fare_amount"),
-            total_fare=exact_sum("fare_amount"),
-            avg_tip_percentage=F.avg("tip_percentage"),
-            avg_distance=F.avg("trip_distance"),
-            avg_duration_minutes=F.avg("trip_duration_minutes"),
-            avg_passengers=F.avg("passenger_count"),
-            total_revenue=exact_sum("total_amount"),
-        ),
+        "trip_count",
+        *_rounded_figures("hourly_demand"),
     )
 
 
-def paid_tip_percentage() -> Column:
-    """Aggregate: the mean tip percentage of the trips that have a fare."""
-    return F.avg(F.when(F.col("fare_amount") > 0, F.col("tip_percentage")))
-
-
 def payment_analysis(trips: DataFrame) -> DataFrame:
     """Trips, revenue and tips per pickup date and payment code.
 
     Only the code's label is shown, so a date can have several 'Unknown' rows.
     """
-    by_code = trips.groupBy(trip_date(), "payment_type").agg(
+    by_code = _figures_for("payment_analysis", trips).select(
+        "trip_date",
         payment_label("payment_type").alias("payment_method"),
-        F.count("*").alias("trip_count"),
-        *_rounded(
-            total_revenue=exact_sum("total_amount"),
-            avg_total_amount=F.avg("total_amount"),
-            avg_fare_amount=F.avg("fare_amount"),
-            avg_tip_amount=F.avg("tip_amount"),
-            avg_tip_percentage=paid_tip_percentage(),
-        ),
+        "trip_count",
+        *_rounded_figures("payment_analysis"),
+    )
+    return by_code.withColumnsRenamed(
+        {"avg_fare": "avg_fare_amount", "avg_tip": "avg_tip_amount", "paid_tip_percentage": "avg_tip_percentage"}
     )
-    return by_code.drop("payment_type")
 
 
 def inter_zone_trips(trips: DataFrame) -> DataFrame:
@@ -157,10 +225,12 @@ def top_routes(trips: DataFrame, limit: int = TOP_ROUTES) -> DataFrame:
 
 def zone_day_metrics(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean distance per pickup date and zone, unrounded and alike in every run."""
-    return trips.groupBy(trip_date(), "pickup_location_id").agg(
-        F.count("*").alias("daily_trips"),
-        exact_sum("total_amount").alias("daily_revenue"),
-        exact_mean("trip_distance").alias("avg_distance"),
+    return _figures_for("location_rankings", trips).select(
+        "trip_date",
+        "pickup_location_id",
+        F.col("trip_count").alias("daily_trips"),
+        F.col("total_revenue").alias("daily_revenue"),
+        F.col("exact_avg_distance").alias("avg_distance"),
     )
 
 

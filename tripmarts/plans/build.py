@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmarts.functions.amounts import amount_sum, exact_sum
+from tripmarts.functions.amounts import amount_sum
 from tripmarts.functions.columns import or_zero
 from tripmarts.operators import marts
 from tripmarts.operators.conform import union_by_name
@@ -27,9 +27,6 @@ MARTS = {
     "location_rankings": marts.location_rankings,
 }
 
-# These have the same grain, so one pass over the trips serves both.
-_ZONE_DAY_MARTS = ("daily_trip_summary", "location_rankings")
-
 # What each mart reads of a trip besides its key.
 _MEASURES = ("total_amount", "tip_amount", "tip_percentage", "trip_duration_minutes")
 MART_NEEDS = {
@@ -40,9 +37,6 @@ MART_NEEDS = {
     "location_rankings": ("total_amount",),
 }
 
-# Each table with its source and the function between them, in the order in which they are built.
-_STEPS = [(STAGED, RAW, trips_by_date), *[(name, STAGED, mart) for name, mart in MARTS.items()]]
-
 # For each table, the column that counts its trips (none: one per row) and the one with its dollars.
 _TRIPS_AND_AMOUNT = {
     RAW: (None, "total_amount"),
@@ -76,26 +70,27 @@ def build_staging(
     warehouse[STAGED].replace(trips_by_date(raw, needs), gathered=True, built_from=version.number if version else None)
 
 
+def mart_inputs(trips: DataFrame, names: Collection[str]) -> dict[str, DataFrame]:
+    """What to make each named mart of. Several by pickup date share one pass over ``trips``, which is made now.
+
+    Routes stay apart: they are many more groups in a task, and each would carry the figures of all marts.
+    """
+    inputs = dict.fromkeys(names, trips)
+    by_date = [name for name in names if name in marts.GRAINS]
+    if len(by_date) > 1:
+        inputs |= dict.fromkeys(by_date, checkpoint(marts.day_figures(trips, by_date)))
+    return inputs
+
+
 def store_marts(
     trips: DataFrame, warehouse: Warehouse, names: Collection[str] = MARTS, staged_version: int | None = None
 ) -> None:
     """Replace the named marts, side by side, by those of ``trips``."""
 
-    def store(name: str) -> None:
-        warehouse[name].replace(MARTS[name](trips), built_from=staged_version)
-
-    def store_zone_day_marts() -> None:
-        zone_days = checkpoint(marts.daily_trip_summary(trips, exact_sum("total_amount").alias("daily_revenue")))
-        rankings = marts.rank_zone_days(zone_days.withColumnRenamed("total_trips", "daily_trips"))
-        writes = [
-            partial(warehouse[name].replace, rows, built_from=staged_version)
-            for name, rows in zip(_ZONE_DAY_MARTS, (zone_days.drop("daily_revenue"), rankings))
-        ]
-        run_together(warehouse.spark, writes)
+    def store(name: str, rows: DataFrame) -> None:
+        warehouse[name].replace(MARTS[name](rows), built_from=staged_version)
 
-    together = _ZONE_DAY_MARTS if set(_ZONE_DAY_MARTS) <= set(names) else ()
-    jobs = [partial(store, name) for name in names if name not in together]
-    run_together(warehouse.spark, [store_zone_day_marts, *jobs] if together else jobs)
+    run_together(warehouse.spark, [partial(store, name, rows) for name, rows in mart_inputs(trips, names).items()])
 
 
 def build_marts(warehouse: Warehouse) -> None:
@@ -132,17 +127,23 @@ def rebuild_unfinished(warehouse: Warehouse, run: int | None = None) -> list[str
     A table's own record says what it was built from and in which ``run``, so after a failure the
     same call picks up at the table that was not finished.
     """
-    rebuilt = []
-    for name, source_name, transform in _STEPS:
-        table, source = warehouse[name], warehouse[source_name]
-        version = source.version()
-        if is_current(table, version):
-            log.info("%s is finished; skipping it.", name)
-            continue
-        rows = transform(source.read(version=version))
-        table.replace(rows, gathered=name == STAGED, built_from=version.number, run=run)
-        rebuilt.append(name)
-    return rebuilt
+    raw, staged = warehouse[RAW], warehouse[STAGED]
+    version = raw.version()
+    if restaged := _unfinished(warehouse, [STAGED], version):
+        staged.replace(trips_by_date(raw.read(version=version)), gathered=True, built_from=version.number, run=run)
+
+    version = staged.version()
+    if names := _unfinished(warehouse, MARTS, version):
+        for name, rows in mart_inputs(staged.read(version=version), names).items():
+            warehouse[name].replace(MARTS[name](rows), built_from=version.number, run=run)
+    return restaged + names
+
+
+def _unfinished(warehouse: Warehouse, names: Collection[str], source: Version) -> list[str]:
+    finished = [name for name in names if is_current(warehouse[name], source)]
+    for name in finished:
+        log.info("%s is finished; skipping it.", name)
+    return [name for name in names if name not in finished]
 
 
 def rebuild_status(warehouse: Warehouse) -> DataFrame:
@@ -155,5 +156,5 @@ def rebuild_status(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.lit(warehouse[name].version().notes.get("run")).cast("int").alias("built_in_run"),
         )
-        for name, _, _ in _STEPS
+        for name in (STAGED, *MARTS)
     )
