@@ -4,11 +4,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Killed, killed_before_publishing
-from tests.rows import odd_rows, raw_frame, several, staged, trip, values
+from tests.rows import deliver, odd_rows, raw_frame, several, staged, trip, values
 from tests.task_memory import rows_read
 from tripmarts.operators import marts
-from tripmarts.plans import build
+from tripmarts.plans import build, refresh
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
+from tripmarts.streaming.landing import Landing
+from tripmarts.streaming.tables import stream_warehouse
 
 TRIPS = 1000
 ODD_ROWS = [*odd_rows(), *[trip(fare=50 + number, payment_type=code) for number, code in enumerate((None, 0, 9))]]
@@ -52,3 +54,32 @@ def test_a_missing_zone_or_payment_code_is_a_group_of_its_own_mart_only(spark):
     assert values(daily.orderBy("total_trips"), "pickup_location_id", "total_trips") == [(None, 2), (10, 3)]
     assert sorted(values(payments, "payment_method", "trip_count")) == [("Credit Card", 2), ("Unknown", 3)]
     assert values(marts.hourly_demand(figures), "hour_of_day", "trip_count") == [(8, 5)]
+
+
+def test_a_refresh_makes_two_passes_over_the_trips_of_changed_dates(spark, tmp_path, warehouse):
+    for day in ("2024-01-07", "2024-01-08"):
+        warehouse[RAW].append(raw_frame(spark, several(TRIPS, day)))
+        refresh.refresh_staging(warehouse)
+        assert rows_read(spark, tmp_path / day, lambda: refresh.refresh_marts(warehouse)) // TRIPS == 2
+    assert rows_read(spark, tmp_path / "current", lambda: refresh.refresh_marts(warehouse)) == 0
+    assert_marts_follow_the_trips(warehouse)
+
+
+def test_marts_that_are_unequally_far_behind_each_get_their_own_dates(spark, warehouse):
+    for rows, names in [
+        (ODD_ROWS[::2], ["daily_trip_summary", "hourly_demand", "payment_analysis", "location_rankings"]),
+        (ODD_ROWS, ["daily_trip_summary", "payment_analysis"]),
+        ([trip("2024-05-01")], build.MARTS),
+    ]:
+        warehouse[RAW].append(raw_frame(spark, rows))
+        refresh.refresh_staging(warehouse)
+        refresh.refresh_marts(warehouse, names)
+    assert_marts_follow_the_trips(warehouse)
+
+
+def test_a_stream_keeps_the_marts_current_through_batches_without_valid_trips(tmp_path, warehouse):
+    for number, rows in enumerate([[trip(fare=0)], ODD_ROWS, [trip(fare=None)]]):
+        deliver(tmp_path / "landing", f"{number}.parquet", rows)
+        stream_warehouse(Landing(str(tmp_path / "landing")), warehouse).awaitTermination()
+        assert all(build.is_current(warehouse[name], warehouse[STAGED].version()) for name in build.MARTS)
+    assert_marts_follow_the_trips(warehouse)
