@@ -1,13 +1,16 @@
 """Jobs share their passes over the trips, and the tables are the same for it."""
 
+from dataclasses import replace
+from datetime import date, datetime
+
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.failures import Killed, killed_before_publishing
-from tests.rows import deliver, odd_rows, raw_frame, several, staged, trip, values
+from tests.rows import FEBRUARY, MARCH, deliver, odd_rows, raw_frame, several, staged, trip, values
 from tests.task_memory import rows_read
 from tripmarts.operators import marts
-from tripmarts.plans import build, refresh
+from tripmarts.plans import build, end_to_end, refresh
 from tripmarts.plans.warehouse import RAW, STAGED, Warehouse
 from tripmarts.streaming.landing import Landing
 from tripmarts.streaming.tables import stream_warehouse
@@ -83,3 +86,64 @@ def test_a_stream_keeps_the_marts_current_through_batches_without_valid_trips(tm
         stream_warehouse(Landing(str(tmp_path / "landing")), warehouse).awaitTermination()
         assert all(build.is_current(warehouse[name], warehouse[STAGED].version()) for name in build.MARTS)
     assert_marts_follow_the_trips(warehouse)
+
+
+def test_the_whole_chain_counts_no_large_table_again(spark, tmp_path, warehouse):
+    def run() -> None:
+        results.extend(values(end_to_end.files_to_dashboard(str(tmp_path / "landing"), warehouse)))
+
+    results = []
+    deliver(tmp_path / "landing", "trips_2024_01.parquet", several(TRIPS))
+    # Raw rows: the load, its dates, its summary, its sample and staging. Trips: two each for marts and assertions.
+    assert rows_read(spark, tmp_path / "log", run) // TRIPS == 5 + 4
+    assert results == [(TRIPS, TRIPS, 1, 1, 1, 1, 1, 20, TRIPS, 10, 15 * TRIPS, 2.5)]
+
+
+def test_the_sizes_that_the_chain_reports_are_those_of_the_tables_after_every_run(tmp_path, warehouse):
+    for number, rows in enumerate([[], ODD_ROWS]):
+        deliver(tmp_path / "landing", f"{number}.parquet", rows)
+        reported = end_to_end.files_to_dashboard(str(tmp_path / "landing"), warehouse).first()
+        assert list(reported)[:7] == [warehouse[name].read().count() for name in (RAW, STAGED, *build.MARTS)]
+
+
+def test_the_raw_tables_counts_follow_appends_and_replacements(spark, warehouse):
+    raw, day = warehouse[RAW], date(2024, 1, 7)
+    raw.append(raw_frame(spark, [trip(), trip(), trip("2024-01-07 09:00:00"), trip(file_month=None)]))
+    raw.append(raw_frame(spark, [trip(file_month=FEBRUARY), trip(file_month=MARCH, tpep_pickup_datetime=None)]))
+    assert raw.version().date_counts() == {day: (5, 4)}
+    raw.replace_dates(raw_frame(spark, [trip("2024-02-01", file_month=FEBRUARY)]), [FEBRUARY])
+    assert raw.version().date_counts() == {day: (4, 3), FEBRUARY: (1, 1)}
+
+
+@pytest.fixture
+def small_tasks(spark, tmp_path) -> Warehouse:
+    """A warehouse whose tasks are meant for about 500 trips."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return Warehouse(session, str(tmp_path / "warehouse"))
+
+
+def test_a_busy_date_of_the_raw_table_is_split_without_a_pass_to_count_it(spark, tmp_path, small_tasks):
+    rows = [row for hour in range(24) for row in several(200, str(datetime(2024, 1, 7, hour)))]
+    small_tasks[RAW].append(raw_frame(small_tasks.spark, rows))
+    assert rows_read(spark, tmp_path / "log", lambda: build.build_staging(small_tasks)) == len(rows)
+    assert len(small_tasks[STAGED].read().inputFiles()) >= 4
+
+
+def test_an_hour_that_overfills_a_task_is_searched_for_repeated_trips(spark, tmp_path, small_tasks):
+    rows = several(100) + [trip(zones=(None, 20), total=total) for total in range(1, 2000)]
+    small_tasks[RAW].append(raw_frame(small_tasks.spark, rows))
+    # The count of the keys, the repeated trip and the others.
+    assert rows_read(spark, tmp_path / "log", lambda: build.build_staging(small_tasks)) == 3 * len(rows)
+    assert_same_rows(small_tasks[STAGED].read().drop("loaded_at"), staged(spark, rows).drop("loaded_at"))
+
+
+def test_a_raw_table_with_folders_that_were_never_counted_is_staged_all_the_same(spark, warehouse):
+    raw = warehouse[RAW]
+    raw.append(raw_frame(spark, ODD_ROWS))
+    raw.publish(replace(raw.version(), number=2, noted_counts={}))
+    raw.append(raw_frame(spark, [trip()]))
+    assert raw.version().date_counts() is None
+    build.build_staging(warehouse)
+    assert_same_rows(warehouse[STAGED].read().drop("loaded_at"), staged(spark, [*ODD_ROWS, trip()]).drop("loaded_at"))
